@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.incremental.silver import EXPORT_BATCH
 from tallyhouse.operators.timelines import validity_periods
 from tallyhouse.retail.silver import known_customers, standardise, with_valid_price
 from tallyhouse.schemas import PRICE
@@ -17,9 +18,9 @@ class ProductDimension:
         self.table = UpsertTable(spark, path, ["stock_code"])
 
     def start(self, dim_product: DataFrame) -> None:
-        """Store the dimension of the full export as batch 0, unless there is one already."""
+        """Store the dimension of the full export, unless there is one already."""
         if not self.table.batches():
-            self.table.replace(0, dim_product.withColumn("latest_price", F.lit(None).cast(PRICE)))
+            self.table.replace(EXPORT_BATCH, dim_product.withColumn("latest_price", F.lit(None).cast(PRICE)))
 
     def merge(self, batch_id: int, deliveries: DataFrame) -> None:
         """Insert the new codes as they first arrived, and give all delivered codes the price that arrived last."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental.dimensions import CountryHistory, ProductDimension
 from tallyhouse.incremental.marts import CustomerMart, MonthlyMart
-from tallyhouse.incremental.silver import SilverStore, merge_by_arrival_month
+from tallyhouse.incremental.silver import EXPORT_BATCH, SilverStore, merge_by_arrival_month
 from tallyhouse.operators.frames import decimals_as_doubles
 from tallyhouse.retail.inputs import read_lines_with_repeats, read_raw_lines
 from tallyhouse.retail.marts import dim_product
@@ -12,7 +12,7 @@ from tallyhouse.retail.silver import clean_lines_with_repeats
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table
 
-EXPORT_BATCH, DELIVERY_BATCH = 0, 1
+DELIVERY_BATCH = EXPORT_BATCH + 1
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from tallyhouse.sources.batches import AppendTable, is_new_batch
 from tallyhouse.sources.layers import replace_layer
 from tallyhouse.sources.scratch import materialize, scratch_path
 
+# The number of the batch that holds the full export, with which every table starts.
+EXPORT_BATCH = 0
+
 
 def months_of(lines: DataFrame) -> list[date | None]:
     """The values of sale_month among the lines: a short list, since the calendar bounds it."""

@@ -68,7 +68,7 @@ def customer_examples(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
 
 def predict_churn(examples: DataFrame) -> DataFrame:
     """Each customer's probability of buying nothing within the horizon, by logistic regression."""
-    model = fit_linear_model(examples.where("role = 'train'").withColumn("label", F.col("churned")), family="binomial")
+    model = fit_linear_model(examples.where("role = 'train'"), "churned", "binomial")
     probability = open_probability("prediction").alias("probability")
     return model.transform(examples).select("customer_id", "role", "churned", probability)
 
@@ -76,12 +76,12 @@ def predict_churn(examples: DataFrame) -> DataFrame:
 def predict_spend(examples: DataFrame) -> DataFrame:
     """Each customer's predicted_spend within the horizon.
 
-    A Tweedie regression suits an amount that is often exactly zero and otherwise long-tailed. The few very
-    large accounts lie far outside what it was fitted on, so frequent buyers lean on their own recent spend.
+    Poisson regression suits an amount that is often zero and never negative, and it keeps the total right.
+    Frequent buyers lean on their own recent spend instead and weigh that much less in the fit, so that one
+    very large account cannot bend it.
     """
-    training = examples.where("role = 'train'").withColumn("label", F.col("actual_spend"))
-    model = fit_linear_model(training, family="tweedie", variancePower=1.5, linkPower=0.0)
     trust = F.expr(f"recent_orders / (recent_orders + {_ORDERS_FOR_EVEN_TRUST})")
+    model = fit_linear_model(examples.where("role = 'train'"), "actual_spend", "poisson", weight=1 - trust)
     predicted = (trust * F.col("recent_spend") + (1 - trust) * F.col("prediction")).alias("predicted_spend")
     return model.transform(examples).select("customer_id", "role", "actual_spend", predicted)
 

@@ -68,8 +68,8 @@ def fit_survival_model(passengers: DataFrame) -> PipelineModel:
         FeatureHasher(inputCols=["embarked"], outputCol="port", numFeatures=_PORT_BUCKETS),
         VectorAssembler(inputCols=[*_FEATURES, "port"], outputCol="features"),
     ]
-    examples = PipelineModel(preparation).transform(passengers).withColumnRenamed("survived", "label")
-    return PipelineModel([*preparation, fit_linear_model(examples, family="binomial")])
+    examples = PipelineModel(preparation).transform(passengers)
+    return PipelineModel([*preparation, fit_linear_model(examples, "survived", "binomial")])
 
 
 def score_passengers(model: PipelineModel, manifest: DataFrame, *carried: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row with row_count and column_count."""
+    return df.selectExpr("count(*) AS row_count", f"{len(df.columns)} AS column_count")
+
+
 def select_renamed(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the given columns under new names."""
     return df.select([F.col(old).alias(new) for old, new in names.items()])

@@ -22,7 +22,8 @@ def rank_values(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFra
     """
     values = df.dropna(subset=[column]).select(*keys, F.col(column).alias("value"))
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    return running_totals(counts, keys, ["value"], {"copies": "copies", "sum": F.expr("double(value) * copies")})
+    amounts = {"copies": "copies", "sum": F.expr("value * CAST(copies AS decimal(19,0))")}
+    return running_totals(counts, keys, ["value"], amounts)
 
 
 def scaled_quantile(step: int, steps: int) -> Column:

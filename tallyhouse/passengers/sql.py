@@ -51,10 +51,11 @@ def cleaned(manifest: str) -> str:
 
 def statistics(value: str, table: str) -> str:
     """The descriptive statistics of an expression. Centring keeps the deviation of large ids precise."""
+    number = f"({value})::DOUBLE"
     return f"""
-        avg({value}) AS mean, stddev_samp({value} - (SELECT avg({value}) FROM {table})) AS stddev,
-        min({value}) AS min_value, quantile_cont({value}, 0.25) AS q1, quantile_cont({value}, 0.5) AS median,
-        quantile_cont({value}, 0.75) AS q3, max({value}) AS max_value"""
+        avg({value}) AS mean, stddev_samp({number} - (SELECT avg({value}) FROM {table})) AS stddev,
+        min({number}) AS min_value, quantile_cont({number}, 0.25) AS q1, quantile_cont({number}, 0.5) AS median,
+        quantile_cont({number}, 0.75) AS q3, max({number}) AS max_value"""
 
 
 def _column_profile(name: str, sql_type: str) -> str:

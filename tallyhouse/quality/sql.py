@@ -44,8 +44,7 @@ MISSING_VALUES = over_lines(
 
 LINE_STATISTICS = over_lines(
     " UNION ALL ".join(
-        f"""SELECT '{name}' AS column_name, count({name}) AS value_count, {statistics(name + "::DOUBLE", "lines")}
-            FROM lines"""
+        f"SELECT '{name}' AS column_name, count({name}) AS value_count, {statistics(name, 'lines')} FROM lines"
         for name in ("quantity", "unit_price", "line_total")
     )
 )

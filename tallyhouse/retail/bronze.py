@@ -58,17 +58,22 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where("status = 'rejected'").select("file_id", "line_no", "reason", "raw_line", "source_file")
 
 
+def _store(records: DataFrame, path: str) -> DataFrame:
+    stored, _ = replace_layer_verified(records, path, ["status"])
+    return accepted_records(stored)
+
+
 def ingest_files(spark: SparkSession, source: FileSource, path: str, at: datetime) -> DataFrame:
     """Replace the bronze layer with the records of CSV files, and return the accepted ones as stored."""
     lines = read_lines(spark, source, ENCODING)
     require_rows(lines.where(is_record()), "the invoice files")
-    return accepted_records(replace_layer_verified(stamped_records(lines, at), path, ["status"]))
+    return _store(stamped_records(lines, at), path)
 
 
 def ingest_table(raw_lines: DataFrame, path: str, source_name: str, at: datetime) -> DataFrame:
     """Replace the bronze layer with lines that are typed already, and return them as stored."""
     stamped = stamp_ingestion(require_rows(raw_lines, source_name).select(INVOICE_LINES.names), source_name, at)
-    return accepted_records(replace_layer_verified(stamped.withColumn("status", F.lit("accepted")), path, ["status"]))
+    return _store(stamped.withColumn("status", F.lit("accepted")), path)
 
 
 def build_bronze(spark: SparkSession, source: FileSource, path: str, source_name: str, at: datetime) -> DataFrame:

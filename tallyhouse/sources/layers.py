@@ -46,12 +46,13 @@ def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_layer_verified(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `replace_layer`, failing unless as many rows are read back as went into the writer."""
-    written = Observation()
-    stored = replace_layer(df.observe(written, F.count("*").alias("rows")), path, partition_by)
-    verify_count(path, expected=written.get["rows"], actual=stored.count())
-    return stored
+def replace_layer_verified(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Like `replace_layer`, also returning the number of rows written, and failing unless as many are read back."""
+    seen = Observation()
+    stored = replace_layer(df.observe(seen, F.count("*").alias("rows")), path, partition_by)
+    written = seen.get["rows"]
+    verify_count(path, expected=written, actual=stored.count())
+    return stored, written
 
 
 def verify_count(what: str, *, expected: int, actual: int) -> None:

@@ -1,21 +1,48 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import TABLES
 from tallyhouse.sources.tables import table_path
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
-# A result's columns as (name, type), and its rows.
-Result = tuple[list[tuple[str, str]], list[tuple]]
+
+@dataclass(frozen=True)
+class QueryResult:
+    """What a query returned for a data folder, and the plan of its last step."""
+
+    name: str
+    data_dir: str
+    columns: list[tuple[str, str]]
+    rows: list[tuple]
+    plan: str
+
+    def table(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.columns])
+
+    def sql(self, sql: str) -> pd.DataFrame:
+        """The result of DuckDB SQL over the same data."""
+        columns, rows = run_sql(sql, self.data_dir)
+        return pd.DataFrame(rows, columns=[name for name, _ in columns])
+
+
+def results_of(*names: str, on: Sequence[str] = ("sf0.01", "odd")) -> pytest.MarkDecorator:
+    """Run a test once per query and data set, with the fixture `result`."""
+    return pytest.mark.parametrize("result", list(product(names, on)), indirect=True, ids="-".join)
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
@@ -24,8 +51,8 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in rows]
 
 
-def run_sql(sql: str, data_dir: str) -> Result:
-    """Run DuckDB SQL over the tables of a data folder."""
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Run DuckDB SQL over the tables of a data folder; returns its columns as (name, type), and its rows."""
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(table_path(data_dir, name))
@@ -60,17 +87,17 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
+    """A frame of the given rows, handed over through Arrow so that no Python worker has to start."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def arrow_table(rows: Iterable[tuple], schema: T.StructType) -> pa.Table:
+    """An Arrow table of the given rows, in which decimals may be written as numbers or text."""
+
+    def typed(value: object, column: T.StructField) -> object:
+        return Decimal(str(value)) if value is not None and isinstance(column.dataType, T.DecimalType) else value
+
+    records = [{column.name: typed(value, column) for value, column in zip(row, schema, strict=True)} for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
