@@ -37,12 +37,11 @@ def scores_within_country(customers: DataFrame, dim_customer: DataFrame) -> Data
 def approximate_scores(customers: DataFrame) -> DataFrame:
     """Score customers in five bins whose edges come from one pass of quantile sketches."""
     shares = [step / DEFAULT_BINS for step in range(1, DEFAULT_BINS)]
-    values = {measure: F.col(measure).cast("double") for measure in rfm.SCORES}
-    edges = [F.percentile_approx(value, shares, _EDGE_ACCURACY).alias(name) for name, value in values.items()]
+    edges = [F.percentile_approx(F.expr(f"double({name})"), shares, _EDGE_ACCURACY).alias(name) for name in rfm.SCORES]
     compared = attach_global(customers, customers.agg(F.struct(*edges).alias("edges")))
     bins = {
-        name: bin_between(value, [F.get(f"edges.{name}", index) for index in range(len(shares))])
-        for name, value in values.items()
+        name: bin_between(f"double({name})", [f"edges.{name}[{index}]" for index in range(len(shares))])
+        for name in rfm.SCORES
     }
     return rfm.with_scores(compared, bins).select("customer_id", *rfm.SCORES, *rfm.SCORES.values())
 

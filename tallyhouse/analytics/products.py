@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_key, month_start
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.numbers import percentage, total
+from tallyhouse.operators.binning import assign_bins
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals, top_k_per_group
@@ -17,6 +18,8 @@ from tallyhouse.sources.scratch import materialize
 # A product is in the first class whose share of revenue, in percent, the better products have not yet filled.
 ABC_SHARES = {"A": 80, "B": 95, "C": 100}
 
+PRICE_TIERS = ("budget", "low", "middle", "high", "premium")
+
 
 def top_products_by_country_month(lines: DataFrame, k: int = TOP) -> DataFrame:
     """The products with the highest net revenue in every country and month."""
@@ -43,6 +46,11 @@ def abc_classes(performance: DataFrame) -> DataFrame:
     )
 
 
+def price_tiers(prices: DataFrame) -> DataFrame:
+    """Put each product into a price_tier by its median_price, with tiers of about equal size."""
+    return assign_bins(materialize(prices), "median_price", PRICE_TIERS, into="price_tier")
+
+
 def product_families(lines: DataFrame) -> DataFrame:
     """Unite codes that were ever sold under a common name, however indirectly, and size each family.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import baskets, customers, products, returns, sales
 from tallyhouse.operators.frames import decimals_as_doubles
+from tallyhouse.quality.audits import median_prices
 from tallyhouse.retail import marts
 from tallyhouse.retail.inputs import (
     read_clean_lines,
@@ -90,6 +91,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(products.abc_classes(marts.product_performance(read_clean_lines(spark, data_dir))))
 
 
+def product_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's usual price and its tier from budget to premium, cut by the same rule as the RFM scores."""
+    return decimals_as_doubles(products.price_tiers(median_prices(read_clean_lines(spark, data_dir))))
+
+
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that are one product over time, with the revenue they earned together."""
     return decimals_as_doubles(products.product_families(read_clean_lines(spark, data_dir)))

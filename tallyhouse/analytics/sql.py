@@ -138,6 +138,16 @@ PRODUCT_ABC_CLASSES = over_lines(
     "cumulative_pct",
 )
 
+_MEDIAN_PRICES = """
+    SELECT stock_code, median(unit_price::DECIMAL(22, 4)) AS median_price,
+           0 AS peers, 'price' AS measure, (median_price * 600000)::HUGEINT AS value
+    FROM lines WHERE stock_code IS NOT NULL AND unit_price > 0 GROUP BY 1"""
+PRODUCT_PRICE_TIERS = over_lines(
+    f"""SELECT stock_code, median_price, ['budget', 'low', 'middle', 'high', 'premium'][bin] AS price_tier
+        FROM ({retail.binned(_MEDIAN_PRICES)})""",
+    "median_price",
+)
+
 PRODUCT_FAMILIES = over_lines(
     """WITH RECURSIVE namings AS (
            SELECT DISTINCT stock_code, description FROM lines

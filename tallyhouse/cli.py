@@ -48,6 +48,8 @@ def _show(result: DataFrame) -> None:
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output is None:
         _show(result)
+    elif SharedPath(result.sparkSession, args.output).exists():
+        raise JobError(f"{args.output} exists already; name a new folder")
     elif args.format == "csv":
         replace_csv(result, args.output)
     else:
@@ -101,7 +103,13 @@ def quality(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(profiling.quality_score(lines))
 
 
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
+def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the stored marts as sorted CSV files into the lake's folder csv."""
+    lake = _lake(spark, args)
+    _show(gold.export_to_csv(gold.read_gold(spark, lake.gold), lake.csv))
+
+
+def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the stored marts and the dimensions to a SQL database."""
     lake = _lake(spark, args)
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
@@ -126,7 +134,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.name == "price-alerts":
         if not args.products:
             raise JobError("price-alerts needs --products")
-        job = monitors.price_alerts_stream(read_stream(spark, args.source, INVOICE_DELIVERIES), args.output, args.products)
+        deliveries = read_stream(spark, args.source, INVOICE_DELIVERIES)
+        job = monitors.price_alerts_stream(deliveries, args.output, args.products)
     else:
         job = DELIVERY_STREAMS[args.name](read_stream(spark, args.source, INVOICE_DELIVERIES), args.output)
     job.start(args.every).awaitTermination()
@@ -149,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument("--root", required=True, help="the lake's folder on shared storage")
             added.add_argument("--namespace", default=namespace, help="of the published tables (%(default)s)")
         if output:
-            added.add_argument("--output", help="a folder to replace with the result, instead of printing its start")
+            added.add_argument("--output", help="a new folder for the result, instead of printing its start")
             added.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return added
 
@@ -169,7 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(report, namespace="retail", output=True).add_argument("name", nargs="?", choices=reports.REPORTS)
     command(sql, namespace="retail", output=True).add_argument("statement", nargs="?")
     command(quality, namespace="retail")
-    exporting = command(export, namespace="retail")
+    command(export_csv, namespace="retail")
+    exporting = command(export_database, namespace="retail")
     exporting.add_argument("--url", required=True, help="the JDBC URL")
     exporting.add_argument("--user", help=f"whose password is taken from {PASSWORD_VARIABLE}")
 
@@ -183,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=["bronze", *DELIVERY_STREAMS, "price-alerts"])
     streaming.add_argument("--source", required=True)
     streaming.add_argument("--output", required=True, help="the table's folder, which also holds the checkpoint")
-    streaming.add_argument("--every", help='keep running at an interval such as "1 minute", instead of catching up once')
+    streaming.add_argument("--every", help='keep running at an interval such as "1 minute" (catch up and end)')
     streaming.add_argument("--products", help="the stored product dimension, for price-alerts")
 
     querying = command(query, output=True)

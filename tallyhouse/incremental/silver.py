@@ -16,6 +16,10 @@ from tallyhouse.sources.scratch import materialize, scratch_path
 # The number of the batch that holds the full export, with which every table starts.
 EXPORT_BATCH = 0
 
+# The columns that cleaning changes, with the names under which their original values are stored.
+_ORIGINALS = {name: f"original_{name}" for name in ("description", "customer_id", "country")}
+_STORED_IDENTITY = [_ORIGINALS.get(name, name) for name in LINE_IDENTITY]
+
 
 def months_of(lines: DataFrame) -> list[date | None]:
     """The values of sale_month among the lines: a short list, since the calendar bounds it."""
@@ -29,10 +33,9 @@ def in_months(months: Sequence[date | None]) -> Column:
 
 
 class SilverStore:
-    """Unique invoice lines, stored by the batch that brought them and by their month of sale.
+    """Clean invoice lines, stored by the batch that brought them and by their month of sale.
 
-    Lines are kept as they were before filling and tidying, because that is what a repeat is judged on.
-    Those row-by-row steps are applied on reading.
+    Each line also keeps its values from before filling and tidying, because a repeat is judged on those.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,16 +48,17 @@ class SilverStore:
         """Add the lines that the layer lacks, however late. Only the months they fall in are searched."""
         if not is_new_batch(batch_id, self.batches()):
             return
-        lines = unique_lines(raw_lines).withColumn("sale_month", month_start("invoice_ts"))
+        originals = {original: F.col(name) for name, original in _ORIGINALS.items()}
+        lines = standardise(unique_lines(raw_lines).withColumns({**originals, "sale_month": month_start("invoice_ts")}))
         if self.batches():
             lines = materialize(lines)
-            lines = not_yet_in(lines, self._table.read().where(in_months(months_of(lines))), LINE_IDENTITY)
+            lines = not_yet_in(lines, self._table.read().where(in_months(months_of(lines))), _STORED_IDENTITY)
         # Rebalancing gives each month few files and still splits a large month over several tasks.
         self._table.append(batch_id, lines.hint("rebalance", "sale_month"))
 
     def lines(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The clean lines of the given batches, or of all, with their sale_month and batch."""
-        return standardise(self._table.read(batch_ids))
+        return self._table.read(batch_ids).drop(*_ORIGINALS.values())
 
     def growth(self) -> DataFrame:
         """Per batch: the lines it inserted, and the layer's total_rows and total_revenue after it."""

@@ -1,6 +1,6 @@
 """What customers will do next, and which groups they fall into."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,9 +96,12 @@ def cluster_customers(customers: DataFrame, k: int = CLUSTERS, attempts: int = 3
     )
     if points.isEmpty():
         return points.drop("features").withColumn("cluster", F.lit(1))
-    fits = run_concurrently(
-        points.sparkSession, lambda seed: KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(points), range(attempts)
-    )
+
+    def attempt(seed: int) -> KMeansModel:
+        # The block solver fails on fewer than k distinct points; the row solver returns fewer clusters.
+        return KMeans(k=k, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+
+    fits = run_concurrently(points.sparkSession, attempt, range(attempts))
     model = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda index: -centres[index][-1])

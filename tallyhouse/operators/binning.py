@@ -16,10 +16,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import attach_global, lookup
-from tallyhouse.operators.quantiles import rank_values, scaled_quantile
+from tallyhouse.operators.quantiles import quantile_grids, rank_values
 
 DEFAULT_BINS = 5
 METHODS = ("quantile", "reduced", "equal_width", "adaptive")
@@ -27,47 +26,46 @@ METHODS = ("quantile", "reduced", "equal_width", "adaptive")
 
 def fit_cuts(ranked: DataFrame, keys: Sequence[str] = (), bins: int = DEFAULT_BINS) -> DataFrame:
     """From the result of `rank_values`, one row per group with its cut by each method."""
-    grids = [F.array([scaled_quantile(step, n) for step in range(n + 1)]) for n in range(1, bins + 1)]
-    # grids[n - 1] holds the edges of n quantile bins, so grids[0] is the minimum and the maximum.
-    quantiles = ranked.groupBy(*keys).agg(F.array(grids).alias("grids"))
-    candidates = quantiles.withColumn("distinct_edges", F.array_distinct(F.col("grids")[bins - 1])).selectExpr(
-        "*",
-        "size(distinct_edges) - 1 AS n",
-        "get(grids, size(distinct_edges) - 2) AS reduced_edges",
-        f"transform(sequence(0, {bins}), i -> grids[0][0] * ({bins} - i) + grids[0][1] * i) AS even_edges",
-    )
-
-    def cut(usable: Column, rule: Column, scale: Column, edges: str) -> Column:
-        return F.when(usable, F.struct(rule.alias("rule"), scale.alias("scale"), F.col(edges).alias("edges")))
-
-    n = F.col("n")
-    reduced_rule = F.when(n == bins, "quantile").otherwise("reduced")
-    all_differ = F.size(F.array_distinct("reduced_edges")) == n + 1
-    cuts = candidates.select(
+    grids = quantile_grids(ranked, keys, bins).groupBy(*keys)
+    points = grids.agg(F.expr("sort_array(collect_list(struct(steps, step, scaled))) AS points"))
+    # The grid of a single step comes first; its two points are the minimum and the maximum.
+    lowest, highest = "get(points, 0).scaled", "get(points, 1).scaled"
+    even_edges = f"transform(sequence(0, {bins}), i -> {lowest} * ({bins} - i) + {highest} * i)"
+    distinct_edges = f"array_distinct({_grid(bins)})"
+    reduced_rule = f"if(n = {bins}, 'quantile', 'reduced')"
+    cuts = points.withColumn("n", F.expr(f"size({distinct_edges}) - 1")).selectExpr(
         *keys,
-        cut(n > 0, F.lit("quantile"), F.lit(bins), "distinct_edges").alias("quantile"),
-        cut((n > 0) & all_differ, reduced_rule, n, "reduced_edges").alias("reduced"),
-        cut(n > 0, F.lit("equal_width"), F.lit(bins), "even_edges").alias("equal_width"),
+        _cut("quantile", rule="'quantile'", scale=bins, edges=distinct_edges),
+        _cut("reduced", rule=reduced_rule, scale="n", edges=_grid("n")),
+        _cut("equal_width", rule="'equal_width'", scale=bins, edges=even_edges),
     )
     return cuts.withColumn("adaptive", F.coalesce("reduced", "equal_width"))
 
 
+def _grid(steps: int | str) -> str:
+    return f"filter(points, point -> point.steps = {steps}).scaled"
+
+
+def _cut(name: str, *, rule: str, scale: int | str, edges: str) -> str:
+    """SQL for a cut, which is null unless there are bins and their edges all differ."""
+    usable = f"n > 0 AND array_distinct({edges}) = {edges}"
+    return f"CASE WHEN {usable} THEN struct({rule} AS rule, {scale} AS scale, {edges} AS edges) END AS {name}"
+
+
 def attach_cuts(df: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the cuts of its group, or the table-wide ones if there are no keys."""
     return lookup(df, cuts, keys, "left") if keys else attach_global(df, cuts)
 
 
-def bin_between(value: Column, inner_edges: Sequence[Column]) -> Column:
-    """1 plus the number of edges strictly below the value; null for null."""
-    passed = [F.when(edge < value, 1).otherwise(0) for edge in inner_edges]
-    return F.when(value.isNotNull(), sum(passed, F.lit(1)))
+def bin_between(value: str, inner_edges: Sequence[str]) -> Column:
+    """1 plus the number of edges strictly below the value; null for null. All are given as SQL expressions."""
+    passed = "".join(f" + if({edge} < {value}, 1, 0)" for edge in inner_edges)
+    return F.expr(f"if({value} IS NULL, NULL, 1{passed})")
 
 
-def bin_of(value: ColumnOrName, cut: ColumnOrName, bins: int = DEFAULT_BINS) -> Column:
-    """The bin, from 1, of one of the values that a cut of at most `bins` bins was fitted on."""
-    cut = as_column(cut)
-    edges = cut["edges"]
-    return bin_between(as_column(value) * cut["scale"], [F.get(edges, index) for index in range(1, bins)])
+def bin_of(value: str, cut: str, bins: int = DEFAULT_BINS) -> Column:
+    """The bin, from 1, of one of the values that the named cut of at most `bins` bins was fitted on."""
+    return bin_between(f"`{value}` * {cut}.scale", [f"get({cut}.edges, {index})" for index in range(1, bins)])
 
 
 def histogram(

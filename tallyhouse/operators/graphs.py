@@ -1,7 +1,6 @@
 """Connected components and PageRank as repeated joins over an undirected edge list with columns a and b."""
 
-from collections.abc import Iterator
-from itertools import cycle, islice
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +58,11 @@ def pagerank(
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
 
     links = materialize(_sharded_links(arcs, nodes))
-    first_guess = F.col("strength") / graph["strength"]
-    scores = nodes.select("node", "shards", first_guess.alias("score"), first_guess.alias("previous"))
-    boosts = _chebyshev_factors(damping)
+    first_guess = f"strength / {graph['strength']}D"
+    scores = nodes.selectExpr("node", "shards", f"{first_guess} AS score", f"{first_guess} AS previous", "1D AS boost")
     for _ in range(_MAX_PLANS):
-        for boost in islice(boosts, _STEPS_PER_PLAN):
-            scores = _rank_step(scores, links, damping, (1 - damping) / graph["size"], boost)
+        for _ in range(_STEPS_PER_PLAN):
+            scores = _rank_step(scores, links, damping, (1 - damping) / graph["size"])
         scores, progress = materialize_and_measure(scores, change=F.max("change"))
         if progress["change"] <= tolerance:
             return nodes.join(scores, "node").select("node", "neighbours", "score")
@@ -82,24 +80,21 @@ def _sharded_links(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     return outward.union(nodes.selectExpr("node", "0", "node", "0D", "true"))
 
 
-def _chebyshev_factors(damping: float) -> Iterator[float]:
-    yield 1.0
-    factor = 2.0
-    while True:
-        factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
+def _rank_step(scores: DataFrame, links: DataFrame, damping: float, teleport: float) -> DataFrame:
+    """Pass the scores along the links, and overshoot the plain result by the Chebyshev factor `boost`.
 
-
-def _rank_step(scores: DataFrame, links: DataFrame, damping: float, teleport: float, boost: float) -> DataFrame:
+    The factor is a column and not a constant, so that every step reuses the same compiled code.
+    """
     flows = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard").join(links, ["node", "shard"])
     received = flows.groupBy("neighbour").agg(
         F.expr(f"{teleport}D + {damping}D * sum(score * share) AS plain"),
-        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in ("shards", "score", "previous")],
+        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in ("shards", "score", "previous", "boost")],
     )
     return received.selectExpr(
         "neighbour AS node",
         "shards",
-        f"previous + {boost}D * (plain - previous) AS score",
+        "previous + boost * (plain - previous) AS score",
         "score AS previous",
+        f"1 / (1 - {damping**2 / 4}D * if(boost = 1, 2, boost)) AS boost",
         f"abs(plain - score) / greatest(plain, {teleport}D) AS change",
     )

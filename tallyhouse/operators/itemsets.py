@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import add_up
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_k_per_group
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
@@ -21,6 +22,11 @@ from tallyhouse.sources.scratch import materialize, materialize_and_measure
 WIDE_BASKET = 500
 BASKETS_PER_SHARD = 200_000
 
+# An item's id carries the binary logarithm of its number of baskets above this bit. Ids thus sort from rare
+# to common, and tell without a join how much work an anchor is.
+_SUPPORT_BIT = 56
+_ROUGH_SUPPORT = f"shiftleft(1L, int(shiftright(anchor_id, {_SUPPORT_BIT})))"
+
 
 def frequent_pairs(
     memberships: DataFrame, min_count: int, wide_basket: int = WIDE_BASKET, baskets_per_shard: int = BASKETS_PER_SHARD
@@ -30,12 +36,12 @@ def frequent_pairs(
     `memberships` is read several times and should be stored. The last two arguments only divide the work.
     """
     supports = memberships.groupBy("item").agg(F.count("*").alias("support")).where(f"support >= {min_count}")
-    items = materialize(supports.withColumn("id", F.monotonically_increasing_id()))
+    item_id = F.shiftleft(F.ceil(F.log2("support")), _SUPPORT_BIT) + F.monotonically_increasing_id()
+    items = materialize(supports.withColumn("id", item_id))
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
     wide, found = materialize_and_measure(sizes.where(f"size > {wide_basket}"), baskets=F.count("*"))
 
-    # Entries sort from the rarest item to the commonest.
-    entries = memberships.join(items, "item").selectExpr("basket", "struct(support, id) AS entry")
+    entries = memberships.join(items, "item").selectExpr("basket", "id AS anchor_id")
     if found["baskets"]:
         counts = _count_around_wide_baskets(entries, wide, min_count, wide_basket, baskets_per_shard)
     else:
@@ -49,28 +55,23 @@ def frequent_pairs(
 
 def _partner_lists(entries: DataFrame) -> DataFrame:
     """For each entry of a basket of bounded size, the ids of the commoner items beside it."""
-    baskets = entries.groupBy("basket").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    placed = baskets.withColumn("ids", F.col("entries.id")).selectExpr("*", "posexplode(entries) AS (at, entry)")
-    return placed.where("at + 1 < size(ids)").selectExpr("basket", "entry", "slice(ids, at + 2, size(ids)) AS partners")
+    baskets = entries.groupBy("basket").agg(F.sort_array(F.collect_list("anchor_id")).alias("ids"))
+    placed = baskets.selectExpr("*", "posexplode(ids) AS (at, anchor_id)").where("at + 1 < size(ids)")
+    return placed.selectExpr("basket", "anchor_id", "slice(ids, at + 2, size(ids)) AS partners")
 
 
 def _count_partners(lists: DataFrame, baskets_per_shard: int) -> DataFrame:
     """Count each anchor's partners where its lists land, keeping those met at least `needed` times."""
-    sharded = lists.selectExpr(
-        "entry.id AS anchor_id",
-        f"entry.support > {baskets_per_shard} AS is_split",
-        f"pmod(hash(basket), ceil(entry.support / {baskets_per_shard})) AS shard",
-        "needed",
-        "partners",
-    )
+    shards = F.expr(f"ceil({_ROUGH_SUPPORT} / {baskets_per_shard})")
     counted = (
-        sharded.repartition("anchor_id", "shard")
+        lists.select("anchor_id", F.pmod(F.hash("basket"), shards).alias("shard"), "needed", "partners")
+        .repartition("anchor_id", "shard")
         .withColumn("partner_id", F.explode("partners"))
-        .groupBy("anchor_id", "shard", "partner_id")
-        .agg(F.count("*").alias("baskets"), F.max("needed").alias("needed"), F.max("is_split").alias("is_split"))
+        .groupBy("anchor_id", "shard", "partner_id", "needed")
+        .agg(F.count("*").alias("baskets"))
     )
     return (
-        counted.where("is_split OR baskets >= needed")
+        counted.where((shards > 1) | F.expr("baskets >= needed"))
         .groupBy("anchor_id", "partner_id", "needed")
         .agg(F.sum("baskets").alias("baskets"))
         .where("baskets >= needed")
@@ -81,33 +82,28 @@ def _count_partners(lists: DataFrame, baskets_per_shard: int) -> DataFrame:
 def _count_around_wide_baskets(
     entries: DataFrame, wide: DataFrame, min_count: int, wide_basket: int, baskets_per_shard: int
 ) -> DataFrame:
-    in_wide = materialize(entries.join(wide, "basket").withColumn("anchor_id", F.col("entry.id")))
+    in_wide = materialize(entries.join(wide, "basket"))
     # Searching beats expanding only in a basket that is large compared with all that the anchor meets.
-    worth_passing = in_wide.where("size > entry.support")
-    passed = materialize(
-        top_k_per_group(worth_passing, ["anchor_id"], [F.desc("size")], min_count - 1).select("anchor_id", "basket")
-    )
+    widest = top_k_per_group(in_wide.where(f"size > {_ROUGH_SUPPORT}"), ["anchor_id"], [F.desc("size")], min_count - 1)
+    passed = materialize(widest.select("anchor_id", "basket"))
     narrow_lists = _partner_lists(entries.join(wide, "basket", "left_anti"))
     wide_lists = _segmented_lists(in_wide.join(passed, ["anchor_id", "basket"], "left_anti"), in_wide, wide_basket)
-    lists = narrow_lists.unionByName(wide_lists).withColumn("anchor_id", F.col("entry.id"))
-    lists = lookup(lists, passed.groupBy("anchor_id").count(), ["anchor_id"], "left")
+    lists = lookup(narrow_lists.unionByName(wide_lists), passed.groupBy("anchor_id").count(), ["anchor_id"], "left")
     met = materialize(_count_partners(lists.withColumn("needed", min_count - F.zeroifnull("count")), baskets_per_shard))
 
     present = in_wide.selectExpr("basket", "anchor_id AS partner_id")
     searched = met.join(passed, "anchor_id").join(present, ["basket", "partner_id"], "left_semi")
     together = met.unionByName(searched.selectExpr("anchor_id", "partner_id", "1L AS baskets"))
-    totals = together.groupBy("anchor_id", "partner_id").agg(F.sum("baskets").alias("baskets"))
-    return totals.where(f"baskets >= {min_count}")
+    return add_up(together, ["anchor_id", "partner_id"]).where(f"baskets >= {min_count}")
 
 
 def _segmented_lists(anchors: DataFrame, in_wide: DataFrame, segment_size: int) -> DataFrame:
     """Partner lists for anchors in wide baskets: one list per segment of about `segment_size` items."""
     segment_count = f"int(ceil(size / {segment_size}))"
-    segments = in_wide.groupBy("basket", F.expr(f"pmod(hash(entry.id), {segment_count}) AS segment"))
-    gathered = segments.agg(F.collect_list("entry").alias("entries"))
-    visits = anchors.selectExpr("basket", "entry", f"explode(sequence(0, {segment_count} - 1)) AS segment")
-    return lookup(visits, gathered, ["basket", "segment"]).selectExpr(
-        "basket", "entry", "filter(entries, other -> other > entry).id AS partners"
+    segments = in_wide.groupBy("basket", F.expr(f"pmod(hash(anchor_id), {segment_count}) AS segment"))
+    visits = anchors.selectExpr("basket", "anchor_id", f"explode(sequence(0, {segment_count} - 1)) AS segment")
+    return lookup(visits, segments.agg(F.collect_list("anchor_id").alias("ids")), ["basket", "segment"]).selectExpr(
+        "basket", "anchor_id", "filter(ids, id -> id > anchor_id) AS partners"
     )
 
 

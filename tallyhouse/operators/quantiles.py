@@ -26,22 +26,37 @@ def rank_values(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFra
     return running_totals(counts, keys, ["value"], amounts)
 
 
-def scaled_quantile(step: int, steps: int) -> Column:
-    """Aggregate over `rank_values`: `steps` times the quantile at `step / steps`.
+def _weight(step: int | str, steps: int | str) -> Column:
+    """A ranked value's weight, out of `steps`, in the quantile at `step / steps`; not positive if it has none.
 
-    Leaving the division out keeps decimals exact even at thirds, so quantiles can be compared for equality.
+    The weight is full if the quantile's position falls on the value's ranks, and fades to none one rank further out.
     """
     position = f"{step} * (copies_total - 1)"
-    # A value has full weight if the position falls on its ranks, fading to none one rank further out.
-    weight = (
+    return F.expr(
         f"least({steps}, {position} - (copies_before - 1) * {steps}, (copies_before + copies) * {steps} - {position})"
     )
-    return F.expr(f"sum(CASE WHEN {weight} > 0 THEN value * {weight} END)")
 
 
 def quantile(step: int, steps: int) -> Column:
     """Aggregate over `rank_values`: the quantile at `step / steps`."""
-    return scaled_quantile(step, steps) / steps
+    weight = _weight(step, steps)
+    return F.sum(F.when(weight > 0, F.col("value") * weight)) / steps
+
+
+def quantile_grids(ranked: DataFrame, keys: Sequence[str], finest: int) -> DataFrame:
+    """From `rank_values`, each group's quantiles at all fractions `step / steps` with up to `finest` steps.
+
+    They are given as `scaled`, multiplied by `steps`. Leaving the division out keeps decimals exact even at
+    thirds, so that quantiles can be compared for equality.
+    """
+    points = ", ".join(f"({step}, {steps})" for steps in range(1, finest + 1) for step in range(steps + 1))
+    return (
+        ranked.selectExpr("*", f"inline(array({points})) AS (step, steps)")
+        .withColumn("weight", _weight("step", "steps"))
+        .where("weight > 0")
+        .groupBy(*keys, "steps", "step")
+        .agg(F.expr("sum(value * weight) AS scaled"))
+    )
 
 
 def median_per_key(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:

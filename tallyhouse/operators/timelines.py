@@ -15,6 +15,11 @@ from tallyhouse.operators.ordering import nulls_last_struct
 from tallyhouse.sources.scratch import materialize
 
 
+def _across_months(keys: Sequence[str], reaches_out: Column) -> WindowSpec:
+    """A window in which a key's rows that reach beyond their `_month` meet, while all others stay apart."""
+    return Window.partitionBy(*keys, F.when(~reaches_out, F.col("_month")))
+
+
 def asof_join(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], into: str
 ) -> DataFrame:
@@ -26,10 +31,11 @@ def asof_join(
     moment = [*keys, time]
     probes = materialize(probes)
     asked = probes.dropna(subset=moment).select(*moment, F.lit(True).alias("_asked"))
-    offered = lookup(events, asked.select(*keys).distinct(), keys, "left_semi")
-    offered = offered.select(*moment, F.when(F.isnotnull(time), nulls_last_struct([time, *values])).alias(into))
+    unique_events = events.where(F.isnotnull(time)).select(*moment, *values).distinct()
+    offered = lookup(unique_events, asked.select(*keys).distinct(), keys, "left_semi")
     timeline = (
-        offered.unionByName(asked, allowMissingColumns=True)
+        offered.select(*moment, F.lit(False).alias("_asked"), nulls_last_struct([time, *values]).alias(into))
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy(moment)
         .agg(F.min(into).alias(into), F.max("_asked").alias("_asked"))
         .withColumn("_month", month_start(time))
@@ -39,10 +45,11 @@ def asof_join(
         return F.last(into, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     in_month = Window.partitionBy(*keys, "_month").orderBy(time)
+    beyond_month = _across_months(keys, F.col("_ends_month") | F.isnull(into)).orderBy(time)
     answers = (
         timeline.withColumns({into: latest(in_month), "_ends_month": F.lead(time).over(in_month).isNull()})
         .where("_asked OR _ends_month")
-        .withColumn(into, latest(Window.partitionBy(*keys).orderBy(time)))
+        .withColumn(into, latest(beyond_month))
         .where("_asked")
     )
     return lookup(probes, answers.select(*moment, into), moment, "left").select(*probes.columns, into)
@@ -53,14 +60,23 @@ def validity_periods(observations: DataFrame, keys: Sequence[str], time: str, va
 
     Of several values at one time the smallest counts. `valid_to` is null for a key's last run.
     """
-
-    def changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        changed = ~F.lag(value).over(window).eqNullSafe(F.col(value))
-        return rows.withColumn("_changed", changed).where("_changed").drop("_changed")
-
-    states = observations.dropna(subset=[time, value]).groupBy(*keys, time).agg(F.min(value).alias(value))
-    in_month = Window.partitionBy(*keys, month_start(time)).orderBy(time)
-    overall = Window.partitionBy(*keys).orderBy(time)
-    return changes(changes(states, in_month), overall).select(
-        *keys, F.col(time).alias("valid_from"), F.lead(time).over(overall).alias("valid_to"), value
+    in_month = Window.partitionBy(*keys, "_month").orderBy(time)
+    runs_in_month = (
+        observations.dropna(subset=[time, value])
+        .groupBy(*keys, time, month_start(time).alias("_month"))
+        .agg(F.min(value).alias(value))
+        .withColumn("_before", F.lag(value).over(in_month))
+        .where(~F.equal_null("_before", value))
+        .withColumn("_until", F.lead(time).over(in_month))
+    )
+    # Only a month's first run can continue an earlier one, and only its last can go on beyond the month.
+    edges = _across_months(keys, F.isnull("_before") | F.isnull("_until"))
+    is_start = ~F.equal_null(F.coalesce("_before", F.lag(value).over(edges.orderBy(time))), value)
+    later = edges.orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+    next_start = F.min(F.when(F.col("_is_start"), F.col(time)).otherwise(F.col("_until"))).over(later)
+    return (
+        runs_in_month.withColumn("_is_start", is_start)
+        .withColumn("valid_to", F.coalesce("_until", next_start))
+        .where("_is_start")
+        .select(*keys, F.col(time).alias("valid_from"), "valid_to", value)
     )

@@ -63,6 +63,11 @@ def port_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_summary(spark, data_dir, "port_summary")
 
 
+def class_sex_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing report of the passenger job, for the typed manifest: heads, age and survivors by class and sex."""
+    return summaries.class_sex_report(prepare.clean(_manifest(spark, data_dir)))
+
+
 def passenger_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three declared passenger tables and compare what they hold with what they were handed."""
     features = passenger_features(spark, data_dir)

@@ -49,6 +49,13 @@ def cleaned(manifest: str) -> str:
         SELECT * FROM filled WHERE COLUMNS(*) IS NOT NULL"""
 
 
+def closing_report(manifest: str) -> str:
+    """Heads, mean age and survivors by class and sex."""
+    return f"""
+        SELECT pclass, sex, count(*) AS passengers, avg(age) AS avg_age, sum(survived)::BIGINT AS survivors
+        FROM ({cleaned(manifest)}) GROUP BY ALL"""
+
+
 def statistics(value: str, table: str) -> str:
     """The descriptive statistics of an expression. Centring keeps the deviation of large ids precise."""
     number = f"({value})::DOUBLE"
@@ -83,6 +90,7 @@ PASSENGER_INGEST = rf"""
 
 PASSENGER_PROFILE = " UNION ALL ".join(_column_profile(name, sql_type) for name, sql_type in _COLUMNS.items())
 PASSENGER_CLEAN = cleaned("passenger_manifest")
+CLASS_SEX_REPORT = closing_report("passenger_manifest")
 
 PASSENGER_FEATURES = f"""
     SELECT *,

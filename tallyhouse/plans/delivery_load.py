@@ -17,7 +17,7 @@ class DeliveryLoad:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root
-        self.silver = SilverStore(spark, f"{root}/unique_lines")
+        self.silver = SilverStore(spark, f"{root}/clean_lines")
         self.months = MonthlyMart(spark, f"{root}/monthly_metrics")
         self.customers = CustomerMart(spark, f"{root}/customer_rfm")
         self.products = ProductDimension(spark, f"{root}/dim_product")

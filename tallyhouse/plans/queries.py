@@ -49,6 +49,13 @@ def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(gold.reconcile(*_build_layers(Lake.temporary(spark, "retail"), data_dir)))
 
 
+def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the six marts on as sorted CSV files, and return the totals that a reader gets back from them."""
+    lake = Lake.temporary(spark, "retail")
+    _, marts = _build_layers(lake, data_dir)
+    return decimals_as_doubles(gold.export_to_csv(marts, lake.csv))
+
+
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish lines, marts and dimensions, then list the namespace and check each table's row count."""
     lake = Lake.temporary(spark, "retail")

@@ -57,6 +57,7 @@ RETAIL_REFRESH_RESTART = over_lines(
 )
 
 GOLD_MARTS_BUILD = over_lines(_MART_TOTALS)
+GOLD_CSV_EXPORT = over_lines(f"SELECT mart, row_count, amount FROM ({_MART_TOTALS})")
 DATABASE_EXPORT = over_lines(_EXPORTED_TOTALS)
 WAREHOUSE_LOAD = over_lines(
     f"SELECT table_name, row_count AS expected_rows, row_count AS loaded_rows, true AS ok FROM ({_PUBLISHED_TOTALS})"
@@ -77,6 +78,4 @@ PARQUET_LAYERS_REFRESH = f"""
                  count(DISTINCT invoice_no) AS frequency, sum(quantity * unit_price::DECIMAL(22, 3))::DOUBLE AS monetary
           FROM (SELECT DISTINCT * FROM invoice_lines) WHERE unit_price >= 0 GROUP BY 1)"""
 
-PASSENGER_FULL_REFRESH = f"""
-    SELECT pclass, sex, count(*) AS passengers, avg(age) AS avg_age, sum(survived)::BIGINT AS survivors
-    FROM ({passengers.cleaned(passengers.FILED_PASSENGERS)}) GROUP BY ALL"""
+PASSENGER_FULL_REFRESH = passengers.closing_report(passengers.FILED_PASSENGERS)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.labels import first_label
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.operators.cleaning import stamp_ingestion
-from tallyhouse.operators.frames import with_column_once
+from tallyhouse.operators.frames import cast_columns, with_column_once
 from tallyhouse.schemas import INVOICE_LINES
 from tallyhouse.sources.csv_files import has_more_fields, is_record, split_fields
 from tallyhouse.sources.layers import read_layer, replace_layer, replace_layer_verified, require_rows
@@ -71,8 +71,10 @@ def ingest_files(spark: SparkSession, source: FileSource, path: str, at: datetim
 
 
 def ingest_table(raw_lines: DataFrame, path: str, source_name: str, at: datetime) -> DataFrame:
-    """Replace the bronze layer with lines that are typed already, and return them as stored."""
-    stamped = stamp_ingestion(require_rows(raw_lines, source_name).select(INVOICE_LINES.names), source_name, at)
+    """Replace the bronze layer with a table of lines, cast to the declared types, and return them as stored."""
+    types = {column.name: column.dataType for column in INVOICE_LINES}
+    declared = cast_columns(raw_lines.select(*types), types)
+    stamped = stamp_ingestion(require_rows(declared, source_name), source_name, at)
     return _store(stamped.withColumn("status", F.lit("accepted")), path)
 
 

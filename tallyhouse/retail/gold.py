@@ -10,6 +10,7 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.operators.frames import labelled_rows, stack
 from tallyhouse.retail import marts, rfm
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.csv_files import replace_csv
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.layers import read_layer, replace_layer
 from tallyhouse.sources.scratch import materialize
@@ -17,22 +18,23 @@ from tallyhouse.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Mart:
-    """How a mart is built, which column holds its money, and which lines it cannot assign to a row."""
+    """A mart's builder and money column, with SQL for its readers' order and for the lines that it leaves out."""
 
     build: Callable[[DataFrame], DataFrame]
     amount: str
+    order: str
     unassigned: str
 
 
 _NO_PRODUCT = "(stock_code IS NULL OR description IS NULL)"
 
 MARTS = {
-    "daily_metrics": Mart(marts.daily_metrics, "revenue", "invoice_ts IS NULL"),
-    "monthly_metrics": Mart(marts.monthly_metrics, "revenue", "invoice_ts IS NULL"),
-    "country_metrics": Mart(marts.country_metrics, "revenue", "country IS NULL"),
-    "product_performance": Mart(marts.product_performance, "revenue", _NO_PRODUCT),
-    "customer_rfm": Mart(rfm.customer_rfm, "monetary", "false"),
-    "product_returns": Mart(marts.product_returns, "returned_value", f"is_return AND {_NO_PRODUCT}"),
+    "daily_metrics": Mart(marts.daily_metrics, "revenue", "sale_date", "invoice_ts IS NULL"),
+    "monthly_metrics": Mart(marts.monthly_metrics, "revenue", "year_month", "invoice_ts IS NULL"),
+    "country_metrics": Mart(marts.country_metrics, "revenue", "-revenue", "country IS NULL"),
+    "product_performance": Mart(marts.product_performance, "revenue", "-revenue", _NO_PRODUCT),
+    "customer_rfm": Mart(rfm.customer_rfm, "monetary", "customer_id", "false"),
+    "product_returns": Mart(marts.product_returns, "returned_value", "returned_value", f"is_return AND {_NO_PRODUCT}"),
 }
 DIMENSIONS = {"dim_customer": marts.dim_customer, "dim_product": marts.dim_product}
 LINES_TABLE = "silver_clean"
@@ -76,6 +78,16 @@ def reconcile(silver: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
     return control_totals(gold, "mart").join(silver.select(labelled_rows("mart", left_out)), "mart")
 
 
+def export_to_csv(gold: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """Replace a folder of CSV files per mart, sorted across its files, and return the totals read back."""
+
+    def export(name: str) -> DataFrame:
+        return replace_csv(gold[name].orderBy(F.expr(MARTS[name].order)), f"{path}/{name}")
+
+    spark = next(iter(gold.values())).sparkSession
+    return control_totals(run_concurrently(spark, export, gold), "mart")
+
+
 def export_to_database(silver: DataFrame, gold: Mapping[str, DataFrame], database: Database) -> DataFrame:
     """Replace the marts and dimensions in an outside database, and return the totals that it reports."""
     spark = silver.sparkSession

@@ -66,6 +66,11 @@ def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(marts.product_returns(read_clean_lines(spark, data_dir)))
 
 
+def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's last purchase, invoices, spend and days of silence, without the cost of scoring them."""
+    return decimals_as_doubles(read_customers(spark, data_dir))
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recently, how often and for how much each customer bought, scored against the others."""
     return decimals_as_doubles(rfm.customer_rfm(read_clean_lines(spark, data_dir)))

@@ -70,9 +70,8 @@ def score_customers(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     A measure on which all agree gives no score and adds nothing to rfm_total. `customers` is read twice.
     """
     cuts = fit_cuts(rank_measures(customers, keys), [*keys, "measure"])
-    cut_of = [F.any_value(F.when(F.col("measure") == name, F.col("adaptive")), True).alias(name) for name in SCORES]
-    side_by_side = cuts.groupBy(*keys).agg(F.struct(*cut_of).alias("cuts"))
-    bins = {measure: bin_of(measure, f"cuts.{measure}") for measure in SCORES}
+    side_by_side = cuts.groupBy(*keys).agg(F.expr("map_from_entries(collect_list((measure, adaptive))) AS cuts"))
+    bins = {measure: bin_of(measure, f"cuts['{measure}']") for measure in SCORES}
     scored = with_scores(attach_cuts(customers, side_by_side, keys), bins).drop("cuts")
     return scored.withColumn("rfm_total", sum(F.zeroifnull(score) for score in SCORES.values()))
 

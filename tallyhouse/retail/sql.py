@@ -124,12 +124,18 @@ def quantile_edges(bins: str) -> str:
 
 
 def binned_measures(customers: str) -> str:
-    """Each customer's measures with their bin, and its rule and edges. In 60,000ths all edges are integers."""
-    return f"""
-        WITH measures AS (
-            SELECT peers, customer_id, unnest(['recency_days', 'frequency', 'monetary']) AS measure,
+    """Each customer's measures with their bins."""
+    return binned(
+        f"""SELECT peers, customer_id, unnest(['recency_days', 'frequency', 'monetary']) AS measure,
                    60 * unnest([recency_days * 1000, frequency * 1000, (monetary * 1000)::HUGEINT]) AS value
-            FROM {customers}),
+            FROM {customers}"""
+    )
+
+
+def binned(measures: str) -> str:
+    """Rows of peers, measure and value with their bin, its rule and edges. Multiples of 60 give whole edges."""
+    return f"""
+        WITH measures AS ({measures}),
         samples AS (
             SELECT peers, measure, list(value ORDER BY value) AS sorted
             FROM measures WHERE value IS NOT NULL GROUP BY ALL),
@@ -239,6 +245,7 @@ MONTHLY_METRICS = over_lines(MONTHS, "revenue")
 COUNTRY_METRICS = over_lines(COUNTRIES, "revenue")
 PRODUCT_PERFORMANCE = over_lines(PRODUCTS, "revenue")
 PRODUCT_RETURNS = over_lines(RETURNS, "returned_value")
+CUSTOMER_ACTIVITY = over_lines(f"SELECT * EXCLUDE (peers) FROM ({activity('lines')})", "monetary")
 CUSTOMER_RFM = over_lines(CUSTOMERS, "monetary")
 DIM_CUSTOMER = over_lines(FIRST_COUNTRIES)
 DIM_PRODUCT = over_lines(FIRST_PRODUCTS, "unit_price")

@@ -15,7 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A refresh compiles several hundred stages; the default cache of 100 would evict them before reuse.
+    # Let equal stages share their compiled code, and keep enough of it for a whole refresh.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs a dozen calls into the JVM for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -4,16 +4,20 @@ Spark writes a success marker after the last file of a job. A folder without it
 never read.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import EmptyInputError, LoadMismatchError, MissingInputError
+from tallyhouse.errors import EmptyInputError, JobError, LoadMismatchError, MissingInputError
 from tallyhouse.sources.filesystem import SharedPath
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the names start that a Spark writer gives to data files, partition folders and its own bookkeeping.
+_OUTPUT_NAME = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging-")
+
 
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether a layer was written to its end."""
@@ -25,6 +29,16 @@ def _require_stored(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"No complete layer at {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark's own output, so that a mistyped one costs nobody their files."""
+    target = SharedPath(spark, path)
+    if not target.exists() or is_stored(spark, path):
+        return
+    names = [found.rpartition("/")[2] for found in SharedPath(spark, f"{path}/*").matches()]
+    if target.is_file() or not all(_OUTPUT_NAME.match(name) for name in names):
+        raise JobError(f"{path} holds other files than an earlier run's output and will not be replaced")
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Pass a frame on, or fail if it is empty."""
     if df.isEmpty():
@@ -40,6 +54,7 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a frame in place of the earlier layer, even if it is empty, and return it as stored."""
+    require_replaceable(df.sparkSession, path)
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     _require_stored(df.sparkSession, path)

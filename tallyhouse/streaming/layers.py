@@ -20,13 +20,21 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = N
     return files.select(*file_identity(), "content")
 
 
+def bronze_records(spark: SparkSession, path: str) -> AppendTable:
+    """The records that `bronze_stream` stores below a path, with the rejected ones in folders of their own."""
+    return AppendTable(spark, f"{path}/records", partition_by="status")
+
+
 def bronze_stream(files: DataFrame, path: str) -> StreamJob:
-    """Append the stamped records of each received file once, with the rejected ones in folders of their own."""
+    """Append the stamped records of each received file once. The job's own table is the load log."""
+    spark = files.sparkSession
+    records, log = bronze_records(spark, path), AppendTable(spark, f"{path}/load_log")
 
-    def records(batch: DataFrame) -> DataFrame:
-        return bronze.stamped_records(read_lines(batch.sparkSession, batch, bronze.ENCODING), datetime.now())
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = read_lines(spark, batch, bronze.ENCODING)
+        log.append(batch_id, load_log(records.append(batch_id, bronze.stamped_records(lines, datetime.now()))))
 
-    return appending(files, AppendTable(files.sparkSession, path, partition_by="status"), records)
+    return StreamJob(files, log, store_batch)
 
 
 def load_log(records: DataFrame) -> DataFrame:

@@ -19,8 +19,7 @@ def _stream(spark: SparkSession, data_dir: str, table: str = "invoice_deliveries
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load invoice files into bronze as they arrive and return what became of each file."""
-    job = layers.bronze_stream(_stream(spark, data_dir, "invoice_files"), scratch_path(spark, "bronze"))
-    return layers.load_log(job.drain())
+    return layers.bronze_stream(_stream(spark, data_dir, "invoice_files"), scratch_path(spark, "bronze")).drain()
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,9 +93,9 @@ class StreamJob:
         return self.table.read().drop("batch")
 
 
-def appending(rows: DataFrame, table: AppendTable, finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamJob:
-    """A job that adds every batch to a table, after an optional last step."""
-    return StreamJob(rows, table, lambda batch, batch_id: table.append(batch_id, finish(batch) if finish else batch))
+def appending(rows: DataFrame, table: AppendTable) -> StreamJob:
+    """A job that adds every batch to a table."""
+    return StreamJob(rows, table, lambda batch, batch_id: table.append(batch_id, batch))
 
 
 def accumulating(

@@ -88,7 +88,8 @@ def test_a_missing_or_empty_source_leaves_bronze_alone(spark, tmp_path):
         bronze.ingest_files(spark, str(tmp_path / "absent.csv"), layer, RUN_AT)
     with pytest.raises(EmptyInputError):
         bronze.ingest_files(spark, str(tmp_path / "bare.csv"), layer, RUN_AT)
-    assert_rows(bronze.read_bronze(spark, layer), [("1", "A", "NA", 2, "bad date", 0.5, 17, " Peru", RUN_AT, "full.csv")])
+    untouched = ("1", "A", "NA", 2, "bad date", 0.5, 17, " Peru", RUN_AT, "full.csv")
+    assert_rows(bronze.read_bronze(spark, layer), [untouched])
 
 
 def test_types_are_inferred_from_all_files(spark, tmp_path):

@@ -70,7 +70,7 @@ def test_rounded_ratio_is_exact(spark, mode):
 @pytest.mark.parametrize(
     ("data_type", "fitting", "unfit"),
     [
-        (T.IntegerType(), {"17.0": 17, "+017": 17, "-2147483648": -(2**31)}, ["17.5", " 17", "1e2", "17.", "2147483648"]),
+        (T.IntegerType(), {"7.0": 7, "+07": 7, "-2147483648": -(2**31)}, ["7.5", " 7", "1e2", "7.", "2147483648"]),
         (PRICE, {"2.5": Decimal("2.5"), "0.12300": Decimal("0.123")}, ["0.1234", "1" + "0" * 15, ".5", "NaN", "5."]),
         (T.DoubleType(), {"29": 29.0, "-0.42": -0.42}, ["NaN", "Infinity", "1f", "", "4 "]),
     ],
@@ -80,7 +80,7 @@ def test_numbers_are_read_only_without_loss(spark, data_type, fitting, unfit):
 
 
 def test_text_is_stripped_of_all_white_space(spark):
-    cases = {"\t caf\xe9  mug\xa0\n": "CAF\xc9  MUG", "stra\xdfe": "STRASSE", "\N{IDEOGRAPHIC SPACE} ": None, None: None}
+    cases = {"\t café  mug\xa0\n": "CAFÉ  MUG", "straße": "STRASSE", "\N{IDEOGRAPHIC SPACE} ": None, None: None}
     assert_maps(spark, text.normalize_text("x", upper=True), cases)
 
 

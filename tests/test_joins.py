@@ -69,7 +69,8 @@ def test_asof_join_agrees_with_a_search(strained):
         ["value"],
         into="event",
     )
-    assert_rows(found.select("key", "time", "event.time", "event.value"), [(*probe, *latest(*probe)) for probe in probes])
+    expected = [(*probe, *latest(*probe)) for probe in probes]
+    assert_rows(found.select("key", "time", "event.time", "event.value"), expected)
 
 
 def test_validity_periods_agree_with_a_walk(strained):

@@ -44,7 +44,7 @@ def loss_against_base_rate(table, outcome: str) -> float:
 
 def sales(spark, rows):
     """Clean lines from (invoice, code, name, quantity, price, customer)."""
-    lines = [(str(no), code, name, units, "1/5/2023 9:00", price, who, "Peru") for no, code, name, units, price, who in rows]
+    lines = [(str(number), *goods, "1/5/2023 9:00", price, buyer, "Peru") for number, *goods, price, buyer in rows]
     return clean_lines_with_repeats(frame(spark, lines, INVOICE_LINES))
 
 
@@ -67,8 +67,8 @@ def test_a_stored_survival_model_owes_nothing_to_held_out_rows(spark, result, tm
     manifest = survival.with_roles(read_table(spark, result.data_dir, "passenger_manifest"))
     only_training = frame(spark, rows_of(manifest.where("role = 'train'").drop("role")), PASSENGER_MANIFEST)
     survival.fit_survival_model(only_training).save(str(tmp_path / "model"))
-    stranger = frame(spark, [(-99, None, 9, None, "other", float("inf"), -4, None, None, -1.0, None, "X")], PASSENGER_MANIFEST)
-    everyone = manifest.drop("role").union(stranger).drop("survived")
+    stranger = (-99, None, 9, None, "other", float("inf"), -4, None, None, -1.0, None, "X")
+    everyone = manifest.drop("role").union(frame(spark, [stranger], PASSENGER_MANIFEST)).drop("survived")
     scores = dict(rows_of(survival.score_passengers(PipelineModel.load(str(tmp_path / "model")), everyone)))
     assert 0 < scores.pop(-99) < 1
     assert scores == pytest.approx({number: probability for number, _, probability in result.rows})
@@ -171,7 +171,7 @@ def test_the_forecast_learns_the_week_and_ignores_spikes_and_test_days(spark):
     days = [date(2023, 1, 2) + timedelta(number) for number in range(140)]
     rows = [("Peru", day, week[day.weekday()] * (9 if day == days[105] or day >= days[-28] else 1)) for day in days]
     daily = frame(spark, [*rows, ("Lone", days[0], 5)], "country string, sale_date date, revenue decimal(38,3)")
-    expected = [(country, day, week[day.weekday()] * (country == "Peru")) for country in ("Peru", "Lone") for day in days[-28:]]
+    expected = [("Peru", day, week[day.weekday()]) for day in days[-28:]] + [("Lone", day, 0) for day in days[-28:]]
     assert_rows(forecast.backtest(daily).drop("actual"), expected)
 
 
@@ -184,7 +184,9 @@ def test_planted_ranges_become_the_categories(spark):
         for colour in random.sample(colours, 3)
     ]
     found = categories.product_categories(sales(spark, [*rows, (999, "LONE", "ODD THING", 1, 2, 1)]))
-    expected = [(f"{theme}-{colour}", theme, "name" if colour else "baskets", 5) for theme in ranges for colour in colours]
+    expected = [
+        (f"{theme}-{colour}", theme, "name" if colour else "baskets", 5) for theme in ranges for colour in colours
+    ]
     assert_rows(found.drop("description"), [*expected, ("LONE", categories.UNCATEGORISED, "none", 1)])
 
 
@@ -195,7 +197,8 @@ def test_categories_cover_the_catalogue_and_sell_together(result):
     assert (found.evidence != "none").mean() > 0.8
     placed = bought[["invoice_no", "stock_code"]].drop_duplicates().merge(found[found.evidence != "none"])
     shuffled = placed.assign(category=np.random.default_rng(0).permutation(placed.category))
-    assert placed.duplicated(["invoice_no", "category"]).mean() > 1.5 * shuffled.duplicated(["invoice_no", "category"]).mean()
+    real, by_chance = (table.duplicated(["invoice_no", "category"]).mean() for table in (placed, shuffled))
+    assert real > 1.5 * by_chance
 
 
 def test_invoices_are_judged_against_their_own_customer(spark):
@@ -218,6 +221,6 @@ def test_invoices_are_judged_against_their_own_customer(spark):
 
 @results_of("invoice_anomaly_scores")
 def test_every_invoice_gets_a_finite_score(result):
-    _, invoices = run_sql(over_lines("SELECT DISTINCT invoice_no FROM lines WHERE invoice_no NOT NULL"), result.data_dir)
-    assert_rows([row[:1] for row in result.rows], invoices)
+    invoices = over_lines("SELECT DISTINCT invoice_no FROM lines WHERE invoice_no IS NOT NULL")
+    assert_rows([row[:1] for row in result.rows], run_sql(invoices, result.data_dir)[1])
     assert np.isfinite(result.table().score).all()

@@ -29,7 +29,8 @@ def test_first_row_has_nulls_last_and_keeps_its_own_nulls(spark):
 
 def test_commonest_value_is_the_smallest_on_ties(spark):
     rows = [(1, "S"), (1, "C"), (1, "S"), (1, "C"), (1, "A"), (1, None), (2, None)]
-    assert_rows(ordering.commonest_per_key(frame(spark, rows, "key int, port string"), ["key"], "port"), [(1, "C", 2, 3, 5)])
+    found = ordering.commonest_per_key(frame(spark, rows, "key int, port string"), ["key"], "port")
+    assert_rows(found, [(1, "C", 2, 3, 5)])
 
 
 def test_tops_are_cut_before_the_shuffle(spark):

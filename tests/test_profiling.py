@@ -23,7 +23,8 @@ def test_casting_renaming_and_shape(spark):
 
 def test_description_agrees_with_pandas(spark):
     described = pd.Series([row[0] for row in ROWS]).describe()
-    assert_rows(profiling.describe_numeric(frame(spark, ROWS, SCHEMA)), [("age", *described), ("unknown", 0, *[None] * 7)])
+    found = profiling.describe_numeric(frame(spark, ROWS, SCHEMA))
+    assert_rows(found, [("age", *described), ("unknown", 0, *[None] * 7)])
 
 
 def test_summary_skips_absent_columns(spark):

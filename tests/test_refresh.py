@@ -1,5 +1,6 @@
 """The daily jobs from end to end, through the command line where there is one."""
 
+import pandas as pd
 import pytest
 
 from tallyhouse.cli import main
@@ -45,6 +46,9 @@ def test_a_stopped_refresh_serves_the_old_tables_until_it_is_resumed(spark, lake
 
     assert run(lake, "report", "top_countries", "--output", str(tmp_path / "top")) == 0
     assert_rows(read_layer(spark, str(tmp_path / "top")), run_sql(sql.TOP_COUNTRIES, odd_dir)[1])
+    assert run(lake, "export-csv") == 0
+    exported = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("lake/csv/product_performance/*.csv"))))
+    assert exported.revenue.is_monotonic_decreasing
     capsys.readouterr()
     assert run(lake, "quality") == run(lake, "sql") == 0
     shown = capsys.readouterr().out
@@ -100,5 +104,6 @@ def test_queries_can_be_listed_and_run(odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     listing = capsys.readouterr().out
     assert all(name in listing and function.__doc__ in listing for name, function in QUERIES.items())
-    assert main(["query", "return_rate", "--data-dir", odd_dir, "--output", str(tmp_path), "--format", "csv"]) == 0
-    assert next(tmp_path.glob("*.csv")).read_text().startswith("gross_revenue,returned_value,return_rate_pct\n")
+    command = ["query", "return_rate", "--data-dir", odd_dir, "--output", str(tmp_path / "rate"), "--format", "csv"]
+    assert [main(command), main(command)] == [0, 1]
+    assert next(tmp_path.glob("rate/*.csv")).read_text().startswith("gross_revenue,returned_value,return_rate_pct\n")

@@ -108,8 +108,9 @@ def test_marts_read_only_their_own_columns(lines):
 
 def test_returned_units_agree_with_a_queue(strained):
     random = Random(11)
+    times = [datetime(2023, month, day) for month in range(1, 10) for day in (1, 2)]
     moves = [
-        (random.choice([1, 1, 2, 3]), random.choice("AAB"), datetime(2023, random.randint(1, 9), random.randint(1, 2)), units)
+        (random.choice([1, 1, 2, 3]), random.choice("AAB"), random.choice(times), units)
         for units in random.choices([1, 2, 5, -1, -2, -6], k=250)
     ]
     held, sold, returned = defaultdict(deque), Counter(), Counter()

@@ -43,7 +43,8 @@ def test_the_claim_of_a_killed_run_lapses(spark, tmp_path):
 
 def test_a_failed_stage_is_retried_once_and_can_then_be_resumed(spark, tmp_path):
     first_time = datetime(2024, 2, 15, 3)
-    stages = {"steady": stage_failing(), "flaky": stage_failing(OSError()), "broken": stage_failing(OSError(), OSError())}
+    failure = OSError()
+    stages = {"steady": stage_failing(), "flaky": stage_failing(failure), "broken": stage_failing(failure, failure)}
     with pytest.raises(OSError):
         run_stages(spark, str(tmp_path), stages, first_time)
     resumed = run_stages(spark, str(tmp_path), stages, resume=True)

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallyhouse.errors import BatchOrderError, LoadMismatchError, MissingInputError
+from tallyhouse.errors import BatchOrderError, JobError, LoadMismatchError, MissingInputError
 from tallyhouse.sources import scratch
 from tallyhouse.sources.batches import AppendTable, UpsertTable, is_new_batch
 from tallyhouse.sources.catalog import Warehouse
@@ -33,6 +33,14 @@ def test_missing_and_half_written_inputs_are_never_read(spark, tmp_path):
         read_layer(spark, str(tmp_path))
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(JobError, match="will not be replaced"):
+            replace_layer(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(scratch.checkpoint_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())

@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.cli import main
+from tallyhouse.retail.bronze import accepted_records
 from tallyhouse.retail.inputs import read_lines_with_repeats
 from tallyhouse.retail.marts import dim_product
+from tallyhouse.retail.sql import BRONZE_INGEST
 from tallyhouse.schemas import TABLES
 from tallyhouse.sources.batches import AppendTable
 from tallyhouse.sources.layers import replace_layer
@@ -82,8 +84,9 @@ def test_price_alerts_survive_a_crash(strained, odd_dir, tmp_path):
 
 def test_file_ingestion_survives_a_crash_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     session = spark.newSession()
-    records = run_with_a_crash(session, tmp_path, "invoice_files", layers.bronze_stream)
-    assert_agrees(layers.load_log(records), sql.STREAM_BRONZE_INGEST, odd_dir)
+    log = run_with_a_crash(session, tmp_path, "invoice_files", layers.bronze_stream)
+    assert_agrees(log, sql.STREAM_BRONZE_INGEST, odd_dir)
+    assert_agrees(accepted_records(layers.bronze_records(spark, f"{tmp_path}/table").read()), BRONZE_INGEST, odd_dir)
     assert all(session.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
@@ -93,5 +96,5 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     for name, record in [("first one.csv", "1,A,mug,2"), ("second.csv", "1,A,mug,two")]:
         (inbox / name).write_text(f"{odd_data.INVOICE_HEADER}\n{record}\n")
         assert main(["stream", "bronze", "--source", str(inbox), "--output", output]) == 0
-    log = layers.load_log(AppendTable(spark, output).read()).drop("file_id")
+    log = AppendTable(spark, f"{output}/load_log").read().drop("file_id", "batch")
     assert_rows(log, [("first one.csv", 1, 0, 2), ("second.csv", 0, 1, 0)])
