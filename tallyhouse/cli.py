@@ -21,15 +21,17 @@ from tallyhouse.registry import QUERIES
 from tallyhouse.retail import gold, reports, silver
 from tallyhouse.schemas import INVOICE_DELIVERIES, INVOICE_LINES
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_files import replace_csv
+from tallyhouse.sources.csv_files import read_csv, replace_csv
 from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.sources.layers import replace_layer
+from tallyhouse.sources.layers import read_layer, replace_layer
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming import layers, marts, monitors
 from tallyhouse.streaming.runtime import read_stream
 
 PASSWORD_VARIABLE = "TALLYHOUSE_JDBC_PASSWORD"
 PREVIEW_ROWS = 200
+_SOURCE_HELP = "CSV files, or a table whose name ends in .parquet"
 
 DELIVERY_STREAMS = {
     "silver": layers.silver_stream,
@@ -80,7 +82,10 @@ def parquet_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def passenger_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the passenger layers and summaries and publish their tables."""
-    _show(refresh_passengers(_lake(spark, args), _source(spark, args), resume=args.resume))
+    lake = _lake(spark, args)
+    closing_report = refresh_passengers(lake, _source(spark, args), resume=args.resume)
+    _show(read_layer(spark, lake.profile))
+    _show(closing_report)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,10 +108,19 @@ def quality(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(profiling.quality_score(lines))
 
 
+def profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the types, gaps, statistics and quality score of any CSV or Parquet table."""
+    source = _source(spark, args)
+    table = source if isinstance(source, DataFrame) else materialize(read_csv(spark, source, encoding=args.encoding))
+    _show(profiling.schema_report(table))
+    _show(profiling.profile(table))
+    _show(profiling.quality_score(table))
+
+
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the stored marts as sorted CSV files into the lake's folder csv."""
     lake = _lake(spark, args)
-    _show(gold.export_to_csv(gold.read_gold(spark, lake.gold), lake.csv))
+    _show(gold.export_to_csv(spark, gold.read_gold(spark, lake.gold), lake.csv))
 
 
 def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def refresh_command(run: Callable, namespace: str) -> argparse.ArgumentParser:
         added = command(run, namespace=namespace)
-        added.add_argument("--source", required=True, help="CSV files, or a table whose name ends in .parquet")
+        added.add_argument("--source", required=True, help=_SOURCE_HELP)
         added.add_argument("--resume", action="store_true", help="finish the latest run instead of starting anew")
         return added
 
@@ -178,6 +192,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(report, namespace="retail", output=True).add_argument("name", nargs="?", choices=reports.REPORTS)
     command(sql, namespace="retail", output=True).add_argument("statement", nargs="?")
     command(quality, namespace="retail")
+    inspecting = command(profile)
+    inspecting.add_argument("--source", required=True, help=_SOURCE_HELP)
+    inspecting.add_argument("--encoding", default="UTF-8", help="of CSV files (%(default)s)")
     command(export_csv, namespace="retail")
     exporting = command(export_database, namespace="retail")
     exporting.add_argument("--url", required=True, help="the JDBC URL")

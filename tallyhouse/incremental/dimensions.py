@@ -12,32 +12,43 @@ from tallyhouse.sources.scratch import materialize
 
 
 class ProductDimension:
-    """Each product code with the name and price first seen, and the latest_price delivered since."""
+    """Each product code with the name and price first seen, and the latest_price delivered since.
+
+    The arrival of that price is stored beside it, so that an old delivery sent again cannot replace it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpsertTable(spark, path, ["stock_code"])
 
     def start(self, dim_product: DataFrame) -> None:
         """Store the dimension of the full export, unless there is one already."""
+        types = {"latest_price": PRICE, "latest_ingested_at": "timestamp_ntz", "latest_record_id": "bigint"}
+        blanks = {name: F.lit(None).cast(data_type) for name, data_type in types.items()}
         if not self.table.batches():
-            self.table.replace(EXPORT_BATCH, dim_product.withColumn("latest_price", F.lit(None).cast(PRICE)))
+            self.table.replace(EXPORT_BATCH, dim_product.withColumns(blanks))
 
     def merge(self, batch_id: int, deliveries: DataFrame) -> None:
         """Insert the new codes as they first arrived, and give all delivered codes the price that arrived last."""
         if not is_new_batch(batch_id, self.table.batches()):
             return
-        arrival = F.struct("ingested_at", "record_id", "unit_price", "description")
         delivered = (
             standardise(with_valid_price(deliveries).where("stock_code IS NOT NULL"))
             .groupBy("stock_code")
-            .agg(F.min(arrival).alias("earliest"), F.max(arrival).alias("latest"))
+            .agg(
+                F.min(F.struct("ingested_at", "record_id", "unit_price", "description")).alias("earliest"),
+                F.max(F.struct("ingested_at", "record_id", "unit_price")).alias("latest"),
+            )
         )
-        stored = self.table.read().withColumn("is_known", F.lit(True))
-        changes = delivered.join(stored, "stock_code", "left").selectExpr(
+        was = "struct(latest_ingested_at AS ingested_at, latest_record_id AS record_id, latest_price AS unit_price)"
+        stored = self.table.read().selectExpr("stock_code", "struct(description, unit_price) AS known", f"{was} AS was")
+        merged = delivered.join(stored, "stock_code", "left").withColumn("latest", F.greatest("latest", "was"))
+        changes = merged.selectExpr(
             "stock_code",
-            "if(is_known, description, earliest.description) AS description",
-            "if(is_known, unit_price, earliest.unit_price) AS unit_price",
+            "if(known IS NULL, earliest.description, known.description) AS description",
+            "if(known IS NULL, earliest.unit_price, known.unit_price) AS unit_price",
             "latest.unit_price AS latest_price",
+            "latest.ingested_at AS latest_ingested_at",
+            "latest.record_id AS latest_record_id",
         )
         self.table.upsert(batch_id, changes)
 
@@ -48,7 +59,7 @@ class ProductDimension:
         action = F.when(F.isnull("was_known"), "inserted").when(F.col("touched"), "updated").otherwise("kept")
         after = self.table.read(before=batch_id + 1)
         compared = after.join(known, "stock_code", "left").join(touched, "stock_code", "left")
-        return compared.select(*after.columns, action.alias("action"))
+        return compared.select("stock_code", "description", "unit_price", "latest_price", action.alias("action"))
 
 
 class CountryHistory:

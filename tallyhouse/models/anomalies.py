@@ -9,53 +9,84 @@ from tallyhouse.operators.joins import attach_global, lookup
 from tallyhouse.quality.audits import median_prices
 from tallyhouse.sources.scratch import materialize
 
-SIGNALS = ("size", "value", "price", "returns")
+# The signals, each with the least spread assumed for it. Without that, a discount or an ordinary credit note
+# would stand out wherever a customer's invoices hardly vary.
+SIGNALS = {"size": 0.3, "bulk": 0.3, "value": 0.3, "price": 0.5, "returns": 0.3}
 
 # All invoices together weigh as much as this many of the customer's own, which gives new customers a baseline.
 PRIOR_INVOICES = 5
 
-# The least spread assumed for a signal, so that a trifle does not stand out where nothing ever varies.
-_MIN_SPREAD = 0.05
+# In a customer's baseline, an invoice counts as at most this many overall spreads from the overall mean.
+_BASELINE_CLIP = 2.5
+
+# The z-score from which a signal is unusual by itself.
+_STANDS_OUT = 3
 
 
 def invoice_signals(lines: DataFrame) -> DataFrame:
-    """One row per invoice with its customer, line_count and total, and four signals.
+    """One row per invoice with its customer, line_count and total, and its signals.
 
-    `size` and `value` are the logarithms of its lines and of the money moved either way, `price` is the
-    largest logarithmic distance of a price from its product's median, and `returns` the share of returned lines.
+    `size`, `bulk` and `value` are the logarithms of its lines, its largest quantity and the money moved either
+    way. `price` is the largest logarithmic distance of a price from its product's median, and `returns` the
+    share of returned lines.
     """
     compared = lookup(lines.where("invoice_no IS NOT NULL"), median_prices(lines), ["stock_code"], "left")
     return compared.groupBy("invoice_no").agg(
         invoice_customer(),
         F.count("*").alias("line_count"),
         total("line_total").alias("total"),
-        F.log(F.count("*")).alias("size"),
-        F.log1p(total(F.abs("line_total"))).alias("value"),
+        F.expr("ln(count(*)) AS size"),
+        F.expr("log1p(coalesce(max(abs(bigint(quantity))), 0)) AS bulk"),
+        F.expr("log1p(coalesce(sum(abs(line_total)), 0)) AS value"),
         F.expr("coalesce(max(abs(ln(double(unit_price) / median_price))), 0) AS price"),
         F.expr("avg(int(is_return)) AS returns"),
     )
 
 
 def score_invoices(lines: DataFrame) -> DataFrame:
-    """Every invoice with a z-score per signal, their joint length as `score`, and the strongest as `reason`.
+    """Every invoice with a z-score per signal, their joint length as `score`, and the main one as `reason`.
 
-    An invoice is compared with the customer's other invoices, so that it cannot hide by widening its own
-    baseline. `lines` is read twice.
+    An invoice is compared with the customer's other invoices, and extreme ones among those are clipped, so that
+    neither it nor its cancellation can hide by widening the baseline. `lines` is read twice.
     """
-    invoices = materialize(invoice_signals(lines))
-    own = [F.expr(f"struct(sum({name}) AS sum, sum({name} * {name}) AS squares) AS own_{name}") for name in SIGNALS]
-    overall = [F.expr(f"struct(avg({name}) AS sum, avg({name} * {name}) AS squares) AS all_{name}") for name in SIGNALS]
-    habits = invoices.groupBy("customer_id").agg(F.count("*").alias("invoices"), *own)
-    compared = attach_global(lookup(invoices, habits, ["customer_id"]), invoices.agg(*overall))
-    scored = compared.select("invoice_no", "customer_id", "line_count", "total", *map(_z_score, SIGNALS))
-    strongest = F.greatest(*[F.expr(f"struct(abs({name}_z) AS strength, '{name}' AS name)") for name in SIGNALS])
-    length = F.sqrt(F.expr(" + ".join(f"{name}_z * {name}_z" for name in SIGNALS)))
-    return scored.withColumns({"score": length, "reason": strongest["name"]})
+    invoices = _standardised(materialize(invoice_signals(lines)))
+    sums = [
+        F.struct(F.sum(_clipped(name)).alias("sum"), F.sum(_clipped(name) ** 2).alias("squares")).alias(f"own_{name}")
+        for name in SIGNALS
+    ]
+    habits = invoices.groupBy("customer_id").agg(F.count("*").alias("invoices"), *sums)
+    scored = lookup(invoices, habits, ["customer_id"]).select(
+        "invoice_no", "customer_id", "line_count", "total", *map(_z_score, SIGNALS)
+    )
+    length = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in SIGNALS))
+    return scored.withColumns({"score": length, "reason": _reason()})
+
+
+def _reason() -> Column:
+    """The strongest signal. The value follows from the others, so it is named only if none of them stands out."""
+    causes = [F.expr(f"struct(abs({name}_z) AS strength, '{name}' AS name)") for name in SIGNALS if name != "value"]
+    cause = F.greatest(*causes)
+    return F.when(cause["strength"] >= F.least(F.abs("value_z"), F.lit(_STANDS_OUT)), cause["name"]).otherwise("value")
+
+
+def _standardised(invoices: DataFrame) -> DataFrame:
+    """Each signal as a distance from its overall mean, in units of the overall spread kept in `all_<signal>`."""
+    overall = [
+        f"struct(avg({name}) AS mean, greatest(stddev_pop({name}), {least}D) AS spread) AS all_{name}"
+        for name, least in SIGNALS.items()
+    ]
+    distances = {name: F.expr(f"({name} - all_{name}.mean) / all_{name}.spread") for name in SIGNALS}
+    return attach_global(invoices, invoices.selectExpr(*overall)).withColumns(distances)
+
+
+def _clipped(name: str) -> Column:
+    return F.least(F.greatest(name, F.lit(-_BASELINE_CLIP)), F.lit(_BASELINE_CLIP))
 
 
 def _z_score(name: str) -> Column:
-    weight = f"(invoices - 1 + {PRIOR_INVOICES})"
-    mean = F.expr(f"(own_{name}.sum - {name} + {PRIOR_INVOICES} * all_{name}.sum) / {weight}")
-    mean_square = F.expr(f"(own_{name}.squares - {name} * {name} + {PRIOR_INVOICES} * all_{name}.squares) / {weight}")
-    spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_SPREAD**2)))
+    """A standardised signal against the customer's other invoices, plus imagined ones of mean 0 and spread 1."""
+    weight = F.col("invoices") - 1 + PRIOR_INVOICES
+    mean = (F.col(f"own_{name}.sum") - _clipped(name)) / weight
+    mean_square = (F.col(f"own_{name}.squares") - _clipped(name) ** 2 + PRIOR_INVOICES) / weight
+    spread = F.greatest(F.sqrt(F.abs(mean_square - mean**2)), SIGNALS[name] / F.col(f"all_{name}.spread"))
     return ((F.col(name) - mean) / spread).alias(f"{name}_z")

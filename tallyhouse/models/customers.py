@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.models.training import fit_linear_model, open_probability, role
 from tallyhouse.operators.joins import attach_global
 from tallyhouse.retail.silver import known_customers, purchases
@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import materialize
 HORIZON_DAYS = 90
 CLUSTERS = 4
 
+_TRAINING = "role = 'train'"
+
 # With this many orders in the last horizon, a customer's own recent spend counts as much as the model.
 _ORDERS_FOR_EVEN_TRUST = 20
 
@@ -66,24 +68,34 @@ def customer_examples(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     return VectorAssembler(inputCols=list(logs), outputCol="features").transform(examples).drop(*logs)
 
 
+def _with_churn_probability(examples: DataFrame) -> DataFrame:
+    model = fit_linear_model(examples.where(_TRAINING), "churned", "binomial")
+    return model.transform(examples).withColumn("probability", open_probability("prediction")).drop("prediction")
+
+
 def predict_churn(examples: DataFrame) -> DataFrame:
     """Each customer's probability of buying nothing within the horizon, by logistic regression."""
-    model = fit_linear_model(examples.where("role = 'train'"), "churned", "binomial")
-    probability = open_probability("prediction").alias("probability")
-    return model.transform(examples).select("customer_id", "role", "churned", probability)
+    return _with_churn_probability(examples).select("customer_id", "role", "churned", "probability")
 
 
 def predict_spend(examples: DataFrame) -> DataFrame:
-    """Each customer's predicted_spend within the horizon.
+    """Each customer's predicted_spend within the horizon: the chance of buying times the amount if they do.
 
-    Poisson regression suits an amount that is often zero and never negative, and it keeps the total right.
-    Frequent buyers lean on their own recent spend instead and weigh that much less in the fit, so that one
+    The amount is fitted as a logarithm, so the product is scaled to the training customers' true total.
+    Frequent buyers lean on their own recent spend instead and weigh that much less in the scaling, so that one
     very large account cannot bend it.
     """
-    trust = F.expr(f"recent_orders / (recent_orders + {_ORDERS_FOR_EVEN_TRUST})")
-    model = fit_linear_model(examples.where("role = 'train'"), "actual_spend", "poisson", weight=1 - trust)
-    predicted = (trust * F.col("recent_spend") + (1 - trust) * F.col("prediction")).alias("predicted_spend")
-    return model.transform(examples).select("customer_id", "role", "actual_spend", predicted)
+    buyers = examples.where(f"{_TRAINING} AND NOT churned").withColumn("log_spend", F.log1p("actual_spend"))
+    estimates = fit_linear_model(buyers, "log_spend", "gaussian").transform(_with_churn_probability(examples))
+    estimates = estimates.selectExpr(
+        "*",
+        "(1 - probability) * exp(prediction) AS expected",
+        f"recent_orders / (recent_orders + {_ORDERS_FOR_EVEN_TRUST}) AS trust",
+    )
+    scale = ratio(F.expr("sum((1 - trust) * actual_spend)"), F.expr("sum((1 - trust) * expected)"))
+    scaled = attach_global(estimates, estimates.where(_TRAINING).select(F.zeroifnull(scale).alias("scale")))
+    predicted = "trust * recent_spend + (1 - trust) * scale * expected AS predicted_spend"
+    return scaled.selectExpr("customer_id", "role", "actual_spend", predicted)
 
 
 def cluster_customers(customers: DataFrame, k: int = CLUSTERS, attempts: int = 3) -> DataFrame:

@@ -1,7 +1,8 @@
 """Daily revenue per country, forecast as its usual share of a day's trade times the trade to expect.
 
 Medians are used throughout: they minimise the absolute error, and a bulk order or its cancellation does not
-move them. They are cheap here, since no group has more rows than a year has days.
+move them. They are cheap here, since no group has more rows than a year has days. Each forecast is thus a
+typical day; added up, they fall short of the total to expect.
 """
 
 from pyspark.sql import DataFrame, Window

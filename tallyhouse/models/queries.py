@@ -57,5 +57,5 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score and a reason for every invoice, which tell the accounts team where to look first."""
-    columns = ("invoice_no", "stock_code", "customer_id", "unit_price", "is_return", "line_total")
+    columns = ("invoice_no", "stock_code", "customer_id", "quantity", "unit_price", "is_return", "line_total")
     return decimals_as_doubles(anomalies.score_invoices(stage_clean_lines(spark, data_dir, *columns)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import basket_memberships
+from tallyhouse.operators.frames import count_up
 from tallyhouse.operators.itemsets import frequent_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals, top_k_per_group
@@ -63,6 +64,6 @@ def _best_sellers(bought: DataFrame, linked: DataFrame, k: int) -> DataFrame:
     charts = running_totals(buyers, [], [F.desc("buyers"), "stock_code"], {"codes": F.lit(1)})
     taken = bought.unionByName(linked, allowMissingColumns=True)
     lists = taken.groupBy("customer_id").agg(F.count("times").alias("owned"), F.count("score").alias("filled"))
-    places = lists.where(f"filled < {k}").selectExpr("customer_id", f"explode(sequence(1, owned + {k})) AS place")
+    places = count_up(lists.where(f"filled < {k}"), f"owned + {k}", "place")
     offers = lookup(places, charts.selectExpr("stock_code", "codes_before + 1 AS place"), ["place"])
     return offers.join(taken, _HOLDING, "left_anti").selectExpr(*_HOLDING, "1 / (place + 1) - 1 AS score")

@@ -25,15 +25,14 @@ def open_probability(prediction: str) -> Column:
     return F.least(F.greatest(prediction, F.lit(_CERTAINTY_MARGIN)), F.lit(1 - _CERTAINTY_MARGIN))
 
 
-def fit_linear_model(examples: DataFrame, label: str, family: str, weight: Column | float = 1.0) -> Transformer:
+def fit_linear_model(examples: DataFrame, label: str, family: str) -> Transformer:
     """Fit a label on the column `features`; the result adds the expected label as `prediction`.
 
     Reweighted least squares needs about ten passes over the data where gradient methods need a hundred.
     If the labels do not vary there is nothing to learn, and the model is a constant.
     """
-    weighted = examples.select("features", F.col(label).cast("double").alias("label"), F.lit(weight).alias("weight"))
-    with cached(weighted) as rows:
+    with cached(examples.select("features", F.col(label).cast("double").alias("label"))) as rows:
         lowest, highest = rows.selectExpr("min(label)", "max(label)").first()
         if lowest == highest:
             return SQLTransformer(statement=f"SELECT *, {lowest or 0.0}D AS prediction FROM __THIS__")
-        return GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-4).fit(rows)
+        return GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(rows)

@@ -41,6 +41,13 @@ def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(costly)))
 
 
+def count_up(df: DataFrame, last: str, name: str, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row with `name` running from 1 to the SQL expression `last`, a long run spread over many tasks."""
+    starts = df.selectExpr("*", f"explode(sequence(1, {last}, {chunk})) AS _start").repartition(*df.columns, "_start")
+    numbers = F.explode(F.expr(f"sequence(_start, least(_start + {chunk - 1}, {last}))"))
+    return starts.withColumn(name, numbers).drop("_start")
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Put frames with the same columns below each other, with their names in a first column `label`."""
     labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]

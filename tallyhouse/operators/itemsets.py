@@ -2,13 +2,14 @@
 
 A basket's pairs are never shuffled. Each pair is counted for its rarer item, the *anchor*: a basket sends
 every anchor the list of its commoner items, and the anchor's task counts them and keeps only the frequent
-ones. The commonest items are thus the ones with the least to do.
+ones. The commonest items are thus the ones with the least to do. Larger sets only extend frequent ones.
 
 A wide basket is never gathered in one row, and the widest ones are not expanded at all: a pair needs
 `min_count` baskets, so each anchor can pass over `min_count - 1` of them and still meet all its partners.
 Those baskets are then only searched for the partners it did meet.
 """
 
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,25 @@ BASKETS_PER_SHARD = 200_000
 # to common, and tell without a join how much work an anchor is.
 _SUPPORT_BIT = 56
 _ROUGH_SUPPORT = f"shiftleft(1L, int(shiftright(anchor_id, {_SUPPORT_BIT})))"
+_PAIR = ["anchor_id", "partner_id"]
+
+
+@dataclass(frozen=True)
+class _Baskets:
+    """Baskets reduced to the ids of their frequent `items`.
+
+    A `narrow` basket is one row of sorted `ids`. A `wide` one, if there is any, has a row per anchor_id.
+    """
+
+    items: DataFrame
+    narrow: DataFrame
+    wide: DataFrame | None
+    width_limit: int
+
+    def holding_partner(self, rows: DataFrame) -> DataFrame:
+        """The rows whose wide basket holds their partner_id."""
+        present = self.wide.selectExpr("basket", "anchor_id AS partner_id")
+        return rows.join(present, ["basket", "partner_id"], "left_semi")
 
 
 def frequent_pairs(
@@ -35,102 +55,108 @@ def frequent_pairs(
 
     `memberships` is read several times and should be stored. The last two arguments only divide the work.
     """
+    baskets = _encode(memberships, min_count, wide_basket)
+    pairs = _count_pairs(baskets, min_count, baskets_per_shard)
+    for role in ("anchor", "partner"):
+        described = baskets.items.selectExpr(f"id AS {role}_id", f"item AS {role}", f"support AS {role}_baskets")
+        pairs = pairs.join(described, f"{role}_id")
+    return pairs.select("anchor", "partner", "baskets", "anchor_baskets", "partner_baskets")
+
+
+def frequent_itemsets(
+    memberships: DataFrame, min_count: int, max_size: int, wide_basket: int = WIDE_BASKET
+) -> DataFrame:
+    """The sorted `items` of every set of 2 to `max_size` that is in at least `min_count` `baskets`.
+
+    A set is a prefix, an anchor and a partner. For the next size the anchor joins the prefix, and a basket is
+    cut down to the partners that were frequent with it.
+    """
+    baskets = _encode(memberships, min_count, wide_basket)
+    baskets = replace(baskets, narrow=materialize(baskets.narrow))
+    sets = materialize(_count_pairs(baskets, min_count, BASKETS_PER_SHARD))
+    found = [_decode(sets, _PAIR, baskets.items)]
+    prefix, narrow = [], baskets.narrow
+    in_wide = None if baskets.wide is None else baskets.holding_partner(baskets.wide.join(sets, "anchor_id"))
+
+    for place in range(1, max_size - 1):
+        prefix = [*prefix, f"id_{place}"]
+        shift = {"anchor_id": prefix[-1]}
+        extensions = sets.withColumnsRenamed(shift).drop("baskets")
+        options = extensions.groupBy(prefix).agg(F.collect_list("partner_id").alias("options"))
+        lists = lookup(_partner_lists(narrow).withColumnsRenamed(shift).where("size(partners) > 1"), options, prefix)
+        narrow = lists.select(*prefix, F.sort_array(F.array_intersect("partners", "options")).alias("ids"))
+        occurrences = _partner_lists(narrow).select(*prefix, "anchor_id", F.explode("partners").alias("partner_id"))
+        if in_wide is not None:
+            holders = in_wide.withColumnsRenamed(shift).join(extensions, [*prefix, "partner_id"], "left_semi")
+            offered = holders.selectExpr("basket", *prefix, "partner_id AS anchor_id").join(extensions, prefix)
+            in_wide = materialize(baskets.holding_partner(offered.where("partner_id > anchor_id")))
+            occurrences = occurrences.unionByName(in_wide.select(occurrences.columns))
+        counts = occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("baskets"))
+        sets = materialize(counts.where(f"baskets >= {min_count}"))
+        found.append(_decode(sets, occurrences.columns, baskets.items))
+    return reduce(DataFrame.union, found)
+
+
+def _encode(memberships: DataFrame, min_count: int, width_limit: int) -> _Baskets:
     supports = memberships.groupBy("item").agg(F.count("*").alias("support")).where(f"support >= {min_count}")
     item_id = F.shiftleft(F.ceil(F.log2("support")), _SUPPORT_BIT) + F.monotonically_increasing_id()
     items = materialize(supports.withColumn("id", item_id))
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    wide, found = materialize_and_measure(sizes.where(f"size > {wide_basket}"), baskets=F.count("*"))
+    too_wide, found = materialize_and_measure(sizes.where(f"size > {width_limit}"), baskets=F.count("*"))
 
-    entries = memberships.join(items, "item").selectExpr("basket", "id AS anchor_id")
+    entries, wide = memberships.join(items, "item").selectExpr("basket", "id AS anchor_id"), None
     if found["baskets"]:
-        counts = _count_around_wide_baskets(entries, wide, min_count, wide_basket, baskets_per_shard)
-    else:
-        counts = _count_partners(_partner_lists(entries).withColumn("needed", F.lit(min_count)), baskets_per_shard)
+        entries, wide = entries.join(too_wide, "basket", "left_anti"), materialize(entries.join(too_wide, "basket"))
+    narrow = entries.groupBy("basket").agg(F.sort_array(F.collect_list("anchor_id")).alias("ids"))
+    return _Baskets(items, narrow, wide, width_limit)
 
-    for role in ("anchor", "partner"):
-        described = items.selectExpr(f"id AS {role}_id", f"item AS {role}", f"support AS {role}_baskets")
-        counts = counts.join(described, f"{role}_id")
-    return counts.select("anchor", "partner", "baskets", "anchor_baskets", "partner_baskets")
 
+def _decode(sets: DataFrame, id_columns: list[str], items: DataFrame) -> DataFrame:
+    for name in id_columns:
+        sets = sets.join(items.selectExpr(f"id AS {name}", f"item AS {name}_item"), name)
+    return sets.select(F.sort_array(F.array([f"{name}_item" for name in id_columns])).alias("items"), "baskets")
 
-def _partner_lists(entries: DataFrame) -> DataFrame:
-    """For each entry of a basket of bounded size, the ids of the commoner items beside it."""
-    baskets = entries.groupBy("basket").agg(F.sort_array(F.collect_list("anchor_id")).alias("ids"))
-    placed = baskets.selectExpr("*", "posexplode(ids) AS (at, anchor_id)").where("at + 1 < size(ids)")
-    return placed.selectExpr("basket", "anchor_id", "slice(ids, at + 2, size(ids)) AS partners")
 
+def _partner_lists(narrow: DataFrame) -> DataFrame:
+    """Replace a row's `ids` with one row per anchor_id and the list of the commoner `partners` beside it."""
+    placed = narrow.selectExpr("*", "posexplode(ids) AS (at, anchor_id)").where("at + 1 < size(ids)")
+    return placed.selectExpr("* EXCEPT (ids, at)", "slice(ids, at + 2, size(ids)) AS partners")
 
-def _count_partners(lists: DataFrame, baskets_per_shard: int) -> DataFrame:
-    """Count each anchor's partners where its lists land, keeping those met at least `needed` times."""
-    shards = F.expr(f"ceil({_ROUGH_SUPPORT} / {baskets_per_shard})")
-    counted = (
-        lists.select("anchor_id", F.pmod(F.hash("basket"), shards).alias("shard"), "needed", "partners")
-        .repartition("anchor_id", "shard")
-        .withColumn("partner_id", F.explode("partners"))
-        .groupBy("anchor_id", "shard", "partner_id", "needed")
-        .agg(F.count("*").alias("baskets"))
-    )
-    return (
-        counted.where((shards > 1) | F.expr("baskets >= needed"))
-        .groupBy("anchor_id", "partner_id", "needed")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where("baskets >= needed")
-        .drop("needed")
-    )
 
+def _count_pairs(baskets: _Baskets, min_count: int, baskets_per_shard: int) -> DataFrame:
+    lists = _partner_lists(baskets.narrow)
+    if baskets.wide is None:
+        return _count_partners(lists.withColumn("needed", F.lit(min_count)), baskets_per_shard)
 
-def _count_around_wide_baskets(
-    entries: DataFrame, wide: DataFrame, min_count: int, wide_basket: int, baskets_per_shard: int
-) -> DataFrame:
-    in_wide = materialize(entries.join(wide, "basket"))
     # Searching beats expanding only in a basket that is large compared with all that the anchor meets.
-    widest = top_k_per_group(in_wide.where(f"size > {_ROUGH_SUPPORT}"), ["anchor_id"], [F.desc("size")], min_count - 1)
-    passed = materialize(widest.select("anchor_id", "basket"))
-    narrow_lists = _partner_lists(entries.join(wide, "basket", "left_anti"))
-    wide_lists = _segmented_lists(in_wide.join(passed, ["anchor_id", "basket"], "left_anti"), in_wide, wide_basket)
-    lists = lookup(narrow_lists.unionByName(wide_lists), passed.groupBy("anchor_id").count(), ["anchor_id"], "left")
+    worth_passing = baskets.wide.where(f"size > {_ROUGH_SUPPORT}")
+    passed = materialize(top_k_per_group(worth_passing, ["anchor_id"], [F.desc("size")], min_count - 1))
+    lists = lists.unionByName(_segment_lists(baskets, baskets.wide.join(passed, ["anchor_id", "basket"], "left_anti")))
+    lists = lookup(lists, passed.groupBy("anchor_id").count(), ["anchor_id"], "left")
     met = materialize(_count_partners(lists.withColumn("needed", min_count - F.zeroifnull("count")), baskets_per_shard))
+    searched = baskets.holding_partner(met.join(passed, "anchor_id")).selectExpr(*_PAIR, "1L AS baskets")
+    return add_up(met.unionByName(searched), _PAIR).where(f"baskets >= {min_count}")
 
-    present = in_wide.selectExpr("basket", "anchor_id AS partner_id")
-    searched = met.join(passed, "anchor_id").join(present, ["basket", "partner_id"], "left_semi")
-    together = met.unionByName(searched.selectExpr("anchor_id", "partner_id", "1L AS baskets"))
-    return add_up(together, ["anchor_id", "partner_id"]).where(f"baskets >= {min_count}")
 
-
-def _segmented_lists(anchors: DataFrame, in_wide: DataFrame, segment_size: int) -> DataFrame:
-    """Partner lists for anchors in wide baskets: one list per segment of about `segment_size` items."""
-    segment_count = f"int(ceil(size / {segment_size}))"
-    segments = in_wide.groupBy("basket", F.expr(f"pmod(hash(anchor_id), {segment_count}) AS segment"))
+def _segment_lists(baskets: _Baskets, anchors: DataFrame) -> DataFrame:
+    """Partner lists for anchors in wide baskets: one list per segment of about a narrow basket's size."""
+    segment_count = f"int(ceil(size / {baskets.width_limit}))"
+    segments = baskets.wide.groupBy("basket", F.expr(f"pmod(hash(anchor_id), {segment_count}) AS segment"))
     visits = anchors.selectExpr("basket", "anchor_id", f"explode(sequence(0, {segment_count} - 1)) AS segment")
     return lookup(visits, segments.agg(F.collect_list("anchor_id").alias("ids")), ["basket", "segment"]).selectExpr(
         "basket", "anchor_id", "filter(ids, id -> id > anchor_id) AS partners"
     )
 
 
-def frequent_itemsets(
-    memberships: DataFrame, min_count: int, max_size: int, wide_basket: int = WIDE_BASKET
-) -> DataFrame:
-    """The sorted `items` of every set of 2 to `max_size` that is in at least `min_count` `baskets`.
-
-    A frequent set is a frequent pair of two smaller sets that differ in their last item. So each size is
-    one pair count, over baskets that hold an original basket's frequent sets with one common prefix.
-    """
-    sets = memberships.selectExpr("struct(basket AS origin) AS basket", "array(item) AS item")
-    found = []
-    for size in range(2, max_size + 1):
-        pairs = frequent_pairs(sets, min_count, wide_basket)
-        joined, level = materialize_and_measure(
-            pairs.selectExpr("anchor", "partner", "sort_array(array_union(anchor, partner)) AS items", "baskets"),
-            sets=F.count("*"),
-        )
-        found.append(joined.select("items", "baskets"))
-        if size == max_size or level["sets"] <= size:
-            break
-        holding_both = (
-            sets.withColumnRenamed("item", "anchor")
-            .join(joined, "anchor")
-            .join(sets.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
-        )
-        prefixed = f"struct(basket.origin, slice(items, 1, {size - 1}) AS prefix) AS basket"
-        sets = materialize(holding_both.selectExpr(prefixed, "items AS item"))
-    return reduce(DataFrame.union, found)
+def _count_partners(lists: DataFrame, baskets_per_shard: int) -> DataFrame:
+    """Count each anchor's partners where its lists land, keeping those met at least `needed` times."""
+    shards = F.expr(f"ceil({_ROUGH_SUPPORT} / {baskets_per_shard})")
+    counted = (
+        lists.select("anchor_id", F.pmod(F.hash("basket"), shards).alias("shard"), "needed", "partners")
+        .repartition("anchor_id", "shard")
+        .withColumn("partner_id", F.explode("partners"))
+        .groupBy(*_PAIR, "shard", "needed")
+        .agg(F.count("*").alias("baskets"))
+    )
+    contenders = counted.where((shards > 1) | F.expr("baskets >= needed")).drop("shard")
+    return add_up(contenders, [*_PAIR, "needed"]).where("baskets >= needed").drop("needed")

@@ -23,7 +23,7 @@ def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first `k` rows of every group with their `position`.
 
-    Spark applies the limit before the shuffle too, so a task sends at most `k` rows of even the largest group.
+    For `k` below 1,000 Spark cuts before the shuffle too, so a task sends at most `k` rows of even the largest group.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return df.withColumn("position", position).where(F.col("position") <= k)

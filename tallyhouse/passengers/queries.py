@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.profiling import profile
 from tallyhouse.passengers import ingest, prepare, publish, summaries
 from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.layers import replace_layer
@@ -30,12 +31,13 @@ def passenger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and exact statistics of every column of the uncleaned manifest."""
-    return prepare.profile(_manifest(spark, data_dir))
+    return profile(_manifest(spark, data_dir))
 
 
 def passenger_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the passengers without identifying columns and without gaps."""
-    return prepare.build_silver(_manifest(spark, data_dir), scratch_path(spark, "passenger_silver"))
+    root = scratch_path(spark, "passengers")
+    return prepare.build_silver(_manifest(spark, data_dir), f"{root}/silver", f"{root}/cleaning.json")
 
 
 def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:

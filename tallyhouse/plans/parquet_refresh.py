@@ -5,7 +5,6 @@ countries stay as they are, null is a group like any other, a sum of nothing is
 rounded, recency counts calendar days, and customers get no scores.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -18,11 +17,9 @@ from tallyhouse.plans.runs import Journal, run_stages
 from tallyhouse.retail import bronze, marts, rfm, silver
 from tallyhouse.schemas import INVOICE_LINES
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.layers import read_layer, replace_layer, require_rows
+from tallyhouse.sources.layers import read_layer, replace_layer, require_rows, write_figures
 from tallyhouse.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 
 def _sales_by(lines: DataFrame, name: str, key: Column) -> DataFrame:
     orders = marts.per_order(lines.withColumn(name, key), [name])
@@ -61,9 +58,7 @@ def _build_silver(lake: Lake, source_name: str, at: datetime) -> None:
     replace_layer(silver.stamp_run(_clean(unique_lines), source_name, at), lake.silver)
 
     figures = {"repeats_removed": raw_lines.count() - seen.get["unique_lines"], **seen.get}
-    logger.info("Cleaned %s: %s", source_name, figures)
-    report = lake.spark.range(1, numPartitions=1).select([F.lit(n).cast("bigint") for n in figures.values()])
-    replace_layer(report.toDF(*figures), f"{lake.reports}/cleaning")
+    write_figures(lake.spark, lake.cleaning_report, figures)
 
 
 def _build_gold(lake: Lake) -> None:

@@ -10,7 +10,7 @@ from tallyhouse.operators.frames import decimals_as_doubles
 from tallyhouse.plans.layout import Lake
 from tallyhouse.plans.parquet_refresh import refresh_parquet_layers
 from tallyhouse.plans.passenger_refresh import refresh_passengers
-from tallyhouse.plans.retail_refresh import RetailRefresh, dataset_totals, stage_report
+from tallyhouse.plans.retail_refresh import RetailRefresh, dataset_totals, publish_tables, stage_report
 from tallyhouse.retail import gold, reports, silver
 from tallyhouse.retail.inputs import EXPORT, read_raw_lines
 from tallyhouse.sources.jdbc import Database, embedded_database
@@ -53,14 +53,14 @@ def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the six marts on as sorted CSV files, and return the totals that a reader gets back from them."""
     lake = Lake.temporary(spark, "retail")
     _, marts = _build_layers(lake, data_dir)
-    return decimals_as_doubles(gold.export_to_csv(marts, lake.csv))
+    return decimals_as_doubles(gold.export_to_csv(spark, marts, lake.csv))
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish lines, marts and dimensions, then list the namespace and check each table's row count."""
     lake = Lake.temporary(spark, "retail")
-    handed = lake.warehouse.publish(gold.serving_tables(*_build_layers(lake, data_dir)))
-    return lake.warehouse.load_report(handed).drop("column_count")
+    _build_layers(lake, data_dir)
+    return lake.warehouse.load_report(publish_tables(lake)).drop("column_count")
 
 
 def database_export(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -73,7 +73,8 @@ def database_export(spark: SparkSession, data_dir: str, database: Database | Non
 def sql_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the retail tables and answer the ten standard reports from them."""
     lake = Lake.temporary(spark, "retail")
-    lake.warehouse.publish(gold.serving_tables(*_build_layers(lake, data_dir)))
+    _build_layers(lake, data_dir)
+    publish_tables(lake)
     return decimals_as_doubles(reports.report_pack(lake.warehouse))
 
 

@@ -44,14 +44,14 @@ class RetailRefresh:
         silver.build_silver(raw_lines, self.lake.silver, self.source_name, journal.run_at, strict=self.strict_dates)
 
     def _gold(self, journal: Journal) -> None:
-        lines = silver.read_silver(self.lake.spark, self.lake.silver)
+        missing = [name for name in gold.MARTS if not journal.is_complete(name)]
+        inputs = gold.mart_inputs(silver.read_silver(self.lake.spark, self.lake.silver), missing)
 
         def build(name: str) -> None:
             self._stop_if_asked()
-            gold.build_mart(lines, self.lake.gold, name)
+            gold.build_mart(inputs[name], self.lake.gold, name)
             journal.record_completion(name)
 
-        missing = [name for name in gold.MARTS if not journal.is_complete(name)]
         run_concurrently(self.lake.spark, build, missing, self.marts_at_once)
 
     def _load(self, _: Journal) -> None:

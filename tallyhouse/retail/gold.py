@@ -1,6 +1,6 @@
 """The gold layer: the six stored marts, and the tables that are served from silver and gold."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,20 +36,35 @@ MARTS = {
     "customer_rfm": Mart(rfm.customer_rfm, "monetary", "customer_id", "false"),
     "product_returns": Mart(marts.product_returns, "returned_value", "returned_value", f"is_return AND {_NO_PRODUCT}"),
 }
+_BUILT_FROM_ORDERS = {"daily_metrics", "monthly_metrics", "country_metrics", "customer_rfm"}
+
 DIMENSIONS = {"dim_customer": marts.dim_customer, "dim_product": marts.dim_product}
 LINES_TABLE = "silver_clean"
 SERVED_TABLES = (LINES_TABLE, *MARTS, *DIMENSIONS)
 MONEY_COLUMNS = {LINES_TABLE: "line_total", **{name: mart.amount for name, mart in MARTS.items()}}
 
 
-def build_mart(silver: DataFrame, path: str, name: str) -> DataFrame:
+def mart_inputs(silver: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
+    """What each of the named marts is built from.
+
+    Those that ignore products share one stored roll-up of the lines to orders. It is about a tenth of their
+    size, and the lines are scanned and shuffled for it once instead of four times.
+    """
+    inputs = dict.fromkeys(names, silver)
+    if sharing := _BUILT_FROM_ORDERS.intersection(names):
+        inputs |= dict.fromkeys(sharing, materialize(marts.per_order(silver, ["invoice_ts", "country"])))
+    return inputs
+
+
+def build_mart(lines: DataFrame, path: str, name: str) -> DataFrame:
     """Replace one mart below the gold folder `path`, also when it turns out empty, and return it as stored."""
-    return replace_layer(MARTS[name].build(silver), f"{path}/{name}")
+    return replace_layer(MARTS[name].build(lines), f"{path}/{name}")
 
 
 def build_gold(silver: DataFrame, path: str) -> dict[str, DataFrame]:
-    """Replace all marts and return them as stored. Each scans only its own columns of stored silver."""
-    return run_concurrently(silver.sparkSession, lambda name: build_mart(silver, path, name), MARTS)
+    """Replace all marts and return them as stored."""
+    inputs = mart_inputs(silver, MARTS)
+    return run_concurrently(silver.sparkSession, lambda name: build_mart(inputs[name], path, name), MARTS)
 
 
 def read_gold(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -78,13 +93,12 @@ def reconcile(silver: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
     return control_totals(gold, "mart").join(silver.select(labelled_rows("mart", left_out)), "mart")
 
 
-def export_to_csv(gold: Mapping[str, DataFrame], path: str) -> DataFrame:
+def export_to_csv(spark: SparkSession, gold: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Replace a folder of CSV files per mart, sorted across its files, and return the totals read back."""
 
     def export(name: str) -> DataFrame:
         return replace_csv(gold[name].orderBy(F.expr(MARTS[name].order)), f"{path}/{name}")
 
-    spark = next(iter(gold.values())).sparkSession
     return control_totals(run_concurrently(spark, export, gold), "mart")
 
 

@@ -45,9 +45,10 @@ class AppendTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch and return it as stored."""
-        if not self.batches():
-            # A partitioned batch without rows leaves no file to take the columns from.
-            self._columns_file().write_text(rows.schema.toDDL())
+        # A partitioned batch without rows leaves no data file to take the columns from.
+        columns = self._columns_file()
+        if not (columns.exists() and columns.size()):
+            columns.write_text(rows.schema.toDDL())
         return replace_layer(rows, self._folder(batch_id), [self.partition_by] if self.partition_by else [])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ Spark writes a success marker after the last file of a job. A folder without it
 never read.
 """
 
+import json
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,13 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import EmptyInputError, JobError, LoadMismatchError, MissingInputError
 from tallyhouse.sources.filesystem import SharedPath
 
+logger = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
+# Whatever the cluster's defaults are, a layer gets its marker and keeps no partition of an earlier run.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+
 # How the names start that a Spark writer gives to data files, partition folders and its own bookkeeping.
 _OUTPUT_NAME = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging-")
 
@@ -55,8 +62,7 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a frame in place of the earlier layer, even if it is empty, and return it as stored."""
     require_replaceable(df.sparkSession, path)
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    df.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     _require_stored(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -70,6 +76,12 @@ def replace_layer_verified(df: DataFrame, path: str, partition_by: Sequence[str]
     return stored, written
 
 
+def write_figures(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
+    """Log a stage's few key figures and keep them as a JSON file."""
+    logger.info("%s: %s", path, figures)
+    SharedPath(spark, path).write_text(json.dumps(figures, indent=2))
+
+
 def verify_count(what: str, *, expected: int, actual: int) -> None:
     """Fail a load that lost or doubled rows."""
     if expected != actual:

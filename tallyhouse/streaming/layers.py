@@ -15,7 +15,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, as a stream of file_id, file_name and content."""
+    """The files that arrive in a folder, each under 2 GB, as a stream of file_id, file_name and content."""
     files = read_stream(spark, path, _BINARY_FILES, files_per_batch=files_per_batch, file_format="binaryFile")
     return files.select(*file_identity(), "content")
 

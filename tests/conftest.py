@@ -22,10 +22,14 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
+        "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "6g",
         # Many short jobs finish sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn800m -XX:MetaspaceSize=400m"
+        ),
     }
     return build_session("tests", "local[*]", settings)
 

@@ -1,14 +1,17 @@
 """Incremental loads end where a rebuild would, however the deliveries are cut, ordered or repeated."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.incremental import sql
+from tallyhouse.incremental.dimensions import ProductDimension
 from tallyhouse.incremental.marts import MonthlyMart
 from tallyhouse.incremental.silver import SilverStore
 from tallyhouse.plans.delivery_load import DeliveryLoad
-from tallyhouse.schemas import INVOICE_LINES
+from tallyhouse.schemas import INVOICE_DELIVERIES, INVOICE_LINES
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_rows, frame, run_sql
 
@@ -38,10 +41,22 @@ def test_interrupted_and_overlapping_batches_end_like_one(spark, odd_dir, tmp_pa
         sql.CUSTOMER_COUNTRY_HISTORY: restarted.countries,
     }
     for query, kept in rebuilt.items():
-        stored = kept.table.read()
+        stored = kept.table.read().drop("latest_ingested_at", "latest_record_id")
         assert_rows(stored, run_sql(f"SELECT {', '.join(stored.columns)} FROM ({query})", odd_dir)[1])
 
 
+def test_an_old_delivery_sent_again_does_not_bring_its_price_back(spark, tmp_path):
+    def delivery(day: int, price: int):
+        row = (day, "1", "A", "mug", 1, None, price, 7, "Peru", datetime(2024, 2, day), "night.csv")
+        return frame(spark, [row], INVOICE_DELIVERIES)
+
+    products = ProductDimension(spark, str(tmp_path))
+    products.start(frame(spark, [], "stock_code string, description string, unit_price decimal(18,3)"))
+    for batch_id, batch in enumerate([delivery(1, price=2), delivery(2, price=3), delivery(1, price=2)], start=1):
+        products.merge(batch_id, batch)
+    assert_rows(products.with_actions(3), [("A", "MUG", 2, 3, "updated")])
+
+
 def test_untouched_months_are_neither_read_nor_restated(spark, tmp_path):
     def sales(*dates: str | None, name: str = "mug"):
         return frame(spark, [("1", "A", name, 1, date, 2, 7, "Peru") for date in dates], INVOICE_LINES)

@@ -204,19 +204,21 @@ def test_categories_cover_the_catalogue_and_sell_together(result):
 def test_invoices_are_judged_against_their_own_customer(spark):
     random = Random(14)
 
-    def invoice(number, customer, lines=3, units=2, price=5):
-        return [(number, f"P{line}", "thing", units + random.randint(0, 1), price, customer) for line in range(lines)]
+    def invoice(number, customer, lines=3, units=2, price=5, goods="MUG"):
+        return [(number, f"{goods}{n}", goods, units + random.randint(0, 1), price, customer) for n in range(lines)]
 
-    usual = [invoice(number, 1) for number in range(300)] + [invoice(number, 2, units=900) for number in range(300, 320)]
+    usual = [invoice(number, 1) for number in range(300)]
+    usual += [invoice(number, 2, units=900) for number in range(300, 320)]
     planted = {
-        "value": invoice("value", 1, units=900),
+        "bulk": invoice("bulk", 1, lines=2, units=900),
+        "value": invoice("value", 1, price=1800, goods="SOFA"),
         "size": invoice("size", 1, lines=40),
         "price": invoice("price", 1, price=0.5),
         "returns": invoice("returns", 1, units=-3),
     }
     lines = sales(spark, [row for rows in [*usual, *planted.values()] for row in rows])
     ranked = rows_of(anomalies.score_invoices(lines).orderBy(F.desc("score")), "invoice_no", "reason")
-    assert_rows(ranked[:4], [(reason, reason) for reason in planted])
+    assert_rows(ranked[: len(planted)], [(reason, reason) for reason in planted])
 
 
 @results_of("invoice_anomaly_scores")

@@ -21,6 +21,11 @@ def test_casting_renaming_and_shape(spark):
     assert_rows(frames.table_shape(df), [(2, 2)])
 
 
+def test_counting_up_across_chunks(spark):
+    counted = frames.count_up(frame(spark, [(1,), (3,), (7,)], "n bigint"), "n", "place", chunk=3)
+    assert_rows(counted, [(n, place) for n in (1, 3, 7) for place in range(1, n + 1)])
+
+
 def test_description_agrees_with_pandas(spark):
     described = pd.Series([row[0] for row in ROWS]).describe()
     found = profiling.describe_numeric(frame(spark, ROWS, SCHEMA))

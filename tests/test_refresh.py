@@ -1,5 +1,8 @@
 """The daily jobs from end to end, through the command line where there is one."""
 
+import json
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -14,7 +17,7 @@ from tallyhouse.sources.layers import is_stored, read_layer
 from tallyhouse.sources.scratch import unique_name
 from tallyhouse.sources.tables import read_table, table_path
 from tests import odd_data
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, run_sql
 
 
 @pytest.fixture
@@ -81,10 +84,11 @@ def test_the_lighter_refresh_keeps_null_groups_and_both_spellings(spark, lake, t
     assert_rows(mart("monthly_metrics"), [("2021-01", 1, 2, 1, 2), (None, 1, None, 1, None)])
     assert_rows(mart("product_performance"), [("A", "MUG", 2, 2, 1), ("B", "", None, None, 1)])
     assert mart("product_returns").isEmpty()
-    assert rows_of(read_layer(spark, f"{lake.reports}/cleaning"), "repeats_removed", "country_nulls") == [(1, 1)]
+    figures = json.loads(Path(lake.cleaning_report).read_text())
+    assert (figures["repeats_removed"], figures["country_nulls"]) == (1, 1)
 
 
-def test_the_passenger_refresh_replaces_its_tables_and_logs_its_fills(lake, tmp_path, caplog):
+def test_the_passenger_refresh_replaces_its_tables_and_reports_its_fills(lake, tmp_path):
     # Made-up passengers: one lacks only a cabin, one an age and a port, one a fare.
     records = ["1,1,1,Doe,female,18,0,0,t,0,,V", "2,0,3,Roe,male,,1,0,t,30,C1,", "3,0,3,Poe,male,21,0,0,t,,C2,K"]
     (tmp_path / "a.csv").write_text("\n".join([odd_data.PASSENGER_HEADER, *records]))
@@ -97,7 +101,15 @@ def test_the_passenger_refresh_replaces_its_tables_and_logs_its_fills(lake, tmp_
             (0, 3, "male", 19.5, 1, 0, 30, "K", "Jovem", "Media", 2, 0),
         ],
     )
-    assert "{'age': 19.5, 'embarked': 'K'}" in caplog.text and "kept 2 of 3" in caplog.text
+    figures = json.loads(Path(lake.cleaning_report).read_text())
+    assert figures == {"fill_values": {"age": 19.5, "embarked": "K"}, "rows_before": 3, "rows_after": 2}
+
+
+def test_any_csv_file_can_be_profiled(tmp_path, capsys):
+    (tmp_path / "sizes.csv").write_text("name,width (cm)\nmug,8\ntray,\n")
+    assert main(["profile", "--source", str(tmp_path / "sizes.csv")]) == 0
+    shown = capsys.readouterr().out
+    assert "width (cm)" in shown and "87.5" in shown
 
 
 def test_queries_can_be_listed_and_run(odd_dir, tmp_path, capsys):

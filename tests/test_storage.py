@@ -1,6 +1,7 @@
 """Layers, batch tables, the catalog and outside databases."""
 
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -47,6 +48,12 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_cluster_gets_no_machine_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(JobError, match=r"spark\.checkpoint\.dir"):
+        scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_appended_batches_count_once_and_only_when_complete(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), partition_by="parity")
     table.append(0, spark.range(0).selectExpr("id", "id % 2 AS parity"))

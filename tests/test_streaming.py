@@ -1,6 +1,8 @@
 """Streams end at the same tables whatever the arrival order, the batch borders and the restarts."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -20,19 +22,29 @@ from tallyhouse.streaming.runtime import STATE_SETTINGS, read_stream
 from tests import odd_data
 from tests.support import arrow_table, assert_rows, rows_of, run_sql
 
+FINAL_TABLES = {
+    layers.silver_stream: sql.STREAM_SILVER_CLEAN,
+    marts.daily_metrics_stream: sql.STREAM_DAILY_METRICS,
+    marts.customer_activity_stream: sql.STREAM_CUSTOMER_ACTIVITY,
+    marts.country_windows_stream: sql.STREAM_COUNTRY_WINDOWS,
+    monitors.quality_stream: sql.STREAM_QUALITY_MONITOR,
+    monitors.late_lines_stream: sql.STREAM_LATE_LINES,
+    monitors.price_alerts_stream: sql.STREAM_PRICE_ALERTS,
+}
 
-def run_with_a_crash(spark, tmp_path, table: str, build):
+
+def run_with_a_crash(spark, folder, table: str, build):
     """Stream a table's shuffled rows in three batches. The second is stored, but dies before Spark commits it."""
     rows = odd_data.tables()[table]
     Random(12).shuffle(rows)
-    inbox = tmp_path / "inbox"
+    inbox = folder / "inbox"
     inbox.mkdir()
 
     def deliver(part: int) -> None:
         pq.write_table(arrow_table(rows[part::3], TABLES[table]), inbox / f"{part}.parquet")
 
     def job():
-        return build(read_stream(spark, str(inbox), TABLES[table], files_per_batch=1), str(tmp_path / "table"))
+        return build(read_stream(spark, str(inbox), TABLES[table], files_per_batch=1), str(folder / "table"))
 
     deliver(0)
     deliver(1)
@@ -56,30 +68,23 @@ def assert_agrees(stored, query: str, data_dir: str) -> None:
     assert_rows(rows_of(stored, *dict(columns)), rows)
 
 
-@pytest.mark.parametrize(
-    ("build", "query"),
-    [
-        (layers.silver_stream, sql.STREAM_SILVER_CLEAN),
-        (marts.daily_metrics_stream, sql.STREAM_DAILY_METRICS),
-        (marts.customer_activity_stream, sql.STREAM_CUSTOMER_ACTIVITY),
-        (marts.country_windows_stream, sql.STREAM_COUNTRY_WINDOWS),
-        (monitors.quality_stream, sql.STREAM_QUALITY_MONITOR),
-        (monitors.late_lines_stream, sql.STREAM_LATE_LINES),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_delivery_streams_survive_a_crash(strained, odd_dir, tmp_path, build, query):
-    assert_agrees(run_with_a_crash(strained, tmp_path, "invoice_deliveries", build), query, odd_dir)
-
-
-def test_price_alerts_survive_a_crash(strained, odd_dir, tmp_path):
-    products = str(tmp_path / "products")
+@pytest.fixture(scope="module")
+def crashed_streams(strained, odd_dir, tmp_path_factory):
+    """All delivery streams on their way through a crash, side by side."""
+    products = str(tmp_path_factory.mktemp("products"))
     replace_layer(dim_product(read_lines_with_repeats(strained, odd_dir)), products)
 
-    def build(deliveries, path):
-        return monitors.price_alerts_stream(deliveries, path, products)
+    def start(pool, stream):
+        build = partial(stream, products=products) if stream is monitors.price_alerts_stream else stream
+        return pool.submit(run_with_a_crash, strained, tmp_path_factory.mktemp("stream"), "invoice_deliveries", build)
+
+    with ThreadPoolExecutor(len(FINAL_TABLES)) as pool:
+        yield {stream: start(pool, stream) for stream in FINAL_TABLES}
+
 
-    assert_agrees(run_with_a_crash(strained, tmp_path, "invoice_deliveries", build), sql.STREAM_PRICE_ALERTS, odd_dir)
+@pytest.mark.parametrize("stream", FINAL_TABLES)
+def test_delivery_streams_survive_a_crash(crashed_streams, odd_dir, stream):
+    assert_agrees(crashed_streams[stream].result(), FINAL_TABLES[stream], odd_dir)
 
 
 def test_file_ingestion_survives_a_crash_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
