@@ -178,21 +178,20 @@ BASKET_PAIRS = over_lines(
 def _one_code_longer(sets: str) -> str:
     """The occurrences of the frequent sets made of two in `sets` that differ only in their last code."""
     return f"""
-        SELECT a.invoice_no, list_append(a.codes, b.codes[-1]) AS codes
-        FROM {sets} a JOIN {sets} b
-          ON a.invoice_no = b.invoice_no AND array_pop_back(a.codes) = array_pop_back(b.codes)
-         AND a.codes[-1] < b.codes[-1]
-        QUALIFY count(*) OVER (PARTITION BY a.codes, b.codes[-1]) >= greatest(10, (FROM basket_count) / 1000)"""
+        SELECT unnest(invoices) AS invoice_no, list_append(prefix, middle) AS prefix, stock_code
+        FROM (SELECT a.prefix, a.stock_code AS middle, b.stock_code, list(invoice_no) AS invoices
+              FROM {sets} a JOIN {sets} b USING (invoice_no, prefix) WHERE a.stock_code < b.stock_code
+              GROUP BY ALL HAVING count(*) >= greatest(10, (FROM basket_count) / 1000))"""
 
 
 FREQUENT_ITEMSETS = over_lines(
-    f"""WITH {_BASKETS}, singles AS (SELECT invoice_no, [stock_code] AS codes FROM sold),
+    f"""WITH {_BASKETS}, singles AS (SELECT invoice_no, []::VARCHAR[] AS prefix, stock_code FROM sold),
         pairs AS MATERIALIZED ({_one_code_longer("singles")}),
         triples AS MATERIALIZED ({_one_code_longer("pairs")}),
         quadruples AS ({_one_code_longer("triples")})
-        SELECT array_to_string(codes, '|') AS stock_codes, len(codes)::INT AS item_count, count(*) AS baskets,
-               count(*) / (FROM basket_count) AS support
-        FROM (FROM pairs UNION ALL FROM triples UNION ALL FROM quadruples) GROUP BY codes"""
+        SELECT array_to_string(list_append(prefix, stock_code), '|') AS stock_codes, len(prefix)::INT + 1 AS item_count,
+               count(*) AS baskets, count(*) / (FROM basket_count) AS support
+        FROM (FROM pairs UNION ALL FROM triples UNION ALL FROM quadruples) GROUP BY prefix, stock_code"""
 )
 
 PRODUCT_RETURN_RATES = over_lines(

@@ -211,7 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--source", required=True)
     streaming.add_argument("--output", required=True, help="the table's folder, which also holds the checkpoint")
     streaming.add_argument("--every", help='keep running at an interval such as "1 minute" (catch up and end)')
-    streaming.add_argument("--products", help="the stored product dimension, for price-alerts")
+    streaming.add_argument("--products", help="for price-alerts: a copy of dim_product, as sql --output writes it")
 
     querying = command(query, output=True)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")

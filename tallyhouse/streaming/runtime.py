@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.frames import labelled_rows
 from tallyhouse.sources.batches import AppendTable, UpsertTable
 from tallyhouse.sources.filesystem import SharedPath
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import cached, is_single_process
 
 # State grows with the history, so it belongs on the executors' disks and not in their heaps.
 STATE_SETTINGS = {
@@ -80,7 +80,7 @@ class StreamJob:
         """Continue from the last stop: at intervals such as "1 minute", or until all that is there is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store_batch).trigger(**trigger)
-        with _default_settings(self.rows.sparkSession, STATE_SETTINGS):
+        with _state_settings(self.rows.sparkSession):
             return writer.start(checkpointLocation=f"{self.table.path}/_checkpoint")
 
     def drain(self) -> DataFrame:
@@ -122,8 +122,12 @@ def accumulating(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open while a query starts; the query keeps its own copy."""
+    defaults = dict(STATE_SETTINGS)
+    if is_single_process(spark):
+        # Each partition opens a state store of its own, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
         missing = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in missing:

@@ -53,10 +53,10 @@ def test_written_files_come_back_unchanged(strained, tmp_path):
 
 
 def test_trusted_files_are_read_with_their_encoding(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('name;units\n"caf\xe9 ""9""";2\n'.encode("latin-1"))
-    df = csv_files.read_csv(spark, str(tmp_path), encoding="ISO-8859-1", sep=";")
+    (tmp_path / "a.csv").write_bytes('name;units\n"caf\xe9 ""9""";2\nmug;NA\n;3\n'.encode("latin-1"))
+    df = csv_files.read_csv(spark, str(tmp_path), encoding="ISO-8859-1", sep=";", nullValue="NA")
     assert df.dtypes == [("name", "string"), ("units", "int")]
-    assert_rows(df, [('caf\xe9 "9"', 2)])
+    assert_rows(df, [('caf\xe9 "9"', 2), ("mug", None), (None, 3)])
 
 
 def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path):

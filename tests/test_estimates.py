@@ -1,7 +1,5 @@
 """Approximate results stay close to the exact ones."""
 
-import numpy as np
-
 from tallyhouse.retail import sql
 from tallyhouse.retail.rfm import SCORES
 from tests.support import assert_rows, results_of, run_sql
