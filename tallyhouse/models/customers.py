@@ -33,23 +33,24 @@ _HISTORY_FEATURES = (
 _CLUSTER_AXES = {"z_recency": "recency_days", "z_frequency": "frequency", "z_monetary": "monetary"}
 
 
-def purchases_around_cutoff(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The purchases with their `age`: the days before a cutoff that lies one horizon before the latest line.
+def purchases_around_cutoff(lines: DataFrame, held_out_days: int = HORIZON_DAYS) -> DataFrame:
+    """The purchases with their `age`: the days before a cutoff that lies `held_out_days` before the latest line.
 
     Those with a negative age are the future that a model is tested on. `lines` is read twice.
     """
-    cutoff = lines.selectExpr(f"max(invoice_ts) - INTERVAL {horizon_days} DAYS AS cutoff")
+    cutoff = lines.selectExpr(f"max(invoice_ts) - INTERVAL {held_out_days} DAYS AS cutoff")
     minutes = "CAST(CAST(cutoff - invoice_ts AS INTERVAL MINUTE) AS bigint)"
     return attach_global(purchases(lines), cutoff).withColumn("age", F.expr(f"{minutes} / (24 * 60)")).drop("cutoff")
 
 
-def customer_examples(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def customer_examples(lines: DataFrame, held_out_days: int = HORIZON_DAYS) -> DataFrame:
     """Per customer who bought by the cutoff: role, `features` from before it, churned and actual_spend after it."""
     past = F.expr("age >= 0")
-    recent = F.expr(f"age BETWEEN 0 AND {horizon_days}")
+    recent = F.expr(f"age BETWEEN 0 AND {HORIZON_DAYS}")
+    # An order is an invoice on one day, since a number may be missing or be used again much later.
     orders = (
-        purchases_around_cutoff(lines, horizon_days)
-        .groupBy("customer_id", "invoice_no", past)
+        purchases_around_cutoff(lines, held_out_days)
+        .groupBy("customer_id", "invoice_no", F.floor("age"))
         .agg(F.min("age").alias("age"), F.sum("line_total").alias("value"))
     )
     customers = orders.groupBy("customer_id").agg(
@@ -79,7 +80,22 @@ def predict_churn(examples: DataFrame) -> DataFrame:
 
 
 def predict_spend(examples: DataFrame) -> DataFrame:
-    """Each customer's predicted_spend within the horizon: the chance of buying times the amount if they do.
+    """Each customer's predicted_spend within the horizon."""
+    return _with_predicted_spend(examples).select("customer_id", "role", "actual_spend", "predicted_spend")
+
+
+def outlook(lines: DataFrame) -> DataFrame:
+    """Each customer's churn_probability and predicted_spend for the horizon after the latest line.
+
+    The models learn from the last horizon whose outcome is known, and are applied to the customers as they are now.
+    """
+    current = customer_examples(lines, held_out_days=0).withColumn("role", F.lit("current"))
+    predicted = _with_predicted_spend(customer_examples(lines).unionByName(current)).where("role = 'current'")
+    return predicted.selectExpr("customer_id", "probability AS churn_probability", "predicted_spend")
+
+
+def _with_predicted_spend(examples: DataFrame) -> DataFrame:
+    """The chance of buying times the amount if the customer does.
 
     The amount is fitted as a logarithm, so the product is scaled to the training customers' true total.
     Frequent buyers lean on their own recent spend instead and weigh that much less in the scaling, so that one
@@ -95,7 +111,7 @@ def predict_spend(examples: DataFrame) -> DataFrame:
     scale = ratio(F.expr("sum((1 - trust) * actual_spend)"), F.expr("sum((1 - trust) * expected)"))
     scaled = attach_global(estimates, estimates.where(_TRAINING).select(F.zeroifnull(scale).alias("scale")))
     predicted = "trust * recent_spend + (1 - trust) * scale * expected AS predicted_spend"
-    return scaled.selectExpr("customer_id", "role", "actual_spend", predicted)
+    return scaled.selectExpr("*", predicted)
 
 
 def cluster_customers(customers: DataFrame, k: int = CLUSTERS, attempts: int = 3) -> DataFrame:

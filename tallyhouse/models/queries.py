@@ -11,8 +11,8 @@ from tallyhouse.sources.tables import read_table
 _PURCHASE_COLUMNS = ("invoice_no", "customer_id", "invoice_ts", "quantity")
 
 
-def _customer_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_examples(stage_clean_lines(spark, data_dir, *_PURCHASE_COLUMNS, "line_total"))
+def _valued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_clean_lines(spark, data_dir, *_PURCHASE_COLUMNS, "line_total")
 
 
 def survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,17 @@ def survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of staying away for 90 days, beside what they really did."""
-    return customers.predict_churn(_customer_examples(spark, data_dir))
+    return customers.predict_churn(customers.customer_examples(_valued_lines(spark, data_dir)))
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's expected spend over 90 days, beside what they really spent."""
-    return decimals_as_doubles(customers.predict_spend(_customer_examples(spark, data_dir)))
+    return decimals_as_doubles(customers.predict_spend(customers.customer_examples(_valued_lines(spark, data_dir))))
+
+
+def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to look after now: each customer's risk of staying away and expected spend in the coming 90 days."""
+    return customers.outlook(_valued_lines(spark, data_dir))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

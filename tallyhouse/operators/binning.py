@@ -53,7 +53,7 @@ def _cut(name: str, *, rule: str, scale: int | str, edges: str) -> str:
 
 
 def attach_cuts(df: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the cuts of its group, or the table-wide ones if there are no keys."""
+    """Give each row the cuts of its group, or the table-wide ones if there are no keys. A null key gets none."""
     return lookup(df, cuts, keys, "left") if keys else attach_global(df, cuts)
 
 
@@ -65,7 +65,8 @@ def bin_between(value: str, inner_edges: Sequence[str]) -> Column:
 
 def bin_of(value: str, cut: str, bins: int = DEFAULT_BINS) -> Column:
     """The bin, from 1, of one of the values that the named cut of at most `bins` bins was fitted on."""
-    return bin_between(f"`{value}` * {cut}.scale", [f"get({cut}.edges, {index})" for index in range(1, bins)])
+    edges = [f"get({cut}.edges, {index})" for index in range(1, bins)]
+    return bin_between(f"`{value}` * bigint({cut}.scale)", edges)
 
 
 def histogram(

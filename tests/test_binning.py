@@ -33,7 +33,7 @@ def test_each_branch_of_the_adaptive_rule(strained):
         "fewer bins": ([1, 1, 1, 2, 3, 4, 5, 6, 7, 8], [1, 1, 1, 2, 2, 3, 3, 4, 4, 4]),
         "one bin": ([1] * 9 + [9], [1] * 10),
         "equal width": ([1] * 7 + [3, 6, 11], [1] * 8 + [3, 5]),
-        "two values": ([1, 2, None], [1, 5, None]),
+        "two values": ([1, 2**31 - 1, None], [1, 5, None]),
         "constant": ([4, 4, 4], [None] * 3),
         "no values": ([None], [None]),
     }

@@ -13,6 +13,7 @@ from tallyhouse.retail.inputs import read_clean_lines
 from tallyhouse.retail.silver import clean_lines_with_repeats
 from tallyhouse.retail.sql import CUSTOMER_RFM, over_lines
 from tallyhouse.schemas import INVOICE_LINES, PASSENGER_MANIFEST
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_rows, frame, results_of, rows_of, run_sql
 
@@ -104,6 +105,23 @@ def test_what_held_out_customers_buy_later_changes_no_prediction(spark, result):
     assert {row[0]: row[3] for row in found} == pytest.approx({row[0]: row[3] for row in result.rows})
 
 
+@results_of("customer_churn_model", on=SAMPLE)
+def test_an_outlook_made_at_the_cutoff_comes_true(spark, result):
+    cutoff = result.sql(PURCHASES).query("not is_future").invoice_ts.max()
+    known_then = materialize(read_clean_lines(spark, result.data_dir).where(f"invoice_ts <= '{cutoff}'"))
+    found = customers.outlook(known_then).toPandas().merge(result.sql(OUTCOMES), how="outer", validate="1:1")
+    assert found.notna().all(axis=None)
+    assert loss_against_base_rate(found.assign(probability=found.churn_probability), "churned") < 0.9
+    assert found.predicted_spend.rank().corr(found.actual_spend.rank()) > 0.4
+
+
+def test_a_reused_invoice_number_does_not_make_old_spend_recent(spark):
+    dated_prices = {"1/5/2022 9:00": 100, "8/5/2023 9:00": 2, "12/5/2023 9:00": 7}
+    raw = frame(spark, [("1", "A", "mug", 1, *sale, 1, "Peru") for sale in dated_prices.items()], INVOICE_LINES)
+    examples = customers.customer_examples(clean_lines_with_repeats(raw))
+    assert_rows(examples.select("orders", "spend", "recent_spend", "actual_spend"), [(2, 102, 2, 7)])
+
+
 @results_of("customer_clusters")
 def test_clusters_are_tight_and_settled(result):
     measures = result.sql(CUSTOMER_RFM).query("customer_id != 0").set_index("customer_id").sort_index()
