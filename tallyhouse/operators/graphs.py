@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import JobError
-from tallyhouse.sources.scratch import materialize, materialize_and_measure
+from tallyhouse.sources.scratch import materialize, materialize_and_measure, release
 
 LINKS_PER_SHARD = 100_000
 _STEPS_PER_PLAN = 6
@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         # The link to the smallest neighbour itself would become a loop, so that one keeps the node attached.
         relinked = ("if(neighbour = component, node, neighbour) AS a", "component AS b")
-        edges = materialize(links.where(side).join(nodes, "node").selectExpr(*relinked).distinct())
+        superseded, edges = edges, materialize(links.where(side).join(nodes, "node").selectExpr(*relinked).distinct())
+        release(superseded, nodes)
+    release(edges)
     return nodes.select("node", "component")
 
 
@@ -47,7 +49,8 @@ def pagerank(
     Stops when a further step would move no score by more than the share `tolerance`. An undirected graph
     has real eigenvalues, so Chebyshev acceleration applies and saves about two thirds of the steps.
     """
-    arcs = _both_directions(materialize(edges.select("a", "b", "weight")), "weight")
+    edges = materialize(edges.select("a", "b", "weight"))
+    arcs = _both_directions(edges, "weight")
     degrees = arcs.groupBy("node").agg(
         F.count("*").alias("neighbours"),
         F.sum("weight").alias("strength"),
@@ -60,11 +63,15 @@ def pagerank(
     links = materialize(_sharded_links(arcs, nodes))
     first_guess = f"strength / {graph['strength']}D"
     scores = nodes.selectExpr("node", "shards", f"{first_guess} AS score", f"{first_guess} AS previous", "1D AS boost")
+    superseded = edges
     for _ in range(_MAX_PLANS):
         for _ in range(_STEPS_PER_PLAN):
             scores = _rank_step(scores, links, damping, (1 - damping) / graph["size"])
         scores, progress = materialize_and_measure(scores, change=F.max("change"))
+        release(superseded)
+        superseded = scores
         if progress["change"] <= tolerance:
+            release(links)
             return nodes.join(scores, "node").select("node", "neighbours", "score")
     raise JobError(f"PageRank did not converge: scores still move by a share of {progress['change']}")
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.layers import read_layer
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+IN_MEMORY_LIMIT_BYTES = 32 * 1024 * 1024
 STREAM_SALTS = 32
 
 
@@ -29,6 +30,16 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.join(materialize(table), list(keys), how)
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: Column | int = 64, limit: int = IN_MEMORY_LIMIT_BYTES) -> DataFrame:
+    """Store one side of a join, and mark it for broadcasting if its rows' `row_bytes` add up to `limit` at most.
+
+    A larger side is left to a shuffle join, as is every side in a session that has broadcasts switched off.
+    """
+    stored, found = materialize_and_measure(df, size=F.sum(F.lit(row_bytes)))
+    allowed = not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(stored) if allowed and (found["size"] or 0) <= limit else stored
+
+
 def stream_lookup(
     stream: DataFrame,
     table_path: str,

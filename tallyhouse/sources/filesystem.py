@@ -40,8 +40,7 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
-        with closing(self._store.create(self._path, True)) as stream:
-            stream.write(text.encode())
+        self.write_bytes(text.encode())
 
     def claim(self) -> bool:
         """Create an empty file unless it exists, and tell whether this call made it."""
@@ -53,6 +52,14 @@ class SharedPath:
             raise
         return True
 
+    def write_bytes(self, content: bytes) -> None:
+        with closing(self._store.create(self._path, True)) as stream:
+            stream.write(content)
+
+    def remove(self) -> None:
+        """Delete a file or folder. Only for paths that this very run has made."""
+        self._store.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a new folder that goes away when the application ends."""
         if self.exists():

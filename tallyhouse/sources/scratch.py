@@ -5,12 +5,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import JobError
 from tallyhouse.sources.filesystem import SharedPath
 
+_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -53,7 +56,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "step")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED_AT[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind frames that `materialize` returned. Nothing may read those frames afterwards."""
+    for df in stored:
+        SharedPath(df.sparkSession, _STORED_AT.pop(df)).remove()
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
