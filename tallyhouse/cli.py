@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import JobError
 from tallyhouse.operators import profiling
+from tallyhouse.passengers.publish import load_database
 from tallyhouse.plans.delivery_load import DeliveryLoad
 from tallyhouse.plans.layout import Lake
 from tallyhouse.plans.parquet_refresh import refresh_parquet_layers
-from tallyhouse.plans.passenger_refresh import refresh_passengers
+from tallyhouse.plans.passenger_refresh import declared_tables, refresh_passengers
 from tallyhouse.plans.retail_refresh import RetailRefresh, dataset_totals
 from tallyhouse.quality.queries import LINE_MEASURES
 from tallyhouse.registry import QUERIES
@@ -62,6 +63,11 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake(spark, args.root, args.namespace)
 
 
+def _database(args: argparse.Namespace) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(args.url, {key: value for key, value in login.items() if value})
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> str | DataFrame:
     return spark.read.parquet(args.source) if args.source.rstrip("/").endswith(".parquet") else args.source
 
@@ -70,8 +76,8 @@ def retail_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from invoice files and publish the tables."""
     should_stop = SharedPath(spark, args.stop_file).exists if args.stop_file else None
     lake = _lake(spark, args)
-    refresh = RetailRefresh(lake, _source(spark, args), args.source, args.strict_dates, should_stop=should_stop)
-    refresh.run(args.run_at, resume=args.resume)
+    options = {"strict_dates": args.strict_dates, "by_header": args.by_header, "should_stop": should_stop}
+    RetailRefresh(lake, _source(spark, args), args.source, **options).run(args.run_at, resume=args.resume)
     _show(dataset_totals(lake))
 
 
@@ -85,6 +91,7 @@ def passenger_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = _lake(spark, args)
     closing_report = refresh_passengers(lake, _source(spark, args), resume=args.resume)
     _show(read_layer(spark, lake.profile))
+    _show(read_layer(spark, f"{lake.gold}/survival_rates"))
     _show(closing_report)
 
 
@@ -124,11 +131,15 @@ def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the stored marts and the dimensions to a SQL database."""
-    lake = _lake(spark, args)
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(args.url, {key: value for key, value in login.items() if value})
-    _show(gold.export_to_database(silver.read_silver(spark, lake.silver), gold.read_gold(spark, lake.gold), database))
+    """Copy the published marts and dimensions, and on request the clean lines, to a SQL database."""
+    warehouse = _lake(spark, args).committed().warehouse.attach()
+    names = [name for name in gold.SERVED_TABLES if args.with_lines or name != gold.LINES_TABLE]
+    _show(gold.export_to_database(spark, {name: warehouse.table(name) for name in names}, _database(args)))
+
+
+def export_passengers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the three passenger tables to a SQL database, and show their counts and survival rates from there."""
+    _show(load_database(spark, declared_tables(_lake(spark, args).committed()), _database(args)))
 
 
 def load_export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,6 +152,20 @@ def load_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     DeliveryLoad(spark, args.root).merge(args.batch, spark.read.schema(INVOICE_DELIVERIES).parquet(args.source))
 
 
+def resume_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Finish an interrupted batch of deliveries, if there is one, and show the totals that readers see."""
+    load = DeliveryLoad(spark, args.root)
+    load.resume()
+    _show(load.control_totals())
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the incrementally kept silver layer, and list the folders that can now be removed."""
+    load = DeliveryLoad(spark, args.root)
+    for folder in load.compact():
+        print(f"{load.silver.table.path}/{folder}")
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from a folder: of CSV files for bronze, of Parquet deliveries for all others."""
     if args.name == "bronze":
@@ -184,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     retail = refresh_command(retail_refresh, "retail")
     retail.add_argument("--strict-dates", action="store_true", help="fail on a date that cannot be read")
+    retail.add_argument("--by-header", action="store_true", help="find each file's columns by their names")
     retail.add_argument("--stop-file", help="stop cleanly as soon as this file exists")
     for stamped in (retail, refresh_command(parquet_refresh, "retail")):
         stamped.add_argument("--run-at", type=datetime.fromisoformat, help="the time to stamp rows with (now)")
@@ -197,14 +223,18 @@ def build_parser() -> argparse.ArgumentParser:
     inspecting.add_argument("--encoding", default="UTF-8", help="of CSV files (%(default)s)")
     command(export_csv, namespace="retail")
     exporting = command(export_database, namespace="retail")
-    exporting.add_argument("--url", required=True, help="the JDBC URL")
-    exporting.add_argument("--user", help=f"whose password is taken from {PASSWORD_VARIABLE}")
+    exporting.add_argument("--with-lines", action="store_true", help="copy the clean lines too")
+    for connecting in (exporting, command(export_passengers, namespace="passengers")):
+        connecting.add_argument("--url", required=True, help="the JDBC URL")
+        connecting.add_argument("--user", help=f"whose password is taken from {PASSWORD_VARIABLE}")
 
     merging = command(load_deliveries)
     merging.add_argument("--batch", type=int, required=True, help="a number that rises by the batch, such as yyyyMMdd")
-    for loading in (command(load_export), merging):
-        loading.add_argument("--source", required=True)
-        loading.add_argument("--root", required=True, help="the tables' folder on shared storage")
+    loading = (command(load_export), merging)
+    for reading in loading:
+        reading.add_argument("--source", required=True)
+    for keeping in (*loading, command(resume_load), command(compact)):
+        keeping.add_argument("--root", required=True, help="the tables' folder on shared storage")
 
     streaming = command(stream)
     streaming.add_argument("name", choices=["bronze", *DELIVERY_STREAMS, "price-alerts"])

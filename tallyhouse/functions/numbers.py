@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions import ColumnOrName, as_column
 
 INTEGER_TEXT = r"\A[+-]?\d+\z"
+DECIMAL_TEXT = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 FLOAT_TEXT = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 # Leaves room to multiply by 100 and to double a remainder within Spark's 38 digits.
@@ -57,7 +58,8 @@ def parse_number(text: ColumnOrName, data_type: T.NumericType) -> Column:
     """
     text = as_column(text)
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(text.rlike(FLOAT_TEXT), text.try_cast(data_type))
+        number = text.try_cast(data_type)
+        return F.when(text.rlike(FLOAT_TEXT) & (F.abs(number) < float("inf")), number)
     if isinstance(data_type, T.DecimalType):
         fits = rf"\A[+-]?\d+(?:\.(?=\d)\d{{0,{data_type.scale}}}0*)?\z"
         return F.when(text.rlike(fits), text.try_cast(data_type))

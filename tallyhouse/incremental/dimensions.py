@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.incremental.silver import EXPORT_BATCH
 from tallyhouse.operators.timelines import validity_periods
 from tallyhouse.retail.silver import known_customers, standardise, with_valid_price
 from tallyhouse.schemas import PRICE
 from tallyhouse.sources.batches import AppendTable, UpsertTable, is_new_batch
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_and_measure
 
 
 class ProductDimension:
@@ -65,20 +66,21 @@ class ProductDimension:
 class CountryHistory:
     """Each known customer's countries with their periods of validity.
 
-    The sightings behind the periods are stored too. When a late line from another country splits a period,
+    The sightings behind the periods are stored too, by month. When a late line from another country splits a period,
     only they can tell at which time the old country was seen again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpsertTable(spark, f"{path}/periods", ["customer_id"])
-        self._sightings = AppendTable(spark, f"{path}/sightings")
+        self._sightings = AppendTable(spark, f"{path}/sightings", partition_by="month")
 
     def merge(self, batch_id: int, lines: DataFrame) -> None:
         """Take in clean lines, closing or splitting their customers' periods. Repeated lines do no harm."""
         if not is_new_batch(batch_id, self.table.batches()):
             return
         placed = known_customers(lines).where("invoice_ts IS NOT NULL AND country IS NOT NULL")
-        sightings = self._sightings.append(batch_id, placed.select("customer_id", "invoice_ts", "country").distinct())
+        seen = placed.select("customer_id", "invoice_ts", "country", month_start("invoice_ts").alias("month"))
+        sightings = self._sightings.append(batch_id, seen.distinct().hint("rebalance", "month")).drop("month")
         if self.table.batches():
             sightings = self._with_history(sightings)
         periods = validity_periods(sightings, ["customer_id"], "invoice_ts", "country")
@@ -86,7 +88,9 @@ class CountryHistory:
 
     def _with_history(self, new_sightings: DataFrame) -> DataFrame:
         """All sightings from each customer's earliest new one on. The periods' starts stand in for older ones."""
-        since = materialize(new_sightings.groupBy("customer_id").agg(F.min("invoice_ts").alias("since")))
+        since = new_sightings.groupBy("customer_id").agg(F.min("invoice_ts").alias("since"))
+        since, earliest = materialize_and_measure(since, month=F.min(month_start("since")).cast("string"))
         starts = self.table.read().withColumnRenamed("valid_from", "invoice_ts").join(since, "customer_id")
-        recent = self._sightings.read().join(since, "customer_id").where("invoice_ts >= since")
+        recent = self._sightings.read().where(F.col("month") >= F.lit(earliest["month"]).cast("date"))
+        recent = recent.join(since, "customer_id").where("invoice_ts >= since")
         return starts.select(new_sightings.columns).unionByName(recent.select(new_sightings.columns))

@@ -1,13 +1,15 @@
 """Marts that follow a growing silver layer by taking in the batches they have not seen yet."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.incremental.silver import SilverStore, in_months, months_of
-from tallyhouse.operators.joins import not_yet_in
+from tallyhouse.incremental.history import append_unseen, invoice_shelf, partitions_of
+from tallyhouse.incremental.silver import SilverStore
 from tallyhouse.retail import marts, rfm
-from tallyhouse.sources.batches import UpsertTable
+from tallyhouse.sources.batches import AppendTable, UpsertTable
 from tallyhouse.sources.scratch import materialize
 
 
@@ -31,7 +33,7 @@ class MonthlyMart:
             return
         lines = silver.lines(seen + pending)
         if seen:
-            lines = lines.where(in_months(months_of(silver.lines(pending))))
+            lines = lines.where(partitions_of(silver.lines(pending), "sale_month"))
         self.table.upsert(pending[-1], marts.monthly_metrics(lines))
 
     def restatement(self, batch_id: int) -> DataFrame:
@@ -44,20 +46,24 @@ class MonthlyMart:
 
 
 class CustomerMart:
-    """The RFM mart. Measures are patched for customers with new lines; scores are relative and all redone."""
+    """The RFM mart. Measures are patched for customers with new lines; scores are relative and all redone.
+
+    The invoices counted so far are kept beside it, shelved by their numbers, so no earlier line is read again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, ["customer_id"])
+        self.table = UpsertTable(spark, f"{path}/scores", ["customer_id"])
+        self._invoices = AppendTable(spark, f"{path}/invoices", partition_by="shelf")
 
     def catch_up(self, silver: SilverStore) -> None:
         """Take in the new batches and store the rescored mart."""
         seen, pending = _seen_and_pending(self.table, silver)
         if not pending:
             return
+        parts = [self._new_activity(number, silver.lines([number])) for number in pending]
         if seen:
-            activity = self._patched_activity(silver.lines(pending), silver.lines(seen))
-        else:
-            activity = rfm.customer_activity(silver.lines(pending))
+            parts.append(self.table.read().select(rfm.ACTIVITY_COLUMNS))
+        activity = rfm.combine_activity(reduce(DataFrame.unionByName, parts))
         self.table.replace(pending[-1], rfm.score_customers(rfm.with_recency(materialize(activity))))
 
     def with_previous_total(self, batch_id: int) -> DataFrame:
@@ -65,16 +71,11 @@ class CustomerMart:
         before = self.table.read(before=batch_id).selectExpr("customer_id", "rfm_total AS previous_total")
         return self.table.read(before=batch_id + 1).join(before, "customer_id", "left")
 
-    def _patched_activity(self, new_lines: DataFrame, earlier_lines: DataFrame) -> DataFrame:
-        """The stored measures plus the new lines. Earlier lines only tell which invoices are known already."""
+    def _new_activity(self, batch_id: int, lines: DataFrame) -> DataFrame:
+        """What a batch's lines add to the measures. An invoice adds to the frequency only in its first batch."""
         invoice = ["customer_id", "invoice_no"]
         sums = [F.max("invoice_ts").alias("last_purchase"), total("line_total").alias("monetary")]
-        invoices = materialize(new_lines.groupBy(invoice).agg(*sums))
-        first_seen = not_yet_in(invoices.where("invoice_no IS NOT NULL"), earlier_lines, invoice)
-        parts = (
-            self.table.read()
-            .select(rfm.ACTIVITY_COLUMNS)
-            .unionByName(invoices.drop("invoice_no"), allowMissingColumns=True)
-            .unionByName(first_seen.selectExpr("customer_id", "1L AS frequency"), allowMissingColumns=True)
-        )
-        return rfm.combine_activity(parts)
+        invoices = materialize(lines.groupBy(invoice).agg(*sums))
+        numbered = invoices.where("invoice_no IS NOT NULL").select(*invoice, invoice_shelf().alias("shelf"))
+        first_seen = append_unseen(self._invoices, batch_id, numbered).selectExpr("customer_id", "1L AS frequency")
+        return invoices.drop("invoice_no").unionByName(first_seen, allowMissingColumns=True)

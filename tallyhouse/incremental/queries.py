@@ -1,7 +1,9 @@
 """The incremental jobs, each starting from the export of a data folder and taking in its deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_of
 from tallyhouse.incremental.dimensions import CountryHistory, ProductDimension
 from tallyhouse.incremental.marts import CustomerMart, MonthlyMart
 from tallyhouse.incremental.silver import EXPORT_BATCH, SilverStore, merge_by_arrival_month
@@ -65,3 +67,16 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history.merge(EXPORT_BATCH, read_lines_with_repeats(spark, data_dir))
     history.merge(DELIVERY_BATCH, clean_lines_with_repeats(_deliveries(spark, data_dir)))
     return history.table.read()
+
+
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver as the nightly loads would leave it, compact it, and show each month's files before and after."""
+    export = read_raw_lines(spark, data_dir)
+    night = F.translate(date_of("ingested_at").cast("string"), "-", "").cast("bigint").alias("batch")
+    nights = _deliveries(spark, data_dir).select(*export.columns, night)
+    silver = SilverStore(spark, scratch_path(spark, "silver"))
+    silver.merge_backlog(export.withColumn("batch", F.lit(EXPORT_BATCH)).unionByName(nights))
+    before = silver.files_per_month().selectExpr("year_month", "files AS files_before")
+    silver.compact()
+    after = silver.files_per_month().toDF("year_month", "files_after", "bytes_after")
+    return decimals_as_doubles(silver.totals_per_month().join(before, "year_month").join(after, "year_month"))

@@ -1,69 +1,92 @@
 """A silver layer that grows by merging deliveries into it."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_key, month_start
+from tallyhouse.functions.numbers import total
+from tallyhouse.incremental.history import append_unseen, partitions_of
 from tallyhouse.operators.joins import not_yet_in
-from tallyhouse.retail.silver import LINE_IDENTITY, VALID_PRICE, standardise, unique_lines
-from tallyhouse.sources.batches import AppendTable, is_new_batch
+from tallyhouse.retail.silver import LINE_IDENTITY, VALID_PRICE, read_dates, standardise, unique_lines, with_valid_price
+from tallyhouse.sources.batches import NULL_PARTITION, AppendTable, is_new_batch
 from tallyhouse.sources.layers import replace_layer
 from tallyhouse.sources.scratch import materialize, scratch_path
 
 # The number of the batch that holds the full export, with which every table starts.
 EXPORT_BATCH = 0
+UNDATED = "undated"
 
 # The columns that cleaning changes, with the names under which their original values are stored.
 _ORIGINALS = {name: f"original_{name}" for name in ("description", "customer_id", "country")}
 _STORED_IDENTITY = [_ORIGINALS.get(name, name) for name in LINE_IDENTITY]
 
 
-def months_of(lines: DataFrame) -> list[date | None]:
-    """The values of sale_month among the lines: a short list, since the calendar bounds it."""
-    return [row.sale_month for row in lines.select("sale_month").distinct().collect()]
-
-
-def in_months(months: Sequence[date | None]) -> Column:
-    """A filter that prunes the layer's folders. None stands for the undated lines."""
-    dated = F.col("sale_month").isin([month for month in months if month is not None])
-    return dated | F.isnull("sale_month") if None in months else dated
+def _as_stored(unique: DataFrame) -> DataFrame:
+    originals = {original: F.col(name) for name, original in _ORIGINALS.items()}
+    return standardise(unique.withColumns({**originals, "sale_month": month_start("invoice_ts")}))
 
 
 class SilverStore:
-    """Clean invoice lines, stored by the batch that brought them and by their month of sale.
+    """Clean invoice lines, stored by their month of sale with the batch that brought them.
 
     Each line also keeps its values from before filling and tidying, because a repeat is judged on those.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, partition_by="sale_month")
+        self.table = AppendTable(spark, path, partition_by="sale_month")
 
     def batches(self) -> list[int]:
-        return self._table.batches()
+        return self.table.batches()
 
     def merge(self, batch_id: int, raw_lines: DataFrame) -> None:
         """Add the lines that the layer lacks, however late. Only the months they fall in are searched."""
-        if not is_new_batch(batch_id, self.batches()):
-            return
-        originals = {original: F.col(name) for name, original in _ORIGINALS.items()}
-        lines = standardise(unique_lines(raw_lines).withColumns({**originals, "sale_month": month_start("invoice_ts")}))
-        if self.batches():
+        if is_new_batch(batch_id, self.batches()):
+            append_unseen(self.table, batch_id, _as_stored(unique_lines(raw_lines)), _STORED_IDENTITY)
+
+    def merge_backlog(self, raw_lines: DataFrame) -> None:
+        """Merge many batches, numbered by the column `batch`, in one job. A line goes to the first that brings it."""
+        known, numbers = self.batches(), raw_lines.select("batch").distinct().collect()
+        new = sorted(number for (number,) in numbers if is_new_batch(number, known))
+        dated = read_dates(with_valid_price(raw_lines.where(F.col("batch").isin(new))), "batch")
+        lines = _as_stored(dated.groupBy(LINE_IDENTITY).agg(F.min("batch").cast("bigint").alias("batch")))
+        if known:
             lines = materialize(lines)
-            lines = not_yet_in(lines, self._table.read().where(in_months(months_of(lines))), _STORED_IDENTITY)
-        # Rebalancing gives each month few files and still splits a large month over several tasks.
-        self._table.append(batch_id, lines.hint("rebalance", "sale_month"))
+            lines = not_yet_in(lines, self.table.read().where(partitions_of(lines, "sale_month")), _STORED_IDENTITY)
+        self.table.append_backlog(new, lines)
+
+    def compact(self) -> list[str]:
+        """Merge each month's small files, and remove the superseded ones that this same run wrote.
+
+        Readers get the new files all at once, after their rows have been counted. Returns the superseded folders of
+        earlier runs, which are no longer read and are left to a retention job.
+        """
+        self.table.compact()
+        return self.table.remove_superseded()
+
+    def files_per_month(self) -> DataFrame:
+        """Each year_month's number of data `files` and their `bytes`, as they are now."""
+        sizes = self.table.file_sizes()
+        rows = [(UNDATED if month == NULL_PARTITION else month[:7], *size) for month, size in sizes.items()]
+        return self.table.spark.createDataFrame(rows, "year_month string, files bigint, bytes bigint")
+
+    def totals_per_month(self) -> DataFrame:
+        """Each year_month's number of `loads` that own a line there, its line_count and its revenue."""
+        return self.lines().groupBy(F.coalesce(month_key("sale_month"), F.lit(UNDATED)).alias("year_month")).agg(
+            F.count_distinct("batch").alias("loads"),
+            F.count("*").alias("line_count"),
+            total("line_total").alias("revenue"),
+        )
 
     def lines(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The clean lines of the given batches, or of all, with their sale_month and batch."""
-        return self._table.read(batch_ids).drop(*_ORIGINALS.values())
+        return self.table.read(batch_ids).drop(*_ORIGINALS.values())
 
     def growth(self) -> DataFrame:
         """Per batch: the lines it inserted, and the layer's total_rows and total_revenue after it."""
         added = self.lines().groupBy("batch").agg(F.count("*").alias("rows"), F.sum("line_total").alias("revenue"))
-        batches = self._table.spark.tvf.explode(F.lit(self.batches())).toDF("batch")
+        batches = self.table.spark.tvf.explode(F.lit(self.batches())).toDF("batch")
         so_far = Window.orderBy("batch")
         return batches.join(added, "batch", "left").select(
             "batch",

@@ -3,7 +3,7 @@
 from tallyhouse.retail import sql as retail
 from tallyhouse.retail.sql import LINE_COLUMNS, YEAR_MONTH, over_lines
 
-_ALL_LINES = f"(SELECT {LINE_COLUMNS} FROM invoice_lines UNION ALL SELECT {LINE_COLUMNS} FROM invoice_deliveries)"
+ALL_LINES = f"(SELECT {LINE_COLUMNS} FROM invoice_lines UNION ALL SELECT {LINE_COLUMNS} FROM invoice_deliveries)"
 
 SILVER_INCREMENTAL_MERGE = f"""
     WITH arrivals AS (
@@ -30,12 +30,12 @@ MONTHLY_METRICS_RESTATEMENT = f"""
     SELECT updated.* EXCLUDE (line_count), original.revenue AS previous_revenue,
            CASE WHEN original.line_count IS NULL THEN 'new'
                 WHEN updated.line_count > original.line_count THEN 'restated' ELSE 'unchanged' END AS status
-    FROM ({over_lines(_MONTHS_WITH_LINE_COUNT, "revenue", source=_ALL_LINES)}) updated
+    FROM ({over_lines(_MONTHS_WITH_LINE_COUNT, "revenue", source=ALL_LINES)}) updated
     LEFT JOIN ({over_lines(_MONTHS_WITH_LINE_COUNT, "revenue")}) original USING (year_month)"""
 
 CUSTOMER_RFM_INCREMENTAL = f"""
     SELECT updated.*, original.rfm_total AS previous_total
-    FROM ({over_lines(retail.CUSTOMERS, "monetary", source=_ALL_LINES)}) updated
+    FROM ({over_lines(retail.CUSTOMERS, "monetary", source=ALL_LINES)}) updated
     LEFT JOIN ({retail.CUSTOMER_RFM}) original USING (customer_id)"""
 
 DIM_PRODUCT_UPSERT = over_lines(
@@ -60,5 +60,16 @@ CUSTOMER_COUNTRY_HISTORY = over_lines(
        FROM (FROM (SELECT customer_id, invoice_ts, min(country) AS country FROM lines
                    WHERE customer_id <> 0 AND invoice_ts IS NOT NULL AND country IS NOT NULL GROUP BY ALL)
              QUALIFY country IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY invoice_ts))""",
-    source=_ALL_LINES,
+    source=ALL_LINES,
 )
+
+LOADS_AND_LINES_PER_MONTH = f"""
+    SELECT coalesce({YEAR_MONTH}, 'undated') AS year_month, count(DISTINCT night) AS loads, count(*) AS line_count,
+           coalesce(sum(line_total), 0)::DOUBLE AS revenue
+    FROM (SELECT {retail.INVOICE_TS} AS invoice_ts, min(night) AS night,
+                 quantity * unit_price::DECIMAL(22, 3) AS line_total
+          FROM (SELECT {LINE_COLUMNS}, '' AS night FROM invoice_lines
+                UNION ALL SELECT {LINE_COLUMNS}, ingested_at::DATE::VARCHAR FROM invoice_deliveries)
+          WHERE unit_price >= 0
+          GROUP BY invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country)
+    GROUP BY 1"""

@@ -17,12 +17,14 @@ _COLUMNS = {
     "embarked": "VARCHAR",
 }
 _RECORDS = csv_records("passenger_files", "decode(content)")
-_FLOAT = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
+_FLOAT = rf"{_DECIMAL}([eE][+-]?\d+)?"
 
 
 def _typed(field: str, sql_type: str) -> str:
     if sql_type == "DOUBLE":
-        return f"TRY_CAST(regexp_extract({field}, '^{_FLOAT}$') AS DOUBLE)"
+        number = f"TRY_CAST(regexp_extract({field}, '^{_FLOAT}$') AS DOUBLE)"
+        return f"if(isfinite({number}), {number}, NULL)"
     return field if sql_type == "VARCHAR" else whole_number(field, sql_type)
 
 
@@ -81,7 +83,7 @@ PASSENGER_INGEST = rf"""
     judged AS (
         SELECT column_name, named.position,
                CASE WHEN bool_and(regexp_full_match(cell, '[+-]?\d+')) THEN 'integer'
-                    WHEN bool_and(regexp_full_match(cell, '{_FLOAT}')) THEN 'float' ELSE 'text' END AS inferred_type,
+                    WHEN bool_and(regexp_full_match(cell, '{_DECIMAL}')) THEN 'float' ELSE 'text' END AS inferred_type,
                (SELECT count(*) FROM records) AS row_count, count(cell) AS filled, sum(length(cell)) AS chars
         FROM named LEFT JOIN cells USING (position) GROUP BY 1, 2)
     SELECT * EXCLUDE (filled, chars), row_count - filled AS null_count,
@@ -123,13 +125,15 @@ PORT_SUMMARY = f"""
     SELECT embarked, avg(survived) AS survival_rate, count(*) AS passengers, avg(fare) AS avg_fare
     FROM ({PASSENGER_CLEAN}) GROUP BY ALL"""
 
+DECLARED_TABLES = {
+    "passenger_features": PASSENGER_FEATURES,
+    "survival_summary": SURVIVAL_SUMMARY,
+    "class_sex_summary": CLASS_SEX_SUMMARY,
+}
+
 PASSENGER_LOAD_CHECK = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, {width} AS column_count, count(*) AS expected_rows,
                count(*) AS loaded_rows, true AS ok
         FROM ({query})"""
-    for name, width, query in [
-        ("passenger_features", 12, PASSENGER_FEATURES),
-        ("survival_summary", 2, SURVIVAL_SUMMARY),
-        ("class_sex_summary", 6, CLASS_SEX_SUMMARY),
-    ]
+    for (name, query), width in zip(DECLARED_TABLES.items(), (12, 2, 6), strict=True)
 )

@@ -1,22 +1,34 @@
-"""The nightly load that takes a batch of deliveries into every incrementally kept table."""
+"""The nightly load that takes a batch of deliveries into every incrementally kept table, as one unit."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingInputError
+from tallyhouse.errors import MissingInputError, RunStoppedError
+from tallyhouse.functions.numbers import total
 from tallyhouse.incremental.dimensions import CountryHistory, ProductDimension
 from tallyhouse.incremental.marts import CustomerMart, MonthlyMart
 from tallyhouse.incremental.silver import EXPORT_BATCH, SilverStore
 from tallyhouse.plans.runs import exclusive_run
 from tallyhouse.retail.marts import dim_product
-from tallyhouse.retail.silver import clean_lines_with_repeats
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.batches import is_new_batch
+from tallyhouse.sources.commits import CommitLog
+from tallyhouse.sources.layers import read_layer, replace_layer
 
 
 class DeliveryLoad:
-    """Silver, two marts and two dimensions below one root. After a failure, simply repeat the call."""
+    """Silver, two marts and two dimensions below one root.
+
+    A batch is landed, merged into each table, and then recorded as complete. `tables` follows only that record, so it
+    shows a batch in all five tables or in none. `should_stop` is asked between silver and the other tables; if it says
+    yes, the load ends with `RunStoppedError`. After any failure, call `resume` or send the next batch.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root
+    def __init__(self, spark: SparkSession, root: str, should_stop: Callable[[], bool] | None = None):
+        self._spark, self._root, self._should_stop = spark, root, should_stop
+        self._progress = CommitLog(spark, f"{root}/_commits")
         self.silver = SilverStore(spark, f"{root}/clean_lines")
         self.months = MonthlyMart(spark, f"{root}/monthly_metrics")
         self.customers = CustomerMart(spark, f"{root}/customer_rfm")
@@ -24,23 +36,78 @@ class DeliveryLoad:
         self.countries = CountryHistory(spark, f"{root}/country_history")
 
     def start(self, raw_lines: DataFrame) -> None:
-        """Build all tables from the full export."""
+        """Build all tables from the full export, unless that has been done."""
         with exclusive_run(self._spark, self._root):
-            self.silver.merge(EXPORT_BATCH, raw_lines)
-            lines = self.silver.lines([EXPORT_BATCH])
-            self.products.start(dim_product(lines))
-            self.countries.merge(EXPORT_BATCH, lines)
-            self._update_marts()
+            if not self._progress.latest():
+                self.silver.merge(EXPORT_BATCH, raw_lines)
+                self._follow_silver(EXPORT_BATCH, lambda: self.products.start(dim_product(self.silver.lines())))
 
     def merge(self, batch_id: int, deliveries: DataFrame) -> None:
-        """Take in one batch, whose number must be above those of all earlier ones."""
+        """Take in one batch, whose number must be above those of all earlier ones. A known number changes nothing."""
+        with exclusive_run(self._spark, self._root):
+            self._finish_landed_batch()
+            complete = self._last_complete()
+            if is_new_batch(batch_id, self.silver.batches()):
+                replace_layer(deliveries, f"{self._root}/landing")
+                self._progress.commit({"complete": complete, "landed": batch_id})
+                self._finish_landed_batch()
+
+    def resume(self) -> None:
+        """Finish the batch that was interrupted, if there is one, from its landed copy."""
+        with exclusive_run(self._spark, self._root):
+            self._finish_landed_batch()
+
+    def compact(self) -> list[str]:
+        """Compact silver while no load is active; see `SilverStore.compact`."""
         with exclusive_run(self._spark, self._root):
-            if not self.countries.table.batches():
-                raise MissingInputError(f"Load the full export into {self._root} before any deliveries")
+            return self.silver.compact()
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The five tables as of the last complete batch."""
+        before = self._last_complete() + 1
+        return {
+            "clean_lines": self.silver.lines(self.silver.table.batches(before)),
+            "monthly_metrics": self.months.table.read(before),
+            "customer_rfm": self.customers.table.read(before),
+            "dim_product": self.products.table.read(before),
+            "country_history": self.countries.table.read(before),
+        }
+
+    def control_totals(self) -> DataFrame:
+        """One row of counts and sums over the five tables, as readers see them."""
+        tables = self.tables()
+        measures = {
+            "line_count": ("clean_lines", F.count("*")),
+            "customers": ("customer_rfm", F.count("*")),
+            "products": ("dim_product", F.count("*")),
+            "periods": ("country_history", F.count("*")),
+            "revenue": ("monthly_metrics", total("revenue")),
+            "orders": ("monthly_metrics", total("orders")),
+            "rfm_total": ("customer_rfm", total("rfm_total")),
+            "latest_price": ("dim_product", total("latest_price")),
+        }
+        columns = [tables[table].agg(measure).scalar().alias(name) for name, (table, measure) in measures.items()]
+        return self._spark.range(1, numPartitions=1).select(columns)
+
+    def _last_complete(self) -> int:
+        if not (progress := self._progress.latest()):
+            raise MissingInputError(f"Load the full export into {self._root} first")
+        return progress["complete"]
+
+    def _finish_landed_batch(self) -> None:
+        if (batch_id := self._progress.latest().get("landed")) is not None:
+            deliveries = read_layer(self._spark, f"{self._root}/landing")
             self.silver.merge(batch_id, deliveries)
-            self.products.merge(batch_id, deliveries)
-            self.countries.merge(batch_id, clean_lines_with_repeats(deliveries))
-            self._update_marts()
+            self._follow_silver(batch_id, lambda: self.products.merge(batch_id, deliveries))
 
-    def _update_marts(self) -> None:
-        run_concurrently(self._spark, lambda mart: mart.catch_up(self.silver), [self.months, self.customers])
+    def _follow_silver(self, batch_id: int, update_products: Callable[[], None]) -> None:
+        if self._should_stop and self._should_stop():
+            raise RunStoppedError(f"The load of batch {batch_id} was stopped; resume it to finish")
+        updates = [
+            update_products,
+            lambda: self.countries.merge(batch_id, self.silver.lines([batch_id])),
+            lambda: self.months.catch_up(self.silver),
+            lambda: self.customers.catch_up(self.silver),
+        ]
+        run_concurrently(self._spark, lambda update: update(), updates)
+        self._progress.commit({"complete": batch_id})

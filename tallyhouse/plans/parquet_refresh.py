@@ -74,10 +74,15 @@ def refresh_parquet_layers(
     *,
     resume: bool = False,
 ) -> Journal:
-    """Replace the bronze and silver layers, the cleaning report and the six marts."""
+    """Replace the bronze and silver layers, the cleaning report and the six marts, all in one commit."""
+
+    def build_bronze(run: Journal) -> None:
+        bronze.build_bronze(lake.spark, source, lake.for_run(run).bronze, source_name, run.run_at)
+
     stages = {
-        "bronze": lambda run: bronze.build_bronze(lake.spark, source, lake.bronze, source_name, run.run_at),
-        "silver": lambda run: _build_silver(lake, source_name, run.run_at),
-        "gold": lambda _: _build_gold(lake),
+        "bronze": build_bronze,
+        "silver": lambda run: _build_silver(lake.for_run(run), source_name, run.run_at),
+        "gold": lambda run: _build_gold(lake.for_run(run)),
+        "commit": lambda run: lake.for_run(run).warehouse.register({}),
     }
     return run_stages(lake.spark, lake.root, stages, run_at, resume=resume)

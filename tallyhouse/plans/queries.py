@@ -4,17 +4,23 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import RunStoppedError
-from tallyhouse.operators.frames import decimals_as_doubles
+from tallyhouse.functions.dates import date_of
+from tallyhouse.operators.frames import decimals_as_doubles, stack
+from tallyhouse.passengers.publish import load_database
+from tallyhouse.plans.delivery_load import DeliveryLoad
 from tallyhouse.plans.layout import Lake
 from tallyhouse.plans.parquet_refresh import refresh_parquet_layers
-from tallyhouse.plans.passenger_refresh import refresh_passengers
+from tallyhouse.plans.passenger_refresh import declared_tables, refresh_passengers
 from tallyhouse.plans.retail_refresh import RetailRefresh, dataset_totals, publish_tables, stage_report
 from tallyhouse.retail import gold, reports, silver
 from tallyhouse.retail.inputs import EXPORT, read_raw_lines
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.sources.layers import is_stored, read_layer, require_rows
+from tallyhouse.sources.scratch import materialize, scratch_path
 from tallyhouse.sources.tables import read_table
 
 
@@ -60,14 +66,27 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish lines, marts and dimensions, then list the namespace and check each table's row count."""
     lake = Lake.temporary(spark, "retail")
     _build_layers(lake, data_dir)
-    return lake.warehouse.load_report(publish_tables(lake)).drop("column_count")
+    folders = publish_tables(lake)
+    handed = run_concurrently(spark, lambda name: read_layer(spark, folders[name]).count(), folders)
+    return lake.warehouse.load_report(handed).drop("column_count")
 
 
 def database_export(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Copy marts and dimensions to a SQL database, an embedded one by default, and return its own totals."""
     database = database or embedded_database(spark)
-    lines, marts = _build_layers(Lake.temporary(spark, "retail"), data_dir)
-    return decimals_as_doubles(gold.export_to_database(lines, marts, database))
+    lake = Lake.temporary(spark, "retail")
+    lines, marts = _build_layers(lake, data_dir)
+    tables = marts | gold.build_dimensions(lines, lake.gold)
+    return decimals_as_doubles(gold.export_to_database(spark, tables, database))
+
+
+def database_line_reports(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Copy the clean lines to a SQL database, an embedded one by default, and answer the reports on lines from it."""
+    database = database or embedded_database(spark)
+    lake = Lake.temporary(spark, "retail")
+    lines = silver.build_silver(read_raw_lines(spark, data_dir), lake.silver, EXPORT, datetime.now())
+    database.replace_table(gold.LINES_TABLE, lines)
+    return reports.database_line_reports(spark, database)
 
 
 def sql_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +107,34 @@ def parquet_layers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily passenger refresh on the passenger files and return its closing report."""
     return refresh_passengers(Lake.temporary(spark, "passengers"), read_table(spark, data_dir, "passenger_files"))
+
+
+def passenger_database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Take the passenger files through to a SQL database, an embedded one by default, and report from there."""
+    database = database or embedded_database(spark)
+    lake = Lake.temporary(spark, "passengers")
+    refresh_passengers(lake, read_table(spark, data_dir, "passenger_files"))
+    return load_database(spark, declared_tables(lake), database)
+
+
+def delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: stop the last night's load between its tables, resume and replay it, and show the totals."""
+    root, deliveries = scratch_path(spark, "nightly"), read_table(spark, data_dir, "invoice_deliveries")
+    is_last_night = date_of("ingested_at") == deliveries.agg(F.max(date_of("ingested_at"))).scalar()
+
+    def stop_midway(_: DeliveryLoad) -> None:
+        with suppress(RunStoppedError):
+            DeliveryLoad(spark, root, should_stop=lambda: True).merge(2, deliveries.where(is_last_night))
+
+    steps = {
+        "start": lambda load: load.start(read_raw_lines(spark, data_dir)),
+        "caught_up": lambda load: load.merge(1, deliveries.where(~is_last_night)),
+        "stopped": stop_midway,
+        "resumed": DeliveryLoad.resume,
+        "replayed": lambda load: load.merge(2, deliveries.where(is_last_night)),
+    }
+    moments = {}
+    for moment, step in steps.items():
+        step(DeliveryLoad(spark, root))
+        moments[moment] = materialize(DeliveryLoad(spark, root).control_totals())
+    return decimals_as_doubles(stack(moments, "moment"))

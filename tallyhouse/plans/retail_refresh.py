@@ -18,8 +18,9 @@ from tallyhouse.session import run_concurrently
 class RetailRefresh:
     """Rebuilds a lake from a path to CSV files, a table of received files or a table of typed lines.
 
-    `strict_dates` fails the run on an unreadable date. `should_stop` is asked before each stage and each mart;
-    once it says yes the run ends cleanly with `RunStoppedError` and can be resumed.
+    `strict_dates` fails the run on an unreadable date, and `by_header` finds the files' columns by their names.
+    `should_stop` is asked before each stage and each mart; once it says yes the run ends cleanly with
+    `RunStoppedError` and can be resumed. Readers keep the last run's layers and tables until this one is complete.
     """
 
     lake: Lake
@@ -28,6 +29,7 @@ class RetailRefresh:
     strict_dates: bool = False
     marts_at_once: int = len(gold.MARTS)
     should_stop: Callable[[], bool] | None = None
+    by_header: bool = False
 
     def run(self, run_at: datetime | None = None, *, resume: bool = False) -> Journal:
         """Replace all output, or with `resume` do only what the lake's latest run left undone."""
@@ -35,38 +37,44 @@ class RetailRefresh:
         return run_stages(self.lake.spark, self.lake.root, stages, run_at, resume=resume)
 
     def _bronze(self, journal: Journal) -> None:
-        self._stop_if_asked()
-        bronze.build_bronze(self.lake.spark, self.source, self.lake.bronze, self.source_name, journal.run_at)
+        lake = self._begin_stage(journal)
+        bronze.build_bronze(lake.spark, self.source, lake.bronze, self.source_name, journal.run_at, self.by_header)
 
     def _silver(self, journal: Journal) -> None:
-        self._stop_if_asked()
-        raw_lines = bronze.read_bronze(self.lake.spark, self.lake.bronze)
-        silver.build_silver(raw_lines, self.lake.silver, self.source_name, journal.run_at, strict=self.strict_dates)
+        lake = self._begin_stage(journal)
+        raw_lines = bronze.read_bronze(lake.spark, lake.bronze)
+        silver.build_silver(raw_lines, lake.silver, self.source_name, journal.run_at, strict=self.strict_dates)
 
     def _gold(self, journal: Journal) -> None:
+        lake = self._begin_stage(journal)
         missing = [name for name in gold.MARTS if not journal.is_complete(name)]
-        inputs = gold.mart_inputs(silver.read_silver(self.lake.spark, self.lake.silver), missing)
+        inputs = gold.mart_inputs(silver.read_silver(lake.spark, lake.silver), missing)
 
         def build(name: str) -> None:
             self._stop_if_asked()
-            gold.build_mart(inputs[name], self.lake.gold, name)
+            gold.build_mart(inputs[name], lake.gold, name)
             journal.record_completion(name)
 
-        run_concurrently(self.lake.spark, build, missing, self.marts_at_once)
+        run_concurrently(lake.spark, build, missing, self.marts_at_once)
+
+    def _load(self, journal: Journal) -> None:
+        publish_tables(self._begin_stage(journal))
 
-    def _load(self, _: Journal) -> None:
+    def _begin_stage(self, journal: Journal) -> Lake:
         self._stop_if_asked()
-        publish_tables(self.lake)
+        return self.lake.for_run(journal)
 
     def _stop_if_asked(self) -> None:
         if self.should_stop and self.should_stop():
             raise RunStoppedError(f"The refresh of {self.lake.root} was stopped; resume it to finish")
 
 
-def publish_tables(lake: Lake) -> dict[str, int]:
-    """Publish the stored lines and marts with both dimensions, and return how many rows each table was handed."""
-    tables = gold.serving_tables(silver.read_silver(lake.spark, lake.silver), gold.read_gold(lake.spark, lake.gold))
-    return lake.warehouse.publish(tables)
+def publish_tables(lake: Lake) -> dict[str, str]:
+    """Store both dimensions, and commit them with the stored lines and marts. Returns each table's folder."""
+    gold.build_dimensions(silver.read_silver(lake.spark, lake.silver), lake.gold)
+    folders = {name: f"{lake.gold}/{name}" for name in gold.SERVED_TABLES} | {gold.LINES_TABLE: lake.silver}
+    lake.warehouse.register(folders)
+    return folders
 
 
 def dataset_totals(lake: Lake) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the whole jobs stated in DuckDB SQL, as a second opinion for the tests. No job runs this."""
 
+from tallyhouse.incremental import sql as incremental
 from tallyhouse.passengers import sql as passengers
 from tallyhouse.retail import sql as retail
 from tallyhouse.retail.sql import over_lines
@@ -79,3 +80,57 @@ PARQUET_LAYERS_REFRESH = f"""
           FROM (SELECT DISTINCT * FROM invoice_lines) WHERE unit_price >= 0 GROUP BY 1)"""
 
 PASSENGER_FULL_REFRESH = passengers.closing_report(passengers.FILED_PASSENGERS)
+
+_TABLE_SIZES = " UNION ALL ".join(
+    f"SELECT 'table' AS section, '{name}' AS item, count(*) AS row_count, NULL::DOUBLE AS rate_pct FROM ({rows})"
+    for name, rows in passengers.DECLARED_TABLES.items()
+)
+PASSENGER_DATABASE_LOAD = f"""
+    WITH passenger_manifest AS MATERIALIZED {passengers.FILED_PASSENGERS}
+    {_TABLE_SIZES} UNION ALL SELECT dimension, group_value, passengers, rate_pct FROM ({passengers.SURVIVAL_RATES})"""
+
+# Each answer's rows, its label and its measures.
+_LINE_ANSWERS = {
+    "sales_overview": (retail.REPORTS["sales_overview"], "'ALL'", "customers, orders, revenue, avg_line_value"),
+    "return_rate": (retail.REPORTS["return_rate"], "'ALL'", "gross_revenue, returned_value, return_rate_pct"),
+    "weekday_sales": (retail.REPORTS["weekday_sales"], "weekday", "orders, revenue"),
+    "load": (
+        "SELECT count(*) AS row_count, coalesce(sum(line_total), 0) AS line_total FROM lines",
+        "'ALL'",
+        "row_count, line_total",
+    ),
+}
+DATABASE_LINE_REPORTS = over_lines(
+    " UNION ALL ".join(
+        f"""SELECT '{name}' AS report, {label} AS label, unnest({measures.split(", ")}) AS measure,
+                   unnest([{measures}])::DOUBLE AS value
+            FROM ({rows})"""
+        for name, (rows, label, measures) in _LINE_ANSWERS.items()
+    )
+)
+
+
+def _nightly_totals(moments: list[str], taken_in: str) -> str:
+    """The totals of the five kept tables once the deliveries that meet a condition are in."""
+    return f"""(
+        WITH invoice_deliveries AS (FROM main.invoice_deliveries WHERE {taken_in})
+        SELECT unnest({moments}) AS moment, line_count, customers, products, periods, revenue::DOUBLE AS revenue,
+               orders::BIGINT AS orders, rfm_total::BIGINT AS rfm_total, latest_price::DOUBLE AS latest_price
+        FROM ({over_lines("SELECT count(*) AS line_count FROM lines", source=incremental.ALL_LINES)}),
+             (SELECT count(*) AS customers, coalesce(sum(rfm_total), 0) AS rfm_total
+              FROM ({incremental.CUSTOMER_RFM_INCREMENTAL})),
+             (SELECT count(*) AS products, coalesce(sum(latest_price::DECIMAL(22, 3)), 0) AS latest_price
+              FROM ({incremental.DIM_PRODUCT_UPSERT})),
+             (SELECT count(*) AS periods FROM ({incremental.CUSTOMER_COUNTRY_HISTORY})),
+             (SELECT coalesce(sum(revenue), 0) AS revenue, coalesce(sum(orders), 0) AS orders
+              FROM ({over_lines(retail.MONTHS, source=incremental.ALL_LINES)})))"""
+
+
+_BEFORE_LAST_NIGHT = "ingested_at < (SELECT max(ingested_at)::DATE FROM main.invoice_deliveries)"
+DELIVERY_LOAD = " UNION ALL ".join(
+    [
+        _nightly_totals(["start"], "false"),
+        _nightly_totals(["caught_up", "stopped"], _BEFORE_LAST_NIGHT),
+        _nightly_totals(["resumed", "replayed"], "true"),
+    ]
+)

@@ -4,6 +4,7 @@ One write sorts every line of the source into a folder by its status, so the fil
 accepted and rejected records always belong to the same run.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.labels import first_label
-from tallyhouse.functions.numbers import parse_number
+from tallyhouse.functions.numbers import parse_number, total
 from tallyhouse.operators.cleaning import stamp_ingestion
 from tallyhouse.operators.frames import cast_columns, with_column_once
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import INVOICE_LINES
-from tallyhouse.sources.csv_files import has_more_fields, is_record, split_fields
+from tallyhouse.sources.csv_files import has_more_fields, is_record, split_fields, written_fields
 from tallyhouse.sources.layers import read_layer, replace_layer, replace_layer_verified, require_rows
-from tallyhouse.sources.text_lines import FileSource, read_lines, spread_lines
+from tallyhouse.sources.text_lines import FileSource, read_lines
+
+logger = logging.getLogger(__name__)
 
 ENCODING = "ISO-8859-1"
 BRONZE_COLUMNS = [*INVOICE_LINES.names, "ingested_at", "source_file"]
 
+# What the files' headers call the eight line columns.
+HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, record: str = "raw_line") -> DataFrame:
     """Type the fields of numbered lines and give each line a status: accepted, rejected or skipped.
 
     A record is rejected for having too many fields or a number that does not fit its column; `reason` names
-    the first fault and `raw_line` keeps the text. Headers and empty lines are skipped.
+    the first fault and `raw_line` keeps the text. Headers and empty lines are skipped. The column `record` holds
+    the fields in their standard order.
     """
-    line = F.col("raw_line")
-    split = with_column_once(spread_lines(lines), "fields", split_fields(line, INVOICE_LINES.names))
+    line = F.col(record)
+    split = with_column_once(lines, "fields", split_fields(line, INVOICE_LINES.names))
     values = {name: F.col(f"fields.{name}") for name in INVOICE_LINES.names}
     faults = {"extra_fields": has_more_fields(line, len(INVOICE_LINES))}
     for column in INVOICE_LINES:
@@ -40,7 +48,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     judged = split.withColumns(values).withColumn("reason", F.when(is_record(), first_label(faults)))
     rejected = F.isnotnull("reason")
     status = F.when(rejected, "rejected").when(is_record(), "accepted").otherwise("skipped")
-    return judged.withColumns({"status": status, "raw_line": F.when(rejected, line)}).drop("fields")
+    return judged.withColumns({"status": status, "raw_line": F.when(rejected, F.col("raw_line"))}).drop("fields")
 
 
 def stamped_records(lines: DataFrame, at: datetime) -> DataFrame:
@@ -70,6 +78,59 @@ def ingest_files(spark: SparkSession, source: FileSource, path: str, at: datetim
     return _store(stamped_records(lines, at), path)
 
 
+def ingest_files_by_header(spark: SparkSession, source: FileSource, path: str, at: datetime) -> DataFrame:
+    """Like `ingest_files`, but find each file's columns by the names in its own header. Returns a `header_report`.
+
+    Unknown columns are ignored, and of a name given twice the first counts. A file that lacks one of the eight names
+    is refused: only its header is stored, with the status "refused" and the missing names as the reason.
+    """
+    lines = read_lines(spark, source, ENCODING)
+    headers = lines.where("line_no = 1").select("file_id", "raw_line")
+    placed = lookup(lines, _layouts(headers), ["file_id"]).where("line_no = 1 OR layout != 'refused'")
+    # Rewritten in the standard order, with one field too many if it has more than its header.
+    reordered = "array_join(transform(places, at -> get(written, at)), ',', '') || if(size(written) > width, ',', '')"
+    written = with_column_once(placed, "written", written_fields(F.col("raw_line")))
+    records = parse_records(with_column_once(written, "record", F.expr(reordered)), "record").withColumns(
+        {"status": F.expr("if(line_no = 1, layout, status)"), "reason": F.expr("if(line_no = 1, missing, reason)")}
+    )
+    stamped = stamp_ingestion(records, F.col("file_name"), at)
+    stored, _ = replace_layer_verified(
+        stamped.select("file_id", "line_no", "raw_line", "reason", *BRONZE_COLUMNS, "status"), path, ["status"]
+    )
+    if refused := stored.where("status = 'refused'").count():
+        logger.warning("%d files lack a column and were not loaded; see %s/status=refused", refused, path)
+    return header_report(stored)
+
+
+def header_report(records: DataFrame) -> DataFrame:
+    """Per file of a layer loaded by header: its status, the `missing` names, and totals of what was loaded.
+
+    The status is standard, remapped or refused.
+    """
+    files = records.where("line_no = 1").selectExpr("file_id", "source_file", "status", "reason AS missing")
+    loaded = records.where("status = 'accepted'").groupBy("file_id").agg(
+        F.count("*").alias("loaded"),
+        F.count_distinct("stock_code").alias("products"),
+        total("quantity").alias("units"),
+        total(F.col("quantity") * F.col("unit_price")).alias("amount"),
+    )
+    return files.join(loaded, "file_id", "left").fillna(0, loaded.columns[1:])
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Each file's `layout`, its `width`, the `places` of the eight columns in it, and the `missing` ones."""
+    names = F.transform(written_fields(F.col("raw_line")), lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
+    missing = F.nullif(F.array_join(F.array_except(F.lit(HEADER), "names"), ","), F.lit(""))
+    layout = F.when(missing.isNotNull(), "refused").when(F.col("names") == F.lit(HEADER), "standard")
+    return headers.withColumn("names", names).select(
+        "file_id",
+        layout.otherwise("remapped").alias("layout"),
+        F.size("names").alias("width"),
+        F.array(*[F.array_position("names", name).cast("int") - 1 for name in HEADER]).alias("places"),
+        missing.alias("missing"),
+    )
+
+
 def ingest_table(raw_lines: DataFrame, path: str, source_name: str, at: datetime) -> DataFrame:
     """Replace the bronze layer with a table of lines, cast to the declared types, and return them as stored."""
     types = {column.name: column.dataType for column in INVOICE_LINES}
@@ -78,11 +139,14 @@ def ingest_table(raw_lines: DataFrame, path: str, source_name: str, at: datetime
     return _store(stamped.withColumn("status", F.lit("accepted")), path)
 
 
-def build_bronze(spark: SparkSession, source: FileSource, path: str, source_name: str, at: datetime) -> DataFrame:
+def build_bronze(
+    spark: SparkSession, source: FileSource, path: str, source_name: str, at: datetime, by_header: bool = False
+) -> None:
     """Replace the bronze layer from CSV files or from typed lines, whichever the source holds."""
     if isinstance(source, DataFrame) and "content" not in source.columns:
-        return ingest_table(source, path, source_name, at)
-    return ingest_files(spark, source, path, at)
+        ingest_table(source, path, source_name, at)
+    else:
+        (ingest_files_by_header if by_header else ingest_files)(spark, source, path, at)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

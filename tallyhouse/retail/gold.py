@@ -12,7 +12,7 @@ from tallyhouse.retail import marts, rfm
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import replace_csv
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.sources.layers import read_layer, replace_layer
+from tallyhouse.sources.layers import read_layer, replace_layer_verified
 from tallyhouse.sources.scratch import materialize
 
 
@@ -58,7 +58,7 @@ def mart_inputs(silver: DataFrame, names: Collection[str]) -> dict[str, DataFram
 
 def build_mart(lines: DataFrame, path: str, name: str) -> DataFrame:
     """Replace one mart below the gold folder `path`, also when it turns out empty, and return it as stored."""
-    return replace_layer(MARTS[name].build(lines), f"{path}/{name}")
+    return replace_layer_verified(MARTS[name].build(lines), f"{path}/{name}")[0]
 
 
 def build_gold(silver: DataFrame, path: str) -> dict[str, DataFrame]:
@@ -72,9 +72,13 @@ def read_gold(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return run_concurrently(spark, lambda name: read_layer(spark, f"{path}/{name}"), MARTS)
 
 
-def serving_tables(silver: DataFrame, gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """What SQL users get: the clean lines, the marts and both dimensions."""
-    return {LINES_TABLE: silver, **gold, **{name: build(silver) for name, build in DIMENSIONS.items()}}
+def build_dimensions(silver: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Replace both dimensions below the gold folder `path`, and return them as stored."""
+
+    def build(name: str) -> DataFrame:
+        return replace_layer_verified(DIMENSIONS[name](silver), f"{path}/{name}")[0]
+
+    return run_concurrently(silver.sparkSession, build, DIMENSIONS)
 
 
 def control_totals(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -102,12 +106,8 @@ def export_to_csv(spark: SparkSession, gold: Mapping[str, DataFrame], path: str)
     return control_totals(run_concurrently(spark, export, gold), "mart")
 
 
-def export_to_database(silver: DataFrame, gold: Mapping[str, DataFrame], database: Database) -> DataFrame:
-    """Replace the marts and dimensions in an outside database, and return the totals that it reports."""
-    spark = silver.sparkSession
-
-    def export(name: str) -> DataFrame:
-        database.replace_table(name, gold[name] if name in gold else materialize(DIMENSIONS[name](silver)))
-        return database.totals(spark, name, MONEY_COLUMNS.get(name))
-
-    return stack(run_concurrently(spark, export, [*gold, *DIMENSIONS]), "table_name")
+def export_to_database(spark: SparkSession, tables: Mapping[str, DataFrame], database: Database) -> DataFrame:
+    """Replace stored tables, one by one, in an outside database, and return the totals that it reports."""
+    for name, rows in tables.items():
+        database.replace_table(name, rows)
+    return stack({name: database.totals(spark, name, MONEY_COLUMNS.get(name)) for name in tables}, "table_name")

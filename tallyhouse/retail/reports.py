@@ -3,18 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import weekday_number
 from tallyhouse.functions.labels import map_labels
 from tallyhouse.functions.numbers import round_money, rounded_ratio, total
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import columns_of_type, decimals_as_doubles, stack
 from tallyhouse.operators.ordering import number_rows, previous_value, top_k
 from tallyhouse.retail.gold import LINES_TABLE
 from tallyhouse.retail.marts import PRODUCT, per_order
 from tallyhouse.retail.rfm import value_segment
 from tallyhouse.sources.catalog import Warehouse
+from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.scratch import materialize
 
 TOP = 10
 
@@ -159,3 +162,21 @@ def report_pack(warehouse: Warehouse) -> DataFrame:
         return number_rows(rows, ["place"]).drop("place")
 
     return stack({name: headlines(name, report) for name, report in REPORTS.items()}, "report")
+
+
+def database_line_reports(spark: SparkSession, database: Database) -> DataFrame:
+    """The three reports on lines, and the load's totals, from a database's table: report, label, measure and value.
+
+    The table is fetched once, over several connections and with only the columns that the reports use.
+    """
+    table = database.read_table(spark, LINES_TABLE, split_by="invoice_ts")
+    lines = materialize(table.select("invoice_no", "customer_id", "invoice_ts", "is_return", "line_total"))
+    answers = {name: report.build(lines) for name, report in REPORTS.items() if report.table == LINES_TABLE}
+    answers["load"] = database.totals(spark, LINES_TABLE, "line_total").withColumnRenamed("amount", "line_total")
+
+    def by_measure(answer: DataFrame) -> DataFrame:
+        label = F.col("weekday") if "weekday" in answer.columns else F.lit("ALL")
+        labelled = decimals_as_doubles(answer).drop("weekday_number").withColumn("label", label)
+        return labelled.unpivot("label", columns_of_type(labelled, T.NumericType), "measure", "value")
+
+    return stack({name: by_measure(answer) for name, answer in answers.items()}, "report")

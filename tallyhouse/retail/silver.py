@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import is_unreadable_timestamp, parse_timestamp_
 from tallyhouse.functions.text import normalize_text
 from tallyhouse.operators.cleaning import fill_constants, stamp_ingestion, stamp_processing
 from tallyhouse.operators.frames import with_column_once
-from tallyhouse.sources.layers import read_layer, replace_layer, require_rows
+from tallyhouse.sources.layers import read_layer, replace_layer_verified, require_rows
 
 # What stands in for a missing customer and a missing product name.
 UNKNOWN_CUSTOMER = 0
@@ -25,9 +25,10 @@ LINE_IDENTITY = [
 CLEAN_COLUMNS = [*LINE_IDENTITY, "is_return", "line_total"]
 
 
-def read_dates(raw_lines: DataFrame) -> DataFrame:
-    """The values that identify each line, with invoice_date read as invoice_ts."""
-    return with_column_once(raw_lines, "invoice_ts", parse_timestamp_lenient("invoice_date")).select(LINE_IDENTITY)
+def read_dates(raw_lines: DataFrame, *carried: str) -> DataFrame:
+    """The values that identify each line, with invoice_date read as invoice_ts, and any `carried` columns."""
+    dated = with_column_once(raw_lines, "invoice_ts", parse_timestamp_lenient("invoice_date"))
+    return dated.select(*LINE_IDENTITY, *carried)
 
 
 def with_valid_price(lines: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def build_silver(raw_lines: DataFrame, path: str, source_name: str, at: datetime
     require_rows(raw_lines, source_name)
     if strict and (offender := unreadable_dates(raw_lines).first()):
         raise InvalidDatesError(f"{source_name} has unreadable dates, such as {offender.invoice_date!r}")
-    return replace_layer(stamp_run(clean_lines(raw_lines), source_name, at), path)
+    return replace_layer_verified(stamp_run(clean_lines(raw_lines), source_name, at), path)[0]
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

@@ -1,26 +1,32 @@
 """Parquet tables that grow by numbered batches, for incremental jobs and stream sinks.
 
-Every batch has a folder of its own and counts once its success marker is there. An interrupted batch is
-therefore invisible, and writing it again replaces it instead of doubling it.
+A table's commit record names its batches and the folders that count. A batch is written first and committed after, so
+an interrupted one is invisible, one that comes again changes nothing, and no reader lists more than the live folders.
+
+Folders that have been superseded are removed if this same run wrote them. Those of earlier runs are only named in
+`_superseded`, for a retention job to remove.
 """
 
-import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import BatchOrderError, MissingInputError
+from tallyhouse.functions.labels import map_labels
+from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.filesystem import SharedPath
-from tallyhouse.sources.layers import SUCCESS_MARKER, read_layer, replace_layer
-
+from tallyhouse.sources.layers import read_layer, replace_layer, verify_count
+from tallyhouse.sources.scratch import unique_name
 
-def _committed(spark: SparkSession, prefix: str, before: int | None = None) -> list[int]:
-    """The numbers N, ascending, of the complete folders `<prefix>=N`."""
-    markers = SharedPath(spark, f"{prefix}=*/{SUCCESS_MARKER}").matches()
-    numbers = sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
-    return [number for number in numbers if before is None or number < before]
+SMALL_FILE_BYTES = 16_000_000
+TARGET_FILE_BYTES = 128_000_000
+# How Spark names the partition of null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def is_new_batch(batch_id: int, stored: Sequence[int]) -> bool:
@@ -32,76 +38,206 @@ def is_new_batch(batch_id: int, stored: Sequence[int]) -> bool:
     return True
 
 
-@dataclass(frozen=True)
-class AppendTable:
-    """A table to which each batch adds rows, optionally in one subfolder per value of `partition_by`."""
+def is_among(column: str, values: Sequence[object]) -> Column:
+    """A filter that prunes a table's partitions. None stands for null."""
+    known = F.col(column).isin([value for value in values if value is not None])
+    return known | F.isnull(column) if None in values else known
+
+
+def _as_ranges(numbers: Iterable[int]) -> list[tuple[int, int]]:
+    runs = [list(run) for _, run in groupby(enumerate(sorted(set(numbers))), lambda pair: pair[1] - pair[0])]
+    return [(run[0][1], run[-1][1]) for run in runs]
+
 
+@dataclass(frozen=True)
+class _BatchTable:
     spark: SparkSession
     path: str
-    partition_by: str | None = None
 
-    def batches(self) -> list[int]:
-        return _committed(self.spark, f"{self.path}/batch")
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete batches, ascending."""
+        return [number for number in self._batches_of(self._log.latest()) if before is None or number < before]
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_commits")
+
+    @staticmethod
+    def _batches_of(state: dict) -> list[int]:
+        return [number for first, last in state.get("batches", []) for number in range(first, last + 1)]
+
+    def _commit(self, state: dict, new_batches: Sequence[int], **changes: object) -> None:
+        self._log.commit({**state, **changes, "batches": _as_ranges([*self._batches_of(state), *new_batches])})
+
+    def _at(self, folder: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{folder}")
+
+    def _retire(self, folders: Sequence[str]) -> list[str]:
+        """Remove the folders that this run wrote; note and return the others."""
+        left = [folder for folder in folders if not self._at(folder).remove_if_own()]
+        if left:
+            self._at(f"_superseded/{unique_name('folders')}.txt").write_text("\n".join(left))
+        return left
+
+
+@dataclass(frozen=True)
+class AppendTable(_BatchTable):
+    """A table to which each batch adds rows, optionally in one subfolder per value of `partition_by`.
+
+    A partition is compacted once it has over `max_small_files` files more than its size calls for, so the folders grow
+    with the data and not with the number of batches.
+    """
+
+    partition_by: str | None = None
+    max_small_files: int = 16
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch and return it as stored."""
-        # A partitioned batch without rows leaves no data file to take the columns from.
-        columns = self._columns_file()
-        if not (columns.exists() and columns.size()):
-            columns.write_text(rows.schema.toDDL())
-        return replace_layer(rows, self._folder(batch_id), [self.partition_by] if self.partition_by else [])
+        """Store a batch unless it is there already, and return it as stored."""
+        state = self._log.latest()
+        if batch_id not in self._batches_of(state):
+            numbered = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            folders = state.get("folders", {}) | self._write(numbered, batch_id, batch_id)
+            self._commit(state, [batch_id], columns=rows.schema.toDDL(), folders=folders)
+            self.compact(self.max_small_files)
+        return self.read([batch_id]).drop("batch")
+
+    def append_backlog(self, batch_ids: Sequence[int], rows: DataFrame) -> None:
+        """Store several new batches, told apart by the column `batch`, in one job and without compacting them."""
+        state, name = self._log.latest(), unique_name("backlog")
+        segments = {number: f"segment={name}_{number}" for number in batch_ids}
+        for segment in segments.values():
+            self._at(segment).reserve()
+        placed = rows.withColumn("segment", F.concat_ws("_", F.lit(name), "batch"))
+        layout = ["segment", *self._partitioning]
+        placed.hint("rebalance", *layout).write.parquet(self.path, mode="append", partitionBy=layout)
+        folders = state.get("folders", {})
+        for number, segment in segments.items():
+            folders |= self._describe(segment, number, number)
+        self._commit(state, batch_ids, columns=rows.drop("batch").schema.toDDL(), folders=folders)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number in the column `batch`."""
-        folders = [self._folder(number) for number in (self.batches() if batch_ids is None else batch_ids)]
-        if not folders:
+        state = self._log.latest()
+        if not state or batch_ids == []:
             raise MissingInputError(f"No complete batch at {self.path}")
-        reader = self.spark.read.schema(f"{self._columns_file().read_text()}, batch bigint")
-        return reader.option("basePath", self.path).parquet(*folders)
+        if batch_ids is None:
+            return self._read(state, state["folders"])
+        low, high = min(batch_ids), max(batch_ids)
+        folders = [name for name, held in state["folders"].items() if held["first"] <= high and held["last"] >= low]
+        wanted = " OR ".join(f"batch BETWEEN {first} AND {last}" for first, last in _as_ranges(batch_ids))
+        return self._read(state, folders).where(wanted)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+    def file_sizes(self) -> dict[str, tuple[int, int]]:
+        """The number of data files and their bytes, by partition value as text."""
+        return {value: self._size_of(folders) for value, folders in self._partitions(self._log.latest()).items()}
 
-    def _columns_file(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_columns")
+    def compact(self, spare_files: int = 1) -> None:
+        """Merge the small files of each partition that has over `spare_files` more than one per `SMALL_FILE_BYTES`.
+
+        The new files take effect together, after their rows have been counted. The old ones stay for readers that are
+        under way, until the next compaction or `remove_superseded`.
+        """
+        state, small, new_files = self._log.latest(), {}, {}
+        for value, folders in self._partitions(state).items():
+            files, size = self._size_of(folders)
+            if files > spare_files + size / SMALL_FILE_BYTES:
+                own = {name: held for name, held in folders.items() if held["bytes"] < held["files"] * SMALL_FILE_BYTES}
+                small, new_files[value] = small | own, max(self._size_of(own)[1] // TARGET_FILE_BYTES, 1)
+        if not small:
+            return
+        rows = self._read(state, small)
+        value = F.coalesce(*[F.col(name).cast("string") for name in self._partitioning], F.lit(NULL_PARTITION))
+        file_number = F.pmod(F.hash(*rows.columns), map_labels(value, new_files))
+        dealt = rows.repartition(sum(new_files.values()), value, file_number)
+        batches = [held[end] for held in small.values() for end in ("first", "last")]
+        merged = self._write(dealt, min(batches), max(batches))
+        verify_count(f"The compacted {self.path}", expected=rows.count(), actual=self._read(state, merged).count())
+        kept = {name: held for name, held in state["folders"].items() if name not in small}
+        in_use = {name.partition("/")[0] for name in kept}
+        superseded = {name if (segment := name.partition("/")[0]) in in_use else segment for name in small}
+        self._commit(state, [], folders=kept | merged, superseded=sorted(superseded))
+        self._retire(state.get("superseded", []))
+
+    def remove_superseded(self) -> list[str]:
+        """Remove what the last compaction replaced, as far as this run wrote it. Returns the folders that are left."""
+        state = self._log.latest()
+        if not state.get("superseded"):
+            return []
+        left = self._retire(state["superseded"])
+        self._commit(state, [], superseded=[])
+        return left
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> dict[str, dict]:
+        segment = f"segment={unique_name(f'batch{last}')}"
+        self._at(segment).reserve()
+        replace_layer(rows, f"{self.path}/{segment}", self._partitioning)
+        return self._describe(segment, first, last)
+
+    def _describe(self, segment: str, first: int, last: int) -> dict[str, dict]:
+        """Each folder of a segment that has data, with the range of its batches and its files and bytes."""
+        folders = defaultdict(lambda: {"first": first, "last": last, "files": 0, "bytes": 0})
+        for path, size in self._at(f"{segment}/{'*/' * len(self._partitioning)}part-*").sizes().items():
+            held = folders[path[path.rindex(segment) : path.rindex("/")]]
+            held.update(files=held["files"] + 1, bytes=held["bytes"] + size)
+        return dict(folders)
+
+    def _read(self, state: dict, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{state['columns']}, batch bigint, segment string")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path).parquet(*paths).drop("segment")
+
+    def _partitions(self, state: dict) -> dict[str, dict[str, dict]]:
+        partitions = defaultdict(dict)
+        for name, held in state.get("folders", {}).items():
+            partitions[unquote(name.rpartition("=")[2]) if self.partition_by else NULL_PARTITION][name] = held
+        return partitions
+
+    @staticmethod
+    def _size_of(folders: dict[str, dict]) -> tuple[int, int]:
+        return sum(held["files"] for held in folders.values()), sum(held["bytes"] for held in folders.values())
 
 
 @dataclass(frozen=True)
-class UpsertTable:
+class UpsertTable(_BatchTable):
     """A table in which each batch replaces all rows of the keys that it holds. Keys are never null.
 
     A batch stores only its changes, so its write does not grow with the table. After `max_changes` such
-    batches they are folded into a new snapshot, so reads do not grow with the history. Folders older than
-    the last snapshot but one are no longer read and may be expired.
+    batches they are folded into a new snapshot, so reads do not grow with the history. Whatever is older than
+    the last snapshot but one is superseded.
     """
 
-    spark: SparkSession
-    path: str
     keys: Sequence[str]
     max_changes: int = 8
 
-    def batches(self, before: int | None = None) -> list[int]:
-        return sorted({*self._stored("snapshot", before), *self._stored("changes", before)})
-
     def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        replace_layer(rows, f"{self.path}/snapshot={batch_id}")
+        """Make `rows` the whole table, unless this batch has done so already."""
+        state = self._log.latest()
+        if batch_id in state.get("snapshot", []):
+            return
+        self._write("snapshot", batch_id, rows)
+        stored = {"snapshot": [*state.get("snapshot", []), batch_id], "changes": state.get("changes", [])}
+        oldest = min(stored["snapshot"][-2:])
+        self._commit(state, [batch_id], **{kind: [n for n in stored[kind] if n >= oldest] for kind in stored})
+        self._retire([f"{kind}={number}" for kind in stored for number in stored[kind] if number < oldest])
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert the new keys among `rows` and replace the known ones."""
-        snapshot, changes = self._live_batches(batch_id)
-        if snapshot is None:
+        """Insert the new keys among `rows` and replace the known ones, unless this batch has done so already."""
+        state = self._log.latest()
+        if not state:
             self.replace(batch_id, rows)
-            return
-        replace_layer(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{self.path}/changes={batch_id}")
-        if len(changes) + 1 >= self.max_changes and batch_id not in self._stored("snapshot"):
-            self.replace(batch_id, self.read(before=batch_id + 1))
+        elif batch_id not in self._batches_of(state):
+            self._write("changes", batch_id, rows.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+            self._commit(state, [batch_id], changes=[*state["changes"], batch_id])
+            if len(self._live_batches(None)[1]) >= self.max_changes:
+                self.replace(batch_id, self.read())
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those just before the batch with the given number."""
+        """The current rows, or those just before a recent batch with the given number."""
         snapshot, changes = self._live_batches(before)
-        if snapshot is None:
-            raise MissingInputError(f"No complete batch at {self.path}")
         base = self.spark.read.parquet(f"{self.path}/snapshot={snapshot}")
         if not changes:
             return base
@@ -115,15 +251,17 @@ class UpsertTable:
         return changed.select(base.columns).unionByName(kept)
 
     def changes(self, batch_id: int) -> DataFrame:
-        """The rows that a batch upserted into the existing table."""
+        """The rows that a recent batch upserted into the existing table."""
         return read_layer(self.spark, f"{self.path}/changes={batch_id}").drop("_batch")
 
-    def _live_batches(self, before: int | None) -> tuple[int | None, list[int]]:
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+        self._at(f"{kind}={batch_id}").reserve()
+        replace_layer(rows, f"{self.path}/{kind}={batch_id}")
+
+    def _live_batches(self, before: int | None) -> tuple[int, list[int]]:
         """The newest snapshot and the changes since."""
-        snapshot = max(self._stored("snapshot", before), default=None)
+        state, limit = self._log.latest(), float("inf") if before is None else before
+        snapshot = max((number for number in state.get("snapshot", []) if number < limit), default=None)
         if snapshot is None:
-            return None, []
-        return snapshot, [number for number in self._stored("changes", before) if number > snapshot]
-
-    def _stored(self, kind: str, before: int | None = None) -> list[int]:
-        return _committed(self.spark, f"{self.path}/{kind}", before)
+            raise MissingInputError(f"No complete batch at {self.path}")
+        return snapshot, [number for number in state["changes"] if snapshot < number < limit]

@@ -1,17 +1,30 @@
 """Marker files and listings on whatever store Spark reads: HDFS, an object store or a local disk."""
 
 from contextlib import closing
+from functools import cache
+from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# The paths that did not exist until this application made them. Nothing else is ever removed.
+_MADE_IN_THIS_RUN: set[str] = set()
+
+
+@cache
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
 
 class SharedPath:
     """A path as the cluster sees it, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path_class, configuration = _hadoop(spark.sparkContext)
+        self._spark, self._location, self._path = spark, location, path_class(location)
+        self._store = self._path.getFileSystem(configuration)
 
     def absolute(self) -> str:
         """The location with its scheme and from its root."""
@@ -27,6 +40,13 @@ class SharedPath:
         """The locations that match this path as a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._store.globStatus(self._path) or [])
 
+    def has_matches(self) -> bool:
+        return bool(self._store.globStatus(self._path))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file that matches this path as a glob pattern."""
+        return {status.getPath().toString(): status.getLen() for status in self._store.globStatus(self._path) or []}
+
     def size(self) -> int:
         """Bytes stored at and below this path."""
         return self._store.getContentSummary(self._path).getLength()
@@ -56,13 +76,29 @@ class SharedPath:
         with closing(self._store.create(self._path, True)) as stream:
             stream.write(content)
 
-    def remove(self) -> None:
-        """Delete a file or folder. Only for paths that this very run has made."""
-        self._store.delete(self._path, True)
+    def publish_text(self, text: str) -> bool:
+        """Let a new file appear with all its text at once, and tell whether this call made it."""
+        draft = SharedPath(self._spark, f"{self._location}.{uuid4().hex}.draft")
+        draft.write_text(text)
+        return not self.exists() and self._store.rename(draft._path, self._path)
+
+    def reserve(self) -> "SharedPath":
+        """Note that this run is about to make the path, unless something is there already."""
+        if not self.exists():
+            _MADE_IN_THIS_RUN.add(self._location)
+        return self
+
+    def remove_if_own(self) -> bool:
+        """Remove the path if this run made it or the folder it is in, and tell whether it did."""
+        if _MADE_IN_THIS_RUN.isdisjoint([self._location, self._location.rpartition("/")[0]]):
+            return False
+        _MADE_IN_THIS_RUN.discard(self._location)
+        return self._store.delete(self._path, True)
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that goes away when the application ends."""
         if self.exists():
             raise FileExistsError(self._path.toString())
+        self.reserve()
         self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -13,6 +14,7 @@ from tallyhouse.errors import JobError
 from tallyhouse.sources.filesystem import SharedPath
 
 _STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE = threading.local()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -58,13 +60,34 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _STORED_AT[stored] = path
+    getattr(_SCOPE, "stored", []).append(stored)
     return stored
 
 
 def release(*stored: DataFrame) -> None:
     """Remove the files behind frames that `materialize` returned. Nothing may read those frames afterwards."""
     for df in stored:
-        SharedPath(df.sparkSession, _STORED_AT.pop(df)).remove()
+        SharedPath(df.sparkSession, _STORED_AT.pop(df)).remove_if_own()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release all that this thread materializes within a block, except the frames added to the list it is given."""
+    outer, kept = vars(_SCOPE).pop("stored", None), []
+    _SCOPE.stored = []
+    try:
+        yield kept
+    finally:
+        release(*[df for df in vars(_SCOPE).pop("stored") if df in _STORED_AT and df not in kept])
+        if outer is not None:
+            _SCOPE.stored = outer + kept
+
+
+def materialize_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what a function returns, and release the intermediate tables that it needed."""
+    with scratch_scope() as kept:
+        kept.append(materialize(compute(*arguments)))
+    return kept[0]
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.incremental.silver import SilverStore
 from tallyhouse.retail import bronze, silver
 from tallyhouse.sources.batches import AppendTable
-from tallyhouse.sources.text_lines import file_identity, read_lines
-from tallyhouse.streaming.runtime import StreamJob, appending, first_arrivals, read_stream
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from tallyhouse.sources.text_lines import FOLDER_OPTIONS, number_lines, read_lines, require_nothing_hidden, split_lines
+from tallyhouse.streaming.runtime import StreamJob, read_stream
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, each under 2 GB, as a stream of file_id, file_name and content."""
-    files = read_stream(spark, path, _BINARY_FILES, files_per_batch=files_per_batch, file_format="binaryFile")
-    return files.select(*file_identity(), "content")
+    """The lines of the files that arrive in a folder or its subfolders, read split by split.
+
+    Data under a hidden name is refused at the start. Later, such a name is taken for a file still being written.
+    """
+    require_nothing_hidden(spark, path)
+    options = {"files_per_batch": files_per_batch, "file_format": "text", **FOLDER_OPTIONS}
+    return split_lines(read_stream(spark, path, "value string", **options), bronze.ENCODING)
 
 
 def bronze_records(spark: SparkSession, path: str) -> AppendTable:
@@ -26,12 +29,12 @@ def bronze_records(spark: SparkSession, path: str) -> AppendTable:
 
 
 def bronze_stream(files: DataFrame, path: str) -> StreamJob:
-    """Append the stamped records of each received file once. The job's own table is the load log."""
+    """Append each file's stamped records once, from received files or `watch_folder`. Its table is the load log."""
     spark = files.sparkSession
     records, log = bronze_records(spark, path), AppendTable(spark, f"{path}/load_log")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = read_lines(spark, batch, bronze.ENCODING)
+        lines = read_lines(spark, batch, bronze.ENCODING) if "content" in batch.columns else number_lines(batch)
         log.append(batch_id, load_log(records.append(batch_id, bronze.stamped_records(lines, datetime.now()))))
 
     return StreamJob(files, log, store_batch)
@@ -52,11 +55,7 @@ def priced_lines(deliveries: DataFrame) -> DataFrame:
     return silver.read_dates(silver.with_valid_price(deliveries))
 
 
-def new_clean_lines(deliveries: DataFrame) -> DataFrame:
-    """The clean lines of a delivery stream, each in the batch that first brings it."""
-    return silver.standardise(first_arrivals(priced_lines(deliveries)))
-
-
 def silver_stream(deliveries: DataFrame, path: str) -> StreamJob:
-    """Append each batch's new clean lines."""
-    return appending(new_clean_lines(deliveries), AppendTable(deliveries.sparkSession, path))
+    """Merge each batch into a silver layer, whose stored lines of the batch's months tell which lines are new."""
+    layer = SilverStore(deliveries.sparkSession, path)
+    return StreamJob(deliveries, layer.table, lambda batch, batch_id: layer.merge(batch_id, batch))

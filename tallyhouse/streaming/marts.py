@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_of
+from tallyhouse.functions.dates import date_of, month_key
 from tallyhouse.functions.numbers import total
+from tallyhouse.incremental.history import invoice_shelf
 from tallyhouse.operators.frames import add_up
 from tallyhouse.retail.marts import with_order_value
 from tallyhouse.retail.reports import gross_and_returned
 from tallyhouse.retail.rfm import combine_activity
-from tallyhouse.retail.silver import LINE_IDENTITY, UNKNOWN_CUSTOMER, add_measures
+from tallyhouse.retail.silver import LINE_IDENTITY, UNKNOWN_CUSTOMER, add_measures, standardise
 from tallyhouse.sources.batches import UpsertTable
-from tallyhouse.streaming.layers import new_clean_lines, priced_lines
-from tallyhouse.streaming.runtime import StreamJob, accumulating, first_arrivals_by
+from tallyhouse.streaming.layers import priced_lines
+from tallyhouse.streaming.runtime import StreamJob, accumulating, facts_by_kind
 
 WINDOW_DAYS = 7
 
@@ -29,37 +30,41 @@ def _new_orders() -> Column:
 def daily_metrics_stream(deliveries: DataFrame, path: str) -> StreamJob:
     """Keep orders, revenue, customers and average order value current per sale_date."""
     lines = _lines_with_account(deliveries).withColumn("sale_date", date_of("invoice_ts"))
+    month = month_key("sale_date")
     kinds = {
-        "line": ["sale_date", *LINE_IDENTITY],
-        "order": ["sale_date", "invoice_no"],
-        "customer": ["sale_date", "account"],
+        "line": (["sale_date", *LINE_IDENTITY], month),
+        "order": (["sale_date", "invoice_no"], month),
+        "customer": (["sale_date", "account"], month),
     }
 
     def summarise(news: DataFrame) -> DataFrame:
-        return news.groupBy("sale_date").agg(
+        return add_measures(news).groupBy("sale_date").agg(
             _new_orders().alias("orders"),
             total("line_total").alias("revenue"),
             F.count_if(F.expr("kind = 'customer'")).alias("customers"),
         )
 
-    news = add_measures(first_arrivals_by(lines.where("sale_date IS NOT NULL"), kinds))
+    facts = facts_by_kind(lines.where("sale_date IS NOT NULL"), kinds)
     table = UpsertTable(deliveries.sparkSession, path, ["sale_date"])
-    return accumulating(news, table, summarise, lambda days: with_order_value(add_up(days, table.keys)))
+    return accumulating(facts, table, summarise, lambda days: with_order_value(add_up(days, table.keys)))
 
 
 def customer_activity_stream(deliveries: DataFrame, path: str) -> StreamJob:
     """Keep each customer's last_purchase, frequency and monetary current."""
-    kinds = {"line": ["account", *LINE_IDENTITY], "order": ["account", "invoice_no"]}
+    kinds = {
+        "line": (["account", *LINE_IDENTITY], month_key("invoice_ts")),
+        "order": (["account", "invoice_no"], invoice_shelf()),
+    }
 
     def summarise(news: DataFrame) -> DataFrame:
-        return news.groupBy(F.col("account").alias("customer_id")).agg(
+        return add_measures(news).groupBy(F.col("account").alias("customer_id")).agg(
             F.max("invoice_ts").alias("last_purchase"),
             _new_orders().alias("frequency"),
             total("line_total").alias("monetary"),
         )
 
-    news = add_measures(first_arrivals_by(_lines_with_account(deliveries), kinds))
-    return accumulating(news, UpsertTable(deliveries.sparkSession, path, ["customer_id"]), summarise, combine_activity)
+    facts = facts_by_kind(_lines_with_account(deliveries), kinds)
+    return accumulating(facts, UpsertTable(deliveries.sparkSession, path, ["customer_id"]), summarise, combine_activity)
 
 
 def country_windows_stream(deliveries: DataFrame, path: str, days: int = WINDOW_DAYS) -> StreamJob:
@@ -68,11 +73,11 @@ def country_windows_stream(deliveries: DataFrame, path: str, days: int = WINDOW_
 
     def summarise(lines: DataFrame) -> DataFrame:
         # Summing per day first copies a row per day and country into the windows, not every line.
-        per_day = lines.groupBy(date_of("invoice_ts").alias("day"), "country").agg(
+        per_day = standardise(lines).groupBy(date_of("invoice_ts").alias("day"), "country").agg(
             F.count("*").alias("line_count"), *gross_and_returned()
         )
         starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day"))
-        return per_day.withColumn("window_start", starts).drop("day")
+        return per_day.where("country IS NOT NULL").withColumn("window_start", starts).drop("day")
 
-    lines = new_clean_lines(deliveries).where("invoice_ts IS NOT NULL AND country IS NOT NULL")
+    lines = priced_lines(deliveries).where("invoice_ts IS NOT NULL").withColumn("shelf", month_key("invoice_ts"))
     return accumulating(lines, table, summarise, lambda windows: add_up(windows, table.keys))

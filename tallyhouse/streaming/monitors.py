@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_days, parse_timestamp_lenient
 from tallyhouse.functions.labels import first_label
+from tallyhouse.incremental.history import shelf_of
 from tallyhouse.operators.frames import add_up, with_column_once
 from tallyhouse.operators.joins import stream_lookup
 from tallyhouse.operators.profiling import COMPLETENESS_TARGET_PCT, with_quality_score
 from tallyhouse.schemas import INVOICE_LINES
 from tallyhouse.sources.batches import AppendTable, UpsertTable
-from tallyhouse.streaming.runtime import StreamJob, accumulating, appending, first_arrivals, first_arrivals_by
+from tallyhouse.streaming.runtime import StreamJob, accumulating, appending, facts_by_kind, first_arrivals
 
 # A line is on time if it is loaded by the day after its sale.
 GRACE_DAYS = 1
@@ -24,7 +25,10 @@ _FILLED = {name: f"filled_{name}" for name in INVOICE_LINES.names}
 def quality_stream(deliveries: DataFrame, path: str) -> StreamJob:
     """Keep a score and grade per source_file. The counts behind them are stored too, for rows still to come."""
     flagged = deliveries.withColumns({flag: F.isnotnull(name) for name, flag in _FILLED.items()})
-    kinds = {"record": ["source_file", "record_id", *_FILLED.values()], "line": ["source_file", *INVOICE_LINES.names]}
+    kinds = {
+        "record": (["source_file", "record_id", *_FILLED.values()], shelf_of("source_file")),
+        "line": (["source_file", *INVOICE_LINES.names], shelf_of("source_file")),
+    }
 
     def summarise(news: DataFrame) -> DataFrame:
         return news.groupBy("source_file").agg(
@@ -34,8 +38,8 @@ def quality_stream(deliveries: DataFrame, path: str) -> StreamJob:
         )
 
     table = UpsertTable(deliveries.sparkSession, path, ["source_file"])
-    news = first_arrivals_by(flagged, kinds)
-    return accumulating(news, table, summarise, lambda files: _score_files(add_up(files, table.keys)))
+    facts = facts_by_kind(flagged, kinds)
+    return accumulating(facts, table, summarise, lambda files: _score_files(add_up(files, table.keys)))
 
 
 def _score_files(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.frames import decimals_as_doubles
 from tallyhouse.retail.inputs import read_lines_with_repeats
 from tallyhouse.retail.marts import dim_product
+from tallyhouse.retail.silver import CLEAN_COLUMNS
 from tallyhouse.schemas import TABLES
 from tallyhouse.sources.layers import replace_layer
 from tallyhouse.sources.scratch import scratch_path
@@ -24,7 +25,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean deliveries as they arrive and return the silver table that results."""
-    return decimals_as_doubles(layers.silver_stream(_stream(spark, data_dir), scratch_path(spark, "silver")).drain())
+    job = layers.silver_stream(_stream(spark, data_dir), scratch_path(spark, "silver"))
+    return decimals_as_doubles(job.drain().select(CLEAN_COLUMNS))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading, deduplicating and storing streams so that a restart neither loses nor doubles anything.
 
-Spark replays the batch that was under way at a stop, with the same rows and number. Every sink writes a
-batch to a folder of that number, from the state before it, so the replay ends as the first try would have.
+Spark replays the batch that was under way at a stop, with the same rows and number. Every table commits
+a batch under that number once, so the replay ends as the first try would have.
 """
 
 import threading
@@ -9,15 +9,16 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.incremental.history import append_unseen
 from tallyhouse.operators.frames import labelled_rows
 from tallyhouse.sources.batches import AppendTable, UpsertTable
 from tallyhouse.sources.filesystem import SharedPath
-from tallyhouse.sources.scratch import cached, is_single_process
+from tallyhouse.sources.scratch import is_single_process, materialize, scratch_scope
 
 # State grows with the history, so it belongs on the executors' disks and not in their heaps.
 STATE_SETTINGS = {
@@ -39,17 +40,18 @@ def read_stream(
     *,
     files_per_batch: int | None = None,
     file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Stream the files that arrive in a folder. A backlog is worked off in batches of bounded size."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     if SharedPath(spark, path).is_file():
         # A file source takes a folder or a pattern, so one file is given as a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, file_format, schema, **limit)
+    return spark.readStream.load(path, file_format, schema, **limit, **options)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+    """Each distinct row once, in the batch in which it first arrives. For few, narrow rows: all stay in state.
 
     `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before the shuffle;
     a row is new exactly when the earliest and the latest batch that saw it are the same.
@@ -58,14 +60,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
 
 
-def first_arrivals_by(stream: DataFrame, kinds: Mapping[str, Sequence[str]]) -> DataFrame:
-    """`first_arrivals` of several sets of columns at once, told apart by `kind`; the other columns are null.
+def facts_by_kind(stream: DataFrame, kinds: Mapping[str, tuple[Sequence[str], Column]]) -> DataFrame:
+    """Several sets of columns of each row, told apart by `kind`, with the other columns null.
 
-    Counting the first arrivals of a kind is an exact distinct count that can be added up over batches.
+    Each kind names its columns and its `shelf`, a partition that these determine. Counting the facts of a kind that
+    arrive for the first time is an exact distinct count that can be added up over batches.
     """
-    blanks = {name: F.lit(None).cast(stream.schema[name].dataType) for names in kinds.values() for name in names}
-    views = {kind: {**blanks, **{name: F.col(name) for name in names}} for kind, names in kinds.items()}
-    return first_arrivals(stream.select(labelled_rows("kind", views)))
+    blanks = {name: F.lit(None).cast(stream.schema[name].dataType) for names, _ in kinds.values() for name in names}
+    views = {
+        kind: {**blanks, **{name: F.col(name) for name in names}, "shelf": shelf.cast("string")}
+        for kind, (names, shelf) in kinds.items()
+    }
+    return stream.select(labelled_rows("kind", views))
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,12 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Continue from the last stop: at intervals such as "1 minute", or until all that is there is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store_batch).trigger(**trigger)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.store_batch(batch, batch_id)
+
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
         with _state_settings(self.rows.sparkSession):
             return writer.start(checkpointLocation=f"{self.table.path}/_checkpoint")
 
@@ -94,31 +105,32 @@ class StreamJob:
 
 
 def appending(rows: DataFrame, table: AppendTable) -> StreamJob:
-    """A job that adds every batch to a table."""
-    return StreamJob(rows, table, lambda batch, batch_id: table.append(batch_id, batch))
+    """A job that adds every batch to a table once. A replayed batch is still computed, to rebuild its state."""
+    return StreamJob(rows, table, lambda batch, batch_id: table.append(batch_id, materialize(batch)))
 
 
 def accumulating(
-    rows: DataFrame,
+    facts: DataFrame,
     table: UpsertTable,
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
-    """A job that folds every batch into running totals and upserts only the keys that changed.
+    """A job that folds every fact into running totals once, and upserts only the keys that changed.
 
-    `summarise` turns a batch into partial totals, and `combine` merges partial and stored ones per key.
+    The facts counted so far are a table on shared storage, not stream state, and a batch searches only the shelves of
+    its own facts. `summarise` turns the new ones into partial totals, and `combine` merges those with the stored ones.
     """
+    counted = AppendTable(table.spark, f"{table.path}/counted", partition_by="shelf")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.batches(before=batch_id):
-            table.upsert(batch_id, combine(summarise(batch)))
-            return
-        # Without caching, the second use would run the stream's stateful step again.
-        with cached(summarise(batch)) as partial:
+        totals = summarise(append_unseen(counted, batch_id, batch.distinct()))
+        if table.batches(before=batch_id):
+            partial = materialize(totals)
             stored = table.read(before=batch_id).join(partial, list(table.keys), "left_semi")
-            table.upsert(batch_id, combine(stored.select(partial.columns).unionByName(partial)))
+            totals = stored.select(partial.columns).unionByName(partial)
+        table.upsert(batch_id, combine(totals))
 
-    return StreamJob(rows, table, store_batch)
+    return StreamJob(facts, table, store_batch)
 
 
 @contextmanager

@@ -59,6 +59,7 @@ _BROKEN_RECORDS = [
     "1,A,fourth decimal,1,1/5/2023 9:00,1.0001,17,Peru",
     "1,A,too dear,1,1/5/2023 9:00,1000000000000000,17,Peru",
     "1,A,padded id,1,1/5/2023 9:00,1, 17,Peru",
+    "x," * 21_000,
 ]
 
 
@@ -140,9 +141,10 @@ def _csv_lines(rows: list[tuple]) -> list[str]:
 
 
 def _files(header: str, records: list[str], encoding: str) -> list[tuple]:
-    """One file with most records, one sent twice, one with a bare header and one with nothing."""
+    """One file with most records, one sent twice, one with a bare header, one with nothing and one with bare CRs."""
     large, small = "\n".join([header, *records[20:]]), "\r\n".join([header, *records[:20], ""])
-    contents = [text.encode(encoding, "replace") for text in (large, small, small, header, "")]
+    one_line = "\r".join([header, *records[:20] * 150])
+    contents = [text.encode(encoding, "replace") for text in (large, small, small, header, "", one_line)]
     return [(number, f"file {number}+.csv", datetime(2023, 1, 1), content) for number, content in enumerate(contents)]
 
 
@@ -152,6 +154,7 @@ def tables() -> dict[str, list[tuple]]:
     export = _export(random)
     invoice_records = _csv_lines(invoice_lines(random, range(60), [1, 2])) + _BROKEN_RECORDS
     passenger_records = [*_csv_lines(_passengers(random, range(200))), "200,1,x", "201,1,1,n,male,2,0,0,t,5,,V,more"]
+    passenger_records += ["202,0,2,n,male,1e999,0,0,t,5,,V," + "x," * 21_000]
     return {
         "invoice_lines": export,
         "invoice_deliveries": _deliveries(random, export),

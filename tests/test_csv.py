@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import EmptyInputError, MissingInputError
+from tallyhouse.errors import EmptyInputError, JobError, MissingInputError
 from tallyhouse.passengers.ingest import ingest_with_inferred_types
 from tallyhouse.retail import bronze
 from tallyhouse.retail.sql import BRONZE_INGEST, CSV_REJECT_REPORT
@@ -105,3 +105,47 @@ def test_types_are_inferred_from_all_files(spark, tmp_path):
         ("text", "string"),
         ("integer", "string"),
     ]
+
+
+def test_exponent_text_is_no_number(spark, tmp_path):
+    records = [f"1,0,3,Doe,male,22,1,0,{ticket},{'9' * 400}.5,,V" for ticket in ("12E999", "345")]
+    (tmp_path / "a.csv").write_text("\n".join([odd_data.PASSENGER_HEADER, *records]))
+    schema = ingest_with_inferred_types(spark, f"{tmp_path}/a.csv", f"{tmp_path}/bronze")
+    assert dict(rows_of(schema, "column_name", "inferred_type"))["ticket"] == "text"
+    stored = read_layer(spark, f"{tmp_path}/bronze").select("ticket", F.length("fare"))
+    assert_rows(stored, [("12E999", 402), ("345", 402)])
+
+
+@pytest.mark.parametrize("hidden", ["_b.csv", "sub/.b.csv", "_sub/b.csv"])
+def test_a_folder_is_read_with_its_subfolders_and_hides_nothing(spark, tmp_path, hidden):
+    def write(name: str) -> None:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+
+    for name in ("a.csv", "sub/day=1/c.csv", "_SUCCESS"):
+        write(name)
+    assert_rows(rows_of(read_lines(spark, str(tmp_path), "UTF-8"), "raw_line"), [("a.csv",), ("sub/day=1/c.csv",)])
+    write(hidden)
+    with pytest.raises(JobError, match="would not be read"):
+        read_lines(spark, str(tmp_path), "UTF-8")
+
+
+def test_columns_are_found_by_their_header_names(spark, tmp_path):
+    fields = ["1", "A", '"mug, ""big"""', "2", "1/5/2023 9:00", "0.125", "17.0", " Peru"]
+    files = {
+        "plain.csv": [bronze.HEADER, fields],
+        "reversed.csv": [bronze.HEADER[::-1], fields[::-1], [*fields[::-1], "surplus"], []],
+        "noted.csv": [['"a, note"', *[f'"{name}"' for name in bronze.HEADER]], ['"x,y"', *fields]],
+        "lacking.csv": [[*bronze.HEADER[1:7], "country"], fields[1:]],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\r\n".join(map(",".join, lines)))
+    report = bronze.ingest_files_by_header(spark, f"{tmp_path}/in", f"{tmp_path}/bronze", RUN_AT)
+    statuses = {"plain.csv": "standard", "reversed.csv": "remapped", "noted.csv": "remapped"}
+    loaded = [(name, status, None, 1, 1, 2, 0.25) for name, status in statuses.items()]
+    assert_rows(report.drop("file_id"), [*loaded, ("lacking.csv", "refused", "InvoiceNo,Country", 0, 0, 0, 0)])
+    values = ("1", "A", 'mug, "big"', 2, "1/5/2023 9:00", 0.125, 17, " Peru", RUN_AT)
+    assert_rows(bronze.read_bronze(spark, f"{tmp_path}/bronze"), [(*values, name) for name in statuses])
+    rejected = bronze.rejected_records(read_layer(spark, f"{tmp_path}/bronze"))
+    assert rows_of(rejected, "reason", "raw_line") == [("extra_fields", ",".join(files["reversed.csv"][2]))]

@@ -5,15 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingInputError
+from tallyhouse.errors import LoadMismatchError, MissingInputError
 from tallyhouse.incremental import sql
-from tallyhouse.incremental.dimensions import ProductDimension
-from tallyhouse.incremental.marts import MonthlyMart
+from tallyhouse.incremental.dimensions import CountryHistory, ProductDimension
+from tallyhouse.incremental.marts import CustomerMart, MonthlyMart
 from tallyhouse.incremental.silver import SilverStore
 from tallyhouse.plans.delivery_load import DeliveryLoad
 from tallyhouse.schemas import INVOICE_DELIVERIES, INVOICE_LINES
+from tallyhouse.sources import batches, filesystem
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_rows, frame, run_sql
+from tests.support import assert_rows, frame, results_of, rows_of, run_sql
 
 
 def test_interrupted_and_overlapping_batches_end_like_one(spark, odd_dir, tmp_path, monkeypatch):
@@ -24,6 +25,8 @@ def test_interrupted_and_overlapping_batches_end_like_one(spark, odd_dir, tmp_pa
     load.start(read_table(spark, odd_dir, "invoice_lines"))
     load.merge(1, deliveries.where(F.col("ingested_at") < "2023-12-10"))
 
+    totals_before = rows_of(load.control_totals())
+
     def crash(*_):
         raise OSError("made to fail")
 
@@ -31,8 +34,9 @@ def test_interrupted_and_overlapping_batches_end_like_one(spark, odd_dir, tmp_pa
     with pytest.raises(OSError):
         load.merge(2, deliveries)
     restarted = DeliveryLoad(spark, str(tmp_path))
-    for _ in range(2):
-        restarted.merge(2, deliveries)
+    assert rows_of(restarted.control_totals()) == totals_before
+    restarted.resume()
+    restarted.merge(2, deliveries)
 
     rebuilt = {
         sql.MONTHLY_METRICS_RESTATEMENT: restarted.months,
@@ -65,7 +69,7 @@ def test_untouched_months_are_neither_read_nor_restated(spark, tmp_path):
     silver.merge(0, sales("1/5/2023 9:00", "2/5/2023 9:00", "3/5/2023 9:00", None))
     mart.catch_up(silver)
     # Corrupted on purpose, so that any read of January fails.
-    [january] = (tmp_path / "silver").glob("batch=0/sale_month=2023-01-01/*.parquet")
+    [january] = (tmp_path / "silver").glob("segment=*/sale_month=2023-01-01/*.parquet")
     january.write_bytes(b"not parquet")
 
     silver.merge(1, sales("02/05/2023 09:00", "pending").union(sales("3/5/2023 9:00", "4/5/2023 9:00", name="MUG")))
@@ -79,3 +83,60 @@ def test_untouched_months_are_neither_read_nor_restated(spark, tmp_path):
     silver.merge(2, sales("4/5/2023 9:00", name="MUG"))
     mart.catch_up(silver)
     assert silver.lines([2]).isEmpty() and mart.table.changes(2).isEmpty()
+
+
+def test_customers_and_countries_are_updated_without_reading_old_history(spark, tmp_path):
+    def sales(*rows: tuple):
+        return frame(spark, [(number, "A", "mug", 1, date, 2, 7, place) for number, date, place in rows], INVOICE_LINES)
+
+    silver, mart = SilverStore(spark, f"{tmp_path}/silver"), CustomerMart(spark, f"{tmp_path}/customers")
+    countries = CountryHistory(spark, f"{tmp_path}/countries")
+
+    def load(batch_id: int, lines) -> None:
+        silver.merge(batch_id, lines)
+        mart.catch_up(silver)
+        countries.merge(batch_id, silver.lines([batch_id]))
+
+    load(0, sales(("100001", "1/5/2023 9:00", "Peru")))
+    patterns = ["silver/*/*/*.parquet", "customers/invoices/*/*/*.parquet", "countries/sightings/*/*/*.parquet"]
+    january = [next(tmp_path.glob(pattern)) for pattern in patterns]
+    load(1, sales(("536001", "3/5/2023 9:00", "Peru")))
+    # Corrupted on purpose, so that any read of January's lines, invoices or sightings fails.
+    for file in january:
+        file.write_bytes(b"not parquet")
+    load(2, sales(("536001", "2/5/2023 9:00", "Chile"), ("536002", "4/5/2023 9:00", "Peru")))
+    assert rows_of(mart.table.read(), "frequency", "monetary") == [(3, 8)]
+    periods = countries.table.read().select(F.month("valid_from"), "country")
+    assert_rows(periods, [(1, "Peru"), (2, "Chile"), (3, "Peru")])
+
+
+@results_of("silver_compaction", on=["odd"])
+def test_compaction_leaves_one_file_a_month_with_all_its_lines(result):
+    assert_rows([row[:4] for row in result.rows], run_sql(sql.LOADS_AND_LINES_PER_MONTH, result.data_dir)[1])
+    assert all(before >= loads and after == 1 for _, loads, _, _, before, after, _ in result.rows)
+
+
+def test_compaction_is_safe_to_stop_and_to_repeat(spark, odd_dir, tmp_path, monkeypatch):
+    deliveries = read_table(spark, odd_dir, "invoice_deliveries")
+    silver = SilverStore(spark, str(tmp_path))
+    silver.merge(0, deliveries.where("record_id % 4 = 0"))
+    # From here on, the first batch counts as the work of an earlier run.
+    earlier = set(tmp_path.rglob("*.parquet"))
+    filesystem._MADE_IN_THIS_RUN.difference_update({str(file.parents[1]) for file in earlier})
+    silver.merge_backlog(deliveries.withColumn("batch", F.col("record_id") % 3 + 1))
+    lines = rows_of(silver.lines())
+
+    with monkeypatch.context() as patch, pytest.raises(LoadMismatchError):
+        write = batches.AppendTable._write
+        patch.setitem(vars(silver.table), "_write", lambda rows, *span: write(silver.table, rows.limit(5), *span))
+        silver.compact()
+    assert_rows(silver.lines(), lines)
+
+    left = silver.compact()
+    assert_rows(silver.lines(), lines)
+    assert left and all(file.exists() for file in earlier)
+    live = set(silver.lines().inputFiles())
+    assert all(f"file://{file}" in live for file in tmp_path.glob("segment=backlog*/*/*.parquet"))
+    silver.compact()
+    silver.merge(9, deliveries)
+    assert set(silver.lines().inputFiles()) == live

@@ -13,11 +13,12 @@ from tallyhouse.plans.retail_refresh import RetailRefresh, dataset_totals, publi
 from tallyhouse.plans.sql import RETAIL_FULL_REFRESH
 from tallyhouse.registry import QUERIES
 from tallyhouse.retail import gold, sql
-from tallyhouse.sources.layers import is_stored, read_layer
+from tallyhouse.sources.jdbc import embedded_database
+from tallyhouse.sources.layers import read_layer
 from tallyhouse.sources.scratch import unique_name
 from tallyhouse.sources.tables import read_table, table_path
 from tests import odd_data
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -31,14 +32,20 @@ def run(lake: Lake, command: str, *arguments: str) -> int:
 
 def test_a_stopped_refresh_serves_the_old_tables_until_it_is_resumed(spark, lake, odd_dir, tmp_path, capsys):
     assert run(lake, "retail-refresh", "--source", table_path(odd_dir, "invoice_files")) == 0
-    old_totals = [row for row in run_sql(RETAIL_FULL_REFRESH, odd_dir)[1] if row[0] != "bronze_ingest"]
-
-    daily = tmp_path / "lake" / "gold" / "daily_metrics"
-    old_files = set(daily.iterdir())
-    export = read_table(spark, odd_dir, "invoice_lines")
-    with pytest.raises(RunStoppedError):
-        RetailRefresh(lake, export, marts_at_once=1, should_stop=lambda: set(daily.iterdir()) != old_files).run()
-    assert_rows(dataset_totals(lake).where("dataset != 'bronze_ingest'"), old_totals)
+    old_totals = run_sql(RETAIL_FULL_REFRESH, odd_dir)[1]
+
+    idle = tmp_path / "lake" / "green" / "gold"
+    daily, export = idle / "daily_metrics", read_table(spark, odd_dir, "invoice_lines")
+    stops = {False: daily.exists, True: lambda: len(list(idle.glob("*/_SUCCESS"))) == len(gold.MARTS)}
+    for resume, should_stop in stops.items():
+        with pytest.raises(RunStoppedError):
+            RetailRefresh(lake, export, marts_at_once=1, should_stop=should_stop).run(resume=resume)
+        new_catalog = Lake(spark, lake.root, unique_name("test"))
+        new_catalog.warehouse.attach()
+        for view in (lake, new_catalog):
+            assert_rows(dataset_totals(view), old_totals)
+        exported = gold.control_totals(gold.read_gold(spark, lake.gold), "mart")
+        assert_rows(exported, [row for row in old_totals if row[0] in gold.MARTS])
 
     finished_files = set(daily.iterdir())
     assert run(lake, "retail-refresh", "--source", "no longer needed", "--resume") == 0
@@ -47,6 +54,11 @@ def test_a_stopped_refresh_serves_the_old_tables_until_it_is_resumed(spark, lake
         table = lake.warehouse.table(name).drop("ingested_at", "source_file", "processed_at")
         assert_rows(table, run_sql(getattr(sql, name.upper()), odd_dir)[1])
 
+    assert lake.warehouse.table(gold.LINES_TABLE).inputFiles() == read_layer(spark, lake.silver).inputFiles()
+
+    database = embedded_database(spark)
+    assert run(lake, "export-database", "--url", database.url, "--with-lines") == 0
+    assert_rows(database.read_table(spark, gold.LINES_TABLE, "invoice_ts"), rows_of(read_layer(spark, lake.silver)))
     assert run(lake, "report", "top_countries", "--output", str(tmp_path / "top")) == 0
     assert_rows(read_layer(spark, str(tmp_path / "top")), run_sql(sql.TOP_COUNTRIES, odd_dir)[1])
     assert run(lake, "export-csv") == 0
@@ -65,11 +77,11 @@ def test_a_missing_source_fails_and_publishes_nothing(lake, tmp_path, capsys):
         publish_tables(lake)
 
 
-def test_a_stop_file_stops_a_refresh(spark, lake, odd_dir, tmp_path):
+def test_a_stop_file_stops_a_refresh(lake, odd_dir, tmp_path):
     (tmp_path / "stop").touch()
     source = table_path(odd_dir, "invoice_files")
     assert run(lake, "retail-refresh", "--source", source, "--stop-file", str(tmp_path / "stop")) == 1
-    assert not is_stored(spark, lake.bronze)
+    assert not list(tmp_path.rglob("*.parquet"))
 
 
 def test_the_lighter_refresh_keeps_null_groups_and_both_spellings(spark, lake, tmp_path):
@@ -103,13 +115,17 @@ def test_the_passenger_refresh_replaces_its_tables_and_reports_its_fills(lake, t
     )
     figures = json.loads(Path(lake.cleaning_report).read_text())
     assert figures == {"fill_values": {"age": 19.5, "embarked": "K"}, "rows_before": 3, "rows_after": 2}
+    assert ("sex", "male", 0, 1) in rows_of(read_layer(lake.spark, f"{lake.gold}/survival_rates"))
+    database = embedded_database(lake.spark)
+    assert [run(lake, "export-passengers", "--url", database.url) for _ in range(2)] == [0, 0]
+    assert database.read_table(lake.spark, "passenger_features").count() == 2
 
 
 def test_any_csv_file_can_be_profiled(tmp_path, capsys):
-    (tmp_path / "sizes.csv").write_text("name,width (cm)\nmug,8\ntray,\n")
+    (tmp_path / "sizes.csv").write_text("copies,`Rim`.Width (cm)\nmug,8.5\ntray,\n")
     assert main(["profile", "--source", str(tmp_path / "sizes.csv")]) == 0
     shown = capsys.readouterr().out
-    assert "width (cm)" in shown and "87.5" in shown
+    assert "`Rim`.Width (cm)" in shown and "87.5" in shown
 
 
 def test_queries_can_be_listed_and_run(odd_dir, tmp_path, capsys):

@@ -8,13 +8,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import BatchOrderError, JobError, LoadMismatchError, MissingInputError
-from tallyhouse.sources import scratch
+from tallyhouse.sources import layers, scratch
 from tallyhouse.sources.batches import AppendTable, UpsertTable, is_new_batch
 from tallyhouse.sources.catalog import Warehouse
+from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.sources.layers import read_layer, replace_layer, verify_count
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 WRITE_FAILURES = (Py4JJavaError, PySparkException)
 
@@ -123,18 +124,81 @@ def test_values_reach_a_database_unchanged(strained):
     database = embedded_database(strained)
     for _ in range(2):
         database.replace_table("sample", df)
-    assert_rows(database.read_table(strained, "sample", preferTimestampNTZ="true"), rows)
+    assert_rows(database.read_table(strained, "sample"), rows)
     assert_rows(database.totals(strained, "sample", "revenue"), [(2, -1234567.891)])
 
 
-def test_rows_doubled_by_a_repeated_task_are_loaded_again(spark, monkeypatch):
-    load, loads = Database._load, []
+def doubling_database(spark, times: int) -> Database:
+    """A database whose first loads write every row twice, as repeated tasks would."""
+    loads = []
 
-    def doubled_at_first(database, name, rows):
-        loads.append(name)
-        return load(database, name, rows.union(rows) if len(loads) == 1 else rows)
+    class Doubling(Database):
+        def _load(self, name, rows):
+            loads.append(name)
+            return super()._load(name, rows.union(rows) if len(loads) <= times else rows)
 
-    monkeypatch.setattr(Database, "_load", lambda *args: doubled_at_first(*args) if args[1] == "twice" else load(*args))
-    database = embedded_database(spark)
-    database.replace_table("twice", spark.range(3))
-    assert database.read_table(spark, "twice").count() == 3
+    return Doubling(embedded_database(spark).url)
+
+
+def test_rows_doubled_by_a_repeated_task_are_loaded_again(spark):
+    database = doubling_database(spark, times=1)
+    database.replace_table("numbers", spark.range(3))
+    assert database.read_table(spark, "numbers").count() == 3
+
+
+def test_a_failed_export_leaves_the_databases_table_alone(spark):
+    faulty = doubling_database(spark, times=2)
+    sound = Database(faulty.url)
+    sound.replace_table("numbers", spark.range(5))
+    with pytest.raises(LoadMismatchError):
+        faulty.replace_table("numbers", spark.range(2))
+    assert_rows(sound.read_table(spark, "numbers", split_by="id"), rows_of(spark.range(5)))
+    assert rows_of(sound.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("NUMBERS",)]
+    sound.replace_table("numbers", spark.range(1).selectExpr("id", "'new' AS added"))
+    assert_rows(sound.read_table(spark, "numbers"), [(0, "new")])
+
+
+def test_a_miscounted_load_reaches_no_catalog(spark, tmp_path, monkeypatch):
+    first, second = (Warehouse(spark, scratch.unique_name("test"), str(tmp_path)) for _ in range(2))
+    first.publish({"sound": spark.range(5), "miscounted": spark.range(5)})
+
+    def lose_a_row(what: str, expected: int, actual: int) -> None:
+        verify_count(what, expected=expected, actual=actual - what.endswith("miscounted.green"))
+
+    monkeypatch.setattr(layers, "verify_count", lose_a_row)
+    with pytest.raises(LoadMismatchError):
+        first.publish({"sound": spark.range(2), "miscounted": spark.range(2)})
+    for warehouse in (first, second.attach()):
+        assert_rows(warehouse.inventory(), [("sound", 5, 1), ("miscounted", 5, 1)])
+
+
+def test_many_batches_leave_a_bounded_number_of_folders(spark, tmp_path):
+    appended = AppendTable(spark, f"{tmp_path}/appended", max_small_files=3)
+    upserted = UpsertTable(spark, f"{tmp_path}/upserted", ["key"], max_changes=3)
+    for batch_id in range(16):
+        row = spark.range(batch_id, batch_id + 1, numPartitions=1).selectExpr("id % 2 AS key", "id")
+        assert rows_of(appended.append(batch_id, row)) == [(batch_id % 2, batch_id)]
+        upserted.upsert(batch_id, row)
+    assert_rows(appended.read().select("id", "batch"), [(number, number) for number in range(16)])
+    assert_rows(upserted.read(), [(0, 14), (1, 15)])
+    assert appended.batches() == upserted.batches() == list(range(16))
+    for table in tmp_path.iterdir():
+        assert len(list(table.glob("*=*"))) <= 8 and len(list(table.glob("_commits/*.json"))) <= 8
+
+
+@pytest.mark.parametrize("hint", ["", "1", "99"])
+def test_the_latest_commit_is_found_whatever_the_hint_says(spark, tmp_path, hint):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(3):
+        log.commit({"number": number})
+    (tmp_path / "latest").write_text(hint)
+    assert log.latest() == {"number": 2}
+
+
+def test_a_scope_frees_its_intermediate_tables(spark):
+    with scratch.scratch_scope() as kept:
+        step = scratch.materialize(spark.range(3))
+        kept.append(scratch.materialize(step.where("id > 0")))
+    assert kept[0].count() == 2
+    with pytest.raises(WRITE_FAILURES):
+        step.count()

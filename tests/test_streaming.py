@@ -103,3 +103,21 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
         assert main(["stream", "bronze", "--source", str(inbox), "--output", output]) == 0
     log = AppendTable(spark, f"{output}/load_log").read().drop("file_id", "batch")
     assert_rows(log, [("first one.csv", 1, 0, 2), ("second.csv", 0, 1, 0)])
+
+
+def test_a_watched_file_is_read_split_by_split(spark, tmp_path):
+    records = [f"{number},A,mug,{'two' if number % 100 == 0 else 1}" for number in range(2, 1000)]
+    (tmp_path / "inbox/depot").mkdir(parents=True)
+    (tmp_path / "inbox/depot/large.csv").write_text("\n".join([odd_data.INVOICE_HEADER, *records, "x," * 21_000]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    job, tasks = layers.bronze_stream(layers.watch_folder(session, f"{tmp_path}/inbox"), f"{tmp_path}/bronze"), []
+
+    def store_batch(batch, batch_id):
+        tasks.append(batch.selectExpr("spark_partition_id()").distinct().count())
+        job.store_batch(batch, batch_id)
+
+    assert_rows(replace(job, store_batch=store_batch).drain().drop("file_id"), [("large.csv", 989, 10, 989)])
+    rejected = layers.bronze_records(spark, f"{tmp_path}/bronze").read().where("status = 'rejected'")
+    assert_rows(rows_of(rejected, "line_no"), zip(range(100, 1001, 100)))
+    assert tasks[0] >= 3
