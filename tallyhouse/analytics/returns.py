@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import elapsed_days, month_key, month_start
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.timelines import asof_join
 from tallyhouse.retail.reports import gross_and_returned, return_rate_pct
 from tallyhouse.retail.silver import known_customers
@@ -55,10 +54,8 @@ def returns_by_sale_month(lines: DataFrame) -> DataFrame:
         .where("stock_code IS NOT NULL AND invoice_ts IS NOT NULL AND quantity != 0")
         .select(*HOLDING, "invoice_ts", month_start("invoice_ts").alias("month"), "quantity")
     )
-    with_returns = lookup(moves, moves.where("quantity < 0").select(HOLDING).distinct(), HOLDING, "left_semi")
-    sold = moves.where("quantity > 0").selectExpr("stock_code", "month", "quantity AS sold", "0L AS taken_back")
     return (
-        sold.unionByName(_units_taken_back(with_returns), allowMissingColumns=True)
+        _units_taken_back(moves)
         .groupBy("stock_code", "month")
         .agg(F.sum("sold").alias("sold_units"), F.sum("taken_back").alias("returned_units"))
         .select("stock_code", month_key("month").alias("sale_month"), "sold_units", "returned_units")
@@ -66,7 +63,7 @@ def returns_by_sale_month(lines: DataFrame) -> DataFrame:
 
 
 def _units_taken_back(moves: DataFrame) -> DataFrame:
-    """How many of each holding's units of each month were returned.
+    """How many units each holding bought in each month, and how many of those were returned.
 
     No queue is needed. The units that found no earlier sale equal the deepest dip of the running balance
     below zero, and all other returns use up the oldest units. The dip is found month by month, so the only
@@ -90,8 +87,5 @@ def _units_taken_back(moves: DataFrame) -> DataFrame:
         }
     )
     charged = F.sum(F.expr("sold - net")).over(holding) + F.least(F.min("low").over(holding), F.lit(0))
-    return (
-        running.withColumn("charged", charged)
-        .where("sold > 0 AND charged > sold_before")
-        .selectExpr("stock_code", "month", "least(sold, charged - sold_before) AS taken_back")
-    )
+    taken_back = F.least("sold", F.greatest(charged - F.col("sold_before"), F.lit(0)))
+    return running.select("stock_code", "month", "sold", taken_back.alias("taken_back")).where("sold > 0")

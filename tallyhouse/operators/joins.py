@@ -26,8 +26,14 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     The table is stored first. Spark then knows its true size and broadcasts it only if it is under the
     session's threshold. Otherwise both sides are shuffled right before the join, which is the one shape in
     which adaptive execution splits a hot key; joined straight from an aggregate, the key stays in one task.
+
+    Spark also declines to split a key if a later step could reuse the join's partitioning. The join is therefore made
+    on copies of the keys, which no later step sees.
     """
-    return facts.join(materialize(table), list(keys), how)
+    copies = {f"_key_{number}": key for number, key in enumerate(keys)}
+    stored = materialize(table).withColumnsRenamed({key: copy for copy, key in copies.items()})
+    keyed = facts.select(*[F.col(key).alias(copy) for copy, key in copies.items()], "*")
+    return keyed.join(stored, list(copies), how).drop(*copies)
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: Column | int = 64, limit: int = IN_MEMORY_LIMIT_BYTES) -> DataFrame:

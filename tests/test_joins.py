@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.returns import returns_by_sale_month
 from tallyhouse.operators import joins
 from tallyhouse.operators.timelines import asof_join, validity_periods
 from tallyhouse.sources.layers import replace_layer
@@ -19,6 +20,7 @@ def random_time(random: Random) -> datetime | None:
 
 def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
@@ -26,6 +28,29 @@ def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
     joined = joins.lookup(facts, facts.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
+    regrouped = joined.groupBy("key", "payload").agg(F.sum("count"))
+    assert regrouped.collect() and "skew=true" in plan_of(regrouped)
+
+
+def test_a_hot_holding_is_spread_over_tasks_without_any_skew_handling(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = session.range(50_000, numPartitions=8).selectExpr(
+        "if(id % 5 > 0, 7, id + 8) AS customer_id",
+        "'A' AS stock_code",
+        "timestampadd(MINUTE, int(id * 20), timestamp_ntz '2022-01-01') AS invoice_ts",
+        "if(id % 9 = 0, -1, 2) AS quantity",
+    )
+    found = returns_by_sale_month(lines)
+    shuffles, node = [], found._jdf.queryExecution().executedPlan()
+    while node.children().size():
+        assert node.children().size() == 1
+        if node.nodeName() == "Exchange":
+            shuffles.append([len(rows) for rows in node.execute().toJavaRDD().glom().collect()])
+        node = node.children().head()
+    assert sum(shuffles[-1]) == 50_000
+    assert max(map(max, shuffles)) < 40_000 / 2
 
 
 def test_table_wide_values_need_no_join(spark):
