@@ -44,7 +44,7 @@ def invoice_signals(lines: DataFrame) -> DataFrame:
 
 
 def score_invoices(lines: DataFrame) -> DataFrame:
-    """Every invoice with a z-score per signal, their joint length as `score`, and the main one as `reason`.
+    """Every invoice with a z-score per signal, their joint length as `score`, and a `reason` if one stands out.
 
     An invoice is compared with the customer's other invoices, and extreme ones among those are clipped, so that
     neither it nor its cancellation can hide by widening the baseline. `lines` is read twice.
@@ -63,10 +63,10 @@ def score_invoices(lines: DataFrame) -> DataFrame:
 
 
 def _reason() -> Column:
-    """The strongest signal. The value follows from the others, so it is named only if none of them stands out."""
+    """The strongest signal that stands out, if any. The value follows from the others, so it is named last."""
     causes = [F.expr(f"struct(abs({name}_z) AS strength, '{name}' AS name)") for name in SIGNALS if name != "value"]
     cause = F.greatest(*causes)
-    return F.when(cause["strength"] >= F.least(F.abs("value_z"), F.lit(_STANDS_OUT)), cause["name"]).otherwise("value")
+    return F.when(cause["strength"] >= _STANDS_OUT, cause["name"]).when(F.abs("value_z") >= _STANDS_OUT, "value")
 
 
 def _standardised(invoices: DataFrame) -> DataFrame:

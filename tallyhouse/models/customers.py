@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import JobError
 from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.models.training import fit_linear_model, open_probability, role
 from tallyhouse.operators.joins import attach_global
@@ -14,6 +15,7 @@ from tallyhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 90
 CLUSTERS = 4
+MAX_CLUSTER_STEPS = 300
 
 _TRAINING = "role = 'train'"
 
@@ -127,10 +129,13 @@ def cluster_customers(customers: DataFrame, k: int = CLUSTERS, attempts: int = 3
 
     def attempt(seed: int) -> KMeansModel:
         # The block solver fails on fewer than k distinct points; the row solver returns fewer clusters.
-        return KMeans(k=k, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+        return KMeans(k=k, seed=seed, maxIter=MAX_CLUSTER_STEPS, tol=0.01, solver="row").fit(points)
 
     fits = run_concurrently(points.sparkSession, attempt, range(attempts))
-    model = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
+    settled = [fit for fit in fits.values() if fit.summary.numIter < MAX_CLUSTER_STEPS]
+    if not settled:
+        raise JobError(f"The clusters did not settle within {MAX_CLUSTER_STEPS} steps")
+    model = min(settled, key=lambda fit: fit.summary.trainingCost)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda index: -centres[index][-1])
     cluster = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int").alias("cluster")

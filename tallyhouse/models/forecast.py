@@ -1,24 +1,31 @@
-"""Daily revenue per country, forecast as its usual share of a day's trade times the trade to expect.
+"""Daily revenue per country, forecast as its share of a day's trade times the trade to expect.
 
-Medians are used throughout: they minimise the absolute error, and a bulk order or its cancellation does not
-move them. They are cheap here, since no group has more rows than a year has days. Each forecast is thus a
-typical day; added up, they fall short of the total to expect.
+Every day of the history counts, with a weight that halves as it ages. The weekly rhythm and the current level are
+pooled over all countries, so a country with a single line is forecast too.
+
+Amounts far above a country's typical day are damped logarithmically, so that a bulk order or its cancellation cannot
+decide. That keeps the absolute error low; added up, the forecasts fall somewhat short of the total to expect.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of, weekday_number
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.operators.joins import attach_global
 from tallyhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 
-# How far back each part looks: the weekly rhythm in calendar days, the others in days with trade.
-RHYTHM_DAYS = 364
-SHARE_TRADING_DAYS = 90
-LEVEL_TRADING_DAYS = 14
+# After how many days a day counts half: for the weekly rhythm, a country's share and the level of trade.
+RHYTHM_HALF_LIFE = 364
+SHARE_HALF_LIFE = 182
+LEVEL_HALF_LIFE = 14
+
+# Up to about this many times a country's typical amount, an amount counts in full.
+UNDAMPED_MULTIPLE = 3
+# Imagined days of the amount that is typical of all countries, which steady the mean of a small one.
+_POOLED_DAYS = 1
 
 
 def daily_country_revenue(lines: DataFrame) -> DataFrame:
@@ -37,44 +44,47 @@ def backtest(daily: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
 def forecast(daily: DataFrame, horizon_days: int = HORIZON_DAYS, held_out_days: int = 0) -> DataFrame:
     """A forecast per country for the days after the history, which ends `held_out_days` before the last date."""
     end = daily.select(F.date_sub(F.max("sale_date"), held_out_days).alias("last_day"))
-    history = attach_global(daily, end).where("sale_date <= last_day")
-    business = materialize(_trading_days(history))
-
-    level = business.where(f"recency <= {LEVEL_TRADING_DAYS}").selectExpr("median(trade / usual_trade) AS level")
-    weekdays = attach_global(business.select("weekday", "usual_trade").distinct(), level)
-    countries = history.select("country", "last_day").distinct().join(_shares(history, business), "country", "left")
-    days = countries.selectExpr("*", f"explode(sequence(last_day + 1, last_day + {horizon_days})) AS sale_date")
-    expected = days.withColumn("weekday", weekday_number("sale_date")).join(weekdays, "weekday", "left")
-    return expected.selectExpr("country", "sale_date", "coalesce(share * level * usual_trade, 0) AS forecast")
-
-
-def _trading_days(history: DataFrame) -> DataFrame:
-    """The last year's days with positive `trade`, their weekday's usual_trade, and their recency from 1.
-
-    A weekday on which the business is shut more often than open is left out, and so is forecast as 0.
-    """
-    days = (
-        history.where(f"datediff(last_day, sale_date) < {RHYTHM_DAYS}")
-        .groupBy("sale_date", weekday_number("sale_date").alias("weekday"))
-        .agg(F.sum("revenue").cast("double").alias("trade"))
-        .where("trade > 0")
-    )
-    weekday = Window.partitionBy("weekday")
-    return (
-        days.withColumns({"usual_trade": F.median("trade").over(weekday), "times_open": F.count("*").over(weekday)})
-        .withColumn("most_often", F.max("times_open").over(Window.partitionBy()))
-        .where("times_open * 2 >= most_often")
-        .withColumn("recency", F.row_number().over(Window.orderBy(F.desc("sale_date"))))
+    history = materialize(_damped(attach_global(daily, end).where("sale_date <= last_day")))
+    days = _shares(history).selectExpr("*", f"explode(sequence(last_day + 1, last_day + {horizon_days})) AS sale_date")
+    expected = days.withColumn("weekday", weekday_number("sale_date")).join(_trade(history), "weekday", "left")
+    return expected.selectExpr("country", "sale_date", "coalesce(share * trade, 0) AS forecast")
+
+
+def _weight(half_life: int) -> Column:
+    return F.pow(0.5, F.datediff("last_day", "sale_date") / half_life)
+
+
+def _damped(history: DataFrame) -> DataFrame:
+    """Add the country's `typical` amount, a geometric mean, and the damped `amount`. A country has a row a day."""
+    typical = F.exp(F.avg(F.log1p(F.abs("revenue"))).over(Window.partitionBy("country")))
+    scale = UNDAMPED_MULTIPLE * F.col("typical")
+    return history.withColumn("typical", typical).withColumn("amount", scale * F.asinh(F.col("revenue") / scale))
+
+
+def _trade(history: DataFrame) -> DataFrame:
+    """The `trade` to expect on each weekday: its usual trade, with idle days as 0, times the current level."""
+    calendar = history.groupBy("last_day").agg(F.min("sale_date").alias("first_day"))
+    calendar = calendar.selectExpr("last_day", "explode(sequence(first_day, last_day)) AS sale_date", "0D AS amount")
+    days = calendar.unionByName(history.select(calendar.columns)).groupBy("last_day", "sale_date").sum("amount")
+    trade, slow, quick = F.col("sum(amount)"), _weight(RHYTHM_HALF_LIFE), _weight(LEVEL_HALF_LIFE)
+    weekdays = days.groupBy(weekday_number("sale_date").alias("weekday")).agg(
+        F.greatest(ratio(F.sum(slow * trade), F.sum(slow)), F.lit(0.0)).alias("usual"),
+        F.sum(quick * trade).alias("lately"),
+        F.sum(quick).alias("weight"),
     )
+    week = Window.partitionBy()
+    level = ratio(F.sum("lately").over(week), F.sum(F.col("usual") * F.col("weight")).over(week))
+    return weekdays.select("weekday", (F.col("usual") * F.greatest(level, F.lit(0.0))).alias("trade"))
 
 
-def _shares(history: DataFrame, business: DataFrame) -> DataFrame:
-    """Each country's median `share` of a trading day, where the days without a line of its own count as 0."""
-    recent = business.where(f"recency <= {SHARE_TRADING_DAYS}")
-    shares = (
-        history.join(recent, "sale_date")
-        .groupBy("country")
-        .agg(F.sort_array(F.collect_list(F.expr("revenue / trade")), asc=False).alias("largest_first"))
+def _shares(history: DataFrame) -> DataFrame:
+    """Each country's `share`: how often it trades times its mean amount, both weighted by age."""
+    weight = _weight(SHARE_HALF_LIFE)
+    countries = history.groupBy("country", "last_day").agg(
+        F.sum(weight).alias("days"), F.sum(weight * F.col("amount")).alias("amount"), F.max("typical").alias("typical")
     )
-    middle = recent.selectExpr("int((count(*) - 1) div 2) AS middle")
-    return attach_global(shares, middle).selectExpr("country", "greatest(get(largest_first, middle), 0) AS share")
+    pooled = attach_global(countries, countries.selectExpr("exp(avg(ln(typical))) AS pooled"))
+    mean = f"(greatest(amount, 0) + {_POOLED_DAYS} * pooled) / (days + {_POOLED_DAYS})"
+    volumes = materialize(pooled.selectExpr("country", "last_day", f"days * {mean} AS volume"))
+    shared = attach_global(volumes, volumes.selectExpr("sum(volume) AS all_volume"))
+    return shared.select("country", "last_day", ratio("volume", "all_volume").alias("share"))

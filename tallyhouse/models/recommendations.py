@@ -1,69 +1,91 @@
-"""Item-to-item recommendations: products that often share a basket with what a customer already buys.
+"""Recommendations from a customer's taste for groups of products, times a product's popularity within its group.
 
-Customers are never set against the whole catalogue. The work grows with their purchases and the products
-linked to those, and best sellers fill the places that are left.
+The groups are learned from the baskets, and every purchase counts for groups, tastes and popularity alike. Products
+are never paired, and customers are never set against the whole catalogue, so the work grows with the purchases.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.baskets import basket_memberships
 from tallyhouse.operators.frames import count_up
-from tallyhouse.operators.itemsets import frequent_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals, top_k_per_group
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure, materialize_result, release
 
-# Two products are linked if they share this many baskets and their sets of baskets have this cosine similarity.
-MIN_SHARED_BASKETS = 5
-MIN_SIMILARITY = 0.1
+GROUPING_STEPS = 4
+POPULARITY_HALF_LIFE_DAYS = 90
 
-# Imagined baskets without the partner, which temper the confidence of a rare product's links.
-_PRIOR_BASKETS = 10
+# Imagined purchases that follow everybody's taste, which temper the taste of a customer with few of their own.
+PRIOR_PURCHASES = 10
 
 _HOLDING = ["customer_id", "stock_code"]
+# Decimals add up the same in any order, which keeps ties and thus the lists repeatable.
+_EXACT = "decimal(24,12)"
 
 
-def product_links(history: DataFrame) -> DataFrame:
-    """For each stock_code, the `linked` codes with the `confidence` that a basket holding it holds them too."""
-    pairs = frequent_pairs(basket_memberships(history), MIN_SHARED_BASKETS)
-    similar = pairs.where(f"baskets >= {MIN_SIMILARITY} * sqrt(anchor_baskets) * sqrt(partner_baskets)")
-    both_ways = "stack(2, anchor, partner, anchor_baskets, partner, anchor, partner_baskets)"
-    return similar.selectExpr("baskets", f"{both_ways} AS (stock_code, linked, own_baskets)").selectExpr(
-        "stock_code", "linked", f"baskets / (own_baskets + {_PRIOR_BASKETS}) AS confidence"
-    )
+def product_groups(history: DataFrame, steps: int = GROUPING_STEPS) -> DataFrame:
+    """Each stock_code's `group`, by label propagation between products and baskets.
+
+    Every product starts as a group. In each step a basket takes the group that it holds most of beyond chance, and a
+    product the group that its baskets take most often beyond chance. One that was only ever bought alone stays alone.
+    """
+    baskets = history.select(F.xxhash64("customer_id", "invoice_no").alias("basket"), "stock_code").distinct()
+    baskets, found = materialize_and_measure(baskets, purchases=F.count("*"))
+    shares = baskets.groupBy("stock_code").agg((F.count("*") / found["purchases"]).cast(_EXACT).alias("share"))
+    products = materialize(shares.selectExpr("*", "stock_code AS group"))
+    sizes = baskets.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+    accompanied = materialize(lookup(baskets, sizes, ["basket"]))
+    for _ in range(steps):
+        superseded, products = products, materialize_result(_regrouped, products, accompanied)
+        release(superseded)
+    release(baskets, accompanied)
+    return products.select("stock_code", "group")
 
 
 def recommend(history: DataFrame, k: int = 10) -> DataFrame:
-    """For each customer, `k` codes of the history that they have not bought, with position and score.
+    """For each customer, the `k` best codes of the history that they have not bought, with position and score.
 
-    Linked products score from 0 up. Best sellers that only fill up a list score between -1 and 0.
+    Purchases have their `age` in days. Someone who bought n codes of a chart finds their best `k` others among its
+    first n + k, so only those are looked at: in the chart of each group they bought from, and in the overall one.
     """
-    bought = materialize(history.where("stock_code IS NOT NULL").groupBy(_HOLDING).agg(F.count("*").alias("times")))
-    votes = (
-        lookup(bought, product_links(history), ["stock_code"])
-        .groupBy("customer_id", F.col("linked").alias("stock_code"))
-        # Decimals add up the same in any order, which keeps ties and thus the lists repeatable.
-        .agg(F.expr("double(sum(CAST(log1p(times) * confidence AS decimal(8,6)))) AS score"))
-    )
-    linked = materialize(_best(votes.join(bought, _HOLDING, "left_anti"), k).drop("position"))
-    ranked = _best(linked.unionByName(_best_sellers(bought, linked, k)), k)
+    history = history.where("stock_code IS NOT NULL")
+    holdings = history.groupBy(_HOLDING).agg(F.min("age").alias("age"))
+    bought = materialize(holdings.join(product_groups(history), "stock_code"))
+    weight = F.pow(0.5, F.col("age") / POPULARITY_HALF_LIFE_DAYS).cast(_EXACT)
+    products = bought.groupBy("stock_code", "group").agg(F.sum(weight).alias("popularity"))
+    charts = materialize(_charted(_charted(products, [], "overall"), ["group"], "in_group"))
+
+    tastes = count_up(bought.groupBy("customer_id", "group").count(), f"count + {k}", "in_group_place")
+    by_taste = tastes.join(charts, ["group", "in_group_place"])
+    anyone = count_up(bought.groupBy("customer_id").count(), f"count + {k}", "overall_place")
+    by_popularity = anyone.withColumn("count", F.lit(0)).join(charts, "overall_place")
+    score = F.max(F.col("count") * F.col("in_group_share") + PRIOR_PURCHASES * F.col("overall_share"))
+    offers = by_taste.unionByName(by_popularity).groupBy(_HOLDING).agg(score.alias("score"))
+    unbought = offers.join(bought, _HOLDING, "left_anti")
+    ranked = top_k_per_group(unbought, ["customer_id"], [F.desc("score"), "stock_code"], k)
     return ranked.select("customer_id", "position", "stock_code", "score")
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(candidates, ["customer_id"], [F.desc("score"), "stock_code"], k)
-
-
-def _best_sellers(bought: DataFrame, linked: DataFrame, k: int) -> DataFrame:
-    """For customers with fewer than `k` linked products, enough of the most widely bought ones that are new to them.
-
-    Someone who bought n codes finds at least `k` others among the first n + k, so no more are looked at.
-    """
-    buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    charts = running_totals(buyers, [], [F.desc("buyers"), "stock_code"], {"codes": F.lit(1)})
-    taken = bought.unionByName(linked, allowMissingColumns=True)
-    lists = taken.groupBy("customer_id").agg(F.count("times").alias("owned"), F.count("score").alias("filled"))
-    places = count_up(lists.where(f"filled < {k}"), f"owned + {k}", "place")
-    offers = lookup(places, charts.selectExpr("stock_code", "codes_before + 1 AS place"), ["place"])
-    return offers.join(taken, _HOLDING, "left_anti").selectExpr(*_HOLDING, "1 / (place + 1) - 1 AS score")
+def _regrouped(products: DataFrame, baskets: DataFrame) -> DataFrame:
+    group_shares = products.groupBy("group").agg(F.sum("share").cast("double").alias("group_share"))
+    labelled = lookup(baskets, lookup(products, group_shares, ["group"]), ["stock_code"])
+    held = labelled.groupBy("basket", "size", "group", "group_share").count()
+    excess = "if(count > 1, count - 1 - (size - 1) * group_share, 0)"
+    leader = F.expr(f"max(struct({excess}, group_share, group, CAST(count / size AS {_EXACT}) AS weight)) AS leader")
+    leaders = held.groupBy("basket").agg(leader).select("basket", "leader.group", "leader.weight")
+    votes = lookup(baskets, leaders, ["basket"]).groupBy("stock_code", "group").agg(F.sum("weight").alias("votes"))
+    votes, found = materialize_and_measure(votes, votes=F.sum("votes"))
+
+    by_chance = votes.groupBy("group").agg((F.sum("votes") / float(found["votes"] or 1)).alias("chance"))
+    own_votes = votes.groupBy("stock_code").agg(F.sum("votes").alias("own"))
+    compared = lookup(lookup(votes, own_votes, ["stock_code"]), by_chance, ["group"])
+    chosen = compared.groupBy("stock_code").agg(F.expr("max(struct(votes - own * chance, group)).group AS chosen"))
+    return products.join(chosen, "stock_code", "left").selectExpr("stock_code", "share", "nvl(chosen, group) AS group")
+
+
+def _charted(products: DataFrame, keys: list[str], chart: str) -> DataFrame:
+    """Add each product's `<chart>_place` and `<chart>_share` by popularity among those with the same keys."""
+    amounts = {"codes": F.lit(1), "all": "popularity"}
+    summed = running_totals(products, keys, [F.desc("popularity"), "stock_code"], amounts)
+    share = f"nvl(try_divide(double(popularity), double(all_total)), 0) AS {chart}_share"
+    return summed.selectExpr(*products.columns, f"codes_before + 1 AS {chart}_place", share)

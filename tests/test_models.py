@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallyhouse.models import anomalies, categories, customers, forecast, survival
+from tallyhouse.models import anomalies, categories, customers, forecast, recommendations, survival
 from tallyhouse.retail.inputs import read_clean_lines
 from tallyhouse.retail.silver import clean_lines_with_repeats
 from tallyhouse.retail.sql import CUSTOMER_RFM, over_lines
@@ -184,13 +184,33 @@ def test_the_forecast_beats_the_recent_mean(result):
     assert (found.forecast - found.actual).abs().sum() < (naive - found.actual).abs().sum()
 
 
-def test_the_forecast_learns_the_week_and_ignores_spikes_and_test_days(spark):
+def test_the_forecast_learns_the_week_damps_spikes_and_ignores_test_days(spark):
     week = [100, 120, 110, 130, 90, 0, 40]
-    days = [date(2023, 1, 2) + timedelta(number) for number in range(140)]
-    rows = [("Peru", day, week[day.weekday()] * (9 if day == days[105] or day >= days[-28] else 1)) for day in days]
-    daily = frame(spark, [*rows, ("Lone", days[0], 5)], "country string, sale_date date, revenue decimal(38,3)")
-    expected = [("Peru", day, week[day.weekday()]) for day in days[-28:]] + [("Lone", day, 0) for day in days[-28:]]
-    assert_rows(forecast.backtest(daily).drop("actual"), expected)
+    days = [date(2022, 1, 3) + timedelta(number) for number in range(560)]
+
+    def forecasts(test_days_factor: int) -> dict:
+        factors = {days[490]: 9} | dict.fromkeys(days[-28:], test_days_factor)
+        rows = [("Peru", day, week[day.weekday()] * factors.get(day, 1)) for day in days if week[day.weekday()]]
+        rows += [*[("Small", day, 50) for day in days[:-28:29]], ("Lone", days[0], 5)]
+        daily = frame(spark, rows, "country string, sale_date date, revenue decimal(38,3)")
+        return {(country, day): amount for country, day, _, amount in rows_of(forecast.backtest(daily))}
+
+    found = forecasts(1)
+    assert found == pytest.approx(forecasts(9))
+    monday, *others = [found["Peru", day] for day in days[-7:]]
+    assert others == pytest.approx(week[1:], rel=0.07, abs=2)
+    # The one Monday of nine times the usual amount counts, but undamped it would add about 14.
+    assert 100 < monday < 110
+    assert sum(found["Small", day] for day in days[-28:]) == pytest.approx(50, rel=0.15)
+    assert 0 < sum(found["Lone", day] for day in days[-28:]) < 5
+
+
+def test_a_single_rare_purchase_shapes_the_recommendations(spark):
+    baskets = [(number, number, f"{item} {number % 30}") for number in range(100, 190) for item in ("MUG", "TRAY")]
+    baskets += [(50, 50, "RARE PEN"), (50, 50, "RARE INK"), (51, 51, "RARE PEN"), (52, 52, "MUG 7")]
+    history = frame(spark, baskets, "customer_id long, invoice_no long, stock_code string").withColumn("age", F.lit(0))
+    firsts = dict(rows_of(recommendations.recommend(history, k=1), "customer_id", "stock_code"))
+    assert (firsts[51], firsts[52]) == ("RARE INK", "TRAY 7")
 
 
 def test_planted_ranges_become_the_categories(spark):
@@ -237,6 +257,7 @@ def test_invoices_are_judged_against_their_own_customer(spark):
     lines = sales(spark, [row for rows in [*usual, *planted.values()] for row in rows])
     ranked = rows_of(anomalies.score_invoices(lines).orderBy(F.desc("score")), "invoice_no", "reason")
     assert_rows(ranked[: len(planted)], [(reason, reason) for reason in planted])
+    assert {reason for _, reason in ranked[len(planted) :]} == {None}
 
 
 @results_of("invoice_anomaly_scores")
