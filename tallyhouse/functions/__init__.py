@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column by name as well as by expression."""
     return F.col(column) if isinstance(column, str) else column

@@ -21,12 +21,6 @@ def is_unreadable_timestamp(text: ColumnOrName) -> Column:
     return F.isnotnull(text) & parse_timestamp_lenient(text).isNull()
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Read `M/d/yyyy H:mm` and fail the job on any other text. Null stays null."""
-    failure = F.raise_error(F.format_string("Unreadable date: '%s'", text))
-    return F.when(is_unreadable_timestamp(text), failure).otherwise(parse_timestamp_lenient(text))
-
-
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss`, the form that times have in exported files. Other text gives null."""
     return as_column(text).try_cast("timestamp_ntz")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions import named
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.operators.frames import columns_of_type
 from tallyhouse.operators.ordering import commonest_per_key
@@ -25,13 +26,13 @@ def stamp_processing(df: DataFrame, at: datetime) -> DataFrame:
 
 def count_copies(df: DataFrame) -> DataFrame:
     """Each distinct row, nulls being equal, with its number of `copies`."""
-    return df.groupBy(df.columns).agg(F.count("*").alias("copies"))
+    return df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("copies"))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make NaN a missing value. Spark would otherwise count it and sort it above every number."""
     floats = columns_of_type(df, T.DoubleType, T.FloatType)
-    return df.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
+    return df.withColumns({name: F.when(~F.isnan(named(name)), named(name)) for name in floats})
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -48,13 +49,3 @@ def column_median(df: DataFrame, column: str) -> object:
 def column_mode(df: DataFrame, column: str) -> object:
     """The commonest value of a column, the smallest on ties; None if it has no values."""
     return commonest_per_key(df, [], column).first()["commonest"]
-
-
-def impute_median(df: DataFrame, column: str) -> DataFrame:
-    """Fill a column's nulls with its exact median."""
-    return fill_constants(df, {column: column_median(df, column)})
-
-
-def impute_mode(df: DataFrame, column: str) -> DataFrame:
-    """Fill a column's nulls with its commonest value."""
-    return fill_constants(df, {column: column_mode(df, column)})

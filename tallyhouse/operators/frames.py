@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions import named
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with row_count and column_count."""
@@ -68,7 +70,7 @@ def aggregate_columns(
 ) -> DataFrame:
     """One row per column with column_name and the aggregates `measures(column)`, all in one scan."""
     names = df.columns if columns is None else columns
-    return df.select(labelled_rows("column_name", {name: measures(df[name]) for name in names}))
+    return df.select(labelled_rows("column_name", {name: measures(named(name)) for name in names}))
 
 
 def add_up(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +31,6 @@ def test_lenient_parsing_accepts_one_form_only(strained):
     assert_maps(strained, dates.parse_timestamp_lenient("x"), cases)
 
 
-def test_strict_parsing_passes_nulls_and_names_the_offender(spark):
-    assert_maps(spark, dates.parse_timestamp("x"), {None: None, "1/2/2023 3:04": datetime(2023, 1, 2, 3, 4)})
-    with pytest.raises(PySparkException, match="pending"):
-        assert_maps(spark, dates.parse_timestamp("x"), {"pending": None})
-
-
 def test_calendar_arithmetic_ignores_daylight_saving(strained):
     spans = [("2023-03-11 12:00:00", "2023-03-12 12:00:00"), ("2022-12-31 23:00:00", "2023-01-01 01:00:00")]
     start, end = dates.parse_iso_timestamp("start"), dates.parse_iso_timestamp("end")

@@ -11,7 +11,8 @@ ROWS = [(1.0, "S", None), (2.0, "C", None), (3.0, "S", None), (10.0, "C", None),
 
 def test_imputation_leaves_a_column_without_values_alone(spark):
     df = cleaning.nan_to_null(frame(spark, ROWS, SCHEMA))
-    filled = cleaning.impute_mode(cleaning.impute_mode(cleaning.impute_median(df, "age"), "port"), "unknown")
+    modes = {name: cleaning.column_mode(df, name) for name in ("port", "unknown")}
+    filled = cleaning.fill_constants(df, {"age": cleaning.column_median(df, "age"), **modes})
     assert_rows(filled, [*ROWS[:4], (2.5, "C", None)])
 
 
