@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from tallyhouse.registry import QUERIES
 from tallyhouse.session import build_session
 from tests import odd_data
-from tests.support import QueryResult, plan_of, rows_of
+from tests.plans import PlanRecorder
+from tests.support import QueryResult, rows_of
 
 _QUERIES_AT_ONCE = 6
 
@@ -40,7 +41,10 @@ def strained(spark) -> SparkSession:
 
     Nothing is broadcast and partitions are not merged, so that results must hold across several of them.
     """
-    session = spark.newSession()
+    return _strain(spark.newSession())
+
+
+def _strain(session: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
@@ -56,15 +60,23 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def recorder() -> Iterator[PlanRecorder]:
+    with pytest.MonkeyPatch.context() as patch:
+        yield PlanRecorder(patch)
+
+
 @pytest.fixture(scope="session", autouse=True)
-def start_query(request, spark, strained, odd_dir) -> Iterator[Callable[[str, str], Future]]:
+def start_query(request, spark, recorder, odd_dir) -> Iterator[Callable[[str, str], Future]]:
     """Starts a query on a data set, once. Those that the selected tests need run ahead in the background."""
 
     def run(name: str, data_set: str) -> QueryResult:
         is_odd = data_set == "odd"
         data_dir = odd_dir if is_odd else f"{os.environ['TEST_DATA_DIR']}/{data_set}"
-        df = QUERIES[name](strained if is_odd else spark, data_dir)
-        return QueryResult(name, data_dir, df.dtypes, rows_of(df), plan_of(df))
+        session = _strain(spark.newSession()) if is_odd else spark.newSession()
+        plans = recorder.watch(session)
+        df = QUERIES[name](session, data_dir)
+        return QueryResult(name, data_dir, df.dtypes, rows_of(df), "\n".join(plans))
 
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
     start = cache(lambda name, data_set: pool.submit(run, name, data_set))

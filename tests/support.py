@@ -15,15 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.schemas import TABLES
-from tallyhouse.sources.tables import table_path
-
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 @dataclass(frozen=True)
 class QueryResult:
-    """What a query returned for a data folder, and the plan of its last step."""
+    """What a query returned for a data folder, and the plans of all the steps that it ran."""
 
     name: str
     data_dir: str
@@ -54,10 +51,8 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run DuckDB SQL over the tables of a data folder; returns its columns as (name, type), and its rows."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()

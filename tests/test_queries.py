@@ -4,6 +4,7 @@ from importlib import import_module
 from importlib.util import find_spec
 
 from tallyhouse.registry import QUERIES
+from tallyhouse.sources.scratch import materialize
 from tests.support import QueryResult, assert_rows, results_of, run_sql
 
 
@@ -30,7 +31,17 @@ def test_daily_work_on_sample_data(result):
     assert_agrees_with_its_sql(result)
 
 
+def unscalable_operators(plans: str) -> list[str]:
+    return [name for name in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin") if name in plans]
+
+
 @results_of(*QUERIES, on=["odd"])
-def test_query_needs_neither_python_nor_a_nested_loop(result):
-    for operator in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"):
-        assert operator not in result.plan
+def test_no_step_needs_python_or_a_nested_loop(result):
+    assert result.plan and not unscalable_operators(result.plan)
+
+
+def test_a_cross_join_behind_a_stored_step_would_be_noticed(spark, recorder):
+    session = spark.newSession()
+    plans = recorder.watch(session)
+    materialize(session.range(2).crossJoin(session.range(2).toDF("other"))).collect()
+    assert unscalable_operators(plans[0]) and not unscalable_operators(plans[-1])
