@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.operators.frames import with_column_once
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
@@ -37,7 +38,7 @@ def prefix_examples(
 
     Only the reply is trainable, with its end marker if `train_turn_end`: the code points from loss_start, counted from
     0, up to loss_end. With `keep_unanswered`, a conversation that does not end in a reply gets one more example, with
-    all its turns and an empty loss, so that no turn is lost.
+    all its turns and an empty loss, so that no turn is lost. `is_whole` marks an example that holds every turn.
 
     The input has conv_id, turn, role and text, and every row is a turn, repeated or not. They are ordered by turn with
     null last, then by role and text. A null role or text is empty, and the rows without conv_id are one conversation.
@@ -52,7 +53,7 @@ def prefix_examples(
     shares = shares.selectExpr("conv_id", "text", "slice(cuts, share, per_task) AS cuts", "share")
     spread = shares.repartition("conv_id", "share").drop("share").unionByName(rendered.where(~is_long).drop("per_task"))
     return spread.select("conv_id", "text", F.inline("cuts")).selectExpr(
-        "conv_id", "n_turns", "left(text, turn_end) AS text", "loss_start", "loss_end"
+        "conv_id", "n_turns", "left(text, turn_end) AS text", "loss_start", "loss_end", "is_whole"
     )
 
 
@@ -75,23 +76,26 @@ def trained_text() -> Column:
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """What the examples of each conv_id say when they are read back, to audit a formatted set against its source.
 
-    n_turns and turns_sha256 cover the lines of role and text of the longest example. loss_chars and loss_sha256 cover
+    n_turns and turns_sha256 cover the lines of role and text of the whole example. loss_chars and loss_sha256 cover
     the trained text of all examples in order, and formatted_chars is their total length.
     """
-    lines = F.transform(read_turns("longest"), lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    per_conversation = examples.groupBy("conv_id").agg(
-        F.max_by("text", "n_turns").alias("longest"),
-        F.sort_array(F.collect_list(F.struct("n_turns", trained_text().alias("trained")))).alias("replies"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    turns = with_column_once(examples, "turns", F.when(F.col("is_whole"), read_turns("text")))
+    lines = F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')")
+    summary = F.struct(
+        F.array_size("turns").cast("long").alias("turns"),
+        F.sha2(lines, 256).alias("digest"),
+        F.struct("n_turns", trained_text().alias("trained")).alias("reply"),
+        F.length("text").alias("characters"),
     )
-    parsed = per_conversation.withColumns({"lines": lines, "loss": F.array_join("replies.trained", "")})
-    return parsed.selectExpr(
-        "conv_id",
-        "bigint(size(lines)) AS n_turns",
-        "sha2(array_join(lines, ''), 256) AS turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
-        "formatted_chars",
+    # Summed up first, the examples' texts need not pass through the aggregate.
+    summaries = with_column_once(turns, "summary", summary).select("conv_id", "summary.*")
+    loss = F.array_join(F.sort_array(F.collect_list("reply"))["trained"], "")
+    return summaries.groupBy("conv_id").agg(
+        F.max("turns").alias("n_turns"),
+        F.max("digest").alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sum("characters").alias("formatted_chars"),
     )
 
 
@@ -100,7 +104,7 @@ def _rendered(conversations: DataFrame, trained_role: str, train_turn_end: bool,
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     numbered = conversations.select("conv_id", "turn", role, text).withColumns(
-        {"n_turns": F.row_number().over(in_order).cast("long"), "is_last": F.isnull(F.lead("role").over(in_order))}
+        {"n_turns": F.row_number().over(in_order).cast("long"), "is_whole": F.isnull(F.lead("role").over(in_order))}
     )
     header, closing = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), TURN_END + "\n"
     turns = numbered.withColumn("formatted", F.concat(header, escape("text"), F.lit(closing))).withColumn(
@@ -109,8 +113,8 @@ def _rendered(conversations: DataFrame, trained_role: str, train_turn_end: bool,
     is_reply = F.col("role") == trained_role
     loss_end = F.col("turn_end") - len("\n" if train_turn_end else closing)
     loss_start = F.when(is_reply, F.col("turn_end") - F.length("formatted") + F.length(header)).otherwise(loss_end)
-    cut = F.struct("n_turns", "turn_end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
+    cut = F.struct("n_turns", "turn_end", loss_start.alias("loss_start"), loss_end.alias("loss_end"), "is_whole")
     return turns.groupBy("conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))["formatted"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(is_reply | F.col("is_last") & F.lit(keep_unanswered), cut))).alias("cuts"),
+        F.sort_array(F.collect_list(F.when(is_reply | F.col("is_whole") & F.lit(keep_unanswered), cut))).alias("cuts"),
     )

@@ -23,7 +23,7 @@ from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize_and_measure, release
 
 _STEM_BYTES = range(4, 11)
-_MIN_EVIDENCE = 10.0
+_MIN_EVIDENCE = 5.0
 _STEPS = 300
 _LEARNING_RATE = 0.1
 _WEIGHT_PENALTY = 1e-5

@@ -33,8 +33,8 @@ def test_the_template_and_the_mask(spark):
     rows = [(7, 0, "user", "Hi <|x"), (7, 1, "assistant", "Héllo"), (7, 2, "user", "Bye")]
     text = "<|im_start|>user\nHi <\\|x<|im_end|>\n<|im_start|>assistant\nHéllo<|im_end|>\n"
     turns, start = documents(spark, rows, TURNS), text.index("Héllo")
-    assert_rows(prefix_examples(turns), [(7, 2, text, start, start + 5)])
-    assert_rows(prefix_examples(turns, train_turn_end=True), [(7, 2, text, start, len(text) - 1)])
+    assert_rows(prefix_examples(turns), [(7, 2, text, start, start + 5, False)])
+    assert_rows(prefix_examples(turns, train_turn_end=True), [(7, 2, text, start, len(text) - 1, False)])
 
 
 def test_every_reply_has_an_example_with_all_turns_before_it(strained):

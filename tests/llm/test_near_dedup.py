@@ -54,8 +54,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 
 def test_sample_documents_agree_with_sql(spark):
-    view = f"WITH documents AS (FROM '{sample_dir()}/documents.parquet') FROM ({sql.NEAR_DUPLICATES})"
-    columns, rows = run_sql(view, sample_dir())
+    columns, rows = run_sql(sql.NEAR_DUPLICATES, sample_dir())
     found = queries.near_duplicates(spark, sample_dir())
     assert found.dtypes == columns
     assert_rows(found, rows)
