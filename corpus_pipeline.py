@@ -11,7 +11,7 @@ from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.sources.scratch import materialize_result, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     *selections, (_, write) = STAGES
     docs, superseded = queries.read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in selections:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(stage, spark, docs, sf_dir)
         release(*superseded)
         superseded = [docs]
-    index = materialize(write(spark, docs, sf_dir, output))
+    index = materialize_result(write, spark, docs, sf_dir, output)
     release(docs)
     return index
