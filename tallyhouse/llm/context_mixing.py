@@ -25,10 +25,10 @@ from tallyhouse.llm.words import LOW_BYTES, SPACE, Words, split_at_space
 from tallyhouse.sources.scratch import materialize_and_measure, release
 
 # The predictors' context lengths in bytes, each with the most table segments that it gets at a capacity of 1.
-SEGMENTS_BY_ORDER = {0: 1, 1: 1, 2: 8, 3: 16, 5: 48, 7: 128}
+SEGMENTS_BY_ORDER = {1: 1, 2: 8, 3: 16, 4: 32, 5: 48, 7: 128}
 _SEGMENT_SLOTS = 1 << 16
 _END_OF_TEXT = ord("\n")
-_REACH_ACROSS_WORDS = 3
+_REACH_ACROSS_WORDS = 4
 _LONGEST_CONTEXT = 7
 _CONFIDENCES = 16
 _MAP_KNOTS = 25
@@ -117,7 +117,7 @@ class ContextMixer:
 def train_context_mixer(texts: DataFrame, size: int, capacity: int = 1) -> ContextMixer:
     """Count and learn from every byte of the column `text`, which holds about `size` bytes.
 
-    The tables grow with the corpus up to 26 MB times `capacity`; contexts that then share a slot add up their counts.
+    The tables grow with the corpus up to 31 MB times `capacity`; contexts that then share a slot add up their counts.
     Streams of bounded length learn side by side and their weights are averaged. No result depends on partitioning.
     """
 
@@ -139,7 +139,7 @@ def train_context_mixer(texts: DataFrame, size: int, capacity: int = 1) -> Conte
 def _situations(words: Words) -> tuple[Iterator[np.ndarray], np.ndarray]:
     """Portions of the situations of all coded bytes, and where each text's begin.
 
-    A situation is a byte above those before it: up to seven within its word, else three, and none of another text.
+    A situation is a byte above those before it: up to seven within its word, else four, and none of another text.
     """
     inside = words.data != SPACE
     coded = inside | np.roll(inside, 1)

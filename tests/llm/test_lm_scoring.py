@@ -73,7 +73,7 @@ def test_a_texts_bits_are_those_of_its_bytes_in_their_contexts(mixer):
         coded, situations = b"\n" + "".join(word + " " for word in words_of(text)).encode() + b"\n", []
         for at in range(1, len(coded)):
             word_start = max(coded.rfind(b" ", 0, at), 0)
-            situations.append(coded[max(min(word_start, at - 3), at - 7, 0) : at + 1].rjust(8, b"\0"))
+            situations.append(coded[max(min(word_start, at - 4), at - 7, 0) : at + 1].rjust(8, b"\0"))
         assert size == len(situations)
         assert found == pytest.approx(mixer.bits(np.frombuffer(b"".join(situations), "<u8")).sum(), rel=1e-5)
 
