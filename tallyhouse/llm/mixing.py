@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.sampling import uniform
-from tallyhouse.llm.words import word_count
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -74,7 +75,7 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _measured(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:
-    size = F.greatest(F.expr(mix.size).cast("long"), F.lit(0)) if mix.size else word_count()
+    size = F.greatest(F.expr(mix.size) if mix.size else F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     given = F.greatest(F.nanvl(F.expr(mix.preference or "0").cast("double"), F.lit(0.0)), F.lit(0.0))
     source = F.col("source").cast("string")
     measured = docs.select("doc_id", source, size.alias("size"), given.alias("preference"), *carried)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.random_forest import FEATURE_LEVELS, RandomForest, grow_forest
 from tallyhouse.llm.sampling import bounded_sample
 from tallyhouse.operators.frames import with_column_once
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.sources.scratch import materialize, release
 
 CONTEXT_CHARACTERS = 48
@@ -85,12 +85,11 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     """Every candidate's doc_id, `start` in code points from 0, `value`, the text `before` and `after` it, and path.
 
     `path` names the column that tells where a document came from. Null and empty texts have no candidates, and
-    repeated rows give theirs once.
+    repeated rows give theirs once. `version`, a hash of path and text, tells rows with one doc_id or none apart.
     """
     marked = F.regexp_replace(F.replace("text", F.lit(_CUT), F.lit(" ")), CANDIDATE_PATTERN, f"{_CUT}$0{_CUT}")
-    keyed = docs.select("doc_id", docs[path].cast("string").alias("path"), F.col("text").cast("string"))
     # Cut at the candidates, a text falls into pieces of which every second is one.
-    pieces = with_column_once(keyed, "version", F.xxhash64("text")).select(
+    pieces = _versioned(docs, path).select(
         "doc_id", "path", "version", F.posexplode(F.split(marked, _CUT)).alias("number", "piece")
     )
     ends = pieces.selectExpr(
@@ -111,6 +110,7 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
         F.right(before, F.lit(CONTEXT_CHARACTERS)).alias("before"),
         F.lead("head").over(in_text).alias("after"),
         "path",
+        "version",
         "number",
     )
     return placed.where("number % 2 = 1").drop("number")
@@ -119,16 +119,16 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
 def scan_secrets(docs: DataFrame, model: SecretFilter, path: str = "path", threshold: float = 0.5) -> DataFrame:
     """For each row: doc_id, n_candidates, n_secrets, has_secret, and the start, end and score of its `secrets`.
 
-    The values are left out, so the report can be shared. Rows with one doc_id, or with none, get one verdict.
+    The values are left out, so the report can be shared. Each row is judged by its own path and text.
     """
     scored = model.score(find_candidates(docs, path))
     secret = F.struct("start", (F.col("start") + F.length("value")).alias("end"), "score")
-    per_document = scored.groupBy("doc_id").agg(
+    per_document = scored.groupBy("doc_id", "version").agg(
         F.count("*").alias("n_candidates"),
         F.sort_array(F.collect_list(F.when(F.col("score") >= threshold, secret))).alias("secrets"),
     )
-    found = broadcast_if_small(per_document.withColumnRenamed("doc_id", "found_in"), 64 + 40 * F.size("secrets"))
-    return docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left").selectExpr(
+    found = broadcast_if_small(per_document, 64 + 40 * F.size("secrets"))
+    return join_null_safe(_versioned(docs, path), found, ["doc_id", "version"], "left").selectExpr(
         "doc_id",
         "nvl(n_candidates, 0) AS n_candidates",
         "bigint(nvl(array_size(secrets), 0)) AS n_secrets",
@@ -137,6 +137,11 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str = "path", thres
     )
 
 
+def _versioned(docs: DataFrame, path: str) -> DataFrame:
+    typed = docs.select("doc_id", docs[path].cast("string").alias("path"), F.col("text").cast("string"))
+    return typed.withColumn("version", F.xxhash64("path", "text"))
+
+
 def _features(dictionary: tuple[str, ...]) -> dict[str, Column]:
     """What the forest knows of a candidate, each as a whole number below `FEATURE_LEVELS`."""
     value, before, after, path = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _FINDING)

@@ -63,9 +63,10 @@ def test_the_scan_reports_only_the_secret(spark, model):
         *[(text, None) for text in ODD_TEXTS],
     ]
     rows = [(doc_id, *file) for doc_id, file in enumerate(files)]
-    docs = documents(spark, [*rows, rows[0]], FILES)
+    docs = documents(spark, [*rows, rows[0], (None, *files[0]), (None, *files[1])], FILES)
     report = rows_of(scan_secrets(docs, model), "doc_id", "secrets.start", "secrets.end")
-    assert_rows(report, [(0, [9], [33]), (0, [9], [33]), *[(doc_id, [], []) for doc_id in range(1, len(rows))]])
+    clean = [(doc_id, [], []) for doc_id in [None, *range(1, len(rows))]]
+    assert_rows(report, [*[(doc_id, [9], [33]) for doc_id in (0, 0, None)], *clean])
     assert not any(name in plan_of(model.score(find_candidates(docs))) for name in ("Python", "InArrow", "UDF"))
     assert scan_secrets(documents(spark, [], FILES), model).isEmpty()
 
