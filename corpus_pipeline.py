@@ -4,6 +4,8 @@ Every stage takes the documents that its predecessor kept, and the data folder t
 `benchmark`. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import queries
@@ -11,6 +13,7 @@ from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import materialize_result, release
 
 
@@ -62,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     index = materialize_result(write, spark, docs, sf_dir, output)
     release(docs)
     return index
+
+
+def main() -> None:
+    """Run the pipeline from a shell or `spark-submit`, and show how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder with the input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    args = parser.parse_args()
+    index = run(build_session("corpus pipeline"), args.data_dir, args.output)
+    index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
