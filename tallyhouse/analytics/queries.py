@@ -14,7 +14,7 @@ from tallyhouse.retail.inputs import (
     stage_clean_lines,
 )
 from tallyhouse.sources.layers import replace_layer
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import materialize_result, scratch_path
 
 
 def rfm_score_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +108,12 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products the rest of the range is bought around."""
-    return baskets.copurchase_rank(basket_pairs(spark, data_dir))
+    return materialize_result(lambda: baskets.copurchase_rank(basket_pairs(spark, data_dir)))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for bundles of two to four products."""
-    return baskets.bundles(read_priced_lines(spark, data_dir))
+    return materialize_result(baskets.bundles, read_priced_lines(spark, data_dir))
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
