@@ -5,7 +5,7 @@ every query picks leaves through its priority queue. Spark brings the two togeth
 where the candidates are ranked exactly. How many leaves a query needs is measured against brute force.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, log2
 
 import numpy as np
@@ -87,12 +87,13 @@ def nearest_neighbours(
     """
     pending = _usable(queries).withColumn("vector", _fitted(index.width)).distinct()
     all_leaves = index.forest.trees * index.forest.leaves_per_tree
-    leaves = min(leaves or leaves_for_recall(index, queries, k), all_leaves)
     # Equal vectors tie for every query, so of each only the k + 1 smallest ids can ever be an answer.
     rows = materialize(top_k_per_group(index.rows.distinct(), ["vector"], ["vec_id"], k + 1).drop("position"))
+    index = replace(index, rows=rows)
+    leaves = min(leaves or leaves_for_recall(index, queries, k), all_leaves)
     answers = queries.sparkSession.createDataFrame([], _RESULT).limit(0)
     while True:
-        found = materialize(_search(index, rows, pending, k, leaves, max(components_per_block // index.width, 1)))
+        found = materialize(_search(index, pending, k, leaves, max(components_per_block // index.width, 1)))
         served = found.where(F.col("rank") == k).select("query_id")
         pending = materialize(pending.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if leaves == all_leaves or pending.isEmpty():
@@ -118,7 +119,7 @@ def leaves_for_recall(
             yield from _best_pairs(chosen, batch, everything, k).to_batches()
 
     truth = _ranked(map_batches(index.rows.drop("leaves"), compare, _FOUND), k, groups=len(chosen))
-    truth = index.rows.join(F.broadcast(truth), "vec_id").select("query_id", "leaves").toArrow()
+    truth = index.rows.join(F.broadcast(truth), "vec_id").select("query_id", "vec_id", "leaves").distinct().toArrow()
     if not len(truth):
         return 1
     asked_by, homes = np.searchsorted(chosen["vec_id"], truth["query_id"]), to_matrix(truth["leaves"])
@@ -153,7 +154,7 @@ def _doubles(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return to_matrix(rows["vector"]).astype(np.float64)
 
 
-def _search(index: NeighbourIndex, rows: DataFrame, queries: DataFrame, k: int, leaves: int, block: int) -> DataFrame:
+def _search(index: NeighbourIndex, queries: DataFrame, k: int, leaves: int, block: int) -> DataFrame:
     """Rank the rows of the leaves that each query picks. A cell with over `block` rows or queries is cut into tiles."""
     forest = index.forest
     cell_leaves = max(forest.leaves_per_tree >> (index.size // block).bit_length(), 1)
@@ -177,7 +178,7 @@ def _search(index: NeighbourIndex, rows: DataFrame, queries: DataFrame, k: int,
     routed = materialize(map_batches(queries, route, f"{queries.schema.toDDL()}, by_cell array<array<int>>"))
     visits = routed.select("vec_id", "vector", F.explode("by_cell").alias("leaves"))
     visits = visits.withColumn("cell", F.expr(f"leaves[0] DIV {cell_leaves}"))
-    filed = rows.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
+    filed = index.rows.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
     filed = filed.withColumn("cell", F.expr(f"leaf DIV {cell_leaves}"))
     blocks = F.ceil(F.count("*") / block)
     demand = visits.groupBy("cell").agg(F.count("*").alias("visits"), blocks.alias("query_blocks"))
@@ -221,8 +222,9 @@ def _best_pairs(
                 contenders.append((some[row], members[column], scores[row, column]))
         floors = leaders[:, 0] - slack
         for query, member, score in contenders:
-            query, member = query[still := score >= floors[query]], member[still]
-            found.append((query_ids[query], ids[member], (queries[query] * vectors[member]).sum(axis=1)))
+            pairs = np.stack([query, member])[:, score >= floors[query]]
+            for asker, row in np.array_split(pairs, 1 + pairs.shape[1] * queries.shape[1] // _SCORES_AT_ONCE, axis=1):
+                found.append((query_ids[asker], ids[row], (queries[asker] * vectors[row]).sum(axis=1)))
     query_ids, _, ids, scores = _top(*map(np.concatenate, zip(*found, strict=True)), k)
     starts, counts = runs(query_ids)
     return pa.table(

@@ -6,7 +6,8 @@ import numpy as np
 
 _REFINEMENTS = 3
 _ROWS_PER_SPLIT = 2048
-_QUEUE_ENTRIES = 1 << 20
+_QUEUE_ENTRIES = 1 << 16
+_POPS_PER_QUEUE = 8
 
 
 def as_directions(vectors: np.ndarray, radius: float | None) -> np.ndarray:
@@ -73,37 +74,37 @@ class Forest:
 
     def best_leaves(self, queries: np.ndarray, count: int) -> np.ndarray:
         """For each query a row with the first `count` leaves that its priority queue gives."""
-        at_once = max(_QUEUE_ENTRIES // self._queue_size(count), 1)
+        at_once = max(_QUEUE_ENTRIES // count, 1)
         directions = as_directions(queries, None)
         return np.vstack([self._search(directions[at : at + at_once], count) for at in range(0, len(queries), at_once)])
 
-    def _queue_size(self, count: int) -> int:
-        return min(self.trees + count * self.leaves_per_tree.bit_length(), self.trees * self.leaves_per_tree)
-
     def _search(self, directions: np.ndarray, count: int) -> np.ndarray:
         """Run the queues of several queries in step.
 
         A queue starts with all roots. A node's priority is the least margin by which the query is on its side of the
-        planes above it. The best node is followed down to a leaf, and every branch passed on the way is queued.
+        planes above it. The best nodes are followed down to a leaf, which takes their place and priority, and every
+        branch passed on the way is queued. Only the first `count` entries can matter, and in the end all are leaves.
         """
-        everyone = np.arange(len(directions))
-        priorities = np.full((len(directions), self._queue_size(count)), -np.inf, np.float32)
-        queued_trees, queued_nodes = np.ones((2, *priorities.shape), np.int32)
-        priorities[:, : self.trees], queued_trees[:, : self.trees] = np.inf, np.arange(self.trees)
-        lengths, leaves = np.full(len(directions), self.trees), np.empty((len(directions), count), np.int32)
-        for turn in range(count):
-            best = everyone, priorities[:, : lengths.max()].argmax(axis=1)
-            priority, trees, nodes = priorities[best], queued_trees[best], queued_nodes[best]
-            priorities[best] = -np.inf
-            while len(going := np.flatnonzero(nodes < self.leaves_per_tree)):
-                margins = self._margins(directions[going], trees[going], nodes[going])
-                nodes[going] = 2 * nodes[going] + (margins > 0)
-                end = going, lengths[going]
-                priorities[end] = np.minimum(priority[going], -np.abs(margins))
-                queued_trees[end], queued_nodes[end] = trees[going], nodes[going] ^ 1
-                lengths[going] += 1
-            leaves[:, turn] = nodes + (trees - 1) * self.leaves_per_tree
-        return leaves
+        width, pops = self.leaves_per_tree, max(count // _POPS_PER_QUEUE, self.trees)
+        trees = np.tile(np.arange(self.trees, dtype=np.int32), (len(directions), 1))[:, :count]
+        nodes, priorities = np.ones_like(trees), np.zeros(trees.shape, np.float32)
+        while (is_open := nodes < width).any():
+            turns = np.cumsum(is_open, axis=1)
+            rows, columns = np.nonzero(is_open & (turns <= pops))
+            # A free place counts as a leaf of the lowest priority.
+            shape = width.bit_length() - 1, len(directions), turns[rows, columns].max()
+            passed = np.full(shape, -np.inf, np.float32), np.zeros(shape, np.int32), np.full(shape, width, np.int32)
+            for passed_priorities, passed_trees, passed_nodes in zip(*passed, strict=True):
+                popped, queued = (rows, columns), (rows, turns[rows, columns] - 1)
+                margins = self._margins(directions[rows], trees[popped], nodes[popped])
+                nodes[popped] = nearer = 2 * nodes[popped] + (margins > 0)
+                passed_priorities[queued] = np.minimum(priorities[popped], -np.abs(margins))
+                passed_trees[queued], passed_nodes[queued] = trees[popped], nearer ^ 1
+                rows, columns = rows[nearer < width], columns[nearer < width]
+            queue = [np.hstack([old, *new]) for old, new in zip((priorities, trees, nodes), passed, strict=True)]
+            best = np.argsort(-queue[0], axis=1, kind="stable")[:, :count]
+            priorities, trees, nodes = (np.take_along_axis(entries, best, axis=1) for entries in queue)
+        return nodes + (trees - 1) * width
 
     def _margins(self, directions: np.ndarray, trees: np.ndarray | int, nodes: np.ndarray) -> np.ndarray:
         planes = self.planes[trees, nodes]

@@ -46,6 +46,8 @@ def test_leaves_come_in_the_order_of_one_heap_over_all_trees():
             heapq.heappush(heap, (max(distance, -margin), tree, 2 * node + 1))
         assert [priorities[leaf] for leaf in found] == pytest.approx(list(priorities.values()), abs=1e-6)
         assert sorted(found) == list(range(48))
+        [first_few] = forest.best_leaves(direction[None, :-1], 9)
+        assert [priorities[leaf] for leaf in first_few] == pytest.approx(list(priorities.values())[:9], abs=1e-6)
 
 
 def test_ties_odd_vectors_and_a_hot_leaf_in_small_tiles(strained):
