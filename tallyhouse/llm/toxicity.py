@@ -90,7 +90,7 @@ def train_toxicity(
     sample, sizes = materialize_and_measure(
         toxic.union(unlabelled).distinct(), toxic=F.count_if("confirmed"), unlabelled=F.count_if(~F.col("confirmed"))
     )
-    terms = _telling_terms(sample, **sizes, limit=max_terms) if all(sizes.values()) else np.empty(0, np.int64)
+    terms = _telling_terms(sample, prior, max_terms, **sizes) if all(sizes.values()) else np.empty(0, np.int64)
     model = ToxicityModel(terms, np.zeros(len(terms)), np.log(prior / (1 - prior)))
     if len(terms):
         model = _minimise_risk(model, _feature_rows(sample, model), prior)
@@ -126,8 +126,12 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(terms).view(np.int64), words.counts
 
 
-def _telling_terms(sample: DataFrame, toxic: int, unlabelled: int, limit: int) -> np.ndarray:
-    """The terms that more confirmed documents hold than chance explains, by the log-likelihood ratio."""
+def _telling_terms(sample: DataFrame, prior: float, limit: int, toxic: int, unlabelled: int) -> np.ndarray:
+    """The terms that more confirmed documents hold than chance explains, by the log-likelihood ratio.
+
+    A term of toxic text alone is 1 / prior times as common among them. One that reaches less than a quarter of that
+    excess marks a language or a length rather than toxicity, and is left out however strong its evidence.
+    """
 
     def count(batches: Batches) -> Batches:
         for portion in text_slices(batches, 4 * SLICE_BYTES):
@@ -146,7 +150,8 @@ def _telling_terms(sample: DataFrame, toxic: int, unlabelled: int, limit: int) -
         F.coalesce(F.col(side) * F.log(F.col(side) / size / common_rate), F.lit(0.0))
         for side, size in (("toxic", toxic), ("unlabelled", unlabelled))
     )
-    telling = holders.where((F.col("toxic") / toxic > common_rate) & (evidence >= _MIN_EVIDENCE))
+    is_typical = F.col("toxic") / toxic > F.col("unlabelled") / unlabelled * (1 + (1 / prior - 1) / 4)
+    telling = holders.where(is_typical & (evidence >= _MIN_EVIDENCE))
     return np.array([row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()], np.int64)
 
 
