@@ -4,15 +4,17 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import JobError
 from tallyhouse.sources.filesystem import SharedPath
 
+_APPLICATION_FOLDERS: dict[tuple[SparkContext, str], str] = {}
+_CREATING = threading.Lock()
 _STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE = threading.local()
 
@@ -33,11 +35,15 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
-    return folder
+def _application_folder(spark: SparkSession) -> str:
+    """One folder for all sessions of the application, of which a stream has a new one for every batch."""
+    parent = checkpoint_folder(spark)
+    with _CREATING:
+        if (spark.sparkContext, parent) not in _APPLICATION_FOLDERS:
+            folder = f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
+            SharedPath(spark, folder).make_temporary_folder()
+            _APPLICATION_FOLDERS[spark.sparkContext, parent] = folder
+    return _APPLICATION_FOLDERS[spark.sparkContext, parent]
 
 
 def unique_name(label: str) -> str:
@@ -47,7 +53,7 @@ def unique_name(label: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, which lasts as long as the application."""
-    return f"{_application_folder(spark, checkpoint_folder(spark))}/{unique_name(label)}"
+    return f"{_application_folder(spark)}/{unique_name(label)}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
