@@ -1,15 +1,14 @@
 """Running this package's NumPy code inside Spark tasks, on portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from io import BytesIO
 from pathlib import Path
 from typing import TypeVar
 from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import tallyhouse
@@ -23,12 +22,13 @@ Batches = Iterator[pa.RecordBatch]
 # Small enough for the arrays made from it to stay in a core's cache.
 SLICE_BYTES = 1 << 19
 
+_SUPPLIED: set[SparkContext] = set()
+
 
-@cache
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it came to them as an archive already."""
+    """Let the executors import this library, unless they have it as an archive already."""
     folder = Path(tallyhouse.__file__).parent
-    if not folder.is_dir():
+    if spark.sparkContext in _SUPPLIED or not folder.is_dir():
         return
     content = BytesIO()
     with ZipFile(content, "w") as archive:
@@ -37,6 +37,7 @@ def ship_package(spark: SparkSession) -> None:
     target = SharedPath(spark, f"{scratch_path(spark, 'library')}.zip")
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.absolute())
+    _SUPPLIED.add(spark.sparkContext)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
