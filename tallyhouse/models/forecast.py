@@ -4,7 +4,7 @@ Every day of the history counts, with a weight that halves as it ages. The weekl
 pooled over all countries, so a country with a single line is forecast too.
 
 Amounts far above a country's typical day are damped logarithmically, so that a bulk order or its cancellation cannot
-decide. That keeps the absolute error low; added up, the forecasts fall somewhat short of the total to expect.
+decide a rhythm, a level or a share. What the damping takes off the long-run total is given back evenly to all days.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,8 @@ LEVEL_HALF_LIFE = 14
 UNDAMPED_MULTIPLE = 3
 # Imagined days of the amount that is typical of all countries, which steady the mean of a small one.
 _POOLED_DAYS = 1
+# Giving back more than this would let a single huge amount decide after all.
+_MAX_RESTORING_FACTOR = 1.5
 
 
 def daily_country_revenue(lines: DataFrame) -> DataFrame:
@@ -64,17 +66,22 @@ def _damped(history: DataFrame) -> DataFrame:
 def _trade(history: DataFrame) -> DataFrame:
     """The `trade` to expect on each weekday: its usual trade, with idle days as 0, times the current level."""
     calendar = history.groupBy("last_day").agg(F.min("sale_date").alias("first_day"))
-    calendar = calendar.selectExpr("last_day", "explode(sequence(first_day, last_day)) AS sale_date", "0D AS amount")
-    days = calendar.unionByName(history.select(calendar.columns)).groupBy("last_day", "sale_date").sum("amount")
-    trade, slow, quick = F.col("sum(amount)"), _weight(RHYTHM_HALF_LIFE), _weight(LEVEL_HALF_LIFE)
+    calendar = calendar.selectExpr("last_day", "explode(sequence(first_day, last_day)) AS sale_date")
+    days = calendar.unionByName(history, allowMissingColumns=True).groupBy("last_day", "sale_date")
+    days = days.agg(total("amount").alias("trade"), total("revenue").alias("undamped"))
+    trade, slow, quick = F.col("trade"), _weight(RHYTHM_HALF_LIFE), _weight(LEVEL_HALF_LIFE)
     weekdays = days.groupBy(weekday_number("sale_date").alias("weekday")).agg(
         F.greatest(ratio(F.sum(slow * trade), F.sum(slow)), F.lit(0.0)).alias("usual"),
         F.sum(quick * trade).alias("lately"),
         F.sum(quick).alias("weight"),
+        F.sum(slow * trade).alias("damped"),
+        F.sum(slow * F.col("undamped")).alias("undamped"),
     )
     week = Window.partitionBy()
     level = ratio(F.sum("lately").over(week), F.sum(F.col("usual") * F.col("weight")).over(week))
-    return weekdays.select("weekday", (F.col("usual") * F.greatest(level, F.lit(0.0))).alias("trade"))
+    restoring = F.greatest(ratio(F.sum("undamped").over(week), F.sum("damped").over(week)), F.lit(1.0))
+    level = F.greatest(level, F.lit(0.0)) * F.least(restoring, F.lit(_MAX_RESTORING_FACTOR))
+    return weekdays.select("weekday", (F.col("usual") * level).alias("trade"))
 
 
 def _shares(history: DataFrame) -> DataFrame:

@@ -199,8 +199,8 @@ def test_the_forecast_learns_the_week_damps_spikes_and_ignores_test_days(spark):
     assert found == pytest.approx(forecasts(9))
     monday, *others = [found["Peru", day] for day in days[-7:]]
     assert others == pytest.approx(week[1:], rel=0.07, abs=2)
-    # The one Monday of nine times the usual amount counts, but undamped it would add about 14.
-    assert 100 < monday < 110
+    # The one Monday of nine times the usual amount counts, but undamped it would lift Mondays by about 14%.
+    assert 1 < (monday / week[0]) / (sum(others) / sum(week[1:])) < 1.1
     assert sum(found["Small", day] for day in days[-28:]) == pytest.approx(50, rel=0.15)
     assert 0 < sum(found["Lone", day] for day in days[-28:]) < 5
 
