@@ -53,6 +53,12 @@ def to_lists(values: np.ndarray, counts: np.ndarray | None = None) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(prefix_sums(counts), pa.int32()), values.ravel())
 
 
+def to_binaries(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Arrow binaries that hold the bytes of `counts` values each."""
+    offsets = pa.array(prefix_sums(counts) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(values.ravel())])
+
+
 def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of Arrow lists, one list after the other, and the lists' lengths."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -1,20 +1,22 @@
 """Counting and matching hashes of which every document has hundreds.
 
 A Spark row per hash would take several times the space of the text. Here each task combines what it can, then sends
-its hashes as one packed array per shard. The number of shards grows with the input, so each stays small.
+its hashes as one packed array per shard. The number of shards grows with the input, so each stays small. With
+very many shards the arrays get short, and the cost approaches that of a row per hash.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import mix, runs
+from tallyhouse.llm.arrays import mix, runs, to_binaries
 from tallyhouse.llm.tasks import Batches, gathered, map_batches, map_groups
 
 ENTRIES_AT_ONCE = 1 << 20
+_MATCHED_AT_ONCE = 1 << 18
 PACKED = "shard long, entries binary"
 
 Extractor = Callable[[Batches], Iterable[np.ndarray]]
@@ -24,14 +26,13 @@ def pack(shards: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
     """One row per shard, holding the columns of the 64-bit matrix `entries` that go there."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     starts, counts = runs(shards[order])
-    packed = [entries.take(order[at : at + count], axis=1).tobytes() for at, count in zip(starts, counts, strict=True)]
-    return pa.record_batch({"shard": shards[order[starts]].astype(np.int64), "entries": pa.array(packed, pa.binary())})
+    packed = to_binaries(entries.T[order], counts * len(entries))
+    return pa.record_batch({"shard": shards[order[starts]].astype(np.int64), "entries": packed})
 
 
 def unpack(packed: pa.Table | pa.RecordBatch, fields: int) -> np.ndarray:
     """The matrices of packed rows, side by side."""
-    parts = [np.frombuffer(value.as_buffer(), np.int64).reshape(fields, -1) for value in packed["entries"]]
-    return np.hstack([np.empty((fields, 0), np.int64), *parts])
+    return np.frombuffer(b"".join(packed["entries"].to_numpy(False)), np.int64).reshape(-1, fields).T
 
 
 def count_values(df: DataFrame, extract: Extractor, expected: int) -> DataFrame:
@@ -39,7 +40,7 @@ def count_values(df: DataFrame, extract: Extractor, expected: int) -> DataFrame:
 
     `expected` is roughly the number of distinct values per task, added up over all tasks.
     """
-    shards = _shard_count(df, expected)
+    shards = _shard_count(df, expected, ENTRIES_AT_ONCE)
 
     def deal(batches: Batches) -> Batches:
         totals = np.empty((2, 0), np.int64)
@@ -69,16 +70,17 @@ def shared_entries(df: DataFrame, extract: Extractor, fields: Sequence[str], exp
 
     `extract` gives about `expected` entries in all, as matrices with one row per field: hash, owner, then any others.
     Only a portion's smallest and largest owner of a hash travel to that hash's shard. The owners between them are
-    known to share it and not to be first, so they go anywhere, and a very common hash gathers nowhere.
+    known to share it and not to be its smallest, so they go anywhere, and a very common hash gathers nowhere. A
+    retried task has to cut the same portions, so the frame's partitions must be stored or sorted.
     """
-    shards = _shard_count(df, expected)
+    shards = _shard_count(df, expected, _MATCHED_AT_ONCE)
 
     def deal(batches: Batches) -> Batches:
-        for group in gathered(extract(batches), lambda entries: entries.shape[1], ENTRIES_AT_ONCE):
+        for group in gathered(extract(batches), lambda entries: entries.shape[1], _MATCHED_AT_ONCE):
             entries = np.hstack(group)
             between = ~np.logical_or(*_extreme_owners(entries))
             for settled, field in ((False, 0), (True, 1)):
-                chosen = entries[:, between == settled]
+                chosen = entries.compress(between == settled, axis=1)
                 packed = pack(_shard_of(chosen[field], shards), chosen)
                 yield packed.append_column("settled", pa.repeat(settled, len(packed)))
 
@@ -104,8 +106,8 @@ def _extreme_owners(entries: np.ndarray) -> np.ndarray:
     return masks
 
 
-def _shard_count(df: DataFrame, expected: int) -> int:
-    return max(ceil(expected / ENTRIES_AT_ONCE), 2 * df.sparkSession.sparkContext.defaultParallelism)
+def _shard_count(df: DataFrame, expected: int, per_shard: int) -> int:
+    return max(ceil(expected / per_shard), 2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _shard_of(values: np.ndarray, shards: int) -> np.ndarray:

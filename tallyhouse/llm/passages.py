@@ -21,7 +21,7 @@ from tallyhouse.llm.sketches import tune_banding
 from tallyhouse.llm.tasks import Batches, text_slices
 from tallyhouse.llm.words import Words, span_hashes, split_at_space, text_bytes, window_starts
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_result
 
 _MAX_BAND_SAMPLES = 64
 _BYTES_PER_WORD = 6
@@ -35,8 +35,8 @@ def remove_repeated_passages(docs: DataFrame, threshold: float = 0.8, min_words:
     text stays null, and a row without doc_id stays whole. Rows with one doc_id lose the same spans.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    paragraphs = paragraph_classes(docs, threshold, min_words).where("NOT kept").select("doc_id", "start", "end")
-    spans = _merged_spans(materialize(paragraphs).union(repeated_runs(docs, min_words)))
+    paragraphs = materialize_result(lambda: paragraph_classes(docs, threshold, min_words).where("NOT kept"))
+    spans = _merged_spans(paragraphs.select("doc_id", "start", "end").union(repeated_runs(docs, min_words)))
     marked = docs.join(broadcast_if_small(spans, 64 + 32 * F.size("spans")), "doc_id", "left")
     # With the text's own two ends added, the parts to keep run from each span's end to the next one's start.
     kept_parts = """zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(text)),
@@ -92,12 +92,13 @@ def repeated_runs(docs: DataFrame, width: int = 50) -> DataFrame:
             yield np.stack([hashes, portion["doc_id"].to_numpy()[words.rows[firsts]], starts << 32 | ends])
 
     expected = 4 * text_bytes(docs) // (_BYTES_PER_WORD * width)
-    shared = shared_entries(docs, anchor_entries, ["anchor", "doc_id"], expected)
+    shared = shared_entries(docs.sortWithinPartitions("doc_id"), anchor_entries, ["anchor", "doc_id"], expected)
     suspects = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     suspects = broadcast_if_small(suspects, 64 + 8 * F.size("anchors"))
     expected = (suspects.agg(F.sum(F.size("anchors"))).first()[0] or 0) * width // 2
-    later = shared_entries(docs.join(suspects, "doc_id"), run_entries, ["run", "doc_id", "span"], expected)
-    return later.where("NOT first").selectExpr("doc_id", "span >> 32 AS start", f"span % {1 << 32} AS end")
+    searched = docs.join(suspects, "doc_id").sortWithinPartitions("doc_id")
+    later = shared_entries(searched, run_entries, ["run", "doc_id", "span"], expected).where("NOT first")
+    return later.selectExpr("doc_id", "shiftright(span, 32) AS start", f"span % {1 << 32} AS end")
 
 
 def _long_lines(words: Words, min_words: int) -> np.ndarray:

@@ -37,12 +37,13 @@ Cutter = Callable[[Words], np.ndarray]
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two pieces are linked, how such pairs are found, and how many members a side of a tile has."""
+    """When two pieces are linked, how such pairs are found, and how many sketches or full sets make a block."""
 
     threshold: float
     shingle_words: int
     banding: Banding
-    tile_members: int = 512
+    sketches_per_block: int = 512
+    sets_per_block: int = 128
 
     def holds(self, shared: Column | np.ndarray, both_sizes: Column | np.ndarray) -> Column | np.ndarray:
         """Whether sets with this many shared members reach the threshold, without any rounding."""
@@ -177,7 +178,8 @@ def _doubtful_members(buckets: DataFrame, candidates: DataFrame, classes: DataFr
     """The members whose bitmaps allow a link to a member of another class in the same bucket."""
     labelled = buckets.join(classes.withColumnRenamed("node", "key"), "key", "left")
     members = materialize(labelled.selectExpr("explode(buckets) AS bucket", "key", "nvl(component, key) AS component"))
-    blocked = materialize(_in_blocks(members, likeness.tile_members).join(candidates.select("key", *_SUMMARY), "key"))
+    blocked = _in_blocks(members, likeness.sketches_per_block)
+    blocked = materialize(blocked.join(candidates.select("key", *_SUMMARY), "key"))
     tiled = blocked.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faces") - 1)))
     same_tile = F.expr("a.bucket = b.bucket AND a.block = b.facing AND a.facing = b.block")
     partners = same_tile & F.expr("a.component != b.component") & likeness.may_hold()
@@ -216,7 +218,7 @@ def _links_within_tiles(members: DataFrame, candidates: DataFrame, likeness: Lik
         roots = keys[smallest_reachable(len(keys), *np.nonzero(np.triu(linked, 1)))]
         return pa.table({"a": keys, "b": roots}).filter(keys != roots)
 
-    with_sets = _in_blocks(members, likeness.tile_members).join(candidates.select("key", "shingles"), "key")
+    with_sets = _in_blocks(members, likeness.sets_per_block).join(candidates.select("key", "shingles"), "key")
     tiles = with_sets.selectExpr("*", "explode(sequence(0, faces - 1)) AS facing").selectExpr(
         "bucket", "least(block, facing) AS low", "greatest(block, facing) AS high", "key", "shingles"
     )

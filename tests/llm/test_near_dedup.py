@@ -39,7 +39,7 @@ def test_classes_equal_those_of_all_pairs(strained):
 def test_links_that_avoid_a_buckets_centre_are_found_across_tiles(spark):
     # Twelve pairs share most of their words, and so their buckets, but only the two of a pair are similar enough.
     texts = [" ".join(prose(1, 300) + prose(10 + number // 2, 30) + prose(50 + number, 1)) for number in range(24)]
-    likeness = Likeness(0.95, 5, Banding(bands=3, rows=1), tile_members=4)
+    likeness = Likeness(0.95, 5, Banding(bands=3, rows=1), sketches_per_block=5, sets_per_block=4)
     found = similar_pieces(documents(spark, enumerate(texts)), whole_texts, likeness)
     assert_rows(rows_of(found, "doc_id", "first.doc_id"), [(number, number - number % 2) for number in range(24)])
 
