@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import rans
-from tallyhouse.llm.arrays import prefix_sums, to_lists
+from tallyhouse.llm.arrays import prefix_sums, to_binaries, to_lists
 from tallyhouse.llm.tasks import Batches, gathered, map_batches, text_slices
 from tallyhouse.llm.tokenizing import TextEncoder
 from tallyhouse.llm.words import text_bytes
@@ -28,7 +28,7 @@ from tallyhouse.operators.joins import broadcast_if_small
 
 IDS_PER_BLOCK = 1_900_000
 BLOCKS_PER_TABLE = 8
-TEXT_BYTES_PER_PART = 1 << 25
+TEXT_BYTES_PER_PART = 1 << 27
 _BLOCKS = (
     "offset long, size long, doc_ids array<long>, lengths array<long>,"
     " frequencies binary, stream binary, states binary, positions array<long>, checksums array<long>"
@@ -67,7 +67,7 @@ def write_token_files(
                 offset += len(block.ids)
 
     order = ["doc_id", F.crc32(F.col("text").cast("binary"))]
-    parts = max(ceil(text_bytes(docs) / TEXT_BYTES_PER_PART), spark.sparkContext.defaultParallelism)
+    parts = max(ceil(text_bytes(docs) / TEXT_BYTES_PER_PART), 2 * spark.sparkContext.defaultParallelism)
     blocks = map_batches(docs.repartitionByRange(parts, *order).sortWithinPartitions(*order), code, _BLOCKS)
     blocks.withColumn("part", F.spark_partition_id()).write.options(**_PARQUET_OPTIONS).parquet(f"{path}/blocks")
 
@@ -84,13 +84,9 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
 
     def decode(batches: Batches) -> Batches:
         for documents, start in _decoded(batches):
-            bounds = prefix_sums(documents.lengths)
-            if as_bytes:
-                buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(documents.ids)]
-                ids = pa.Array.from_buffers(pa.binary(), len(documents.lengths), buffers)
-            else:
-                ids = to_lists(documents.ids.view(np.int32), documents.lengths)
-            yield pa.record_batch({"doc_id": documents.doc_ids, "start": start + bounds[:-1], "ids": ids})
+            ids = (to_binaries if as_bytes else to_lists)(documents.ids.view(np.int32), documents.lengths)
+            starts = start + prefix_sums(documents.lengths)[:-1]
+            yield pa.record_batch({"doc_id": documents.doc_ids, "start": starts, "ids": ids})
 
     parts = broadcast_if_small(spark.read.schema("part int, start long").parquet(f"{path}/parts"))
     schema = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"

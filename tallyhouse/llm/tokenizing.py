@@ -1,5 +1,6 @@
 """Token ids from a tokenizer file of the `tokenizers` library."""
 
+from dataclasses import replace
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -13,6 +14,7 @@ from tallyhouse.llm.words import Words, split_at_space
 
 _POOL_IDS = 1 << 24
 _WORDS_PER_CALL = 256
+_MARKS = ".,;:!?"
 _SPACING_PROBE = " Words,  in\tany\n\norder \x0b's\x0c1 23\r\n. . of the New York "
 
 
@@ -37,7 +39,7 @@ class TextEncoder:
             return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array([len(ids) for ids in encoded])
         if self._places is None or self._pooled > _POOL_IDS:
             self._places, self._pooled = Memo(np.int64), 0
-        words = split_at_space(texts, lower=False)
+        words = self._without_final_marks(split_at_space(texts, lower=False))
         places = self._places.lookup(words.hashes, lambda unknown: self._learn(words, unknown))
         counts = places & 0xFFFFFFFF
         return self._pool.take(ranges(places >> 32, counts)), np.diff(prefix_sums(counts)[words.bounds])
@@ -53,6 +55,22 @@ class TextEncoder:
     def _ignores_spacing(self) -> bool:
         return self._ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
 
+    @cached_property
+    def _separate_marks(self) -> list[int]:
+        """The punctuation that the tokenizer cuts from the end of a word before it looks at either."""
+        cutter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        cut = [mark for mark in _MARKS if cutter and cutter.pre_tokenize_str(f"word{mark}")[-1][0] == mark]
+        alike = [mark for mark in cut if self._ids(f"word{mark}") == self._ids(f"word {mark}")]
+        return [ord(mark) for mark in alike if not any(mark in token.content for token in added)]
+
+    def _without_final_marks(self, words: Words) -> Words:
+        """Make such a mark after a letter a word of its own, so that a word is not learned anew for every mark."""
+        is_letter = (words.data[words.ends - 2] | 0x20) - np.uint8(ord("a")) < 26
+        marked = np.flatnonzero(is_letter & np.isin(words.data[words.ends - 1], self._separate_marks))
+        cuts, bounds = words.ends[marked] - 1, words.bounds + np.searchsorted(marked, words.bounds)
+        starts, ends = np.insert(words.starts, marked + 1, cuts), np.insert(words.ends, marked, cuts)
+        return replace(words, starts=starts, ends=ends, bounds=bounds)
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -14,6 +14,8 @@ from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_dir, sample_rows
 from tests.support import assert_rows, rows_of
 
+MARKED = "Yes. a, B! it 's; it's? x.. y., 3. é. .a . <|endoftext|>. end<|startoftext|>z:"
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -54,7 +56,7 @@ def test_stretches_decode_alone_and_damage_stays_in_one():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_files_hold_the_librarys_ids_in_order(strained, tmp_path, name):
-    texts = [*ODD_TEXTS, "it 's <|endoftext|> it's<|startoftext|>", *[" ".join(prose(seed, 40)) for seed in range(30)]]
+    texts = [*ODD_TEXTS, MARKED, *[" ".join(prose(seed, 40)) for seed in range(30)]]
     rows = [(17 * at % 41 - 5, text) for at, text in enumerate(texts)]
     rows += [(99, "tie"), (99, "tie"), (99, "b"), (None, "a")]
     write_token_files(documents(strained, rows), f"{tmp_path}/tokens", tokenizer_file(name), end_id=1, ids_per_block=50)
