@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.frames import with_column_once
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 CHARACTERS_PER_TASK = 1 << 22
+_MIN_TURNS_PER_SHARE = 128
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -43,17 +45,12 @@ def prefix_examples(
     The input has conv_id, turn, role and text, and every row is a turn, repeated or not. They are ordered by turn with
     null last, then by role and text. A null role or text is empty, and the rows without conv_id are one conversation.
     A conversation has to fit into one value, as its last example holds it all. Its examples together grow with the
-    square of its length, so beyond `characters_per_task` they are shared out among tasks.
+    square of its length, so beyond `characters_per_task` they are shared out among tasks, and numbered by `share`.
     """
-    rendered = _rendered(conversations, trained_role, train_turn_end, keep_unanswered)
-    per_task = F.greatest(F.lit(characters_per_task) / F.length("text"), F.lit(16)).cast("int")
-    rendered = rendered.withColumn("per_task", per_task)
-    is_long = F.size("cuts") > F.col("per_task")
-    shares = rendered.where(is_long).selectExpr("*", "explode(sequence(1, size(cuts), per_task)) AS share")
-    shares = shares.selectExpr("conv_id", "text", "slice(cuts, share, per_task) AS cuts", "share")
-    spread = shares.repartition("conv_id", "share").drop("share").unionByName(rendered.where(~is_long).drop("per_task"))
-    return spread.select("conv_id", "text", F.inline("cuts")).selectExpr(
-        "conv_id", "n_turns", "left(text, turn_end) AS text", "loss_start", "loss_end", "is_whole"
+    turns = _shared_out(conversations, characters_per_task)
+    rendered = _rendered(turns, trained_role, train_turn_end, keep_unanswered)
+    return rendered.select("conv_id", "share", "text", F.inline("cuts")).selectExpr(
+        "conv_id", "n_turns", "left(text, turn_end) AS text", "loss_start", "loss_end", "is_whole", "share"
     )
 
 
@@ -88,22 +85,37 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
         F.length("text").alias("characters"),
     )
     # Summed up first, the examples' texts need not pass through the aggregate.
-    summaries = with_column_once(turns, "summary", summary).select("conv_id", "summary.*")
-    loss = F.array_join(F.sort_array(F.collect_list("reply"))["trained"], "")
-    return summaries.groupBy("conv_id").agg(
-        F.max("turns").alias("n_turns"),
-        F.max("digest").alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        F.sum("characters").alias("formatted_chars"),
+    summaries = with_column_once(turns, "summary", summary).select("conv_id", "share", "summary.*")
+    totals = [F.expr(total) for total in ("max(turns) turns", "max(digest) digest", "sum(characters) characters")]
+    shares = summaries.groupBy("conv_id", "share").agg(*totals, F.collect_list("reply").alias("replies"))
+    # Only the replies of conversations that were shared out have to be shuffled once more.
+    unshared_loss = F.max(F.when(F.isnull("share"), _loss_digest(F.col("replies"))))
+    shared_loss = _loss_digest(F.flatten(F.collect_list(F.when(F.isnotnull("share"), F.col("replies")))))
+    return shares.groupBy("conv_id").agg(*totals, F.coalesce(unshared_loss, shared_loss).alias("loss")).selectExpr(
+        "conv_id", "turns AS n_turns", "digest AS turns_sha256", "loss.*", "characters AS formatted_chars"
     )
 
 
-def _rendered(conversations: DataFrame, trained_role: str, train_turn_end: bool, keep_unanswered: bool) -> DataFrame:
-    """Each conversation's whole formatted `text`, and the `cuts` at which its examples end."""
+def _loss_digest(replies: Column) -> Column:
+    text = F.array_join(F.sort_array(replies)["trained"], "")
+    return F.struct(F.length(text).cast("long").alias("loss_chars"), F.sha2(text, 256).alias("loss_sha256"))
+
+
+def _shared_out(conversations: DataFrame, characters_per_task: int) -> DataFrame:
+    """The turns, those of a long conversation once for each `share` of its `shares`. Both are null for the others."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = conversations.select("conv_id", "turn", role, text).withColumns(
+    turns = conversations.select("conv_id", "turn", role, text)
+    # Every second turn is a reply, and its example has half the conversation on average.
+    by_size = F.count("*") * F.sum(F.length("text")) / (4 * characters_per_task)
+    shares = F.ceil(F.least(by_size, F.count("*") / _MIN_TURNS_PER_SHARE)).alias("shares")
+    long = broadcast_if_small(turns.groupBy("conv_id").agg(shares).where("shares > 1"))
+    return join_null_safe(turns, long, ["conv_id"], "left").selectExpr("*", "explode_outer(sequence(1, shares)) share")
+
+
+def _rendered(turns: DataFrame, trained_role: str, train_turn_end: bool, keep_unanswered: bool) -> DataFrame:
+    """For each conversation and share: the whole formatted `text`, and the `cuts` at which its examples end."""
+    in_order = Window.partitionBy("conv_id", "share").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    numbered = turns.withColumns(
         {"n_turns": F.row_number().over(in_order).cast("long"), "is_whole": F.isnull(F.lead("role").over(in_order))}
     )
     header, closing = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), TURN_END + "\n"
@@ -114,7 +126,9 @@ def _rendered(conversations: DataFrame, trained_role: str, train_turn_end: bool,
     loss_end = F.col("turn_end") - len("\n" if train_turn_end else closing)
     loss_start = F.when(is_reply, F.col("turn_end") - F.length("formatted") + F.length(header)).otherwise(loss_end)
     cut = F.struct("n_turns", "turn_end", loss_start.alias("loss_start"), loss_end.alias("loss_end"), "is_whole")
-    return turns.groupBy("conv_id").agg(
+    ends_example = is_reply | F.col("is_whole") & F.lit(keep_unanswered)
+    is_own = F.expr("share IS NULL OR n_turns DIV 2 % shares + 1 = share")
+    return turns.groupBy("conv_id", "share").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))["formatted"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(is_reply | F.col("is_whole") & F.lit(keep_unanswered), cut))).alias("cuts"),
+        F.sort_array(F.collect_list(F.when(ends_example & is_own, cut))).alias("cuts"),
     )
