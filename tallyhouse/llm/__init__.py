@@ -1,5 +1,6 @@
 """Preparing text for training language models: filtering, deduplicating, scoring, mixing and encoding a corpus.
 
 Operators on documents take a frame with an integer `doc_id` and a `text`. They read no other column unless they say
-so, and those that filter hand all columns on untouched, whatever their names. A null text counts as an empty one.
+so, and those that filter hand all columns on untouched, whatever their names. A null text counts as an empty one, a
+text of any length is processed whole, and an empty table gives an empty result with the usual columns.
 """
