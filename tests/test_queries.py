@@ -14,8 +14,8 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-def assert_agrees_with_its_sql(result: QueryResult) -> None:
-    columns, rows = run_sql(sql_of(result.name), result.data_dir)
+def assert_agrees_with_its_sql(result: QueryResult, statement: str | None = None) -> None:
+    columns, rows = run_sql(statement or sql_of(result.name), result.data_dir)
     assert rows, "the data gives this query nothing to do"
     assert result.columns == columns
     assert_rows(result.rows, rows)
