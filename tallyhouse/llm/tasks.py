@@ -22,10 +22,19 @@ Batches = Iterator[pa.RecordBatch]
 # Small enough for the arrays made from it to stay in a core's cache.
 SLICE_BYTES = 1 << 19
 
+# At its default of 64 MB, both the executor and its Python worker hold several times that for each task.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED: set[SparkContext] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for this package's tasks. Unless it sets a size for Arrow batches, it gets a small one."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library, unless they have it as an archive already."""
     folder = Path(tallyhouse.__file__).parent
     if spark.sparkContext in _SUPPLIED or not folder.is_dir():
@@ -42,13 +51,13 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition's Arrow batches through a function of this package."""
-    ship_package(df.sparkSession)
+    prepare_session(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], function: Callable, schema: str) -> DataFrame:
     """Apply a function of this package to each group, whose size the caller has bounded."""
-    ship_package(df.sparkSession)
+    prepare_session(df.sparkSession)
     return df.groupBy(*keys).applyInArrow(function, schema)
 
 

@@ -27,7 +27,7 @@ from tallyhouse.llm.words import text_bytes
 from tallyhouse.operators.joins import broadcast_if_small
 
 IDS_PER_BLOCK = 1_900_000
-BLOCKS_PER_TABLE = 8
+BLOCKS_PER_TABLE = 4
 TEXT_BYTES_PER_PART = 1 << 27
 _BLOCKS = (
     "offset long, size long, doc_ids array<long>, lengths array<long>,"

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import Memo, prefix_sums, ranges
 from tallyhouse.llm.words import Words, split_at_space
 
-_POOL_IDS = 1 << 24
+_MEMO_BITS = 21
+_POOL_IDS = 1 << 23
 _WORDS_PER_CALL = 256
 _MARKS = ".,;:!?"
 _SPACING_PROBE = " Words,  in\tany\n\norder \x0b's\x0c1 23\r\n. . of the New York "
@@ -38,7 +39,7 @@ class TextEncoder:
             encoded = [self._ids(content) for content in contents]
             return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array([len(ids) for ids in encoded])
         if self._places is None or self._pooled > _POOL_IDS:
-            self._places, self._pooled = Memo(np.int64), 0
+            self._places, self._pooled = Memo(np.int64, _MEMO_BITS), 0
         words = self._without_final_marks(split_at_space(texts, lower=False))
         places = self._places.lookup(words.hashes, lambda unknown: self._learn(words, unknown))
         counts = places & 0xFFFFFFFF

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import eight_bytes_at, from_lists, mix, runs, to_lists
 from tallyhouse.llm.sampling import bounded_sample
-from tallyhouse.llm.tasks import SLICE_BYTES, Batches, map_batches, ship_package, text_slices
+from tallyhouse.llm.tasks import SLICE_BYTES, Batches, map_batches, prepare_session, text_slices
 from tallyhouse.llm.words import LOW_BYTES, split_at_punctuation
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize_and_measure, release
@@ -57,7 +57,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
         """The chance that a whole text is toxic. A null or empty one gets that of a text without any known term."""
-        ship_package(spark)
+        prepare_session(spark)
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
