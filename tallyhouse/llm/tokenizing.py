@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import Memo, prefix_sums, ranges
 from tallyhouse.llm.words import Words, split_at_space
 
-_MEMO_BITS = 21
+_MEMO_BITS = 22
 _POOL_IDS = 1 << 23
 _WORDS_PER_CALL = 256
 _MARKS = ".,;:!?"
