@@ -56,8 +56,8 @@ def stream_lookup(
 ) -> DataFrame:
     """Add a stored table's `values`, under new names, to a stream; they are null for unknown keys.
 
-    The table is broadcast if its files are small. Otherwise the keys are salted, since stateful streams run
-    without adaptive execution and nothing else would split a hot key.
+    The table is broadcast if its files are small. Otherwise the keys are salted, since a stream cannot count on
+    adaptive execution to split a hot key.
     """
     spark = stream.sparkSession
     table = read_layer(spark, table_path).select(*keys, *values).withColumnsRenamed(dict(values))

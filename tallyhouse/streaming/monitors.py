@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import calendar_days, parse_timestamp_lenient
+from tallyhouse.functions.dates import calendar_days, month_key, parse_timestamp_lenient
 from tallyhouse.functions.labels import first_label
 from tallyhouse.incremental.history import shelf_of
 from tallyhouse.operators.frames import add_up, with_column_once
 from tallyhouse.operators.joins import stream_lookup
 from tallyhouse.operators.profiling import COMPLETENESS_TARGET_PCT, with_quality_score
 from tallyhouse.schemas import INVOICE_LINES
-from tallyhouse.sources.batches import AppendTable, UpsertTable
-from tallyhouse.streaming.runtime import StreamJob, accumulating, appending, facts_by_kind, first_arrivals
+from tallyhouse.sources.batches import UpsertTable
+from tallyhouse.streaming.runtime import StreamJob, accumulating, appending, facts_by_kind
 
 # A line is on time if it is loaded by the day after its sale.
 GRACE_DAYS = 1
@@ -56,14 +56,14 @@ def _score_files(files: DataFrame) -> DataFrame:
 
 
 def late_lines_stream(deliveries: DataFrame, path: str, grace_days: int = GRACE_DAYS) -> StreamJob:
-    """Append each record that is undated, dated in the future or late. Only these few are kept in state."""
+    """Append each record that is undated, dated in the future or late."""
     dated = with_column_once(deliveries, "invoice_ts", parse_timestamp_lenient("invoice_date"))
     delay = calendar_days("invoice_ts", "ingested_at").cast("int")
     status = first_label(
         {"undated": F.isnull("invoice_ts"), "future": F.expr("invoice_ts > ingested_at"), "late": delay > grace_days}
     )
-    judged = dated.select("record_id", "source_file", "invoice_ts", delay.alias("delay_days"), status.alias("status"))
-    return appending(first_arrivals(judged.where("status IS NOT NULL")), AppendTable(deliveries.sparkSession, path))
+    findings = dated.withColumns({"delay_days": delay, "status": status}).where("status IS NOT NULL")
+    return _reporting(findings, path, "source_file", "invoice_ts", "delay_days", "status")
 
 
 def price_alerts_stream(deliveries: DataFrame, path: str, products: str, factor: int = ALERT_FACTOR) -> StreamJob:
@@ -72,8 +72,7 @@ def price_alerts_stream(deliveries: DataFrame, path: str, products: str, factor:
     `products` is the path of the stored product dimension.
     """
     priced = deliveries.where("stock_code IS NOT NULL AND unit_price > 0")
-    records = priced.select("record_id", "invoice_no", "stock_code", "unit_price")
-    compared = stream_lookup(records, products, ["stock_code"], {"unit_price": "known_price"}, salt_by="record_id")
+    compared = stream_lookup(priced, products, ["stock_code"], {"unit_price": "known_price"}, salt_by="record_id")
     reason = first_label(
         {
             "unknown_code": F.isnull("known_price"),
@@ -81,5 +80,11 @@ def price_alerts_stream(deliveries: DataFrame, path: str, products: str, factor:
             "low": F.expr(f"unit_price * {factor} < known_price"),
         }
     )
-    alerts = compared.select(*records.columns, "known_price", reason.alias("reason")).where("reason IS NOT NULL")
-    return appending(first_arrivals(alerts), AppendTable(deliveries.sparkSession, path))
+    alerts = compared.withColumn("reason", reason).where("reason IS NOT NULL")
+    return _reporting(alerts, path, "invoice_no", "stock_code", "unit_price", "known_price", "reason")
+
+
+def _reporting(records: DataFrame, path: str, *columns: str) -> StreamJob:
+    """Append each record once. A copy has the stamp of its original, so only that month's ids are searched."""
+    shelved = records.select("record_id", *columns, month_key("ingested_at").alias("shelf"))
+    return appending(shelved, path, ["record_id"])

@@ -1,12 +1,11 @@
 """Reading, deduplicating and storing streams so that a restart neither loses nor doubles anything.
 
 Spark replays the batch that was under way at a stop, with the same rows and number. Every table commits
-a batch under that number once, so the replay ends as the first try would have.
+a batch under that number once, so the replay ends as the first try would have. What a job has to remember is in
+such tables too, so no executor holds state that grows with the history.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +17,9 @@ from tallyhouse.incremental.history import append_unseen
 from tallyhouse.operators.frames import labelled_rows
 from tallyhouse.sources.batches import AppendTable, UpsertTable
 from tallyhouse.sources.filesystem import SharedPath
-from tallyhouse.sources.scratch import is_single_process, materialize, scratch_scope
-
-# State grows with the history, so it belongs on the executors' disks and not in their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-MAX_BATCH_BYTES = 64 * 1024**3
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
-_STARTING = threading.Lock()
+MAX_BATCH_BYTES = 64 * 1024**3
 
 
 def read_stream(
@@ -50,16 +39,6 @@ def read_stream(
     return spark.readStream.load(path, file_format, schema, **limit, **options)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. For few, narrow rows: all stay in state.
-
-    `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before the shuffle;
-    a row is new exactly when the earliest and the latest batch that saw it are the same.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
-    return seen.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
-
-
 def facts_by_kind(stream: DataFrame, kinds: Mapping[str, tuple[Sequence[str], Column]]) -> DataFrame:
     """Several sets of columns of each row, told apart by `kind`, with the other columns null.
 
@@ -90,9 +69,8 @@ class StreamJob:
             with scratch_scope():
                 self.store_batch(batch, batch_id)
 
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        with _state_settings(self.rows.sparkSession):
-            return writer.start(checkpointLocation=f"{self.table.path}/_checkpoint")
+        writer = self.rows.writeStream.foreachBatch(store).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.table.path}/_checkpoint")
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived and return the stored table."""
@@ -101,12 +79,16 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.table.read().drop("batch")
+        return self.table.read().drop("batch", "shelf")
 
 
-def appending(rows: DataFrame, table: AppendTable) -> StreamJob:
-    """A job that adds every batch to a table once. A replayed batch is still computed, to rebuild its state."""
-    return StreamJob(rows, table, lambda batch, batch_id: table.append(batch_id, materialize(batch)))
+def appending(rows: DataFrame, path: str, identity: list[str]) -> StreamJob:
+    """A job that adds each row to a table once, however long after it a copy comes.
+
+    Copies are equal in all columns and known by their `identity`. A batch searches only the `shelf` of its own rows.
+    """
+    table = AppendTable(rows.sparkSession, path, partition_by="shelf")
+    return StreamJob(rows, table, lambda batch, batch_id: append_unseen(table, batch_id, batch.distinct(), identity))
 
 
 def accumulating(
@@ -131,21 +113,3 @@ def accumulating(
         table.upsert(batch_id, combine(totals))
 
     return StreamJob(facts, table, store_batch)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open while a query starts; the query keeps its own copy."""
-    defaults = dict(STATE_SETTINGS)
-    if is_single_process(spark):
-        # Each partition opens a state store of its own, and Spark's 200 would swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from random import Random
 
@@ -18,7 +19,7 @@ from tallyhouse.schemas import TABLES
 from tallyhouse.sources.batches import AppendTable
 from tallyhouse.sources.layers import replace_layer
 from tallyhouse.streaming import layers, marts, monitors, sql
-from tallyhouse.streaming.runtime import STATE_SETTINGS, read_stream
+from tallyhouse.streaming.runtime import read_stream
 from tests import odd_data
 from tests.support import arrow_table, assert_rows, rows_of, run_sql
 
@@ -60,6 +61,7 @@ def run_with_a_crash(spark, folder, table: str, build):
     deliver(2)
     stored = job().drain()
     assert first.table.batches() == [0, 1, 2]
+    assert not list(folder.rglob("_checkpoint/state"))
     return stored
 
 
@@ -89,10 +91,29 @@ def test_delivery_streams_survive_a_crash(crashed_streams, odd_dir, stream):
 
 def test_file_ingestion_survives_a_crash_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     session = spark.newSession()
+    settings = session.conf.getAll
     log = run_with_a_crash(session, tmp_path, "invoice_files", layers.bronze_stream)
     assert_agrees(log, sql.STREAM_BRONZE_INGEST, odd_dir)
     assert_agrees(accepted_records(layers.bronze_records(spark, f"{tmp_path}/table").read()), BRONZE_INGEST, odd_dir)
-    assert all(session.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert session.conf.getAll == settings
+
+
+def test_a_monitor_searches_only_the_months_of_its_batch(spark, tmp_path):
+    inbox, output, schema = tmp_path / "inbox", tmp_path / "findings", TABLES["invoice_deliveries"]
+    inbox.mkdir()
+
+    def deliver(name: str, *records: tuple[int, int]) -> None:
+        undated = [(record_id, *[None] * 8, datetime(2024, month, 1), "depot.csv") for record_id, month in records]
+        pq.write_table(arrow_table(undated, schema), inbox / f"{name}.parquet")
+        monitors.late_lines_stream(read_stream(spark, str(inbox), schema), str(output)).drain()
+
+    deliver("first", (1, 2), (2, 3))
+    # Deliberately corrupted, so that any reading of February fails.
+    (february,) = output.glob("segment=*/shelf=2024-02/part-*")
+    february.write_bytes(b"no Parquet")
+    deliver("second", (2, 3), (3, 3), (3, 3))
+    march = AppendTable(spark, str(output), "shelf").read().where("shelf = '2024-03'")
+    assert_rows(rows_of(march, "record_id", "status"), [(2, "undated"), (3, "undated")])
 
 
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
