@@ -32,7 +32,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn800m -XX:MetaspaceSize=400m"
         ),
     }
-    return build_session("tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    return build_session("tests", "local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
