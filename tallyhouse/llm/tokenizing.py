@@ -16,7 +16,7 @@ _MEMO_BITS = 22
 _POOL_IDS = 1 << 23
 _WORDS_PER_CALL = 256
 _MARKS = ".,;:!?"
-_SPACING_PROBE = " Words,  in\tany\n\norder \x0b's\x0c1 23\r\n. . of the New York "
+_SPACING_PROBE = " Words,  in\tany\n\norder \x0b's\x0c1 23\r\n. . of the New York a\tb\nc\x0bd\x0ce\rf "
 
 
 class TextEncoder:
