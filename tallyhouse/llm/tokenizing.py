@@ -2,8 +2,9 @@
 
 from dataclasses import replace
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ _MEMO_BITS = 22
 _POOL_IDS = 1 << 23
 _WORDS_PER_CALL = 256
 _MARKS = ".,;:!?"
+# The Latin, Greek and Cyrillic letters. Unicode normalisation never joins one of them to the letter before it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _SPACING_PROBE = " Words,  in\tany\n\norder \x0b's\x0c1 23\r\n. . of the New York a\tb\nc\x0bd\x0ce\rf "
 
 
@@ -23,7 +26,8 @@ class TextEncoder:
     """Gives the ids that the library gives for whole texts, with no special tokens added.
 
     Where a tokenizer drops white space, a text's ids are those of its words in turn. The library is then asked only
-    for words that this worker has not seen lately, which is several times faster.
+    for words that this worker has not seen lately, which is several times faster. Words of plain letters go straight
+    to its model, because searching them for places to cut would take longer than encoding them.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -64,6 +68,25 @@ class TextEncoder:
         alike = [mark for mark in cut if self._ids(f"word{mark}") == self._ids(f"word {mark}")]
         return [ord(mark) for mark in alike if not any(mark in token.content for token in added)]
 
+    @cached_property
+    def _plain_letters(self) -> dict[str, str]:
+        """The letters that the tokenizer treats alike anywhere in a word, each as it is spelled for the model."""
+        alone = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+
+        def stays_whole(word: str) -> bool:
+            return self._pieces(word) == ["".join(map(alone.get, word))]
+
+        plain = {letter: alone[letter] for letter in _LETTERS if stays_whole(f"{letter}a{letter}{letter}")}
+        probe = "".join(chain(plain, *product(ascii_letters, repeat=2)))
+        has_added_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+        return plain if stays_whole(probe) and not has_added_words else {}
+
+    def _pieces(self, word: str) -> list[str]:
+        """What the model is given for a word, once that has been normalised and cut."""
+        normaliser, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = normaliser.normalize_str(word) if normaliser else word
+        return [piece for piece, _ in cutter.pre_tokenize_str(word)] if cutter else [word]
+
     def _without_final_marks(self, words: Words) -> Words:
         """Make such a mark after a letter a word of its own, so that a word is not learned anew for every mark."""
         is_letter = (words.data[words.ends - 2] | 0x20) - np.uint8(ord("a")) < 26
@@ -79,15 +102,34 @@ class TextEncoder:
         """Add some words' ids to the pool. Each word gets their place there, above their number."""
         spans = zip(words.starts[unknown].tolist(), words.ends[unknown].tolist(), strict=True)
         spelled = [words.original[start:end].decode(errors="replace") for start, end in spans]
+        is_plain = np.fromiter(map(frozenset(self._plain_letters).issuperset, spelled), bool, len(spelled))
+        places = np.empty(len(spelled), np.int64)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_any)):
+            places[chosen] = self._add_to_pool(*encode(list(compress(spelled, chosen.tolist()))))
+        return places
+
+    def _encode_plain(self, spelled: list[str]) -> tuple[list[int], list[int]]:
+        tokenize, respelling = self._tokenizer.model.tokenize, str.maketrans(self._plain_letters)
+        ids, counts = [], []
+        for word in spelled:
+            tokens = tokenize(word.translate(respelling))
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return ids, counts
+
+    def _encode_any(self, spelled: list[str]) -> tuple[list[int], list[int]]:
         ids, counts = [], []
         for at in range(0, len(spelled), _WORDS_PER_CALL):
             some = spelled[at : at + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        counts, first = np.concatenate(counts), self._pooled
+            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
+        return ids, counts
+
+    def _add_to_pool(self, ids: list[int], counts: list[int]) -> np.ndarray:
+        lengths, first = np.array(counts, np.int64), self._pooled
         self._pooled += len(ids)
         if self._pooled > len(self._pool):
             self._pool = np.concatenate([self._pool[:first], np.zeros(len(ids) + first // 2, np.uint32)])
         self._pool[first : self._pooled] = ids
-        return (first + prefix_sums(counts)[:-1]) << 32 | counts
+        return (first + prefix_sums(lengths)[:-1]) << 32 | lengths
