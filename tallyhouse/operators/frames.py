@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions import named
+from tallyhouse.sources.scratch import materialize_and_measure
+
+ROWS_PER_TASK = 1_000_000
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -44,10 +48,15 @@ def with_column_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def count_up(df: DataFrame, last: str, name: str, chunk: int = 10_000) -> DataFrame:
-    """Repeat each row with `name` running from 1 to the SQL expression `last`, a long run spread over many tasks."""
-    starts = df.selectExpr("*", f"explode(sequence(1, {last}, {chunk})) AS _start").repartition(*df.columns, "_start")
+    """Repeat each row with `name` running from 1 to the SQL expression `last`, a long run spread over many tasks.
+
+    The number of tasks follows from the rows that come out. Spark would choose it by the far fewer that go in.
+    """
+    stored, found = materialize_and_measure(df, rows=F.sum(F.expr(last)))
+    tasks = max(ceil((found["rows"] or 0) / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    starts = stored.selectExpr("*", f"explode(sequence(1, {last}, {chunk})) AS _start")
     numbers = F.explode(F.expr(f"sequence(_start, least(_start + {chunk - 1}, {last}))"))
-    return starts.withColumn(name, numbers).drop("_start")
+    return starts.repartition(tasks, *df.columns, "_start").withColumn(name, numbers).drop("_start")
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
