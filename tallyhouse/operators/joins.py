@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.repeats import Screen, fingerprints
 from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.layers import read_layer
 from tallyhouse.sources.scratch import materialize, materialize_and_measure
@@ -12,6 +13,7 @@ from tallyhouse.sources.scratch import materialize, materialize_and_measure
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 IN_MEMORY_LIMIT_BYTES = 32 * 1024 * 1024
 STREAM_SALTS = 32
+SMALL_BATCH_ROWS = 100_000
 
 
 def attach_global(df: DataFrame, aggregates: DataFrame) -> DataFrame:
@@ -80,6 +82,18 @@ def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Dat
 
     An anti-join cannot broadcast its left side and would shuffle the whole history. Cutting the history
     down to the batch's keys first takes only a scan whenever the batch is small enough to broadcast.
+
+    A larger batch is first matched by fingerprints, and only the rows of either side that may have a match are
+    shuffled. Both sides are read several times and should be stored.
     """
+    if batch.select(*keys).dtypes != history.select(*keys).dtypes or batch.count() <= SMALL_BATCH_ROWS:
+        return _unmatched(batch, history, keys)
+    delivered = fingerprints(batch, keys)
+    nearby = fingerprints(Screen(delivered, keys).suspects(history), keys)
+    shared = Screen(nearby.distinct().join(delivered.distinct().hint("merge"), "_print", "left_semi"), keys)
+    return shared.cleared(batch).unionByName(_unmatched(shared.suspects(batch), shared.suspects(history), keys))
+
+
+def _unmatched(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     seen = join_null_safe(history.select(*keys), batch.select(*keys), keys, "left_semi")
     return join_null_safe(batch, seen.distinct(), keys, "left_anti")

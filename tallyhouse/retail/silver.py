@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import is_unreadable_timestamp, parse_timestamp_
 from tallyhouse.functions.text import normalize_text
 from tallyhouse.operators.cleaning import fill_constants, stamp_ingestion, stamp_processing
 from tallyhouse.operators.frames import with_column_once
+from tallyhouse.operators.repeats import drop_repeats
 from tallyhouse.sources.layers import read_layer, replace_layer_verified, require_rows
 
 # What stands in for a missing customer and a missing product name.
@@ -24,6 +25,9 @@ LINE_IDENTITY = [
 ]
 CLEAN_COLUMNS = [*LINE_IDENTITY, "is_return", "line_total"]
 
+# The part of the identity that is cheap to read from a raw line and still tells nearly all lines apart.
+LINE_MARKS = ["invoice_no", "stock_code", "quantity", "unit_price", "customer_id"]
+
 
 def read_dates(raw_lines: DataFrame, *carried: str) -> DataFrame:
     """The values that identify each line, with invoice_date read as invoice_ts, and any `carried` columns."""
@@ -61,9 +65,10 @@ def standardise(lines: DataFrame) -> DataFrame:
 def unique_lines(raw_lines: DataFrame) -> DataFrame:
     """The validly priced lines, each once and not yet standardised.
 
-    Copies are merged within each task before the one shuffle, so a line repeated very often costs nothing.
+    Of a large input only the lines that may be repeats are shuffled. Copies are merged within each task before any
+    shuffle, so a line repeated very often costs nothing.
     """
-    return read_dates(with_valid_price(raw_lines)).distinct()
+    return drop_repeats(with_valid_price(raw_lines), LINE_MARKS, read_dates)
 
 
 def clean_lines(raw_lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators import joins, repeats
 from tallyhouse.registry import QUERIES
 from tallyhouse.session import build_session
 from tests import odd_data
@@ -53,6 +54,16 @@ def _strain(session: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def screened(spark, monkeypatch) -> SparkSession:
+    """A strained session with fixed plans, in which even the smallest input is screened by fingerprints."""
+    monkeypatch.setattr(repeats, "SCREEN_ABOVE_ROWS", 0)
+    monkeypatch.setattr(joins, "SMALL_BATCH_ROWS", 0)
+    session = _strain(spark.newSession())
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A data folder of small, deliberately awkward tables."""

@@ -82,6 +82,16 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(df: DataFrame, column: str) -> int:
+    """How many rows that hold a column go through the shuffles of a frame without adaptive execution."""
+    rows, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            rows += node.execute().count()
+    return rows
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
     """A frame of the given rows, handed over through Arrow so that no Python worker has to start."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
