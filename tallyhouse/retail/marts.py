@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import rounded_ratio, total
 from tallyhouse.operators.ordering import first_per_key
 
 PRODUCT = ["stock_code", "description"]
+PRODUCT_SHARDS = 16
 
 
 def per_order(lines: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -42,6 +43,18 @@ def product_measures(summed: Callable[[str], Column] = total) -> list[Column]:
     ]
 
 
+def per_product(lines: DataFrame, summed: Callable[[str], Column] = total) -> DataFrame:
+    """The `product_measures` per product code and name, null being a value like any other.
+
+    Hardly two lines share product and invoice, so nothing is merged before the shuffle. Each product's invoices are
+    dealt to a few shards, which spreads a best seller and leaves only a few rows per product to add up.
+    """
+    shard = F.pmod(F.xxhash64("invoice_no"), F.lit(PRODUCT_SHARDS)).alias("shard")
+    dealt = lines.select(*PRODUCT, "invoice_no", "quantity", "line_total", shard).repartition(*PRODUCT, "shard")
+    shards = dealt.groupBy(*PRODUCT, "shard").agg(*product_measures(F.sum))
+    return shards.groupBy(PRODUCT).agg(*[summed(name).alias(name) for name in ("units", "revenue", "orders")])
+
+
 def _sales_by(lines: DataFrame, key: str) -> DataFrame:
     return per_order(lines.where(F.isnotnull(key)), [key]).groupBy(key).agg(*sales_measures())
 
@@ -74,7 +87,7 @@ def with_product(lines: DataFrame) -> DataFrame:
 
 def product_performance(lines: DataFrame) -> DataFrame:
     """Units, revenue and orders per product code and name; a code with two names has two rows."""
-    return with_product(lines).groupBy(PRODUCT).agg(*product_measures())
+    return per_product(with_product(lines))
 
 
 def as_returns(performance: DataFrame) -> DataFrame:

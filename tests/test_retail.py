@@ -14,7 +14,7 @@ from tallyhouse.quality.audits import retail_funnel
 from tallyhouse.retail import gold, marts, reports, rfm, silver
 from tallyhouse.retail.inputs import read_clean_lines
 from tallyhouse.schemas import INVOICE_LINES
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of, rows_shuffled
 
 RUN_AT = datetime(2024, 2, 15, 3)
 
@@ -123,3 +123,13 @@ def test_returned_units_agree_with_a_queue(strained):
             returned.update(queue.popleft() for _ in range(min(-units, len(queue))))
     df = frame(strained, moves, "customer_id bigint, stock_code string, invoice_ts timestamp_ntz, quantity int")
     assert_rows(returns_by_sale_month(df), [(*key, units, returned[key]) for key, units in sold.items()])
+
+
+def test_a_product_leaves_few_rows_to_add_up_however_many_tasks_there_are(screened):
+    screened.conf.set("spark.sql.shuffle.partitions", "40")
+    lines = screened.range(1000).selectExpr(
+        "id % 1 AS stock_code", "id % 1 AS description", "id AS invoice_no", "2 AS quantity", "3 AS line_total"
+    )
+    performance = marts.product_performance(lines)
+    assert_rows(performance, [(0, 0, 2000, 3000, 1000)])
+    assert rows_shuffled(performance, "description") <= 1000 + 16
