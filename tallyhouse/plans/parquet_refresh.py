@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_days, date_of, month_key
 from tallyhouse.functions.numbers import ratio
+from tallyhouse.operators.repeats import drop_repeats
 from tallyhouse.plans.layout import Lake
 from tallyhouse.plans.runs import Journal, run_stages
-from tallyhouse.retail import bronze, marts, rfm, silver
+from tallyhouse.retail import bronze, gold, marts, rfm, silver
 from tallyhouse.schemas import INVOICE_LINES
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.layers import read_layer, replace_layer, require_rows, write_figures
@@ -31,7 +32,7 @@ def _sales_by_period(lines: DataFrame, name: str, period: Column) -> DataFrame:
 
 
 def _product_performance(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(marts.PRODUCT).agg(*marts.product_measures(F.sum))
+    return marts.per_product(lines, F.sum)
 
 
 MARTS = {
@@ -54,7 +55,7 @@ def _build_silver(lake: Lake, source_name: str, at: datetime) -> None:
     raw_lines = require_rows(bronze.read_bronze(lake.spark, lake.bronze), lake.bronze).select(INVOICE_LINES.names)
     seen = Observation()
     nulls = [F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in INVOICE_LINES.names]
-    unique_lines = raw_lines.distinct().observe(seen, F.count("*").alias("unique_lines"), *nulls)
+    unique_lines = drop_repeats(raw_lines, silver.LINE_MARKS).observe(seen, F.count("*").alias("unique_lines"), *nulls)
     replace_layer(silver.stamp_run(_clean(unique_lines), source_name, at), lake.silver)
 
     figures = {"repeats_removed": raw_lines.count() - seen.get["unique_lines"], **seen.get}
@@ -62,8 +63,8 @@ def _build_silver(lake: Lake, source_name: str, at: datetime) -> None:
 
 
 def _build_gold(lake: Lake) -> None:
-    lines = read_layer(lake.spark, lake.silver)
-    run_concurrently(lake.spark, lambda name: replace_layer(MARTS[name](lines), f"{lake.gold}/{name}"), MARTS)
+    inputs = gold.mart_inputs(read_layer(lake.spark, lake.silver), MARTS)
+    run_concurrently(lake.spark, lambda name: replace_layer(MARTS[name](inputs[name]), f"{lake.gold}/{name}"), MARTS)
 
 
 def refresh_parquet_layers(

@@ -10,7 +10,7 @@ from tallyhouse.cli import main
 from tallyhouse.errors import MissingInputError, RunStoppedError
 from tallyhouse.plans.layout import Lake
 from tallyhouse.plans.retail_refresh import RetailRefresh, dataset_totals, publish_tables
-from tallyhouse.plans.sql import RETAIL_FULL_REFRESH
+from tallyhouse.plans.sql import PARQUET_LAYERS_REFRESH, RETAIL_FULL_REFRESH
 from tallyhouse.registry import QUERIES
 from tallyhouse.retail import gold, sql
 from tallyhouse.sources.jdbc import embedded_database
@@ -135,3 +135,10 @@ def test_queries_can_be_listed_and_run(odd_dir, tmp_path, capsys):
     command = ["query", "return_rate", "--data-dir", odd_dir, "--output", str(tmp_path / "rate"), "--format", "csv"]
     assert [main(command), main(command)] == [0, 1]
     assert next(tmp_path.glob("rate/*.csv")).read_text().startswith("gross_revenue,returned_value,return_rate_pct\n")
+
+
+def test_parquet_refresh_screens_for_repeats_and_rolls_lines_up_once(screened, recorder, odd_dir):
+    plans = recorder.watch(screened)
+    assert_rows(QUERIES["parquet_layers_refresh"](screened, odd_dir), run_sql(PARQUET_LAYERS_REFRESH, odd_dir)[1])
+    assert any("bit_or" in plan for plan in plans)
+    assert sum("sum(line_total" in plan and "hashpartitioning(invoice_ts" in plan for plan in plans) == 1
