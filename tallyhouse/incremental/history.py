@@ -1,5 +1,7 @@
 """Telling a batch's new rows from those seen before, however long ago, by searching only part of the history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,24 @@ def partitions_of(rows: DataFrame, column: str) -> Column:
     return is_among(column, [value for (value,) in rows.select(column).distinct().collect()])
 
 
-def append_unseen(table: AppendTable, batch_id: int, rows: DataFrame, identity: list[str] | None = None) -> DataFrame:
+def append_unseen(
+    table: AppendTable,
+    batch_id: int,
+    rows: DataFrame,
+    identity: list[str] | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Store and return those of a batch's distinct rows that the table lacks. A replay returns the same rows.
 
     Rows are compared by the columns `identity`, by default all, which must determine their partition.
+    `complete` adds the columns that follow from the others. It runs last, so that they are never shuffled.
     """
     known = table.batches()
     # Rebalancing gives each partition few files and still splits a large one over several tasks.
     if not known or batch_id in known:
-        return table.append(batch_id, rows.hint("rebalance", table.partition_by))
+        return table.append(batch_id, complete(rows.hint("rebalance", table.partition_by)))
     rows = materialize(rows)
     unseen = not_yet_in(rows, table.read().where(partitions_of(rows, table.partition_by)), identity or rows.columns)
-    stored = table.append(batch_id, unseen.hint("rebalance", table.partition_by))
+    stored = table.append(batch_id, complete(unseen.hint("rebalance", table.partition_by)))
     release(rows)
     return stored

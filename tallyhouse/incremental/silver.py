@@ -23,9 +23,15 @@ _ORIGINALS = {name: f"original_{name}" for name in ("description", "customer_id"
 _STORED_IDENTITY = [_ORIGINALS.get(name, name) for name in LINE_IDENTITY]
 
 
-def _as_stored(unique: DataFrame) -> DataFrame:
-    originals = {original: F.col(name) for name, original in _ORIGINALS.items()}
-    return standardise(unique.withColumns({**originals, "sale_month": month_start("invoice_ts")}))
+def _as_identified(unique: DataFrame) -> DataFrame:
+    """Lines with their sale_month, and their identity under the names that it is stored by."""
+    return unique.withColumnsRenamed(_ORIGINALS).withColumn("sale_month", month_start("invoice_ts"))
+
+
+def _as_stored(identified: DataFrame) -> DataFrame:
+    to_clean = [F.col(stored).alias(name) for name, stored in zip(LINE_IDENTITY, _STORED_IDENTITY, strict=True)]
+    others = [name for name in identified.columns if name not in LINE_IDENTITY]
+    return standardise(identified.select(*to_clean, *others))
 
 
 class SilverStore:
@@ -43,18 +49,18 @@ class SilverStore:
     def merge(self, batch_id: int, raw_lines: DataFrame) -> None:
         """Add the lines that the layer lacks, however late. Only the months they fall in are searched."""
         if is_new_batch(batch_id, self.batches()):
-            append_unseen(self.table, batch_id, _as_stored(unique_lines(raw_lines)), _STORED_IDENTITY)
+            append_unseen(self.table, batch_id, _as_identified(unique_lines(raw_lines)), _STORED_IDENTITY, _as_stored)
 
     def merge_backlog(self, raw_lines: DataFrame) -> None:
         """Merge many batches, numbered by the column `batch`, in one job. A line goes to the first that brings it."""
         known, numbers = self.batches(), raw_lines.select("batch").distinct().collect()
         new = sorted(number for (number,) in numbers if is_new_batch(number, known))
         dated = read_dates(with_valid_price(raw_lines.where(F.col("batch").isin(new))), "batch")
-        lines = _as_stored(dated.groupBy(LINE_IDENTITY).agg(F.min("batch").cast("bigint").alias("batch")))
+        lines = _as_identified(dated.groupBy(LINE_IDENTITY).agg(F.min("batch").cast("bigint").alias("batch")))
         if known:
             lines = materialize(lines)
             lines = not_yet_in(lines, self.table.read().where(partitions_of(lines, "sale_month")), _STORED_IDENTITY)
-        self.table.append_backlog(new, lines)
+        self.table.append_backlog(new, _as_stored(lines))
 
     def compact(self) -> list[str]:
         """Merge each month's small files, and remove the superseded ones that this same run wrote.

@@ -140,3 +140,14 @@ def test_compaction_is_safe_to_stop_and_to_repeat(spark, odd_dir, tmp_path, monk
     silver.compact()
     silver.merge(9, deliveries)
     assert set(silver.lines().inputFiles()) == live
+
+
+def test_derived_columns_are_added_after_the_last_shuffle(screened, recorder, odd_dir, tmp_path):
+    screened.conf.set("spark.sql.adaptive.enabled", "true")
+    plans = recorder.watch(screened)
+    silver = SilverStore(screened, str(tmp_path))
+    for number, table in enumerate(["invoice_lines", "invoice_deliveries"]):
+        silver.merge(number, read_table(screened, odd_dir, table))
+    before_shuffle = [plan.partition("REBALANCE")[2] for plan in plans if "REBALANCE" in plan]
+    assert len(before_shuffle) == 2
+    assert not any("line_total" in plan for plan in before_shuffle)
