@@ -31,15 +31,18 @@ def word_cohesion(words: DataFrame, memberships: DataFrame) -> DataFrame:
 
     Every purchase counts alike, whatever the size of its basket, so a few huge orders cannot decide.
     """
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    accompanied = lookup(memberships, sizes, ["basket"])
-    per_basket = lookup(accompanied, words, ["item"]).groupBy("word", "basket", "size").agg(F.count("*").alias("n"))
+    sizes = materialize(memberships.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"))
+    # A purchase travels to its basket once with all its words, which are counted where they land.
+    names = words.groupBy("item").agg(F.collect_list("word").alias("words"))
+    named = lookup(memberships, names, ["item"]).select("basket", "words").repartition("basket")
+    mentions = named.join(sizes, "basket").withColumn("word", F.explode("words"))
+    per_basket = mentions.groupBy("word", "basket", "size").agg(F.count("*").alias("n"))
     per_word = per_basket.groupBy("word").agg(
         F.sum("n").alias("purchases"),
         F.expr("sum(CAST(n * (n - 1) / (size - 1) AS decimal(18,6))) AS like_mates"),
         F.count_if(F.col("n") > 1).alias("joint_baskets"),
     )
-    return attach_global(per_word, accompanied.selectExpr("count(*) AS all_purchases")).selectExpr(
+    return attach_global(per_word, sizes.selectExpr("sum(size) AS all_purchases")).selectExpr(
         "word", "joint_baskets", "(double(like_mates) / purchases) / (purchases / all_purchases) AS cohesion"
     )
 
@@ -78,7 +81,8 @@ def _by_name(products: DataFrame, memberships: DataFrame) -> DataFrame:
 
 def _by_baskets(known: DataFrame, memberships: DataFrame) -> DataFrame:
     """For the other products, the category that most often leads their baskets, if it does so often enough."""
-    leading = commonest_per_key(memberships.join(known, "item"), ["basket"], "category")
+    categorised = memberships.join(known, "item").select("basket", "category").repartition("basket")
+    leading = commonest_per_key(categorised, ["basket"], "category")
     others = memberships.join(known, "item", "left_anti")
     votes = lookup(others, leading.selectExpr("basket", "commonest AS category"), ["basket"])
     elected = commonest_per_key(votes, ["item"], "category")

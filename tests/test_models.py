@@ -15,7 +15,7 @@ from tallyhouse.retail.sql import CUSTOMER_RFM, over_lines
 from tallyhouse.schemas import INVOICE_LINES, PASSENGER_MANIFEST
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_rows, frame, results_of, rows_of, run_sql
+from tests.support import assert_rows, frame, results_of, rows_of, rows_shuffled, run_sql
 
 PURCHASES = over_lines(
     """SELECT *, invoice_ts > (SELECT max(invoice_ts) FROM lines) - INTERVAL 90 DAY AS is_future
@@ -265,3 +265,11 @@ def test_every_invoice_gets_a_finite_score(result):
     invoices = over_lines("SELECT DISTINCT invoice_no FROM lines WHERE invoice_no IS NOT NULL")
     assert_rows([row[:1] for row in result.rows], run_sql(invoices, result.data_dir)[1])
     assert np.isfinite(result.table().score).all()
+
+
+def test_words_are_counted_per_basket_without_being_shuffled(screened):
+    memberships = screened.range(400).selectExpr("id DIV 2 AS basket", "id % 4 AS item")
+    words = screened.range(4).selectExpr("id AS item", "explode(array('RED', if(id < 2, 'MUG', 'MAT'))) AS word")
+    cohesion = categories.word_cohesion(words, memberships)
+    assert_rows(cohesion, [("RED", 200, 1.0), ("MUG", 100, 2.0), ("MAT", 100, 2.0)])
+    assert rows_shuffled(cohesion, "word") < 20
