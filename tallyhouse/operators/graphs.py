@@ -56,13 +56,14 @@ def pagerank(
         F.sum("weight").alias("strength"),
         F.ceil(F.count("*") / links_per_shard).cast("int").alias("shards"),
     )
-    nodes, graph = materialize_and_measure(degrees, size=F.count("*"), strength=F.sum("strength"))
+    numbered = degrees.withColumn("id", F.monotonically_increasing_id())
+    nodes, graph = materialize_and_measure(numbered, size=F.count("*"), strength=F.sum("strength"))
     if not graph["size"]:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
 
     links = materialize(_sharded_links(arcs, nodes))
     first_guess = f"strength / {graph['strength']}D"
-    scores = nodes.selectExpr("node", "shards", f"{first_guess} AS score", f"{first_guess} AS previous", "1D AS boost")
+    scores = nodes.selectExpr("id", "shards", f"{first_guess} AS score", f"{first_guess} AS previous", "1D AS boost")
     superseded = edges
     for _ in range(_MAX_PLANS):
         for _ in range(_STEPS_PER_PLAN):
@@ -72,19 +73,23 @@ def pagerank(
         superseded = scores
         if progress["change"] <= tolerance:
             release(links)
-            return nodes.join(scores, "node").select("node", "neighbours", "score")
+            return nodes.join(scores, "id").select("node", "neighbours", "score")
     raise JobError(f"PageRank did not converge: scores still move by a share of {progress['change']}")
 
 
 def _sharded_links(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node's links with their share of its score, cut into shards so that a hub is no single join key.
 
-    A further link to the node itself carries its state through a step, which saves a second join.
+    A shard is one row that lists the ids of its `targets` and their `shares`, so a step sorts and joins a row per
+    shard and not per link. A further link to the node itself carries its state through a step, which saves a join.
     """
-    outward = arcs.join(nodes, "node").selectExpr(
-        "node", "pmod(hash(neighbour), shards) AS shard", "neighbour", "weight / strength AS share", "false AS own"
+    targets = nodes.selectExpr("node AS neighbour", "id AS target")
+    outward = arcs.join(targets, "neighbour").join(nodes, "node").selectExpr(
+        "id", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share"
     )
-    return outward.union(nodes.selectExpr("node", "0", "node", "0D", "true"))
+    links = outward.union(nodes.selectExpr("id", "0", "id", "0D")).repartition("id", "shard")
+    listed = links.groupBy("id", "shard").agg(F.collect_list(F.struct("target", "share")).alias("links"))
+    return listed.selectExpr("id", "shard", "links.target AS targets", "links.share AS shares")
 
 
 def _rank_step(scores: DataFrame, links: DataFrame, damping: float, teleport: float) -> DataFrame:
@@ -92,13 +97,16 @@ def _rank_step(scores: DataFrame, links: DataFrame, damping: float, teleport: fl
 
     The factor is a column and not a constant, so that every step reuses the same compiled code.
     """
-    flows = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard").join(links, ["node", "shard"])
-    received = flows.groupBy("neighbour").agg(
+    sent = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard").join(links, ["id", "shard"])
+    flows = sent.selectExpr("*", "posexplode(targets) AS (at, target)").selectExpr(
+        "*", "shares[at] AS share", "target = id AS own"
+    )
+    received = flows.groupBy("target").agg(
         F.expr(f"{teleport}D + {damping}D * sum(score * share) AS plain"),
         *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in ("shards", "score", "previous", "boost")],
     )
     return received.selectExpr(
-        "neighbour AS node",
+        "target AS id",
         "shards",
         "previous + boost * (plain - previous) AS score",
         "score AS previous",

@@ -11,6 +11,7 @@ Those baskets are then only searched for the partners it did meet.
 
 from dataclasses import dataclass, replace
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 WIDE_BASKET = 500
 BASKETS_PER_SHARD = 200_000
+PAIRS_PER_TASK = 2_000_000
 
 # An item's id carries the binary logarithm of its number of baskets above this bit. Ids thus sort from rare
 # to common, and tell without a join how much work an anchor is.
@@ -35,12 +37,14 @@ class _Baskets:
     """Baskets reduced to the ids of their frequent `items`.
 
     A `narrow` basket is one row of sorted `ids`. A `wide` one, if there is any, has a row per anchor_id.
+    Counting their pairs takes about `tasks` tasks, which the size of the packed lists would not tell Spark.
     """
 
     items: DataFrame
     narrow: DataFrame
     wide: DataFrame | None
     width_limit: int
+    tasks: int
 
     def holding_partner(self, rows: DataFrame) -> DataFrame:
         """The rows whose wide basket holds their partner_id."""
@@ -102,13 +106,16 @@ def _encode(memberships: DataFrame, min_count: int, width_limit: int) -> _Basket
     item_id = F.shiftleft(F.ceil(F.log2("support")), _SUPPORT_BIT) + F.monotonically_increasing_id()
     items = materialize(supports.withColumn("id", item_id))
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    too_wide, found = materialize_and_measure(sizes.where(f"size > {width_limit}"), baskets=F.count("*"))
+    pairs = F.expr(f"sum(size * least(size - 1, {width_limit})) / 2")
+    sizes, found = materialize_and_measure(sizes, wide=F.count_if(F.col("size") > width_limit), pairs=pairs)
+    tasks = max(ceil((found["pairs"] or 0) / PAIRS_PER_TASK), sizes.sparkSession.sparkContext.defaultParallelism)
 
     entries, wide = memberships.join(items, "item").selectExpr("basket", "id AS anchor_id"), None
-    if found["baskets"]:
+    if found["wide"]:
+        too_wide = materialize(sizes.where(f"size > {width_limit}"))
         entries, wide = entries.join(too_wide, "basket", "left_anti"), materialize(entries.join(too_wide, "basket"))
     narrow = entries.groupBy("basket").agg(F.sort_array(F.collect_list("anchor_id")).alias("ids"))
-    return _Baskets(items, narrow, wide, width_limit)
+    return _Baskets(items, narrow, wide, width_limit, tasks)
 
 
 def _decode(sets: DataFrame, id_columns: list[str], items: DataFrame) -> DataFrame:
@@ -126,14 +133,15 @@ def _partner_lists(narrow: DataFrame) -> DataFrame:
 def _count_pairs(baskets: _Baskets, min_count: int, baskets_per_shard: int) -> DataFrame:
     lists = _partner_lists(baskets.narrow)
     if baskets.wide is None:
-        return _count_partners(lists.withColumn("needed", F.lit(min_count)), baskets_per_shard)
+        return _count_partners(lists.withColumn("needed", F.lit(min_count)), baskets_per_shard, baskets.tasks)
 
     # Searching beats expanding only in a basket that is large compared with all that the anchor meets.
     worth_passing = baskets.wide.where(f"size > {_ROUGH_SUPPORT}")
     passed = materialize(top_k_per_group(worth_passing, ["anchor_id"], [F.desc("size")], min_count - 1))
     lists = lists.unionByName(_segment_lists(baskets, baskets.wide.join(passed, ["anchor_id", "basket"], "left_anti")))
     lists = lookup(lists, passed.groupBy("anchor_id").count(), ["anchor_id"], "left")
-    met = materialize(_count_partners(lists.withColumn("needed", min_count - F.zeroifnull("count")), baskets_per_shard))
+    lists = lists.withColumn("needed", min_count - F.zeroifnull("count"))
+    met = materialize(_count_partners(lists, baskets_per_shard, baskets.tasks))
     searched = baskets.holding_partner(met.join(passed, "anchor_id")).selectExpr(*_PAIR, "1L AS baskets")
     return add_up(met.unionByName(searched), _PAIR).where(f"baskets >= {min_count}")
 
@@ -148,12 +156,12 @@ def _segment_lists(baskets: _Baskets, anchors: DataFrame) -> DataFrame:
     )
 
 
-def _count_partners(lists: DataFrame, baskets_per_shard: int) -> DataFrame:
+def _count_partners(lists: DataFrame, baskets_per_shard: int, tasks: int) -> DataFrame:
     """Count each anchor's partners where its lists land, keeping those met at least `needed` times."""
     shards = F.expr(f"ceil({_ROUGH_SUPPORT} / {baskets_per_shard})")
     counted = (
         lists.select("anchor_id", F.pmod(F.hash("basket"), shards).alias("shard"), "needed", "partners")
-        .repartition("anchor_id", "shard")
+        .repartition(tasks, "anchor_id", "shard")
         .withColumn("partner_id", F.explode("partners"))
         .groupBy(*_PAIR, "shard", "needed")
         .agg(F.count("*").alias("baskets"))

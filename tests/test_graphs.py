@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.analytics.sql import BASKET_PAIRS
+from tallyhouse.operators import graphs
 from tallyhouse.operators.graphs import connected_components, pagerank
 from tests.support import assert_rows, frame, results_of, rows_of, run_sql
 
@@ -48,3 +49,16 @@ def test_graphs_without_edges(spark):
 def test_copurchase_rank_solves_its_equations(result):
     _, pairs = run_sql(f"SELECT code_a, code_b, baskets FROM ({BASKET_PAIRS})", result.data_dir)
     assert_solves_pagerank(result.rows, pairs)
+
+
+def test_pagerank_steps_join_a_row_per_node_and_not_per_link(spark, monkeypatch):
+    edges, joined, step = [(a, b, a + b) for a in range(12) for b in range(a)], [], graphs._rank_step
+
+    def counting_step(scores, links, *settings):
+        if not joined:
+            joined.append(links.count())
+        return step(scores, links, *settings)
+
+    monkeypatch.setattr(graphs, "_rank_step", counting_step)
+    assert_solves_pagerank(rows_of(pagerank(frame(spark, edges, "a int, b int, weight int"))), edges)
+    assert joined == [12]
