@@ -9,7 +9,16 @@ from tallyhouse.functions.dates import month_key, month_start
 from tallyhouse.functions.numbers import total
 from tallyhouse.incremental.history import append_unseen, partitions_of
 from tallyhouse.operators.joins import not_yet_in
-from tallyhouse.retail.silver import LINE_IDENTITY, VALID_PRICE, read_dates, standardise, unique_lines, with_valid_price
+from tallyhouse.operators.repeats import drop_repeats
+from tallyhouse.retail.silver import (
+    LINE_IDENTITY,
+    LINE_MARKS,
+    VALID_PRICE,
+    read_dates,
+    standardise,
+    unique_lines,
+    with_valid_price,
+)
 from tallyhouse.sources.batches import NULL_PARTITION, AppendTable, is_new_batch
 from tallyhouse.sources.layers import replace_layer
 from tallyhouse.sources.scratch import materialize, scratch_path
@@ -34,6 +43,10 @@ def _as_stored(identified: DataFrame) -> DataFrame:
     return standardise(identified.select(*to_clean, *others))
 
 
+def _in_first_batch(dated: DataFrame) -> DataFrame:
+    return dated.groupBy(LINE_IDENTITY).agg(F.min("batch").alias("batch"))
+
+
 class SilverStore:
     """Clean invoice lines, stored by their month of sale with the batch that brought them.
 
@@ -55,12 +68,14 @@ class SilverStore:
         """Merge many batches, numbered by the column `batch`, in one job. A line goes to the first that brings it."""
         known, numbers = self.batches(), raw_lines.select("batch").distinct().collect()
         new = sorted(number for (number,) in numbers if is_new_batch(number, known))
-        dated = read_dates(with_valid_price(raw_lines.where(F.col("batch").isin(new))), "batch")
-        lines = _as_identified(dated.groupBy(LINE_IDENTITY).agg(F.min("batch").cast("bigint").alias("batch")))
+        priced = with_valid_price(raw_lines.where(F.col("batch").isin(new)))
+        numbered = priced.withColumn("batch", F.col("batch").cast("bigint"))
+        unique = drop_repeats(numbered, LINE_MARKS, lambda rows: read_dates(rows, "batch"), _in_first_batch)
+        lines = _as_identified(unique)
         if known:
             lines = materialize(lines)
             lines = not_yet_in(lines, self.table.read().where(partitions_of(lines, "sale_month")), _STORED_IDENTITY)
-        self.table.append_backlog(new, _as_stored(lines))
+        self.table.append_backlog(new, lines, _as_stored)
 
     def compact(self) -> list[str]:
         """Merge each month's small files, and remove the superseded ones that this same run wrote.

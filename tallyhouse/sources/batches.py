@@ -8,7 +8,7 @@ Folders that have been superseded are removed if this same run wrote them. Those
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from urllib.parse import unquote
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import BatchOrderError, MissingInputError
-from tallyhouse.functions.labels import map_labels
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.commits import CommitLog
 from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.layers import read_layer, replace_layer, verify_count
@@ -101,15 +101,20 @@ class AppendTable(_BatchTable):
             self.compact(self.max_small_files)
         return self.read([batch_id]).drop("batch")
 
-    def append_backlog(self, batch_ids: Sequence[int], rows: DataFrame) -> None:
-        """Store several new batches, told apart by the column `batch`, in one job and without compacting them."""
+    def append_backlog(
+        self, batch_ids: Sequence[int], rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Store several new batches, told apart by the column `batch`, in one job and without compacting them.
+
+        `complete` adds the columns that follow from the others. It runs last, so that they are never shuffled.
+        """
         state, name = self._log.latest(), unique_name("backlog")
         segments = {number: f"segment={name}_{number}" for number in batch_ids}
         for segment in segments.values():
             self._at(segment).reserve()
+        rows = complete(rows.hint("rebalance", "batch", *self._partitioning))
         placed = rows.withColumn("segment", F.concat_ws("_", F.lit(name), "batch"))
-        layout = ["segment", *self._partitioning]
-        placed.hint("rebalance", *layout).write.parquet(self.path, mode="append", partitionBy=layout)
+        placed.write.parquet(self.path, mode="append", partitionBy=["segment", *self._partitioning])
         folders = state.get("folders", {})
         for number, segment in segments.items():
             folders |= self._describe(segment, number, number)
@@ -137,20 +142,16 @@ class AppendTable(_BatchTable):
         The new files take effect together, after their rows have been counted. The old ones stay for readers that are
         under way, until the next compaction or `remove_superseded`.
         """
-        state, small, new_files = self._log.latest(), {}, {}
-        for value, folders in self._partitions(state).items():
+        state, crowded = self._log.latest(), []
+        for folders in self._partitions(state).values():
             files, size = self._size_of(folders)
             if files > spare_files + size / SMALL_FILE_BYTES:
                 own = {name: held for name, held in folders.items() if held["bytes"] < held["files"] * SMALL_FILE_BYTES}
-                small, new_files[value] = small | own, max(self._size_of(own)[1] // TARGET_FILE_BYTES, 1)
+                crowded.append(own)
+        small = {name: held for folders in crowded for name, held in folders.items()}
         if not small:
             return
-        rows = self._read(state, small)
-        value = F.coalesce(*[F.col(name).cast("string") for name in self._partitioning], F.lit(NULL_PARTITION))
-        file_number = F.pmod(F.hash(*rows.columns), map_labels(value, new_files))
-        dealt = rows.repartition(sum(new_files.values()), value, file_number)
-        batches = [held[end] for held in small.values() for end in ("first", "last")]
-        merged = self._write(dealt, min(batches), max(batches))
+        rows, merged = self._read(state, small), self._merge_files(state, crowded)
         verify_count(f"The compacted {self.path}", expected=rows.count(), actual=self._read(state, merged).count())
         kept = {name: held for name, held in state["folders"].items() if name not in small}
         in_use = {name.partition("/")[0] for name in kept}
@@ -172,11 +173,29 @@ class AppendTable(_BatchTable):
         return [self.partition_by] if self.partition_by else []
 
     def _write(self, rows: DataFrame, first: int, last: int) -> dict[str, dict]:
-        segment = f"segment={unique_name(f'batch{last}')}"
-        self._at(segment).reserve()
+        segment = self._new_segment(last)
         replace_layer(rows, f"{self.path}/{segment}", self._partitioning)
         return self._describe(segment, first, last)
 
+    def _merge_files(self, state: dict, partitions: Sequence[dict[str, dict]]) -> dict[str, dict]:
+        """Copy each partition's folders into a few files of a new segment, with neither a shuffle nor a sort."""
+        batches = [held[end] for folders in partitions for held in folders.values() for end in ("first", "last")]
+        segment = self._new_segment(max(batches))
+
+        def copy(number: int) -> None:
+            folders = partitions[number]
+            files = max(self._size_of(folders)[1] // TARGET_FILE_BYTES, 1)
+            target = "/".join([self.path, segment, *min(folders).split("/")[1:]])
+            replace_layer(self._read(state, folders).drop(*self._partitioning).coalesce(files), target)
+
+        run_concurrently(self.spark, copy, range(len(partitions)))
+        return self._describe(segment, min(batches), max(batches))
+
+    def _new_segment(self, last: int) -> str:
+        segment = f"segment={unique_name(f'batch{last}')}"
+        self._at(segment).reserve()
+        return segment
+
     def _describe(self, segment: str, first: int, last: int) -> dict[str, dict]:
         """Each folder of a segment that has data, with the range of its batches and its files and bytes."""
         folders = defaultdict(lambda: {"first": first, "last": last, "files": 0, "bytes": 0})

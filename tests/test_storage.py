@@ -202,3 +202,14 @@ def test_a_scope_frees_its_intermediate_tables(spark):
     assert kept[0].count() == 2
     with pytest.raises(WRITE_FAILURES):
         step.count()
+
+
+def test_compaction_neither_shuffles_nor_sorts(screened, recorder, tmp_path):
+    table = AppendTable(screened, str(tmp_path), partition_by="shelf")
+    rows = [(batch, shelf, batch) for batch in range(3) for shelf in ("a/b", "c", None)]
+    table.append_backlog([0, 1, 2], frame(screened, rows, "value int, shelf string, batch bigint"))
+    plans = recorder.watch(screened)
+    table.compact()
+    assert plans and not any("Exchange" in plan or "Sort" in plan for plan in plans)
+    assert [files for files, _ in table.file_sizes().values()] == [1, 1, 1]
+    assert_rows(table.read().select("value", "shelf", "batch"), rows)
