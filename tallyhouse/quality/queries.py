@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profiling
 from tallyhouse.operators.frames import decimals_as_doubles, stack
+from tallyhouse.operators.repeats import drop_repeats
 from tallyhouse.quality import audits
 from tallyhouse.retail.inputs import EXPORT, read_clean_lines, read_raw_lines, stage_clean_lines
-from tallyhouse.retail.silver import stamp_run
+from tallyhouse.retail.silver import LINE_MARKS, stamp_run
 from tallyhouse.sources.tables import read_table
 
 LINE_MEASURES = ("quantity", "unit_price", "line_total")
@@ -26,7 +27,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column is filled before and after cleaning, held against the target."""
-    layers = {"bronze": read_raw_lines(spark, data_dir).distinct(), "silver": _silver_rows(spark, data_dir)}
+    bronze = drop_repeats(read_raw_lines(spark, data_dir), LINE_MARKS)
+    layers = {"bronze": bronze, "silver": _silver_rows(spark, data_dir)}
     return stack({name: profiling.column_completeness(rows) for name, rows in layers.items()}, "layer")
 
 

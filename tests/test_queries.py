@@ -4,8 +4,9 @@ from importlib import import_module
 from importlib.util import find_spec
 
 from tallyhouse.registry import QUERIES
+from tallyhouse.retail.inputs import read_raw_lines
 from tallyhouse.sources.scratch import materialize
-from tests.support import QueryResult, assert_rows, results_of, run_sql
+from tests.support import QueryResult, assert_rows, results_of, rows_shuffled, run_sql
 
 
 def sql_of(name: str) -> str | None:
@@ -45,3 +46,9 @@ def test_a_cross_join_behind_a_stored_step_would_be_noticed(spark, recorder):
     plans = recorder.watch(session)
     materialize(session.range(2).crossJoin(session.range(2).toDF("other"))).collect()
     assert unscalable_operators(plans[0]) and not unscalable_operators(plans[-1])
+
+
+def test_completeness_screens_both_layers_for_repeats(screened, odd_dir):
+    report = QUERIES["column_completeness"](screened, odd_dir)
+    assert_rows(report, run_sql(sql_of("column_completeness"), odd_dir)[1])
+    assert rows_shuffled(report, "description") < read_raw_lines(screened, odd_dir).count() / 2
