@@ -25,13 +25,24 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and an invoice line takes over ten times as much memory as it does in a file.
+TASK_SIZES = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m"}
+
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session with the recommended settings. No result depends on them, only speed."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return with_task_sizes((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_task_sizes(spark: SparkSession) -> SparkSession:
+    """Fill in the `TASK_SIZES` that a session does not set, so that more input means more tasks and not larger ones."""
+    for setting, size in TASK_SIZES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
+    return spark
 
 
 def run_concurrently(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.schemas import TABLES
+from tallyhouse.session import with_task_sizes
 from tallyhouse.sources.filesystem import SharedPath
 
 
@@ -13,8 +14,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema, in tasks of bounded size; see `with_task_sizes`."""
     path = table_path(data_dir, name)
     if not SharedPath(spark, path).exists():
         raise MissingInputError(f"No table {name} at {path}")
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return with_task_sizes(spark).read.schema(TABLES[name]).parquet(path)
