@@ -172,35 +172,39 @@ class AppendTable(_BatchTable):
     def _partitioning(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> dict[str, dict]:
-        segment = self._new_segment(last)
-        replace_layer(rows, f"{self.path}/{segment}", self._partitioning)
-        return self._describe(segment, first, last)
+    def _write(self, rows: DataFrame, first: int, last: int, folder: str | None = None) -> dict[str, dict]:
+        """Store rows as a new segment, or those of one partition as its `folder` in a new segment."""
+        if folder:
+            replace_layer(rows.drop(*self._partitioning), f"{self.path}/{folder}")
+        else:
+            folder = self._new_segment(last)
+            replace_layer(rows, f"{self.path}/{folder}", self._partitioning)
+        return self._describe(folder, first, last)
 
     def _merge_files(self, state: dict, partitions: Sequence[dict[str, dict]]) -> dict[str, dict]:
         """Copy each partition's folders into a few files of a new segment, with neither a shuffle nor a sort."""
         batches = [held[end] for folders in partitions for held in folders.values() for end in ("first", "last")]
         segment = self._new_segment(max(batches))
 
-        def copy(number: int) -> None:
+        def copy(number: int) -> dict[str, dict]:
             folders = partitions[number]
-            files = max(self._size_of(folders)[1] // TARGET_FILE_BYTES, 1)
-            target = "/".join([self.path, segment, *min(folders).split("/")[1:]])
-            replace_layer(self._read(state, folders).drop(*self._partitioning).coalesce(files), target)
+            rows = self._read(state, folders).coalesce(max(self._size_of(folders)[1] // TARGET_FILE_BYTES, 1))
+            return self._write(rows, min(batches), max(batches), "/".join([segment, *min(folders).split("/")[1:]]))
 
-        run_concurrently(self.spark, copy, range(len(partitions)))
-        return self._describe(segment, min(batches), max(batches))
+        copies = run_concurrently(self.spark, copy, range(len(partitions)))
+        return {name: held for folders in copies.values() for name, held in folders.items()}
 
     def _new_segment(self, last: int) -> str:
         segment = f"segment={unique_name(f'batch{last}')}"
         self._at(segment).reserve()
         return segment
 
-    def _describe(self, segment: str, first: int, last: int) -> dict[str, dict]:
-        """Each folder of a segment that has data, with the range of its batches and its files and bytes."""
+    def _describe(self, folder: str, first: int, last: int) -> dict[str, dict]:
+        """Each folder with data in a segment or partition, with the range of its batches and its files and bytes."""
         folders = defaultdict(lambda: {"first": first, "last": last, "files": 0, "bytes": 0})
-        for path, size in self._at(f"{segment}/{'*/' * len(self._partitioning)}part-*").sizes().items():
-            held = folders[path[path.rindex(segment) : path.rindex("/")]]
+        levels = len(self._partitioning) - folder.count("/")
+        for path, size in self._at(f"{folder}/{'*/' * levels}part-*").sizes().items():
+            held = folders[path[path.rindex(folder) : path.rindex("/")]]
             held.update(files=held["files"] + 1, bytes=held["bytes"] + size)
         return dict(folders)
 
