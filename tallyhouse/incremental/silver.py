@@ -27,6 +27,9 @@ from tallyhouse.sources.scratch import materialize, scratch_path
 EXPORT_BATCH = 0
 UNDATED = "undated"
 
+# Up to this many lines, gathering a first batch by month costs less than the small files that it saves.
+GATHER_UP_TO_ROWS = 1_000_000
+
 # The columns that cleaning changes, with the names under which their original values are stored.
 _ORIGINALS = {name: f"original_{name}" for name in ("description", "customer_id", "country")}
 _STORED_IDENTITY = [_ORIGINALS.get(name, name) for name in LINE_IDENTITY]
@@ -60,9 +63,19 @@ class SilverStore:
         return self.table.batches()
 
     def merge(self, batch_id: int, raw_lines: DataFrame) -> None:
-        """Add the lines that the layer lacks, however late. Only the months they fall in are searched."""
-        if is_new_batch(batch_id, self.batches()):
-            append_unseen(self.table, batch_id, _as_identified(unique_lines(raw_lines)), _STORED_IDENTITY, _as_stored)
+        """Add the lines that the layer lacks, however late. Only the months they fall in are searched.
+
+        A large first batch is written by the tasks that read it, and the table compacts any month that gets too many
+        files. Lines take so much less room in Parquet that even this second copy is smaller than a shuffle of them.
+        """
+        known = self.batches()
+        if not is_new_batch(batch_id, known):
+            return
+        lines = _as_identified(unique_lines(raw_lines))
+        if known or raw_lines.count() <= GATHER_UP_TO_ROWS:
+            append_unseen(self.table, batch_id, lines, _STORED_IDENTITY, _as_stored)
+        else:
+            self.table.append(batch_id, _as_stored(lines))
 
     def merge_backlog(self, raw_lines: DataFrame) -> None:
         """Merge many batches, numbered by the column `batch`, in one job. A line goes to the first that brings it."""
