@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# For sessions that name no codec. Spark's own choice, Snappy, does little for text that outgrows a dictionary.
+DEFAULT_CODEC = "zstd"
+
 # Whatever the cluster's defaults are, a layer gets its marker and keeps no partition of an earlier run.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
@@ -62,7 +65,9 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 def replace_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a frame in place of the earlier layer, even if it is empty, and return it as stored."""
     require_replaceable(df.sparkSession, path)
-    df.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    codec = df.sparkSession.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+    writer = df.write.options(compression=codec, **_WRITE_OPTIONS)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     _require_stored(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
