@@ -32,7 +32,7 @@ def _sales_by_period(lines: DataFrame, name: str, period: Column) -> DataFrame:
 
 
 def _product_performance(lines: DataFrame) -> DataFrame:
-    return marts.per_product(lines, F.sum)
+    return marts.per_product(lines, F.sum, stored=True)
 
 
 MARTS = {

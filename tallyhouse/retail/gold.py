@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ MARTS = {
     "daily_metrics": Mart(marts.daily_metrics, "revenue", "sale_date", "invoice_ts IS NULL"),
     "monthly_metrics": Mart(marts.monthly_metrics, "revenue", "year_month", "invoice_ts IS NULL"),
     "country_metrics": Mart(marts.country_metrics, "revenue", "-revenue", "country IS NULL"),
-    "product_performance": Mart(marts.product_performance, "revenue", "-revenue", _NO_PRODUCT),
+    "product_performance": Mart(partial(marts.product_performance, stored=True), "revenue", "-revenue", _NO_PRODUCT),
     "customer_rfm": Mart(rfm.customer_rfm, "monetary", "customer_id", "false"),
     "product_returns": Mart(marts.product_returns, "returned_value", "returned_value", f"is_return AND {_NO_PRODUCT}"),
 }

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of, month_key, month_start
 from tallyhouse.functions.numbers import rounded_ratio, total
+from tallyhouse.operators.frames import add_up
 from tallyhouse.operators.ordering import first_per_key
+from tallyhouse.operators.repeats import drop_repeats
 
 PRODUCT = ["stock_code", "description"]
 PRODUCT_SHARDS = 16
@@ -43,12 +45,21 @@ def product_measures(summed: Callable[[str], Column] = total) -> list[Column]:
     ]
 
 
-def per_product(lines: DataFrame, summed: Callable[[str], Column] = total) -> DataFrame:
+def per_product(lines: DataFrame, summed: Callable[[str], Column] = total, *, stored: bool = False) -> DataFrame:
     """The `product_measures` per product code and name, null being a value like any other.
 
     Hardly two lines share product and invoice, so nothing is merged before the shuffle. Each product's invoices are
     dealt to a few shards, which spreads a best seller and leaves only a few rows per product to add up.
+
+    `stored` lines are cheap to read again and need no such shuffle. The few that do share product and invoice are
+    found and merged first. Every row is then an order of its own, so each task can add up the rows that it reads.
     """
+    if stored:
+        sale = [*PRODUCT, "invoice_no"]
+        amounts = lines.select(*sale, "quantity", "line_total")
+        sales = drop_repeats(amounts, ["stock_code", "invoice_no"], merge=lambda rows: add_up(rows, sale))
+        sums = [summed("quantity").alias("units"), summed("line_total").alias("revenue")]
+        return sales.groupBy(PRODUCT).agg(*sums, F.count("invoice_no").alias("orders"))
     shard = F.pmod(F.xxhash64("invoice_no"), F.lit(PRODUCT_SHARDS)).alias("shard")
     dealt = lines.select(*PRODUCT, "invoice_no", "quantity", "line_total", shard).repartition(*PRODUCT, "shard")
     shards = dealt.groupBy(*PRODUCT, "shard").agg(*product_measures(F.sum))
@@ -85,9 +96,9 @@ def with_product(lines: DataFrame) -> DataFrame:
     return lines.where("stock_code IS NOT NULL AND description IS NOT NULL")
 
 
-def product_performance(lines: DataFrame) -> DataFrame:
+def product_performance(lines: DataFrame, *, stored: bool = False) -> DataFrame:
     """Units, revenue and orders per product code and name; a code with two names has two rows."""
-    return per_product(with_product(lines))
+    return per_product(with_product(lines), stored=stored)
 
 
 def as_returns(performance: DataFrame) -> DataFrame:
