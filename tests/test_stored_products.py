@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.registry import QUERIES
 from tallyhouse.retail import gold, marts
-from tests.support import assert_rows, frame, rows_of, rows_shuffled
+from tests.support import assert_rows, frame, rows_of, rows_shuffled, run_sql
+from tests.test_queries import sql_of
 
 LINES = "stock_code string, description string, invoice_no string, quantity int, line_total decimal(29,3)"
 
@@ -26,3 +28,10 @@ def test_stored_lines_give_the_same_totals_with_nulls_and_equal_rows(screened, s
     found, expected = marts.per_product(lines, summed, stored=True), marts.per_product(lines, summed)
     assert found.dtypes == expected.dtypes
     assert_rows(found, rows_of(expected))
+
+
+@pytest.mark.parametrize("name", ["warehouse_load"])
+def test_a_job_deals_out_no_lines_but_returns(screened, recorder, odd_dir, name):
+    plans = recorder.watch(screened)
+    assert_rows(QUERIES[name](screened, odd_dir), run_sql(sql_of(name), odd_dir)[1])
+    assert all("returned_units" in plan for plan in plans if "REPARTITION_BY_COL" in plan and "shard" in plan)
