@@ -30,7 +30,7 @@ def test_stored_lines_give_the_same_totals_with_nulls_and_equal_rows(screened, s
     assert_rows(found, rows_of(expected))
 
 
-@pytest.mark.parametrize("name", ["warehouse_load", "gold_csv_export"])
+@pytest.mark.parametrize("name", ["warehouse_load", "gold_csv_export", "gold_marts_build"])
 def test_a_job_deals_out_no_lines_but_returns(screened, recorder, odd_dir, name):
     plans = recorder.watch(screened)
     assert_rows(QUERIES[name](screened, odd_dir), run_sql(sql_of(name), odd_dir)[1])
